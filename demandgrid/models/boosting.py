@@ -15,10 +15,11 @@ So 50 trees of depth 5 take 54 passes and not 250. The rows stay on the executor
 per feature. They are an RDD because each block carries its residuals from pass to pass.
 """
 
+import gc
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field, replace
-from functools import partial
+from functools import cache, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -125,11 +126,22 @@ def _settle(block: _Block, runs: Sequence[_Run]) -> _Block:
     return block._replace(residuals=settled)
 
 
-def _histograms(blocks: Iterable[_Block], runs: Broadcast) -> Iterator[tuple]:
+@cache
+def _quicken_worker() -> None:
+    """Exempt the loaded modules from the garbage collection that PySpark runs after each task.
+
+    Going through them takes several times as long as a small task itself.
+    """
+    gc.freeze()
+
+
+def _histograms(partition: Iterable[_Block], runs: Broadcast) -> Iterator[tuple]:
     """A partition's histogram for each growing tree, keyed by run and tree number."""
-    blocks = list(blocks)
-    for run_no in blocks[0].residuals if blocks else ():
+    _quicken_worker()
+    partition = list(partition)
+    for run_no in sorted({no for block in partition for no in block.residuals}):
         run = runs.value[run_no]
+        blocks = [block for block in partition if run_no in block.residuals]
         residuals = [run.residual(block.residuals[run_no], block.bins) for block in blocks]
         for tree_no, tree in run.growing.items():
             features = run.features(tree_no)
@@ -256,7 +268,9 @@ def fit_boosted(examples: DataFrame, fits: Sequence[Fit], overlap: bool = True)
         teams = math.ceil(len(run_nos) / _MOST_RUNS_PER_TASK)
         shares += [binned.map(partial(_to_block, run_nos=run_nos[i::teams])) for i in range(teams)]
 
-    grown = _boost(spark.sparkContext.union(shares), runs, row_tasks, overlap)
+    cores = spark.sparkContext.defaultParallelism
+    tasks = max(cores, row_tasks * math.ceil(len(runs) / _MOST_RUNS_PER_TASK))
+    grown = _boost(spark.sparkContext.union(shares).coalesce(tasks), runs, row_tasks, overlap)
     trees = {key: _with_thresholds(own, cuts[key.held_out]) for key, own in zip(longest, grown)}
     return [
         TreeModel(starts[fit.held_out], trees[series(fit)][: fit.setting.n_trees]) for fit in fits

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from demandgrid.sources.tables import write_table
 
 logger = logging.getLogger(__name__)
 
+Stored = TypeVar("Stored")
+
 ANSWER_COLUMNS = ("demand", "band", "model_name", "is_fallback")
 
 
@@ -35,14 +38,14 @@ def submit_per_file(package: ModelPackage, rows: DataFrame, output_dir: str) ->
 class Responder:
     """Answers requests with the saved model, and by the fixed rule when there is no working one."""
 
-    def __init__(self, spark: SparkSession, package_path: str):
+    def __init__(self, spark: SparkSession, package_path: str | None):
         try:
-            self._package = ModelPackage.load(spark, package_path)
+            self._package = ModelPackage.load(spark, package_path) if package_path else None
         except Exception as error:
             logger.warning("Answering by rule, since no model can be loaded: %s", error)
             self._package = None
 
-    def answer(self, requests: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def answer(self, requests: DataFrame, store: Callable[[DataFrame], Stored]) -> Stored:
         """Give ``store`` the requests with the ``ANSWER_COLUMNS`` added, and return its result.
 
         Storing is what runs the model, so a failure shows there and ``store`` is then called

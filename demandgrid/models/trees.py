@@ -49,9 +49,11 @@ def leaf_of(tree: np.ndarray, matrix: np.ndarray) -> np.ndarray:
     values, row = matrix.ravel(), np.arange(n_rows)
     line = tree["feature"].astype(np.intp) * n_rows
     left, threshold = tree["left"].astype(np.intp), tree["threshold"].copy()
-    node = np.zeros(n_rows, np.intp)
-    for _ in range(tree["depth"].max()):
-        node = left[node] + (values[line[node] + row] > threshold[node])
+    node = left[0] + (matrix[tree["feature"][0]] > threshold[0])
+    for _ in range(1, tree["depth"].max()):
+        # No index is out of range; "wrap" merely spares the check.
+        value = values.take(line.take(node, mode="wrap") + row, mode="wrap")
+        node = left.take(node, mode="wrap") + (value > threshold.take(node, mode="wrap"))
     return node
 
 

@@ -13,9 +13,11 @@ from demandgrid.session import concurrently
 from demandgrid.sources import storage
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Where a data folder keeps the table ``name``, as one file or as a folder of files."""
-    return storage.join(data_dir, f"{name}.parquet")
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a data folder keeps a table: in ``<name>.parquet``, or where CSV ingestion put it."""
+    plain = storage.join(data_dir, f"{name}.parquet")
+    ingested = storage.join(data_dir, name, "outcome=accepted")
+    return next((path for path in (plain, ingested) if storage.exists(spark, path)), plain)
 
 
 def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -26,7 +28,7 @@ def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name`` of a data folder."""
-    return read_parquet(spark, table_path(data_dir, name), name)
+    return read_parquet(spark, table_path(spark, data_dir, name), name)
 
 
 def write_table(

@@ -61,5 +61,6 @@ def backfill_table(
     """
     table = read_table(spark, data_dir, name)
     if files_per_batch := len(table.inputFiles()) // batches:
-        return landing_tables(spark, table_path(data_dir, name), table.schema, files_per_batch)
+        path = table_path(spark, data_dir, name)
+        return landing_tables(spark, path, table.schema, files_per_batch)
     return backfill_rows(table, storage.join(folder, "backfill", name), batches)
