@@ -66,7 +66,7 @@ def trees_of(spark: SparkSession, forest: RandomForestRegressionModel) -> list[n
 
 
 def _grow(examples: DataFrame, n_trees: int, max_depth: int) -> list[np.ndarray]:
-    n_rows = examples.count()
+    n_rows, mean_demand = examples.agg(F.count("*"), F.avg("demand")).first()
     if not n_rows:
         raise NoTrainingRows("A forest needs at least one training row")
     if n_trees * 2 * min(2**max_depth, n_rows) * NODE.itemsize > MAX_MODEL_BYTES:
@@ -80,7 +80,11 @@ def _grow(examples: DataFrame, n_trees: int, max_depth: int) -> list[np.ndarray]
         seed=SEED,
     )
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(examples)
-    return trees_of(examples.sparkSession, learner.fit(vectors))
+    trees = trees_of(examples.sparkSession, learner.fit(vectors))
+    for tree in trees:
+        # On a handful of rows a resample can be empty, and Spark ML would then forecast 0.
+        tree["value"][tree["rows"] == 0] = mean_demand
+    return trees
 
 
 def _cut(trees: Sequence[np.ndarray], setting: Setting) -> TreeModel:

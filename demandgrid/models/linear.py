@@ -94,9 +94,12 @@ def _solve(triangle: np.ndarray, intercept: bool) -> LinearModel:
         left, strengths, right = np.linalg.svd(design[:, varies] / scale[varies])
         rank = np.count_nonzero(strengths > _NO_DIRECTION * strengths[0])
         directions = right / scale[varies]
-        fitting = (demand @ left[:, :rank] / strengths[:rank]) @ directions[:rank]
+        inverse = left[:, :rank] / strengths[:rank] @ directions[:rank]
         without_effect = np.linalg.qr(directions[rank:].T).Q
-        weights[varies] = fitting - without_effect @ (fitting @ without_effect)
+        weights[varies] = demand @ inverse
+        weights[varies] -= without_effect @ (weights[varies] @ without_effect)
+        # Make up for what floating-point error in that last step has cost the fit.
+        weights[varies] += (demand - design @ weights) @ inverse
 
     means = triangle[0, 1:] / triangle[0, 0]
     base = means[-1] - means[:-1] @ weights if intercept else 0.0

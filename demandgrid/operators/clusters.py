@@ -73,16 +73,19 @@ def fill_empty_groups(grouped: DataFrame, clusters: int) -> DataFrame:
 def cluster_profiles(profiles: DataFrame, clusters: int = 4, seed: int = SEED) -> DataFrame:
     """K-means over the daily profiles. Clusters are numbered by their smallest cells."""
     profiles = materialize(profiles.sortWithinPartitions("cell"))
-    if profiles.isEmpty():
-        grouped = profiles.withColumn("group", F.size("profile"))
-    else:
+    if profiles.select(F.xxhash64("profile")).distinct().limit(clusters + 1).count() > clusters:
         k_means = KMeans(
             featuresCol="profile",
             predictionCol="group",
             k=clusters,
+            initSteps=clusters,
             seed=seed,
             maxIter=_MOST_ITERATIONS,
             tol=_SETTLED,
         )
-        grouped = fill_empty_groups(k_means.fit(profiles).transform(profiles), clusters)
-    return _measured(grouped).select("cell", "mean_demand", "cluster_no", "squared_distance")
+        grouped = k_means.fit(profiles).transform(profiles)
+    else:
+        # Too few different profiles for k-means; each gets a group of its own below.
+        grouped = materialize(profiles.withColumn("group", F.lit(0)))
+    measured = _measured(fill_empty_groups(grouped, clusters))
+    return measured.select("cell", "mean_demand", "cluster_no", "squared_distance")

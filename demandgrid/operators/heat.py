@@ -30,8 +30,10 @@ def hotspot_markers(readings: DataFrame, count: int = 20) -> DataFrame:
     highest = top_rows(
         readings.select("obs_id", "geohash", "demand"), [F.desc("demand"), "obs_id"], count
     )
+    # ``format_number`` loses the carry when there is no digit before the cut, as in 0.00005.
+    shown = F.when(F.col("demand") < 0.0001, F.round("demand", 4)).otherwise(F.col("demand"))
     popup = F.format_string(
-        _MARKER_TEXT, F.coalesce("geohash", F.lit("nan")), F.format_number("demand", 4)
+        _MARKER_TEXT, F.coalesce("geohash", F.lit("nan")), F.format_number(shown, 4)
     )
     return grid.with_position(highest.select("rank_no", "obs_id", "geohash", "demand")).withColumns(
         {"radius": _MARKER_GROWTH * F.col("demand") + _MARKER_RADIUS, "popup": popup}

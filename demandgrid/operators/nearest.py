@@ -72,7 +72,7 @@ def nearest_known(searches: DataFrame, known: DataFrame) -> DataFrame:
         .groupBy("cell")
         .agg(
             F.min_by("candidate", F.struct(distance, "candidate.code")).alias("nearest"),
-            (F.sqrt(F.min(distance)) * _CELL_HEIGHT_DEGREES).alias("distance_degrees"),
+            F.sqrt(F.min(distance) * _CELL_HEIGHT_DEGREES**2).alias("distance_degrees"),
         )
     )
 

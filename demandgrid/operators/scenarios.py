@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandgrid.functions.demand import band, factor_weights, rule_demand
+from demandgrid.operators.copies import one_per_key
 
 
 def without_retries(requests: DataFrame) -> DataFrame:
     """One row per request. A retry repeats its request exactly, so any copy will do."""
-    return requests.dropDuplicates(["request_id"])
+    return one_per_key(requests, "request_id")
 
 
 def answer_by_rule(requests: DataFrame) -> DataFrame:

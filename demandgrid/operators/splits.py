@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from demandgrid import settings
 from demandgrid.functions.values import flag, uniform
+from demandgrid.operators.copies import one_per_key
 from demandgrid.operators.quantiles import ranked_values
 from demandgrid.operators.ranking import number_as_read
 from demandgrid.operators.skew import lookup
@@ -115,9 +116,9 @@ def sample_exactly(readings: DataFrame, size: int, seed: int = SEED) -> DataFram
         .groupBy(*identity)
         .agg(F.count("*").alias("times_drawn"))
     )
+    chosen = lookup(marked, drawn, identity, "inner", table_bytes=size * _DRAWN_ROW_BYTES)
     return (
-        lookup(marked, drawn, identity, "inner", table_bytes=size * _DRAWN_ROW_BYTES)
-        .dropDuplicates(identity)
+        one_per_key(chosen, *identity)
         .withColumn("copy_no", F.explode(F.sequence(F.lit(1), "times_drawn")))
         .select(*readings.columns)
     )

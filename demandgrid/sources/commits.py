@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from demandgrid.operators.copies import one_per_key
 from demandgrid.sources import storage
 from demandgrid.sources.tables import literal_table
 
@@ -131,7 +132,7 @@ class AppendTable(_CommittedTable):
 
         Rows that share a key are copies, so they also share their partition.
         """
-        distinct = rows.dropDuplicates(list(keys))
+        distinct = one_per_key(rows, *keys)
         if not self._commits.folders():
             return distinct
         stored = within_range_of(self.read(), rows, [*keys, *self._partition_by])

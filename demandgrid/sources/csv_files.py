@@ -50,8 +50,10 @@ def read_lines(spark: SparkSession, path: str, files: list[str] | None = None) -
     """
     storage.require(spark, path, "CSV input")
     folder = re.escape(storage.enclosing_folder(spark, path).rstrip("/"))
-    pieces = spark.read.text(files or str(path), recursiveFileLookup=True).select(
-        F.regexp_replace("_metadata.file_path", f"^[^/]*(//[^/]*)?{folder}/", "").alias("file_id"),
+    relative_url = F.regexp_replace("_metadata.file_path", f"^[^/]*(//[^/]*)?{folder}/", "")
+    paths = [storage.literal(file) for file in files or [path]]
+    pieces = spark.read.text(paths, recursiveFileLookup=True).select(
+        F.url_decode(F.replace(relative_url, F.lit("+"), F.lit("%2B"))).alias("file_id"),
         F.col("_metadata.file_block_start").alias("offset"),
         F.col("value").alias("line_text"),
     )

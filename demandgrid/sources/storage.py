@@ -16,6 +16,11 @@ def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def literal(path: str) -> str:
+    """The path, escaped for readers that would take some of its characters for a glob pattern."""
+    return "".join(f"\\{char}" if char in "\\*?[]{}" else char for char in str(path))
+
+
 def unique_name(prefix: str) -> str:
     """A file name that no other run will choose."""
     return f"{prefix}-{uuid.uuid4().hex[:12]}"
@@ -68,8 +73,7 @@ def require(spark: SparkSession, path: str, what: str) -> None:
 
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths that match a glob pattern below ``folder``, itself taken literally."""
-    literal = "".join(f"\\{char}" if char in "\\*?[]{}" else char for char in str(folder))
-    system, location = _locate(spark, join(literal, pattern))
+    system, location = _locate(spark, join(literal(folder), pattern))
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 

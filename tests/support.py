@@ -15,6 +15,11 @@ from demandgrid.schema import TABLES
 
 ALPHABET = "0123456789bcdefghjkmnpqrstuvwxyz"
 
+CSV_HEADER = (
+    "Index,geohash,day,timestamp,RoadType,NumberofLanes,LargeVehicles,Landmarks,Temperature,"
+    "Weather,demand"
+)
+
 USUAL_INPUTS = {
     "geohash": "u33dc0",
     "day_no": 48,
@@ -38,6 +43,11 @@ def reading(obs_id: int, demand: float = 0.1, **inputs) -> dict:
     return {"obs_id": obs_id, **USUAL_INPUTS, **inputs, "demand": demand}
 
 
+def csv_line(index: int | str) -> str:
+    """An ordinary line below ``CSV_HEADER``."""
+    return f"{index},u33dc0,48,8:0,Street,2,Allowed,No,20.5,Sunny,0.25"
+
+
 def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
     """Rows with the schema of a table."""
     return pa.Table.from_pylist(list(rows), to_arrow_schema(TABLES[name]))
