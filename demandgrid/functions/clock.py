@@ -3,34 +3,54 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from demandgrid.functions.values import is_one_of
 from demandgrid.settings import EVENING_RUSH, MORNING_RUSH
 
 HOURS_PER_DAY = 24
 SLOT_MINUTES = 15
 SLOTS_PER_DAY = 96
 
+# The times as they should be delivered.
+QUARTER_HOURS = tuple(
+    f"{hour}:{minute}" for hour in range(HOURS_PER_DAY) for minute in range(0, 60, SLOT_MINUTES)
+)
+
 # Two whole numbers around a colon. Whatever follows a second colon is ignored.
 _READABLE = r"\A\s*[+-]?[0-9]{1,9}\s*:\s*[+-]?[0-9]{1,9}\s*(?::|\z)"
 _RUSH_HOURS = [h for first, last in (MORNING_RUSH, EVENING_RUSH) for h in range(first, last + 1)]
 
 
-def _piece(time: Column, position: int) -> Column:
-    return F.substring_index(F.substring_index(time, ":", position), ":", -1).try_cast("int")
+def is_quarter_hour(time: str) -> Column:
+    """Whether the named column holds one of the ``QUARTER_HOURS``."""
+    return is_one_of(time, QUARTER_HOURS)
+
+
+def _is_readable(time: str) -> Column:
+    # Nearly all times pass the first test, which costs a fraction of the second.
+    return is_quarter_hour(time) | F.col(time).rlike(_READABLE)
+
+
+def hour_and_minute(time: str) -> tuple[Column, Column]:
+    """The two numbers of a time that is known to be readable."""
+    minute = F.substring_index(F.substring_index(time, ":", 2), ":", -1)
+    return F.substring_index(time, ":", 1).try_cast("int"), minute.try_cast("int")
 
 
-def hour_of(time: Column, default: int | None = None) -> Column:
-    """The hour, in whatever range, or ``default`` if the time is unreadable."""
-    return F.when(time.rlike(_READABLE), _piece(time, 1)).otherwise(default)
+def hour_of(time: str, default: int | None = None) -> Column:
+    """The hour in the named column, in whatever range, or ``default`` if it is unreadable."""
+    return F.when(_is_readable(time), hour_and_minute(time)[0]).otherwise(default)
 
 
-def minute_of(time: Column, default: int | None = None) -> Column:
-    """The minute, in whatever range, or ``default`` if the time is unreadable."""
-    return F.when(time.rlike(_READABLE), _piece(time, 2)).otherwise(default)
+def minute_of(time: str, default: int | None = None) -> Column:
+    """The minute in the named column, in whatever range, or ``default`` if it is unreadable."""
+    return F.when(_is_readable(time), hour_and_minute(time)[1]).otherwise(default)
 
 
-def is_clock_time(time: Column) -> Column:
-    """Whether the time is readable and one that a clock can show."""
-    return time.rlike(_READABLE) & _piece(time, 1).between(0, 23) & _piece(time, 2).between(0, 59)
+def is_clock_time(time: str) -> Column:
+    """Whether the time in the named column is readable and one that a clock can show."""
+    hour, minute = hour_and_minute(time)
+    in_range = hour.between(0, HOURS_PER_DAY - 1) & minute.between(0, 59)
+    return is_quarter_hour(time) | (F.col(time).rlike(_READABLE) & in_range)
 
 
 def slot_of(hour: Column, minute: Column) -> Column:

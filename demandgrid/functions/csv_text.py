@@ -8,6 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType
 
+from demandgrid.functions.values import is_one_of
+
 # Whole fields that stand for a missing value.
 MISSING_MARKS = (
     "",
@@ -50,9 +52,9 @@ def unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def unless_missing(text: Column) -> Column:
-    """The text, or null if it is a missing mark."""
-    return F.when(~text.isin(*MISSING_MARKS), text)
+def unless_missing(column: str) -> Column:
+    """The text in the named column, or null if it is a missing mark."""
+    return F.when(~is_one_of(column, MISSING_MARKS), F.col(column))
 
 
 def parse_number(text: Column, kind: DataType) -> Column:

@@ -39,7 +39,7 @@ def _circumstances() -> dict[str, Column]:
         "highway": F.col("road_type") == "Highway",
         "street": F.col("road_type") == "Street",
         "bad_weather": F.col("weather").isin("Rainy", "Foggy"),
-        "rush": is_rush_hour(hour_of(F.col("time_of_day"), DEFAULT_HOUR)),
+        "rush": is_rush_hour(hour_of("time_of_day", DEFAULT_HOUR)),
         "landmark": F.col("landmarks") == "Yes",
     }
 

@@ -6,8 +6,6 @@ square grid on which neighbours and distances are plain sums. A longer geohash i
 words, each of which subdivides the box of the words before it.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,11 +13,17 @@ from pyspark.sql import functions as F
 ALPHABET = "0123456789bcdefghjkmnpqrstuvwxyz"
 _BASE_32 = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 
+# Every character whose lower case is a digit. That of the Kelvin sign is a plain k.
+_DIGIT_IN_ANY_CASE = f"[{ALPHABET}{ALPHABET.upper()}\N{KELVIN SIGN}]"
+
 CELL_LENGTH = 6
 AXIS_BITS = 15
 GRID_SIZE = 2**AXIS_BITS
 CELL_PATTERN = rf"\A[{ALPHABET}]{{{CELL_LENGTH}}}\z"
 
+# The lowest bit of each index in a word.
+_X_BIT, _Y_BIT = 1, 0
+
 # Masks that select alternate runs of 1, 2, 4, 8 and 16 bits.
 _RUNS = (0x55555555, 0x33333333, 0x0F0F0F0F, 0x00FF00FF, 0x0000FFFF)
 
@@ -29,33 +33,37 @@ _CENTRE_DIGIT = "s"
 
 def is_valid(geohash: Column) -> Column:
     """Whether the text, in any case, is a geohash of some length. False for null."""
-    return F.lower(geohash).rlike(rf"\A[{ALPHABET}]++\z").eqNullSafe(True)
+    return geohash.rlike(rf"\A{_DIGIT_IN_ANY_CASE}++\z").eqNullSafe(True)
 
 
 def is_cell(geohash: Column) -> Column:
     """Whether the text, in any case, names a cell."""
-    return F.lower(geohash).rlike(CELL_PATTERN)
+    return geohash.rlike(rf"\A{_DIGIT_IN_ANY_CASE}{{{CELL_LENGTH}}}\z")
 
 
-def word_code(word: Column) -> Column:
-    """The 30 bits of six lower-case geohash characters."""
-    return F.conv(F.translate(word, ALPHABET, _BASE_32), 32, 10).cast("long")
+def _code_sql(word: str) -> str:
+    return f"BIGINT(conv(translate({word}, '{ALPHABET}', '{_BASE_32}'), 32, 10))"
 
 
-def grid_y(code: Column) -> Column:
-    """The latitude index of a word: its even bits, packed together."""
-    packed = code.bitwiseAND(_RUNS[0])
+def _index_sql(code: str, first_bit: int) -> str:
+    """Every second bit of a word's code, packed together."""
+    packed = f"(shiftright({code}, {first_bit}) & {_RUNS[0]})"
     for step, mask in enumerate(_RUNS[1:]):
         gap = 2**step
         # The runs do not overlap when shifted, so this product is ``packed | packed >> gap``
         # without repeating ``packed`` in the expression.
-        packed = F.shiftright(packed * (2**gap + 1), gap).bitwiseAND(mask)
+        packed = f"(shiftright({packed} * {2**gap + 1}, {gap}) & {mask})"
     return packed
 
 
-def grid_x(code: Column) -> Column:
-    """The longitude index of a word: its odd bits, packed together."""
-    return grid_y(F.shiftright(code, 1))
+def cell_code(geohash: str) -> Column:
+    """The 30 bits of the valid, lower-case geohash in a column; null if it is not a cell."""
+    return F.expr(f"IF(octet_length({geohash}) = {CELL_LENGTH}, {_code_sql(geohash)}, NULL)")
+
+
+def grid_position(code: str) -> tuple[Column, Column]:
+    """``x`` and ``y`` of the cell whose :func:`cell_code` is in a column."""
+    return F.expr(_index_sql(code, _X_BIT)), F.expr(_index_sql(code, _Y_BIT))
 
 
 def _spread(index: Column) -> Column:
@@ -69,25 +77,18 @@ def cell_at(x: Column, y: Column) -> Column:
     return F.translate(F.lpad(digits, CELL_LENGTH, "0"), _BASE_32, ALPHABET)
 
 
-def _centre_share(geohash: Column, cell_code: Column, axis: Callable[[Column], Column]) -> Column:
-    """How far along an axis the centre lies, from 0 to 1."""
-    padded = F.concat(geohash, F.lit(_CENTRE_DIGIT.ljust(CELL_LENGTH, "0")))
-    words = F.regexp_extract_all(padded, F.lit(f".{{{CELL_LENGTH}}}"), 0)
-    of_any_length = F.aggregate(
-        F.reverse(words),
-        F.lit(0.0),
-        lambda finer, word: (axis(word_code(word)) + finer) / GRID_SIZE,
-    )
-    return F.coalesce((axis(cell_code) + 0.5) / GRID_SIZE, of_any_length)
+def centre(geohash: str, code: str) -> tuple[Column, Column]:
+    """Latitude and longitude of the centre of the valid, lower-case geohash in a column.
 
+    The column ``code`` holds its :func:`cell_code`, which spares cells the splitting into words.
+    """
+    padded = f"concat({geohash}, '{_CENTRE_DIGIT.ljust(CELL_LENGTH, '0')}')"
+    finest_first = f"reverse(regexp_extract_all({padded}, '.{{{CELL_LENGTH}}}', 0))"
 
-def centre(geohash: Column, cell_code: Column) -> tuple[Column, Column]:
-    """Latitude and longitude of the centre of a valid, lower-case geohash of any length.
+    def degrees(first_bit: int, extent: int) -> Column:
+        of_cell = f"({_index_sql(code, first_bit)} + 0.5D) / {GRID_SIZE}"
+        step = f"(finer, word) -> ({_index_sql(_code_sql('word'), first_bit)} + finer) / {GRID_SIZE}"
+        share = f"coalesce({of_cell}, aggregate({finest_first}, 0D, {step}))"
+        return F.expr(f"{share} * {extent} - {extent // 2}")
 
-    ``cell_code`` is its :func:`word_code` if it is a cell, which spares the common case the
-    splitting into words, and null otherwise.
-    """
-    return (
-        _centre_share(geohash, cell_code, grid_y) * 180 - 90,
-        _centre_share(geohash, cell_code, grid_x) * 360 - 180,
-    )
+    return degrees(_Y_BIT, 180), degrees(_X_BIT, 360)

@@ -32,9 +32,26 @@ def category_code(text: Column, categories: Sequence[str]) -> Column:
     return code.otherwise(len(categories))
 
 
-def comparable(number: Column | str) -> Column:
+def sql_number(number: int | float) -> str:
+    """A finite number as an exact SQL literal of type bigint or double."""
+    return f"{number!r}{'D' if isinstance(number, float) else 'L'}"
+
+
+def is_one_of(column: str, texts: Sequence[str]) -> Column:
+    """``isin`` for a long list of plain texts, built in one call to Spark and not one per text."""
+    return F.expr(f"`{column}` IN ({', '.join(map(repr, texts))})")
+
+
+def comparable(number: Column) -> Column:
     """A sum or mean at nine decimals, so that the order of addition cannot decide a comparison."""
-    return F.round(number, 9)
+    # Several times faster than ``round``, which goes through a decimal.
+    halves_up = number * 1e9 + 0.5
+    return (halves_up - halves_up % 1) / 1e9
+
+
+def fingerprint(*columns: str) -> Column:
+    """A 64-bit hash of the columns' values, in which it also matters where the nulls are."""
+    return F.xxhash64(*columns, *map(F.isnull, columns))
 
 
 def uniform(seed: int, *identity: Column | str) -> Column:

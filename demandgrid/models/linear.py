@@ -93,9 +93,9 @@ def _solve(triangle: np.ndarray, intercept: bool) -> LinearModel:
         # The rank is judged on scaled features, so that a huge one cannot drown the others.
         left, strengths, right = np.linalg.svd(design[:, varies] / scale[varies])
         rank = np.count_nonzero(strengths > _NO_DIRECTION * strengths[0])
-        directions = right / scale[varies]
-        inverse = left[:, :rank] / strengths[:rank] @ directions[:rank]
-        without_effect = np.linalg.qr(directions[rank:].T).Q
+        inverse = left[:, :rank] / strengths[:rank] @ right[:rank] / scale[varies]
+        is_dependent = np.linalg.norm(right[rank:], axis=0) > _NO_SPREAD
+        without_effect = np.linalg.qr((right[rank:] * is_dependent / scale[varies]).T).Q
         weights[varies] = demand @ inverse
         weights[varies] -= without_effect @ (weights[varies] @ without_effect)
         # Make up for what floating-point error in that last step has cost the fit.

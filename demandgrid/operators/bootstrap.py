@@ -18,13 +18,16 @@ from demandgrid.session import ship_library
 from demandgrid.settings import SEED
 
 _DRAW_BITS = 16
-_VALUES_PER_STEP = 128
+
+# Few enough for their draws to stay in the processor's cache.
+_VALUES_PER_STEP = 16
 
 
 def _poisson_quantiles() -> np.ndarray:
     """The Poisson(1) count for each possible draw."""
     cumulative = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(12)])
-    return np.searchsorted(cumulative, (np.arange(2**_DRAW_BITS) + 0.5) / 2**_DRAW_BITS).astype(float)
+    draws = (np.arange(2**_DRAW_BITS) + 0.5) / 2**_DRAW_BITS
+    return np.searchsorted(cumulative, draws).astype(np.uint8)
 
 
 def _resample_sums(
@@ -36,20 +39,20 @@ def _resample_sums(
     multipliers = np.random.default_rng(seed).integers(2**64, size=resamples, dtype=np.uint64) | 1
     for batch in batches:
         groups = batch["label"].dictionary_encode()
-        group_of = groups.indices.to_numpy()
-        demand, copies = batch["demand"].to_numpy(), batch["count"].to_numpy()
+        group_of, copies = groups.indices.to_numpy(), batch["count"].to_numpy()
         hashes = batch["value_hash"].to_numpy().view(np.uint64)
+        adds = np.stack([np.ones(len(batch)), batch["demand"].to_numpy()])
         sums = np.zeros((len(groups.dictionary), 2, resamples))
         for group, total in enumerate(sums):
-            members = np.flatnonzero(group_of == group)
-            for step in np.array_split(members, -(-len(members) // _VALUES_PER_STEP)):
-                draws = np.outer(hashes[step], multipliers) >> (64 - _DRAW_BITS)
-                times = poisson.take(draws.view(np.int64))
-                for repeated in np.flatnonzero(copies[step] > 1):
-                    value = step[repeated]
-                    generator = np.random.default_rng(hashes[value])
-                    times[repeated] = generator.poisson(copies[value], resamples)
-                total += np.stack([np.ones(len(step)), demand[step]]) @ times
+            single = np.flatnonzero((group_of == group) & (copies == 1))
+            for start in range(0, len(single), _VALUES_PER_STEP):
+                step = single[start : start + _VALUES_PER_STEP]
+                draws = hashes[step, None] * multipliers
+                draws >>= 64 - _DRAW_BITS
+                total += adds[:, step] @ poisson.take(draws.view(np.int64)).astype(float)
+        for value in np.flatnonzero(copies > 1):
+            times = np.random.default_rng(hashes[value]).poisson(copies[value], resamples)
+            sums[group_of[value]] += np.outer(adds[:, value], times)
         yield pa.record_batch(
             {"label": groups.dictionary, "rows": list(sums[:, 0]), "demand": list(sums[:, 1])}
         )

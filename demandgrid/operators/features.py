@@ -24,8 +24,8 @@ from demandgrid.sources.commits import Commits
 
 logger = logging.getLogger(__name__)
 
-LOCATION_TOTALS = "geohash string, n_rows bigint, demand_sum double"
-
+_LOCATIONS = "geohash string, n_rows bigint, demand_sum double, latitude double, longitude double"
+_LOCATION_FEATURES = ("latitude", "longitude", "geohash_encoded")
 _WEEKEND_DAYS = (5, 6)
 _TOTALS_FOLDER = "location_totals"
 _SCALARS_FILE = "feature_statistics.json"
@@ -35,8 +35,8 @@ _SCALARS_FILE = "feature_statistics.json"
 class FeatureStatistics:
     """What the features take from the training rows.
 
-    ``location_totals`` has a row per geohash text. It grows with the data, so it stays a table;
-    its measured size decides how it is joined.
+    ``location_totals`` has the demand and position of each geohash text. It grows with the data,
+    so it stays a table; its measured size decides how it is joined.
     """
 
     location_totals: DataFrame
@@ -49,27 +49,34 @@ class FeatureStatistics:
         """Each known location's totals, with ``global_mean`` and ``geohash_encoded``."""
         return encode_totals(self.location_totals, F.lit(self.mean_demand))
 
-    def encode_location(self, rows: DataFrame) -> DataFrame:
-        """Add ``geohash_encoded``; an unknown location gets the overall mean."""
-        encoding = self.encoding().select("geohash", "geohash_encoded")
-        joined = lookup(rows, encoding, ["geohash"], table_bytes=self.location_bytes)
-        encoded = F.coalesce("geohash_encoded", F.lit(self.mean_demand))
-        return joined.withColumn("geohash_encoded", encoded)
+    def _locate(self, rows: DataFrame) -> DataFrame:
+        """Add the position and ``geohash_encoded``; an unknown location gets the overall mean.
+
+        Known locations were decoded when fitted, so only the rows of unknown ones pay for that.
+        """
+        known = self.encoding().select("geohash", F.struct(*_LOCATION_FEATURES).alias("_known"))
+        joined = lookup(rows, known, ["geohash"], table_bytes=self.location_bytes).withColumns(
+            {
+                "_unknown": F.when(F.isnull("_known"), F.col("geohash")),
+                "geohash_encoded": F.lit(self.mean_demand),
+            }
+        )
+        preferred = {name: F.coalesce(f"_known.{name}", name) for name in _LOCATION_FEATURES}
+        return with_position(joined, "_unknown").withColumns(preferred)
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """``rows``, which hold the nine inputs, with the features as their last columns."""
-        time = F.col("time_of_day")
         temperature = F.coalesce(nan_to_null("temperature"), F.lit(self.median_temperature))
-        parsed = self.encode_location(rows).withColumns(
+        parsed = rows.withColumns(
             {
                 "temperature": temperature,
-                "hour": clock.hour_of(time, settings.DEFAULT_HOUR),
-                "minute": clock.minute_of(time, settings.DEFAULT_MINUTE),
+                "hour": clock.hour_of("time_of_day", settings.DEFAULT_HOUR),
+                "minute": clock.minute_of("time_of_day", settings.DEFAULT_MINUTE),
                 **category_codes(),
             }
         )
         others = [name for name in rows.columns if name not in FEATURES]
-        return with_position(parsed.withColumns(_derived_features())).select(*others, *FEATURES)
+        return self._locate(parsed.withColumns(_derived_features())).select(*others, *FEATURES)
 
     def write(self, folder: str) -> None:
         """Store the statistics in a new folder."""
@@ -82,7 +89,7 @@ class FeatureStatistics:
     def read(cls, spark: SparkSession, folder: str) -> "FeatureStatistics":
         """The statistics stored in ``folder``."""
         scalars = json.loads(storage.read_bytes(spark, storage.join(folder, _SCALARS_FILE)))
-        totals = spark.read.schema(LOCATION_TOTALS).parquet(storage.join(folder, _TOTALS_FOLDER))
+        totals = spark.read.schema(_LOCATIONS).parquet(storage.join(folder, _TOTALS_FOLDER))
         return cls(totals, **scalars)
 
     def save(self, path: str) -> None:
@@ -133,7 +140,7 @@ def median_temperature(training: DataFrame) -> float:
 def _fit_locations(training: DataFrame) -> tuple[DataFrame, Row]:
     if "demand" not in training.columns:
         training = training.limit(0).withColumn("demand", F.lit(0.0))
-    totals = storage.materialize(demand_totals(training, "geohash"))
+    totals = storage.materialize(with_position(demand_totals(training, "geohash")))
     mean_demand = F.sum("demand_sum") / F.sum("n_rows")
     summary = totals.agg(
         F.coalesce(mean_demand, F.lit(settings.DEFAULT_DEMAND)).alias("mean_demand"),

@@ -12,20 +12,19 @@ from demandgrid.settings import DEFAULT_LATITUDE, DEFAULT_LONGITUDE
 
 def with_centre(rows: DataFrame, column: str = "geohash") -> DataFrame:
     """Add the ``latitude`` and ``longitude`` of a geohash column; null where it is invalid."""
-    text, valid = F.col(column), F.col("_valid")
-    cell_code = F.when(F.length(valid) == geohash.CELL_LENGTH, geohash.word_code(valid))
-    latitude, longitude = geohash.centre(valid, F.col("_code"))
+    text = F.col(column)
+    latitude, longitude = geohash.centre("_valid", "_code")
     return (
         rows.withColumn("_valid", F.when(geohash.is_valid(text), F.lower(text)))
-        .withColumn("_code", cell_code)
+        .withColumn("_code", geohash.cell_code("_valid"))
         .withColumns({"latitude": latitude, "longitude": longitude})
         .drop("_valid", "_code")
     )
 
 
-def with_position(rows: DataFrame) -> DataFrame:
+def with_position(rows: DataFrame, column: str = "geohash") -> DataFrame:
     """As :func:`with_centre`, with the default position for an invalid geohash."""
-    return with_centre(rows).withColumns(
+    return with_centre(rows, column).withColumns(
         {
             "latitude": F.coalesce("latitude", F.lit(DEFAULT_LATITUDE)),
             "longitude": F.coalesce("longitude", F.lit(DEFAULT_LONGITUDE)),
@@ -46,10 +45,10 @@ def cell_rows(rows: DataFrame) -> DataFrame:
 
 def timed_cell_rows(rows: DataFrame) -> DataFrame:
     """The rows with a cell and a clock time, with ``cell``, ``hour``, ``minute`` and ``slot``."""
-    time = F.col("time_of_day")
+    hour, minute = clock.hour_and_minute("time_of_day")
     return (
-        cell_rows(rows.where(clock.is_clock_time(time)))
-        .withColumns({"hour": clock.hour_of(time), "minute": clock.minute_of(time)})
+        cell_rows(rows.where(clock.is_clock_time("time_of_day")))
+        .withColumns({"hour": hour, "minute": minute})
         .withColumn("slot", clock.slot_of(F.col("hour"), F.col("minute")))
     )
 
@@ -63,10 +62,8 @@ def demand_totals(readings: DataFrame, *keys: str) -> DataFrame:
 
 def with_grid_position(cells: DataFrame) -> DataFrame:
     """Add each cell's grid indexes ``x`` and ``y``, and a ``code`` that sorts as its name does."""
-    code = F.col("code")
-    return cells.withColumn("code", geohash.word_code(F.col("cell"))).withColumns(
-        {"x": geohash.grid_x(code), "y": geohash.grid_y(code)}
-    )
+    x, y = geohash.grid_position("code")
+    return cells.withColumn("code", geohash.cell_code("cell")).withColumns({"x": x, "y": y})
 
 
 def with_neighbours(cells: DataFrame, steps: Sequence[tuple[int, int]]) -> DataFrame:

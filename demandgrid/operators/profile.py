@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from demandgrid.functions.values import missing_as_null
-from demandgrid.operators.quantiles import QUARTILES, grouped_quantiles
+from demandgrid.functions.values import fingerprint, missing_as_null
+from demandgrid.operators.quantiles import QUARTILES, column_quantiles
 from demandgrid.sources.tables import literal_table
 
 
@@ -93,8 +93,11 @@ def column_profile(rows: DataFrame) -> DataFrame:
 
 
 def repeat_counts(rows: DataFrame) -> DataFrame:
-    """One row with ``n_rows``, and in ``duplicate_rows`` how many equal an earlier row."""
-    copies = missing_as_null(rows).groupBy(*rows.columns).count()
+    """One row with ``n_rows``, and in ``duplicate_rows`` how many equal an earlier row.
+
+    Only the first column, the id, is shuffled, with a fingerprint to tell apart rows that share it.
+    """
+    copies = missing_as_null(rows).groupBy(rows.columns[0], fingerprint(*rows.columns)).count()
     n_rows = F.zeroifnull(F.sum("count"))
     return copies.agg(n_rows.alias("n_rows"), (n_rows - F.count("*")).alias("duplicate_rows"))
 
@@ -128,23 +131,22 @@ def describe(rows: DataFrame) -> DataFrame:
     """Count, mean, standard deviation, extremes and exact quartiles of each numeric column."""
     names = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
     numbers = missing_as_null(rows.select([F.col(name).cast("double") for name in names]))
-    moments = per_column(
-        numbers,
-        names,
-        lambda name: [
+    quartiles = dict(zip(names, column_quantiles(numbers, QUARTILES)))
+
+    def figures(name: str) -> list[Column]:
+        q1, median, q3 = (F.lit(quartile).cast("double") for quartile in quartiles[name])
+        return [
             F.count(name).alias("n_values"),
             F.avg(name).alias("mean_value"),
             F.stddev_samp(name).alias("std_value"),
             F.min(name).alias("min_value"),
+            q1.alias("q1"),
+            median.alias("median_value"),
+            q3.alias("q3"),
             F.max(name).alias("max_value"),
-        ],
-    )
-    fractions = dict(zip(("q1", "median_value", "q3"), QUARTILES))
-    values = numbers.unpivot([], names, "column_name", "value").dropna()
-    quartiles = grouped_quantiles(values, ["column_name"], fractions)
-    return moments.join(quartiles, "column_name", "left").select(
-        "column_name", "n_values", "mean_value", "std_value", "min_value", *fractions, "max_value"
-    )
+        ]
+
+    return per_column(numbers, names, figures)
 
 
 def first_rows(rows: DataFrame, id_column: str, count: int) -> DataFrame:

@@ -5,20 +5,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from demandgrid.functions.clock import is_quarter_hour
 from demandgrid.functions.geohash import CELL_PATTERN
-from demandgrid.functions.values import missing_as_null, nan_to_null
+from demandgrid.functions.values import fingerprint, missing_as_null, nan_to_null
 from demandgrid.operators.profile import per_column
+from demandgrid.operators.skew import lookup
 from demandgrid.settings import ROAD_TYPES, WEATHER_KINDS
+from demandgrid.sources.storage import materialize
 from demandgrid.sources.tables import literal_table
 
-_QUARTER_HOUR = r"\A(?:1?[0-9]|2[0-3]):(?:0|15|30|45)\z"
-
 
 def _is_allowed() -> dict[str, Column]:
     """The documented domain of each input. A condition is null where the value is missing."""
     return {
         "geohash": F.col("geohash").rlike(CELL_PATTERN),
-        "time_of_day": F.col("time_of_day").rlike(_QUARTER_HOUR),
+        "time_of_day": is_quarter_hour("time_of_day"),
         "road_type": F.col("road_type").isin(*ROAD_TYPES),
         "lanes": F.col("lanes").between(1, 5),
         "large_vehicles": F.col("large_vehicles").isin("Allowed", "Not Allowed"),
@@ -30,15 +31,16 @@ def _is_allowed() -> dict[str, Column]:
 
 def violation_counts(rows: DataFrame) -> DataFrame:
     """Missing, valid and invalid values per checked column. The first column is the rows' id."""
-    is_allowed = _is_allowed()
+    verdicts = [allowed.alias(name) for name, allowed in _is_allowed().items()]
+    judged = rows.select(F.col(rows.columns[0]).alias("id"), *verdicts)
     return per_column(
-        rows,
-        list(is_allowed),
+        judged,
+        judged.columns[1:],
         lambda name: [
-            F.count_if(F.isnull(is_allowed[name])).alias("n_missing"),
-            F.count_if(is_allowed[name]).alias("n_valid"),
-            F.count_if(~is_allowed[name]).alias("n_invalid"),
-            F.min(F.when(~is_allowed[name], F.col(rows.columns[0]))).alias("first_invalid_id"),
+            F.count_if(F.isnull(name)).alias("n_missing"),
+            F.count_if(name).alias("n_valid"),
+            F.count_if(~F.col(name)).alias("n_invalid"),
+            F.min(F.when(~F.col(name), F.col("id"))).alias("first_invalid_id"),
         ],
     )
 
@@ -51,10 +53,15 @@ def violating_rows(rows: DataFrame) -> DataFrame:
 
 
 def repeated_readings(readings: DataFrame) -> DataFrame:
-    """One row for each group of two or more readings that differ in nothing but their id."""
+    """One row for each group of two or more readings that differ in nothing but their id.
+
+    Counting fingerprints finds the few suspects, and only those are compared in full.
+    """
     content = [name for name in readings.columns if name != "obs_id"]
+    marked = missing_as_null(readings).withColumn("fingerprint", fingerprint(*content))
+    suspects = marked.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
     groups = (
-        missing_as_null(readings)
+        lookup(marked, materialize(suspects), ["fingerprint"], "inner")
         .groupBy(*content)
         .agg(
             F.min("obs_id").alias("first_obs_id"),

@@ -4,18 +4,18 @@ The search keeps, for each wanted rank, the range of values known to hold it. On
 range's values in equal-width buckets, and the bucket that holds the rank becomes the new range.
 Only bucket counts are shuffled. A trillion values take about four scans, however they are spread
 over groups, whereas Spark's ``percentile`` gathers each group's values in a single task.
-
-Inputs have a numeric column ``value`` without nulls or NaN. A range is described by ``low`` and
-``high`` (its least and greatest value), ``below`` and ``inside`` (how many of the group's values
-lie before it and in it) and ``n_values`` (the size of the group).
 """
 
+import math
+import operator
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandgrid.functions.values import nan_to_null
+from demandgrid.functions.values import missing_as_null, sql_number
 from demandgrid.operators.skew import lookup, measure_bytes
 from demandgrid.sources.storage import materialize
 
@@ -30,13 +30,25 @@ _BUCKETS = 4_096
 _RESOLVED_AT = 32_768
 
 
-def _whole_range(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return values.groupBy(*keys).agg(
-        F.count("*").alias("n_values"),
-        F.lit(0).cast("long").alias("below"),
-        F.count("*").alias("inside"),
-        F.min("value").alias("low"),
-        F.max("value").alias("high"),
+class Range(NamedTuple):
+    """Neighbouring values: how many there are in all, before them and of them, and their ends."""
+
+    n_values: int
+    below: int
+    inside: int
+    low: float
+    high: float
+
+    def holds(self, rank: int) -> bool:
+        """Whether the value of that rank is among them."""
+        return self.below <= rank < self.below + self.inside
+
+
+def _whole_range(column: str) -> Column:
+    count = f"count(`{column}`)"
+    return F.expr(
+        f"struct({count} AS n_values, 0L AS below, {count} AS inside,"
+        f" min(`{column}`) AS low, max(`{column}`) AS high)"
     )
 
 
@@ -70,45 +82,72 @@ def _holds(rank: Column) -> Column:
     return (F.col("below") <= rank) & (rank < F.col("below") + F.col("inside"))
 
 
-def ranked_values(values: DataFrame, ranks: Ranks) -> list[Row]:
-    """The one-value ranges that hold the wanted ranks of a column, in rising order."""
-    found: list[Row] = []
-    ranges = [whole for whole in _whole_range(values, []).collect() if whole.n_values]
-    while ranges:
-        found += [span for span in ranges if span.low == span.high]
-        still_open = [
-            F.struct(*[F.lit(number).alias(name) for name, number in span.asDict().items()])
-            for span in ranges
-            if span.low < span.high
-        ]
-        if not still_open:
-            break
-        ranged = values.select("value", F.inline(F.array(*still_open)))
-        ranges = _narrow(ranged, [], ranks).collect()
-    return sorted(found, key=lambda span: span.below)
+def _paired_with(rows: DataFrame, column_no: int, ranges: Sequence[Range]) -> DataFrame:
+    """The values of a column that lie in one of its ranges, each with that range."""
+    cases = {
+        f"value BETWEEN {sql_number(span.low)} AND {sql_number(span.high)}": ", ".join(
+            f"{sql_number(number)} AS {name}" for name, number in span._asdict().items()
+        )
+        for span in ranges
+    }
+    own_range = " ".join(f"WHEN {lies_in} THEN struct({parts})" for lies_in, parts in cases.items())
+    return (
+        rows.select(F.col(rows.columns[column_no]).alias("value"))
+        .where(" OR ".join(cases))
+        .selectExpr(f"{column_no} AS column_no", "value", f"inline(array(CASE {own_range} END))")
+    )
+
+
+def ranked_values(rows: DataFrame, ranks: Ranks) -> list[list[Range]]:
+    """For each column, the one-value ranges that hold its wanted ranks. Nulls do not count."""
+    wholes = [Range(*whole) for whole in rows.agg(*map(_whole_range, rows.columns)).first()]
+    columns = [[whole] if whole.n_values else [] for whole in wholes]
+    while any(still_open := [[r for r in ranges if r.low < r.high] for ranges in columns]):
+        paired = [_paired_with(rows, no, ranges) for no, ranges in enumerate(still_open) if ranges]
+        columns = [[r for r in ranges if r.low == r.high] for ranges in columns]
+        narrower = _narrow(reduce(DataFrame.union, paired), ["column_no"], ranks)
+        for column_no, *span in narrower.select("column_no", *Range._fields).collect():
+            columns[column_no].append(Range(*span))
+    return columns
 
 
 def _neighbouring_ranks(fractions: Sequence[float]) -> Ranks:
     return lambda n: F.array(*[side((n - 1) * p) for p in fractions for side in (F.floor, F.ceil)])
 
 
+def column_quantiles(numbers: DataFrame, fractions: Sequence[float]) -> list[list[float | None]]:
+    """Exact, linearly interpolated quantiles of each double column; None if it has no values."""
+
+    def quantile(ranges: list[Range], fraction: float) -> float | None:
+        if not ranges:
+            return None
+        position = (ranges[0].n_values - 1) * fraction
+        lower, upper = (
+            next(span.low for span in ranges if span.holds(side(position)))
+            for side in (math.floor, math.ceil)
+        )
+        return lower if lower == upper else lower * (1 - position % 1) + upper * (position % 1)
+
+    columns = ranked_values(missing_as_null(numbers), _neighbouring_ranks(fractions))
+    return [[quantile(ranges, fraction) for fraction in fractions] for ranges in columns]
+
+
 def median(rows: DataFrame, column: str) -> float | None:
     """The exact median of the values present in a column, or None if there are none."""
-    values = rows.select(nan_to_null(column).alias("value")).where("value IS NOT NULL")
-    middle = ranked_values(values, _neighbouring_ranks([0.5]))
-    return middle[0].low / 2 + middle[-1].low / 2 if middle else None
+    return column_quantiles(rows.select(column), [0.5])[0][0]
 
 
 def grouped_quantiles(
     values: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]
 ) -> DataFrame:
-    """Exact, linearly interpolated quantiles per group, in columns named by ``fractions``.
+    """Exact, interpolated quantiles of ``value`` per group, in columns named by ``fractions``.
 
-    The keys must not be null. The ranges stay in a table, so there can be any number of groups.
+    Nothing may be missing. The ranges stay in a table, so there can be any number of groups.
     """
     ranks = _neighbouring_ranks(list(fractions.values()))
     is_open = F.col("low") < F.col("high")
-    ranges = materialize(_whole_range(values, keys))
+    wholes = values.groupBy(*keys).agg(_whole_range("value").alias("range"))
+    ranges = materialize(wholes.select(*keys, "range.*"))
     while open_bytes := measure_bytes(ranges.where(is_open)):
         ranged = lookup(values, ranges.where(is_open), keys, "inner", open_bytes)
         ranges = materialize(ranges.where(~is_open).unionByName(_narrow(ranged, keys, ranks)))

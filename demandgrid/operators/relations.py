@@ -1,6 +1,8 @@
 """How demand relates to the inputs: group means, a trend line, correlations and weather uplift."""
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandgrid.functions import clock
@@ -8,6 +10,7 @@ from demandgrid.functions.values import nan_to_null
 from demandgrid.operators.features import category_codes
 from demandgrid.operators.grid import demand_totals, timed_cell_rows
 from demandgrid.settings import UNKNOWN, WEATHER_KINDS
+from demandgrid.sources.storage import materialize
 from demandgrid.sources.tables import literal_table
 
 DIMENSIONS = ("hour", "road_type", "lanes", "weather")
@@ -22,7 +25,7 @@ def demand_by_dimension(readings: DataFrame) -> DataFrame:
     combinations = demand_totals(readings, "time_of_day", "road_type", "lanes", "weather")
     labels = combinations.withColumns(
         {
-            "hour": clock.hour_of(F.col("time_of_day")).cast("string"),
+            "hour": clock.hour_of("time_of_day").cast("string"),
             "lanes": F.col("lanes").cast("string"),
         }
     ).unpivot(["n_rows", "demand_sum"], list(DIMENSIONS), "dimension", "text")
@@ -59,68 +62,88 @@ def demand_trend(readings: DataFrame, column: str) -> DataFrame:
 
 def numeric_inputs(readings: DataFrame) -> DataFrame:
     """Demand and the inputs that are plain numbers, with nothing filled in."""
-    time, codes = F.col("time_of_day"), category_codes()
-    return readings.withColumns({"hour": clock.hour_of(time), "minute": clock.minute_of(time)}).select(
+    clock_parts = {"hour": clock.hour_of("time_of_day"), "minute": clock.minute_of("time_of_day")}
+    return readings.withColumns(clock_parts | category_codes()).select(
         "lanes",
         nan_to_null("temperature").alias("temperature"),
         "hour",
         "minute",
         clock.fractional_hour(F.col("hour"), F.col("minute")).alias("time_of_day_fraction"),
-        *[codes[name].alias(name) for name in ("large_vehicles_encoded", "landmarks_encoded")],
+        "large_vehicles_encoded",
+        "landmarks_encoded",
         "demand",
     )
 
 
-def correlations(numbers: DataFrame) -> DataFrame:
-    """The Pearson correlation of each ordered pair of columns, over the rows that have both.
+def _pair_moments(numbers: DataFrame, continuous: Sequence[str]) -> DataFrame:
+    """For groups of alike rows and each pair of columns present in them, the pair's moments.
 
-    One scan gives the moments for each pattern of missing values. A pair then pools the few
-    patterns in which both of its columns are present.
+    Rows are alike if they agree in the discrete columns and in which continuous ones they lack.
+    So only the few continuous columns need moments row by row.
     """
     names = numbers.columns
 
-    def moments(name: str) -> Column:
-        return F.struct(
-            F.lit(name).alias("name"),
-            F.avg(name).alias("mean"),
-            F.min(name).alias("low"),
-            F.max(name).alias("high"),
-            F.array(*[F.covar_pop(*sorted([name, other])) for other in names]).alias("covariance"),
-        )
+    def covariance(*pair: str) -> Column:
+        return F.covar_pop(*sorted(pair)) if set(pair) <= set(continuous) else F.lit(0.0)
+
+    def of_each(aggregate: Callable[[str], Column]) -> Column:
+        return F.array(*[aggregate(name) if name in continuous else name for name in names])
 
-    patterns = (
-        numbers.select([F.col(name).cast("double") for name in names])
-        .groupBy(*[F.isnull(name) for name in names])
-        .agg(F.count("*").alias("n"), F.array(*map(moments, names)).alias("columns"))
-        .select("n", "columns", F.posexplode("columns").alias("a_no", "a"))
-        .select("n", "a_no", "a", F.posexplode("columns").alias("b_no", "b"))
-        .where(F.isnotnull("a.mean") & F.isnotnull("b.mean"))
-        .withColumns({"variable_a": F.col("a.name"), "variable_b": F.col("b.name")})
+    groups = (
+        numbers.groupBy(*[F.isnull(name) if name in continuous else name for name in names])
+        .agg(
+            F.count("*").alias("n"),
+            of_each(F.avg).alias("mean"),
+            of_each(F.min).alias("low"),
+            of_each(F.max).alias("high"),
+            F.array(*[covariance(a, b) for a in names for b in names]).alias("covariance"),
+        )
+        .select("n", "mean", "low", "high", "covariance")
+    )
+    a, b, last = F.col("a"), F.col("b"), F.lit(len(names) - 1)
+    products = {"aa": (a, a), "ab": (a, b), "bb": (b, b)}
+    return (
+        materialize(groups)
+        .withColumn("a", F.explode(F.sequence(F.lit(0), last)))
+        .withColumn("b", F.explode(F.sequence(a, last)))
+        .select(
+            *("a", "b", "n"),
+            *[F.get(of, side).alias(f"{of}_{side}") for of in ("mean", "low", "high") for side in "ab"],
+            *[F.get("covariance", i * len(names) + j).alias(ij) for ij, (i, j) in products.items()],
+        )
+        .dropna(subset=["mean_a", "mean_b"])
     )
-    pair = ["variable_a", "variable_b"]
-    n, of_pair = F.col("n"), Window.partitionBy(*pair)
 
-    def offset(side: str) -> Column:
-        mean = F.col(f"{side}.mean")
-        return mean - F.sum(n * mean).over(of_pair) / F.sum(n).over(of_pair)
 
-    def scatter(one: str, other: str) -> Column:
-        within = F.get(f"{one}.covariance", F.col(f"{other}_no"))
-        return F.sum(n * (within + F.col(f"{one}_offset") * F.col(f"{other}_offset")))
+def correlations(numbers: DataFrame, continuous: Sequence[str]) -> DataFrame:
+    """The Pearson correlation of each ordered pair of columns, over the rows that have both.
+
+    ``continuous`` names the columns that have many different values. The table is scanned once.
+    """
+    moments, n = _pair_moments(numbers, continuous), F.col("n")
+    centres = moments.groupBy("a", "b").agg(
+        *[(F.sum(n * F.col(f"mean_{side}")) / F.sum(n)).alias(f"centre_{side}") for side in "ab"]
+    )
+
+    def scatter(sides: str) -> Column:
+        one, other = (F.col(f"mean_{side}") - F.col(f"centre_{side}") for side in sides)
+        return F.sum(n * (F.col(sides) + one * other))
 
-    both_vary = (F.min("a.low") < F.max("a.high")) & (F.min("b.low") < F.max("b.high"))
-    pearson = F.try_divide(scatter("a", "b"), F.sqrt(scatter("a", "a") * scatter("b", "b")))
+    both_vary = (F.min("low_a") < F.max("high_a")) & (F.min("low_b") < F.max("high_b"))
+    pearson = F.try_divide(scatter("ab"), F.sqrt(scatter("aa") * scatter("bb")))
+    # There is one centre per pair of columns.
     pooled = (
-        patterns.withColumns({"a_offset": offset("a"), "b_offset": offset("b")})
-        .groupBy(*pair)
+        moments.join(F.broadcast(centres), ["a", "b"])
+        .groupBy("a", "b")
         .agg(F.sum(n).alias("n_pairs"), F.when(both_vary, pearson).alias("correlation"))
     )
+    numbered = list(enumerate(numbers.columns))
     every_pair = literal_table(
         numbers.sparkSession,
-        [(a, b) for a in names for b in names],
-        "variable_a string, variable_b string",
+        [(one, other, min(i, j), max(i, j)) for i, one in numbered for j, other in numbered],
+        "variable_a string, variable_b string, a int, b int",
     )
-    return every_pair.join(pooled, pair, "left").fillna(0, ["n_pairs"])
+    return every_pair.join(pooled, ["a", "b"], "left").drop("a", "b").fillna(0, ["n_pairs"])
 
 
 def weather_uplift(readings: DataFrame) -> DataFrame:

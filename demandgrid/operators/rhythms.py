@@ -25,7 +25,7 @@ def busiest_cells(readings: DataFrame, period: Sequence[str], count: int = 20) -
         .groupBy(*period, "cell")
         .agg(F.count("*").alias("n_rows"), F.avg("demand").alias("mean_demand"))
     )
-    return top_per_group(means, period, [comparable("mean_demand").desc(), "cell"], count)
+    return top_per_group(means, period, [comparable(F.col("mean_demand")).desc(), "cell"], count)
 
 
 def rush_profiles(readings: DataFrame) -> DataFrame:
@@ -57,7 +57,7 @@ def high_episodes(readings: DataFrame) -> DataFrame:
         timed_cell_rows(readings)
         .groupBy("cell", "day_no", "slot")
         .agg(F.avg("demand").alias("demand"))
-        .where(comparable("demand") >= HIGH_DEMAND)
+        .where(comparable(F.col("demand")) >= HIGH_DEMAND)
         .withColumn("tick", F.col("day_no").cast("long") * SLOTS_PER_DAY + F.col("slot"))
     )
     # Along an unbroken stretch, the tick and the row number rise together.

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandgrid.functions.values import missing_as_null
@@ -22,12 +22,12 @@ def distinct_estimates(rows: DataFrame) -> DataFrame:
     The estimate depends on the set of values alone, not on their order or repetition.
     """
 
-    def figures(name: str):
-        value_hash = F.when(F.isnotnull(name), F.xxhash64(name))
-        sketch = F.theta_sketch_agg(value_hash, _DISTINCT_SKETCH_BITS)
-        return F.count(name).alias("n_values"), F.theta_sketch_estimate(sketch).alias("approx_distinct")
+    def figures(name: str) -> list[Column]:
+        estimate = F.theta_sketch_estimate(F.theta_sketch_agg(name, _DISTINCT_SKETCH_BITS))
+        return [F.count(name).alias("n_values"), estimate.alias("approx_distinct")]
 
-    return per_column(missing_as_null(rows), rows.columns, figures)
+    hashes = {name: F.when(F.isnotnull(name), F.xxhash64(name)) for name in rows.columns}
+    return per_column(missing_as_null(rows).withColumns(hashes), rows.columns, figures)
 
 
 def quantile_estimates(

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandgrid import settings
-from demandgrid.functions.values import flag, uniform
+from demandgrid.functions.values import fingerprint, flag, uniform
 from demandgrid.operators.copies import one_per_key
 from demandgrid.operators.quantiles import ranked_values
 from demandgrid.operators.ranking import number_as_read
@@ -76,10 +76,10 @@ def with_folds(readings: DataFrame, folds: int) -> DataFrame:
         size, extra = F.floor(n / folds), n % folds
         return F.array(*[size * fold + F.least(F.lit(fold), extra) for fold in range(1, folds)])
 
-    cuts = ranked_values(readings.select(F.col("obs_id").alias("value")), first_ranks)
+    [cuts] = ranked_values(readings.select("obs_id"), first_ranks)
     size, extra = divmod(cuts[0].n_values if cuts else 0, folds)
     starts = [size * fold + min(fold, extra) for fold in range(1, folds)]
-    cut_at = {s: cut for s in starts for cut in cuts if cut.below <= s < cut.below + cut.inside}
+    cut_at = {start: cut for start in starts for cut in cuts if cut.holds(start)}
     shared = {cut.low: cut.below for start, cut in cut_at.items() if cut.below < start}
 
     obs_id = F.col("obs_id")
@@ -101,8 +101,7 @@ def sample_exactly(readings: DataFrame, size: int, seed: int = SEED) -> DataFram
     of a row can be drawn, so later ones need no time. The draws depend on content alone.
     """
     identity = ["obs_id", "fingerprint"]
-    content = [part for name in readings.columns for part in (F.col(name), F.isnull(name))]
-    marked = readings.withColumn("fingerprint", F.xxhash64(*content))
+    marked = readings.withColumn("fingerprint", fingerprint(*readings.columns))
 
     copy_no = F.explode(F.sequence(F.lit(0), F.least("count", F.lit(size)) - 1))
     wait = -F.log1p(-uniform(seed, *identity, "copy_no")) / (F.col("count") - F.col("copy_no"))

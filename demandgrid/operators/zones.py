@@ -79,7 +79,7 @@ def high_demand_zones(readings: DataFrame) -> DataFrame:
     hot_cells = (
         grid.demand_totals(grid.cell_rows(readings), "cell")
         .withColumn("mean_demand", F.col("demand_sum") / F.col("n_rows"))
-        .where(comparable("mean_demand") >= HIGH_DEMAND)
+        .where(comparable(F.col("mean_demand")) >= HIGH_DEMAND)
     )
     labelled = materialize(label_components(materialize(grid.with_grid_position(hot_cells))))
     zones = labelled.groupBy("zone").agg(

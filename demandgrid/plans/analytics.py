@@ -39,7 +39,7 @@ def temperature_scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlations between demand and the numeric inputs."""
     readings = read_table(spark, data_dir, "observations")
-    return relations.correlations(relations.numeric_inputs(readings))
+    return relations.correlations(relations.numeric_inputs(readings), ["temperature", "demand"])
 
 
 def weather_uplift(spark: SparkSession, data_dir: str) -> DataFrame:

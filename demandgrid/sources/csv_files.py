@@ -14,7 +14,7 @@ from pyspark.sql.types import StringType, StructType
 
 from demandgrid.functions import csv_text
 from demandgrid.operators.ranking import number_as_read, number_by
-from demandgrid.operators.skew import lookup, measure_bytes
+from demandgrid.operators.skew import lookup
 from demandgrid.schema import CSV_NAMES, TABLES
 from demandgrid.sources import storage
 from demandgrid.sources.tables import read_parquet, write_table
@@ -71,12 +71,11 @@ def _headers(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     names = F.transform(csv_text.split_fields(F.col("line_text")), csv_text.unquote)
     wanted = [CSV_NAMES[column] for column in layout.schema.names]
     needed = [CSV_NAMES[column] for column in layout.schema.names if column != layout.optional_id]
-    first_lines = lines.groupBy("file_id").agg(
-        F.min("line_no").alias("header_no"), F.min_by("line_text", "line_no").alias("line_text")
-    )
+    starts = storage.materialize(lines.groupBy("file_id").agg(F.min("line_no").alias("line_no")))
+    first_lines = lookup(lines, starts, ["file_id", "line_no"], "inner")
     return first_lines.withColumn("names", F.coalesce(names, F.array())).select(
         "file_id",
-        "header_no",
+        F.col("line_no").alias("header_no"),
         F.size("names").alias("n_fields"),
         F.transform(F.lit(wanted), lambda name: F.array_position("names", name)).alias("places"),
         F.array_join(F.array_except(F.lit(needed), "names"), ", ").alias("lacking"),
@@ -110,7 +109,7 @@ def _with_values(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     return (
         lines.withColumn("fields", csv_text.split_fields(F.col("line_text")))
         .withColumns(texts)
-        .withColumns({name: csv_text.unless_missing(F.col(name)) for name in texts})
+        .withColumns({name: csv_text.unless_missing(name) for name in texts})
         .withColumns(values)
     )
 
@@ -141,7 +140,7 @@ def parse_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     column, carry a ``reason`` and their ``line_text``.
     """
     headers = storage.materialize(_headers(lines, layout))
-    with_header = lookup(lines, headers, ["file_id"], "inner", measure_bytes(headers))
+    with_header = lookup(lines, headers, ["file_id"], "inner")
     outcome = (
         F.when(F.col("line_no") == F.col("header_no"), HEADER)
         .when(F.col("line_text") == "", EMPTY)

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from demandgrid.functions.clock import hour_of
 from demandgrid.functions.demand import band
 from demandgrid.operators.encoding import encode_totals, overall_mean_of
-from demandgrid.operators.features import LOCATION_TOTALS
 from demandgrid.operators.grid import demand_totals, timed_cell_rows
 from demandgrid.schema import TABLES
 from demandgrid.sources.commits import AppendTable, SnapshotTable
@@ -44,7 +43,7 @@ class HourlyDemand(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.groupBy("day_no", hour_of(F.col("time_of_day")).alias("hour")).agg(
+        return stream.groupBy("day_no", hour_of("time_of_day").alias("hour")).agg(
             F.count("*").alias("n_rows"),
             F.avg("demand").alias("mean_demand"),
             F.max("demand").alias("max_demand"),
@@ -66,7 +65,9 @@ class LocationEncoding(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._totals = SnapshotTable(spark, self.path("location_totals"), LOCATION_TOTALS)
+        self._totals = SnapshotTable(
+            spark, self.path("location_totals"), "geohash string, n_rows bigint, demand_sum double"
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("geohash", "demand")

@@ -32,7 +32,7 @@ def test_times_are_read_whole_or_not_at_all(spark):
     unreadable = [None, "", "13", "13:x", "x:10", "8.5:0", "1234567890:0"]
     parsed = apply(
         spark,
-        lambda time: F.array(clock.hour_of(time, 12), clock.minute_of(time, 0)),
+        lambda _: F.array(clock.hour_of("value", 12), clock.minute_of("value", 0)),
         [*readable, *unreadable],
     )
     assert parsed == [*readable.values()] + [[12, 0]] * len(unreadable)

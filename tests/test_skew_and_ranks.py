@@ -83,5 +83,5 @@ def test_grouped_quantiles_are_exact(spark):
 
 def test_ranks_tell_apart_ids_that_are_equal_as_doubles(spark):
     values = spark.range(90_000).select((F.lit(2**63 - 1) - F.col("id") % 300).alias("value"))
-    [found] = quantiles.ranked_values(values, lambda n: F.array(F.lit(301)))
+    [[found]] = quantiles.ranked_values(values, lambda n: F.array(F.lit(301)))
     assert (found.low, found.below, found.inside) == (2**63 - 299, 300, 300)
