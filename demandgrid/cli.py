@@ -38,7 +38,8 @@ class UsageError(ValueError):
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load CSV files into a typed table and quarantine the bad lines."""
-    rows = csv_files.ingest(csv_files.read_lines(spark, args.input), _LAYOUTS[args.kind], args.output)
+    lines = csv_files.read_lines(spark, args.input)
+    rows = csv_files.ingest(lines, _LAYOUTS[args.kind], args.output)
     print(f"Accepted {rows.count()} rows into {args.output}")
 
 

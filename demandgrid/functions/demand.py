@@ -31,7 +31,8 @@ def clip(forecast: Column) -> Column:
 def band(demand: Column) -> Column:
     """The name of the band in which a demand lies."""
     low, moderate, high = BANDS
-    return F.when(demand < MODERATE_DEMAND, low).when(demand < HIGH_DEMAND, moderate).otherwise(high)
+    below_high = F.when(demand < MODERATE_DEMAND, low).when(demand < HIGH_DEMAND, moderate)
+    return below_high.otherwise(high)
 
 
 def _circumstances() -> dict[str, Column]:

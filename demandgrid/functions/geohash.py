@@ -87,7 +87,8 @@ def centre(geohash: str, code: str) -> tuple[Column, Column]:
 
     def degrees(first_bit: int, extent: int) -> Column:
         of_cell = f"({_index_sql(code, first_bit)} + 0.5D) / {GRID_SIZE}"
-        step = f"(finer, word) -> ({_index_sql(_code_sql('word'), first_bit)} + finer) / {GRID_SIZE}"
+        of_word = _index_sql(_code_sql("word"), first_bit)
+        step = f"(finer, word) -> ({of_word} + finer) / {GRID_SIZE}"
         share = f"coalesce({of_cell}, aggregate({finest_first}, 0D, {step}))"
         return F.expr(f"{share} * {extent} - {extent // 2}")
 

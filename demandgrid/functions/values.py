@@ -44,7 +44,7 @@ def is_one_of(column: str, texts: Sequence[str]) -> Column:
 
 def comparable(number: Column) -> Column:
     """A sum or mean at nine decimals, so that the order of addition cannot decide a comparison."""
-    # Several times faster than ``round``, which goes through a decimal.
+    # Plain arithmetic, since the built-in function makes a decimal of every value.
     halves_up = number * 1e9 + 0.5
     return (halves_up - halves_up % 1) / 1e9
 

@@ -47,6 +47,9 @@ _MOST_RUNS_PER_TASK = 16
 # Bounds the histograms that one reducer adds up for a tree.
 _FAN_IN = 128
 
+# The histograms that are worth a reducer. A pass with no more than this needs no shuffle.
+_REDUCER_BYTES = 2**24
+
 # After so many passes, finished trees are subtracted from the cached residuals; after so many,
 # the lineage is also cut, so that a lost block is cheap to rebuild.
 _SETTLE_EVERY = 10
@@ -86,6 +89,11 @@ class _Run:
             totals *= hashes * scramble < np.uint64(self.setting.row_share * 2**64)
         return totals
 
+    def histogram_bytes(self) -> int:
+        """The most that one task's histograms for the growing trees can weigh."""
+        leaves = sum((len(tree) + 1) // 2 for tree in self.growing.values())
+        return leaves * int(self.n_bins.sum()) * np.dtype(complex).itemsize
+
     def residual(self, stored: np.ndarray, bins: np.ndarray) -> np.ndarray:
         """What the finished trees leave unexplained."""
         for tree in self.unsettled:
@@ -186,9 +194,15 @@ def _deepened(summed: tuple, runs: Broadcast) -> tuple:
 def _make_pass(blocks: RDD, runs: Sequence[_Run], row_tasks: int) -> None:
     """Add a level to every growing tree. Only the trees travel, and their depth bounds them."""
     shared = blocks.context.broadcast(runs)
-    reducers = min(math.ceil(len(runs) / 4), blocks.context.defaultParallelism)
-    summed = _add_up(blocks.mapPartitions(partial(_histograms, runs=shared)), row_tasks, reducers)
-    for run_no, tree_no, tree in summed.map(partial(_deepened, runs=shared)).collect():
+    histograms = blocks.mapPartitions(partial(_histograms, runs=shared))
+    deepened = partial(_deepened, runs=shared)
+    n_bytes = row_tasks * sum(run.histogram_bytes() for run in runs)
+    if n_bytes <= _REDUCER_BYTES:
+        trees = list(map(deepened, histograms.reduceByKeyLocally(np.add).items()))
+    else:
+        reducers = min(math.ceil(n_bytes / _REDUCER_BYTES), blocks.context.defaultParallelism)
+        trees = _add_up(histograms, row_tasks, reducers).map(deepened).collect()
+    for run_no, tree_no, tree in trees:
         runs[run_no].growing[tree_no] = tree
     shared.destroy()
 

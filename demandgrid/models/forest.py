@@ -41,10 +41,10 @@ def _level_by_level(saved: dict[str, np.ndarray]) -> np.ndarray:
 
 def trees_of(spark: SparkSession, forest: RandomForestRegressionModel) -> list[np.ndarray]:
     """The trees of a Spark ML forest, taken from its saved form since Python cannot see nodes."""
-    folder = storage.work_folder(spark, "forest")
-    forest.save(folder)
+    folder = storage.OwnFolder(spark, storage.shared_root(spark), "forest")
+    forest.save(folder.path)
     nodes = (
-        spark.read.parquet(storage.join(folder, "data"))
+        spark.read.parquet(storage.join(folder.path, "data"))
         .select("treeID", "nodeData.*")
         .select(
             "treeID",
@@ -60,6 +60,7 @@ def trees_of(spark: SparkSession, forest: RandomForestRegressionModel) -> list[n
         .toArrow()
         .sort_by([("treeID", "ascending"), ("id", "ascending")])
     )
+    folder.discard()
     columns = {name: nodes[name].to_numpy() for name in nodes.column_names}
     places = np.split(np.arange(len(nodes)), np.flatnonzero(columns["id"] == 0)[1:])
     return [_level_by_level({name: columns[name][own] for name in columns}) for own in places]

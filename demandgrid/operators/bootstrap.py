@@ -77,8 +77,9 @@ def mean_intervals(
         )
     )
     tail = (1 - level) / 2
+    per_resample = F.posexplode(F.arrays_zip("rows", "demand")).alias("resample", "adds")
     ends = (
-        shares.select("label", F.posexplode(F.arrays_zip("rows", "demand")).alias("resample", "adds"))
+        shares.select("label", per_resample)
         .groupBy("label", "resample")
         .agg(F.try_divide(F.sum("adds.demand"), F.sum("adds.rows")).alias("mean"))
         .groupBy("label")
@@ -92,5 +93,9 @@ def mean_intervals(
     )
     low, high = (F.least(F.greatest(F.col("ends")[end], "least"), "greatest") for end in (0, 1))
     return exact.join(ends, "label").select(
-        F.col("label").alias(key), "n_rows", "mean_demand", low.alias("ci_low"), high.alias("ci_high")
+        F.col("label").alias(key),
+        "n_rows",
+        "mean_demand",
+        low.alias("ci_low"),
+        high.alias("ci_high"),
     )

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from demandgrid.operators.profile import per_column
@@ -59,7 +59,8 @@ def histograms(readings: DataFrame, bins: int = 50) -> DataFrame:
     axes = {}
     for scale in _scale_summaries(scaled):
         margin = 0.5 if scale.low == scale.high else 0.0
-        axes[scale.column_name] = {"low": scale.low - margin, "span": scale.high - scale.low + 2 * margin}
+        low, high = scale.low - margin, scale.high + margin
+        axes[scale.column_name] = {"low": low, "span": high - low}
     edges = literal_table(
         readings.sparkSession,
         [

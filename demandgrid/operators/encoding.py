@@ -15,7 +15,7 @@ def smoothed_mean(demand_sum: Column, n_rows: Column, overall_mean: Column) -> C
 
 
 def encode_totals(totals: DataFrame, overall_mean: Column) -> DataFrame:
-    """Add ``global_mean`` and ``geohash_encoded`` to demand totals per geohash; null is no place."""
+    """Add ``global_mean`` and ``geohash_encoded`` to the demand totals of non-null geohashes."""
     encoded = smoothed_mean(F.col("demand_sum"), F.col("n_rows"), F.col("global_mean"))
     return (
         totals.where(F.col("geohash").isNotNull())
@@ -45,29 +45,27 @@ def encode_out_of_fold(folded: DataFrame) -> DataFrame:
     trace even in the last digit.
     """
     totals = materialize(demand_totals(folded, "geohash", "fold"))
+    by_fold = totals.groupBy("fold").agg(F.sum("n_rows"), F.sum("demand_sum")).collect()
+    prior = F.lit(DEFAULT_DEMAND)
+    for fold, *_ in by_fold:
+        if others := [sums for other, *sums in sorted(by_fold) if other != fold]:
+            n_rows, demand_sum = map(sum, zip(*others))
+            prior = F.when(F.col("fold") == fold, demand_sum / n_rows).otherwise(prior)
 
-    def in_other_folds(column: str, *keys: str) -> Column:
-        folds = Window.partitionBy(*keys).orderBy("fold")
+    def in_other_folds(column: str) -> Column:
+        folds = Window.partitionBy("geohash").orderBy("fold")
         earlier = F.sum(column).over(folds.rowsBetween(Window.unboundedPreceding, -1))
         later = F.sum(column).over(folds.rowsBetween(1, Window.unboundedFollowing))
         return F.zeroifnull(earlier) + F.zeroifnull(later)
 
-    prior = F.try_divide(in_other_folds("demand_sum"), in_other_folds("n_rows"))
-    priors = (
-        totals.groupBy("fold")
-        .agg(F.sum("n_rows").alias("n_rows"), F.sum("demand_sum").alias("demand_sum"))
-        .select("fold", F.coalesce(prior, F.lit(DEFAULT_DEMAND)).alias("prior"))
-    )
-    others = totals.where(F.col("geohash").isNotNull()).select(
+    elsewhere = totals.where(F.col("geohash").isNotNull()).select(
         "geohash",
         "fold",
-        in_other_folds("n_rows", "geohash").alias("other_rows"),
-        in_other_folds("demand_sum", "geohash").alias("other_sum"),
+        in_other_folds("n_rows").alias("other_rows"),
+        smoothed_mean(in_other_folds("demand_sum"), in_other_folds("n_rows"), prior).alias("known"),
     )
-    joined = lookup(lookup(folded, materialize(others), ["geohash", "fold"]), priors, ["fold"])
-    encoded = smoothed_mean(F.col("other_sum"), F.col("other_rows"), F.col("prior"))
-    return joined.select(
+    return lookup(folded, materialize(elsewhere), ["geohash", "fold"]).select(
         *folded.columns,
         F.zeroifnull("other_rows").alias("other_rows"),
-        F.coalesce(encoded, "prior").alias("geohash_encoded"),
+        F.coalesce("known", prior).alias("geohash_encoded"),
     )

@@ -83,7 +83,8 @@ class FeatureStatistics:
         self.location_totals.write.parquet(storage.join(folder, _TOTALS_FOLDER))
         scalars = {field.name: getattr(self, field.name) for field in fields(self)[1:]}
         spark = self.location_totals.sparkSession
-        storage.write_bytes(spark, storage.join(folder, _SCALARS_FILE), json.dumps(scalars).encode())
+        content = json.dumps(scalars, indent=2).encode()
+        storage.write_bytes(spark, storage.join(folder, _SCALARS_FILE), content)
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> "FeatureStatistics":
@@ -168,5 +169,5 @@ def align(features: DataFrame, names: Sequence[str]) -> list[Column]:
 
 def model_inputs(features: DataFrame, names: Sequence[str] = FEATURES) -> list[Column]:
     """The named features as a model takes them: aligned doubles, with 0 for null."""
-    zero = F.lit(0.0)
-    return [F.coalesce(value, zero).alias(name) for name, value in zip(names, align(features, names))]
+    aligned, zero = align(features, names), F.lit(0.0)
+    return [F.coalesce(value, zero).alias(name) for name, value in zip(names, aligned)]

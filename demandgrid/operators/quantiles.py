@@ -7,7 +7,6 @@ over groups, whereas Spark's ``percentile`` gathers each group's values in a sin
 """
 
 import math
-import operator
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -70,7 +69,7 @@ def _narrow(ranged: DataFrame, keys: Sequence[str], ranks: Ranks) -> DataFrame:
         )
         .agg(F.count("*").alias("inside"), F.min(value).alias("low"), F.max(value).alias("high"))
     )
-    so_far = Window.partitionBy(*keys, "below").orderBy(low).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*keys, "below").orderBy(low)
     return (
         buckets.withColumn("below", below + F.sum(inside).over(so_far) - inside)
         .where(F.exists(ranks(F.col("n_values")), _holds))

@@ -50,7 +50,8 @@ def number_by(rows: DataFrame, keys: Sequence[str], ordinal: str, name: str) ->
     sizes = rows.groupBy(*block).agg(F.count("*").alias("_rows"))
     starts = sizes.select(*block, _rows_before(keys, ["_block"]).alias("_start"))
     place = F.row_number().over(Window.partitionBy(*block).orderBy(ordinal)) - 1
-    return rows.join(starts, block).withColumn(name, F.col("_start") + place).drop("_block", "_start")
+    numbered = rows.join(starts, block).withColumn(name, F.col("_start") + place)
+    return numbered.drop("_block", "_start")
 
 
 def number_as_read(

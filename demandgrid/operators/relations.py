@@ -52,11 +52,12 @@ def demand_trend(readings: DataFrame, column: str) -> DataFrame:
     """One row with the least-squares line of demand on a double column, and its fit ``r2``."""
     covariance = F.covar_pop(column, "demand")
     slope = F.when(_varies(column), F.try_divide(covariance, F.var_pop(column)))
+    explained = F.try_divide(slope * covariance, F.var_pop("demand"))
     return readings.dropna(subset=column).agg(
         F.count("*").alias("n_pairs"),
         slope.alias("slope"),
         (F.avg("demand") - slope * F.avg(column)).alias("intercept"),
-        F.when(_varies("demand"), F.try_divide(slope * covariance, F.var_pop("demand"))).alias("r2"),
+        F.when(_varies("demand"), explained).alias("r2"),
     )
 
 
@@ -101,14 +102,17 @@ def _pair_moments(numbers: DataFrame, continuous: Sequence[str]) -> DataFrame:
         .select("n", "mean", "low", "high", "covariance")
     )
     a, b, last = F.col("a"), F.col("b"), F.lit(len(names) - 1)
+    of_sides = [(figure, side) for figure in ("mean", "low", "high") for side in "ab"]
     products = {"aa": (a, a), "ab": (a, b), "bb": (b, b)}
     return (
         materialize(groups)
         .withColumn("a", F.explode(F.sequence(F.lit(0), last)))
         .withColumn("b", F.explode(F.sequence(a, last)))
         .select(
-            *("a", "b", "n"),
-            *[F.get(of, side).alias(f"{of}_{side}") for of in ("mean", "low", "high") for side in "ab"],
+            a,
+            b,
+            "n",
+            *[F.get(figure, side).alias(f"{figure}_{side}") for figure, side in of_sides],
             *[F.get("covariance", i * len(names) + j).alias(ij) for ij, (i, j) in products.items()],
         )
         .dropna(subset=["mean_a", "mean_b"])

@@ -26,7 +26,7 @@ def answer_by_rule(requests: DataFrame) -> DataFrame:
 def factor_shares(requests: DataFrame) -> DataFrame:
     """Four rows per request: each factor's share of the fixed weights."""
     weights = factor_weights()
-    weighed = requests.select("request_id", *[weight.alias(name) for name, weight in weights.items()])
+    weighed = requests.withColumns(weights).select("request_id", *weights)
     total = sum(F.col(name) for name in weights)
     shares = without_retries(weighed).withColumns({name: F.col(name) / total for name in weights})
     return shares.unpivot("request_id", list(weights), "factor", "factor_share")

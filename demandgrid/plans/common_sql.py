@@ -83,7 +83,7 @@ def cell_centres(table: str) -> str:
 
 def cell_name(x: str, y: str) -> str:
     """The name of the cell in a column and line of the grid."""
-    code = f"""list_sum([((({x} >> i) & 1) * 2 + (({y} >> i) & 1)) << (2 * i) FOR i IN range(15)])"""
+    code = f"list_sum([((({x} >> i) & 1) * 2 + (({y} >> i) & 1)) << (2 * i) FOR i IN range(15)])"
     digit = f"(({code} >> (25 - 5 * place)) & 31)::BIGINT"
     return f"array_to_string([substr('{_ALPHABET}', {digit} + 1, 1) FOR place IN range(6)], '')"
 

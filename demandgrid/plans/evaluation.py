@@ -1,4 +1,4 @@
-"""Jobs that judge the forecasts that other teams hand in, and the baselines to beat."""
+"""Jobs that evaluate the forecasts that other teams hand in, and the baselines to beat."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -24,7 +24,8 @@ def stream_csv_ingest(
     """Load the labelled CSV files once each as they arrive, and return the account of each file."""
     lines = read_table(spark, data_dir, "labelled_csv_lines")
     job = DeliveryLoader.for_table(output_dir or work_folder(spark, "stream"), lines)
-    return job.catch_up(backfill_rows(lines.select("file_id").distinct(), job.path("backfill")))
+    files = lines.select("file_id").distinct().orderBy("file_id")
+    return job.catch_up(backfill_rows(files, job.path("backfill")))
 
 
 def stream_observation_store(

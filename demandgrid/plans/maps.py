@@ -25,6 +25,11 @@ def hotspot_map(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return write_tables(layers, output_dir or work_folder(spark, "hotspot-map"))["markers"]
 
 
+def heat_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The heat map's weighted point for every reading, at the default position if need be."""
+    return heat.heat_points(read_table(spark, data_dir, "observations"))
+
+
 def demand_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading with its coordinates, or without any if its geohash is invalid."""
     return heat.scatter_points(read_table(spark, data_dir, "observations"))

@@ -41,6 +41,10 @@ SELECT row_number() OVER (ORDER BY demand DESC, obs_id)::INTEGER AS rank_no,
 FROM highest LEFT JOIN {centres("highest")} USING (geohash)
 """
 
+HEAT_POINTS = f"""
+SELECT {_POSITION}, demand FROM observations LEFT JOIN {centres("observations")} USING (geohash)
+"""
+
 DEMAND_POINTS = f"""
 SELECT obs_id, latitude, longitude, demand
 FROM observations LEFT JOIN {centres("observations")} USING (geohash)

@@ -179,7 +179,7 @@ def ingest(lines: DataFrame, layout: CsvLayout, output_dir: str) -> DataFrame:
     parsed = parse_lines(lines, layout)
     stored = write_table(parsed, output_dir, layout.table, partition_by=["outcome"])
     if rejected := quarantined_lines(stored).count():
-        logger.warning("Quarantined %d lines in %s", rejected, storage.join(output_dir, layout.table))
+        logger.warning("Quarantined %d lines in %s/%s", rejected, output_dir, layout.table)
     return accepted_rows(stored)
 
 

@@ -1,4 +1,4 @@
-"""Small tables full of edge cases. All values, the corrupted ones too, are made up for the tests."""
+"""Small tables full of edge cases. All values, corrupted ones too, are made up for the tests."""
 
 import random
 from datetime import UTC, datetime, timedelta
@@ -70,7 +70,8 @@ WHOLE_NUMBER_TEXTS = ["7", " +7 ", "-0", "7.0", "7.00", "7.", "1e2", "two", "\t7
 RANGE_EDGES = [str(edge) for bits in (31, 63) for edge in (2**bits - 1, 2**bits, -(2**bits))]
 DECIMAL_TEXTS = [".5", "5.", " -1.5e-3 ", "1E+2", "1e999", "inf", "1d", "0x1p3", ".", '"18,25"']
 MARKS = ["", '""', "NA", '"N/A"', " NA", "na", "#N/A N/A", "-1.#QNAN", "None", "none"]
-FIELD_TEXTS = ['"a,b"', '"say ""hi"""', '""""', 'a"b', '"open', '"a"b', ' "a"', '"' + 'x,""' * 9000 + '"']
+LONG_FIELD = '"' + 'x,""' * 9000 + '"'
+FIELD_TEXTS = ['"a,b"', '"say ""hi"""', '""""', 'a"b', '"open', '"a"b', ' "a"', LONG_FIELD]
 
 
 def _inputs(generator: random.Random) -> dict:

@@ -66,7 +66,8 @@ def test_the_submission_holds_exactly_the_forecasts(spark, folder, package, save
     for _ in range(2):
         returned = forecasting.batch_score(spark, folder, tmp_path, saved)
     scored = by_hand(spark, folder, package, "scoring_rows")
-    assert_same_rows(returned, query(folder, "SELECT row_id, forecast AS demand FROM scored", scored))
+    expected = query(folder, "SELECT row_id, forecast AS demand FROM scored", scored)
+    assert_same_rows(returned, expected)
     files = tmp_path.glob("submission/*.csv")
     written = pd.concat(pd.read_csv(file, float_precision="round_trip") for file in files)
     assert list(written) == ["Index", "demand"]
@@ -74,7 +75,7 @@ def test_the_submission_holds_exactly_the_forecasts(spark, folder, package, save
 
 
 def test_a_submission_with_gaps_is_reported(spark, tmp_path, caplog):
-    rows = literal_table(spark, [(1, 0.5), (2, None), (3, float("nan"))], "row_id long, demand double")
+    rows = literal_table(spark, [(1, 0.5), (2, None), (3, np.nan)], "row_id long, demand double")
     write_submission(rows, tmp_path)
     assert "2 rows of" in caplog.text
 
@@ -92,7 +93,7 @@ def test_requests_get_the_same_answers_in_batch_and_as_a_stream(spark, folder, p
     assert_same_rows(streamed, answers.select(streamed.columns))
 
 
-@pytest.mark.parametrize("damaged", ["package.json", "model/*.parquet", "location_totals/*.parquet"])
+@pytest.mark.parametrize("damaged", ["package.json", "model/part*", "location_totals/part*"])
 def test_a_damaged_package_falls_back_to_the_rule(spark, folder, package, tmp_path, damaged):
     package.save(tmp_path)
     for file in tmp_path.glob(f"*/{damaged}"):
@@ -126,7 +127,8 @@ def test_a_reloaded_package_forecasts_the_same(spark, awkward_folder):
 
 
 def test_contributions_are_averages_over_all_orders(spark, folder, package, saved):
-    means = by_hand(spark, folder, package, "observations").query("day_no == 48")[list(FEATURES)].mean()
+    training = by_hand(spark, folder, package, "observations").query("day_no == 48")
+    means = training[list(FEATURES)].mean()
     requests = by_hand(spark, folder, package, "scenario_requests").drop_duplicates("request_id")
     factors = np.array([explain.factor_of(name) for name in FEATURES])
     found = forecasting.forecast_attribution(spark, folder, saved).toPandas()

@@ -61,7 +61,8 @@ def test_invalid_geohashes_get_no_centre_or_the_default_position(spark):
 
 def test_grid_positions_and_cell_names_are_inverse(spark):
     generator = random.Random(2)
-    places = [(0, 0), (32767, 32767)] + [tuple(generator.sample(range(2**15), 2)) for _ in range(99)]
+    places = [(generator.randrange(2**15), generator.randrange(2**15)) for _ in range(99)]
+    places += [(0, 0), (32767, 32767)]
     cells = with_grid_position(literal_table(spark, [[cell_at(*p)] for p in places], "cell string"))
     rows = cells.withColumn("name", geohash.cell_at(F.col("x"), F.col("y"))).collect()
     assert [(row.x, row.y) for row in rows] == places
@@ -75,8 +76,9 @@ def test_bands_begin_at_their_edges_after_clipping(spark):
 
 
 def test_the_rule_adds_up_exactly(spark):
+    wet_rush_near_a_landmark = {"weather": "Rainy", "time_of_day": "8:0", "landmarks": "Yes"}
     rows = [
-        reading(1, road_type="Highway", lanes=3, weather="Rainy", time_of_day="8:0", landmarks="Yes"),
+        reading(1, road_type="Highway", lanes=3, **wet_rush_near_a_landmark),
         reading(2, road_type="Street", lanes=None),
         reading(3, road_type="highway", lanes=8, time_of_day="bad"),
     ]
@@ -110,7 +112,7 @@ def test_stray_quotes_make_a_line_malformed(spark):
     ("kind", "good", "bad"),
     [
         (IntegerType(), {" +7 ": 7, "7.0": 7, "-007": -7}, ["7.00", "7.", "1e2", "2147483648"]),
-        (DoubleType(), {".5": 0.5, "5.": 5.0, " -1E-1": -0.1}, ["1e999", "inf", "1d", "0x1p3", "."]),
+        (DoubleType(), {".5": 0.5, "5.": 5, " -1E-1": -0.1}, ["1e999", "inf", "1d", "0x1p3", "."]),
     ],
 )
 def test_numbers_are_parsed_strictly(spark, kind, good, bad):

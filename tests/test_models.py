@@ -134,7 +134,8 @@ def test_sharing_passes_changes_no_model(spark):
     matrix, demand = sample()
     examples = examples_of(spark, matrix, demand)
     sampled = replace(DEPTHWISE, row_share=0.8, feature_share=0.5)
-    fits = [Fit(DEPTHWISE, 0), Fit(replace(DEPTHWISE, n_trees=2), 0), Fit(LEAFWISE, 1), Fit(sampled)]
+    shorter = replace(DEPTHWISE, n_trees=2)
+    fits = [Fit(DEPTHWISE, 0), Fit(shorter, 0), Fit(LEAFWISE, 1), Fit(sampled)]
     together = fit_boosted(examples, fits)
     for fit, model in zip(fits, together):
         [alone] = fit_boosted(examples, [fit])
@@ -162,7 +163,8 @@ def test_boosting_survives_failed_tasks_and_lost_blocks(spark, monkeypatch):
         blocks.unpersist(blocking=True).persist(StorageLevel.MEMORY_AND_DISK)
 
     monkeypatch.setattr(boosting, "_make_pass", disturbed_pass)
-    for name, small in (("_SETTLE_EVERY", 2), ("_CHECKPOINT_EVERY", 4), ("_FAN_IN", 2)):
+    as_at_scale = {"_SETTLE_EVERY": 2, "_CHECKPOINT_EVERY": 4, "_FAN_IN": 2, "_REDUCER_BYTES": 1}
+    for name, small in as_at_scale.items():
         monkeypatch.setattr(boosting, name, small)
     [model] = fit_boosted(examples, [fit])
     np.testing.assert_allclose(list(model.stages(matrix)), list(undisturbed.stages(matrix)))

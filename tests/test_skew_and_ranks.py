@@ -76,7 +76,8 @@ def test_grouped_quantiles_are_exact(spark):
     table = pd.concat(pd.DataFrame({"name": name, "value": own}) for name, own in groups.items())
     fractions = {"least": 0.0, "q1": 0.25, "middle": 0.5, "p99": 0.99, "greatest": 1.0}
     values = spark.createDataFrame(pa.Table.from_pandas(table, preserve_index=False))
-    found = {row.name: row[1:] for row in quantiles.grouped_quantiles(values, ["name"], fractions).collect()}
+    rows = quantiles.grouped_quantiles(values, ["name"], fractions).collect()
+    found = {row.name: row[1:] for row in rows}
     for name, own in groups.items():
         assert found[name] == pytest.approx(np.quantile(own, list(fractions.values())), rel=1e-14)
 

@@ -53,7 +53,7 @@ def test_nearest_cells_match_a_comparison_of_all_pairs(spark):
     generator = np.random.default_rng(7)
     lattice = [(16_380 + 4 * i, 16_370 + 8 * j) for i in range(6) for j in range(6)]
     angles = np.linspace(0, 2 * np.pi, 300)
-    ring = zip((5_000 + 500 * np.cos(angles)).astype(int), (9_000 + 1_000 * np.sin(angles)).astype(int))
+    ring = [(int(5_000 + 500 * np.cos(a)), int(9_000 + 1_000 * np.sin(a))) for a in angles]
     known = {*lattice, *ring, *map(tuple, generator.integers(SIDE, size=(200, 2)))}
     wanted = {(5_000, 9_000), *map(tuple, generator.integers(SIDE, size=(300, 2)))}
     wanted |= {(16_375 + i, 16_365 + j) for i in range(30) for j in range(30)}

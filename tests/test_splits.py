@@ -54,7 +54,8 @@ def test_a_fold_is_encoded_without_its_own_labels(spark):
 
 def test_trial_samples_have_their_size_and_resemble_their_day(spark):
     folder = data_folder("sf0.01")
-    table, sample = read_table(spark, folder, "observations"), preparation.fast_mode_sample(spark, folder)
+    table = read_table(spark, folder, "observations")
+    sample = preparation.fast_mode_sample(spark, folder)
     assert sample.drop("side").exceptAll(table).count() == 0
     table, sample = table.toPandas(), sample.toPandas()
     for side, day_no, size in (("train", 48, 10_000), ("validation", 49, 2_000)):
@@ -71,7 +72,7 @@ def test_a_table_smaller_than_the_sample_is_taken_whole(spark, awkward_folder):
 
 
 def test_each_copy_has_its_own_chance_in_any_layout(spark):
-    rows = spark.range(90_000).selectExpr("CASE WHEN id % 3 = 0 THEN -1 ELSE id DIV 3 END AS obs_id")
+    rows = spark.range(90_000).selectExpr("IF(id % 3 = 0, -1, id DIV 3) AS obs_id")
     drawn = Counter(row.obs_id for row in splits.sample_exactly(rows, 3_000).collect())
     assert drawn.total() == 3_000
     assert abs(drawn[-1] - 1_000) < 4 * math.sqrt(3_000 * 2 / 9)
@@ -79,4 +80,5 @@ def test_each_copy_has_its_own_chance_in_any_layout(spark):
     assert 10 < list(drawn.values()).count(2) < 60
 
     rearranged = rows.orderBy(F.desc("obs_id")).repartition(5)
-    assert Counter(row.obs_id for row in splits.sample_exactly(rearranged, 3_000).collect()) == drawn
+    again = splits.sample_exactly(rearranged, 3_000)
+    assert Counter(row.obs_id for row in again.collect()) == drawn

@@ -79,7 +79,7 @@ def test_a_table_of_many_files_is_streamed_in_place_and_may_come_twice(
 def test_errors_are_current_whichever_side_comes_first(spark, tmp_path):
     def deliver(forecast_ids, reading_ids):
         landed = {
-            "outside_forecasts": [{"obs_id": n, "run_id": 1, "raw_forecast": 2} for n in forecast_ids],
+            "outside_forecasts": [dict(obs_id=n, run_id=1, raw_forecast=2) for n in forecast_ids],
             "observations": [reading(n, n / 4) for n in reading_ids],
         }
         for name, rows in landed.items():

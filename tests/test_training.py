@@ -50,7 +50,8 @@ def test_without_a_training_day_nothing_is_forecast(spark, empty_folder):
 
 
 @pytest.mark.parametrize(
-    "job", [training.train_forest, training.train_boosted_depthwise, training.train_boosted_leafwise]
+    "job",
+    [training.train_forest, training.train_boosted_depthwise, training.train_boosted_leafwise],
 )
 def test_trees_beat_the_linear_model(spark, folder, days, job):
     scored = job(spark, folder).toPandas()
@@ -95,7 +96,8 @@ def test_the_best_family_is_selected_and_saved(spark, folder, days, tmp_path):
 
 def test_every_kind_of_setting_in_the_full_grid_trains(spark, awkward_folder, tmp_path):
     """With a hundredth of the trees, which leaves all 194 settings different."""
-    few_trees = [replace(s, n_trees=s.n_trees and s.n_trees // 100) for s in grids.FULL_GRID.settings]
+    settings = grids.FULL_GRID.settings
+    few_trees = [replace(each, n_trees=each.n_trees and each.n_trees // 100) for each in settings]
     readings = read_table(spark, awkward_folder, "observations")
     board = train(readings, replace(grids.FULL_GRID, settings=few_trees), tmp_path).collect()
     assert [row.candidates for row in board] == [2, 12, 72, 108]
