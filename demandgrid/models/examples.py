@@ -43,7 +43,9 @@ def cached_examples(statistics: FeatureStatistics, readings: DataFrame) -> Itera
     tasks = max(2, min(cores, math.ceil(n_rows / _FEWEST_TASK_ROWS)), n_rows // _MOST_TASK_ROWS)
     hot = skew.is_hot(readings, ["obs_id"]) if n_rows > _MOST_TASK_ROWS else F.lit(False)
     spread = readings.withColumn("salt", skew.salt(hot, tasks)).repartition(tasks, "obs_id", "salt")
-    examples = to_examples(statistics, spread.sortWithinPartitions(*readings.columns)).persist()
+    # The sort comes last, since the optimizer drops one that feeds a join.
+    examples = to_examples(statistics, spread)
+    examples = examples.sortWithinPartitions(*examples.columns).persist()
     try:
         examples.count()
         yield examples
