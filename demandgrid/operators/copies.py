@@ -1,4 +1,6 @@
-"""Dropping the copies of redelivered rows."""
+"""Keeping one row per key, among redelivered copies or competing versions."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,3 +14,13 @@ def one_per_key(rows: DataFrame, *keys: str) -> DataFrame:
     """
     others = [F.first(name).alias(name) for name in rows.columns if name not in keys]
     return rows.groupBy(*keys).agg(*others).select(*rows.columns) if others else rows.distinct()
+
+
+def upsert(stored: DataFrame, new: DataFrame, key: str, recency: Sequence[str]) -> DataFrame:
+    """For each key, the stored or new row that is greatest in the ``recency`` columns.
+
+    A maximum is the same in any order and under repetition, so a merge can always be redone.
+    """
+    others = [name for name in stored.columns if name not in (key, *recency)]
+    newest = F.max(F.struct(*recency, *others)).alias("newest")
+    return stored.unionByName(new).groupBy(key).agg(newest).select(key, "newest.*")

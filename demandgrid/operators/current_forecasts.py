@@ -1,31 +1,51 @@
 """A stored table with the newest usable forecast for each reading."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from demandgrid.operators.copies import upsert
 from demandgrid.operators.evaluation import usable_forecasts
 from demandgrid.sources.commits import SnapshotTable
 
-_SCHEMA = "obs_id bigint, trained_at timestamp, run_id bigint, model_name string, forecast double"
+_SCHEMA = (
+    "obs_id bigint, trained_at timestamp, run_id bigint, model_name string, forecast double,"
+    " shard bigint"
+)
+
+# Ids rise with arrival and a run covers recent readings, so shards hold stretches of ids.
+_STRETCH_BITS = 28
+_SHARDS = 4_096
+
+
+def listed_runs(runs: DataFrame) -> Iterator[Row]:
+    """The runs as :meth:`CurrentForecasts.merge_run` takes them, fetched a few at a time."""
+    trained = F.unix_micros("trained_at").alias("trained_micros")
+    return runs.select("run_id", "model_name", trained).toLocalIterator()
 
 
 class CurrentForecasts:
     """Runs can be merged in any order and any number of times; the newest run's value stands."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = SnapshotTable(spark, path, _SCHEMA)
-
-    def merge_run(self, run_id: int, runs: DataFrame, handed_in: DataFrame) -> None:
-        """Merge the forecasts of one listed run. Until that is complete, the table is unchanged."""
-        run = runs.where(F.col("run_id") == run_id).select(F.struct("trained_at", "model_name"))
-        forecasts = (
-            usable_forecasts(handed_in.where(F.col("run_id") == run_id))
-            .withColumn("run", run.scalar())
-            .where(F.isnotnull("run"))
-            .select("obs_id", "run_id", "forecast", "run.*")
+        self._table = SnapshotTable(spark, path, _SCHEMA, partition_by="shard")
+
+    def merge_run(self, run: Row, handed_in: DataFrame) -> None:
+        """Rewrite the shards for which the run has forecasts: all of them, or if stopped none."""
+        forecasts = usable_forecasts(handed_in.where(F.col("run_id") == run.run_id)).withColumns(
+            {
+                "trained_at": F.timestamp_micros(F.lit(run.trained_micros)),
+                "model_name": F.lit(run.model_name),
+                "shard": F.pmod(F.shiftright("obs_id", _STRETCH_BITS), F.lit(_SHARDS)),
+            }
         )
-        self._table.upsert_newest(forecasts, "obs_id", ["trained_at", "run_id"])
+        if shards := [row.shard for row in forecasts.select("shard").distinct().collect()]:
+            stored = self._table.read().where(F.col("shard").isin(shards))
+            merged = upsert(stored, forecasts, "obs_id", ["trained_at", "run_id"])
+            # Keeps each task from writing a small file into every shard.
+            self._table.replace(merged.hint("rebalance", "shard") if len(shards) > 1 else merged)
 
     def read(self) -> DataFrame:
         """Each reading's current forecast, and the run that made it."""
-        return self._table.read().drop("trained_at")
+        return self._table.read().drop("trained_at", "shard")

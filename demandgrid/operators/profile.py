@@ -1,7 +1,7 @@
 """Exact profiles of a table: missing, distinct and repeated values, and numeric summaries."""
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from pyspark.sql.types import NumericType
 
 from demandgrid.functions.values import fingerprint, missing_as_null
 from demandgrid.operators.quantiles import QUARTILES, column_quantiles
+from demandgrid.session import concurrently
 from demandgrid.sources.tables import literal_table
 
 
@@ -16,10 +17,11 @@ def side_by_side(
     tables: Mapping[str, DataFrame], profile: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """The same profile of several tables, told apart by ``table_name``."""
-    profiles = [
-        profile(rows).select(F.lit(name).alias("table_name"), "*") for name, rows in tables.items()
-    ]
-    return reduce(DataFrame.unionByName, profiles)
+    spark = next(iter(tables.values())).sparkSession
+    profiles = concurrently(spark, [partial(profile, rows) for rows in tables.values()])
+    names = [F.lit(name).alias("table_name") for name in tables]
+    named = [rows.select(name, "*") for name, rows in zip(names, profiles)]
+    return reduce(DataFrame.unionByName, named)
 
 
 def per_column(

@@ -12,8 +12,8 @@ from demandgrid.sources.tables import stage
 # ``monotonically_increasing_id`` keeps the row's place in its partition in this many low bits.
 _ROW_BITS = 33
 
-# Ordinals are numbered in blocks of this many bits, so a block has at most 65,536 rows.
-_BLOCK_BITS = 16
+# Ordinals are numbered in blocks of this many bits, so a block has at most 16,384 rows.
+_BLOCK_BITS = 14
 
 
 def top_rows(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:

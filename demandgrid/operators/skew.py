@@ -17,6 +17,9 @@ _PROBE_SHARE = 0.001
 # Beyond the hottest keys, adaptive execution splits whatever skew is left.
 _MOST_HOT_KEYS = 1_000
 
+# More than Spark's own default, because sizes here are measured and not estimated.
+_DEFAULT_BROADCAST_LIMIT = "64m"
+
 _WORD_BYTES = 8
 
 
@@ -37,8 +40,8 @@ def measure_bytes(rows: DataFrame) -> int:
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", _DEFAULT_BROADCAST_LIMIT)
+    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
     return int(amount) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 
 
@@ -87,6 +90,8 @@ def lookup(
 
     ways = int(spark.conf.get("spark.sql.shuffle.partitions"))
     hot = is_hot(rows, keys)
+    # Both sides must agree on which keys are hot, and a hash depends on the type.
+    table = table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
     every_salt = F.explode(F.sequence(F.lit(0), F.when(hot, ways - 1).otherwise(0)))
     return (
         rows.withColumn("_salt", salt(hot, ways))

@@ -4,8 +4,10 @@ Each change goes to a new numbered folder, and counts once that folder has its m
 A path has one writer at a time.
 """
 
+import posixpath
 import re
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,10 +52,20 @@ class Commits:
 
 
 class _CommittedTable:
-    def __init__(self, spark: SparkSession, path: str, schema: str | StructType):
+    """Parquet in commit folders, optionally with a subfolder for each value of one column."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | StructType,
+        partition_by: str | None = None,
+    ):
         self._spark = spark
         self._commits = Commits(spark, path)
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._partition_by = partition_by
+        self._written: list[storage.OwnFolder] = []
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
@@ -61,35 +73,43 @@ class _CommittedTable:
         reader = self._spark.read.schema(self._schema).option("basePath", self._commits.path)
         return reader.parquet(*folders).select(*self._schema.names)
 
+    def _commit(self, rows: DataFrame, number: int | None) -> str:
+        writer = rows.select(*self._schema.names).write
+        folder = self._commits.add(partial(writer.parquet, partitionBy=self._partition_by), number)
+        self._written.append(folder)
+        return folder.path
 
-class SnapshotTable(_CommittedTable):
-    """A table whose newest commit holds all of its rows. Suits state with one row per key."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | StructType):
-        super().__init__(spark, path, schema)
-        self._written: list[storage.OwnFolder] = []
+class SnapshotTable(_CommittedTable):
+    """A table in which each commit replaces the one before. Suits state with one row per key.
+
+    If the table is partitioned, a commit replaces only the partitions for which it has rows.
+    """
+
+    def _current_folders(self) -> list[str]:
+        commits = [folder for _, folder in sorted(self._commits.folders().items())]
+        if self._partition_by is None:
+            return commits[-1:]
+        newest = {
+            posixpath.basename(partition): partition
+            for folder in commits
+            for partition in storage.matching(self._spark, folder, f"{self._partition_by}=*")
+        }
+        return list(newest.values())
 
     def read(self) -> DataFrame:
         """The current rows; none before the first commit."""
-        latest = self._commits.latest()
-        return self._scan([latest] if latest else [])
+        return self._scan(self._current_folders())
 
     def replace(self, rows: DataFrame, number: int | None = None) -> None:
-        """Make ``rows`` the table's content, and drop this object's own outdated versions."""
-        write = rows.select(*self._schema.names).write.parquet
-        self._written.append(self._commits.add(write, number))
-        if len(self._written) > _VERSIONS_KEPT:
-            self._written.pop(0).discard()
-
-    def upsert_newest(self, rows: DataFrame, key: str, recency: Sequence[str]) -> None:
-        """Keep, for each key, the stored or new row that is greatest in the ``recency`` columns.
-
-        A maximum is the same in any order and under repetition, so a merge can always be redone.
-        """
-        others = [name for name in self._schema.names if name not in (key, *recency)]
-        newest = F.max(F.struct(*recency, *others)).alias("newest")
-        merged = self.read().unionByName(rows.select(*self._schema.names)).groupBy(key).agg(newest)
-        self.replace(merged.select(key, "newest.*"))
+        """Commit ``rows``, and drop outdated commits that this object wrote itself."""
+        self._commit(rows, number)
+        if older := self._written[:-_VERSIONS_KEPT]:
+            in_use = {part for folder in self._current_folders() for part in folder.split("/")}
+            for folder in older:
+                if posixpath.basename(folder.path) not in in_use:
+                    self._written.remove(folder)
+                    folder.discard()
 
     def accumulate(self, rows: DataFrame, key: str, batch_id: int) -> None:
         """Add a stream batch to the sums kept per key, unless that batch is already in them."""
@@ -102,16 +122,6 @@ class SnapshotTable(_CommittedTable):
 class AppendTable(_CommittedTable):
     """A table made of all its commits. Suits history, which is never rewritten."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str | StructType,
-        partition_by: Sequence[str] = (),
-    ):
-        super().__init__(spark, path, schema)
-        self._partition_by = tuple(partition_by)
-
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or those of the commits numbered below ``before``."""
         folders = self._commits.folders()
@@ -119,13 +129,7 @@ class AppendTable(_CommittedTable):
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Store ``rows`` and read them back. A batch that is already stored is only read back."""
-        stored = self._commits.folders().get(batch_id)
-        if stored is None:
-            writer = rows.select(*self._schema.names).write
-            if self._partition_by:
-                writer = writer.partitionBy(*self._partition_by)
-            stored = self._commits.add(writer.parquet, batch_id).path
-        return self._scan([stored])
+        return self._scan([self._commits.folders().get(batch_id) or self._commit(rows, batch_id)])
 
     def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """One row for each key of ``rows`` that the table does not hold yet.
@@ -135,7 +139,8 @@ class AppendTable(_CommittedTable):
         distinct = one_per_key(rows, *keys)
         if not self._commits.folders():
             return distinct
-        stored = within_range_of(self.read(), rows, [*keys, *self._partition_by])
+        shared = [*keys, self._partition_by] if self._partition_by else keys
+        stored = within_range_of(self.read(), rows, shared)
         return distinct.join(stored.select(*keys), list(keys), "left_anti")
 
     def append_unseen(

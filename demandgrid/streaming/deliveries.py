@@ -45,7 +45,7 @@ class DeliveryLoader(StreamJob):
             self.path("observations"),
             f"file_id {file_id_type}, line_no bigint, {csv_files.LABELLED.schema.toDDL()},"
             " reason string, line_text string, outcome string",
-            partition_by=["outcome"],
+            partition_by="outcome",
         )
         self._accounts = AppendTable(
             spark,

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from demandgrid.functions.clock import hour_of
 from demandgrid.functions.demand import band
+from demandgrid.operators.copies import upsert
 from demandgrid.operators.encoding import encode_totals, overall_mean_of
 from demandgrid.operators.grid import demand_totals, timed_cell_rows
 from demandgrid.schema import TABLES
@@ -20,7 +21,7 @@ class ObservationStore(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._history = AppendTable(spark, self.path("history"), TABLES["observations"], ["day_no"])
+        self._history = AppendTable(spark, self.path("history"), TABLES["observations"], "day_no")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self._history.append_unseen(batch, ["obs_id"])
@@ -97,7 +98,7 @@ class LatestCellDemand(StreamJob):
         return timed_cell_rows(stream).select("cell", *self._RECENCY, "demand")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._latest.upsert_newest(batch, "cell", self._RECENCY)
+        self._latest.replace(upsert(self._latest.read(), batch, "cell", self._RECENCY))
 
     def result(self) -> DataFrame:
         return self._latest.read().withColumn("band", band(F.col("demand")))

@@ -2,6 +2,7 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -38,21 +39,22 @@ def check(spark, name, folder):
     return plan_of(result)
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_generated_tables(spark, name):
-    plan = check(spark, name, data_folder("sf0.001"))
-    for slow_step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert slow_step not in plan
-
-
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_awkward_tables(spark, awkward_folder, name):
-    check(spark, name, awkward_folder)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, awkward_folder, empty_folder):
+    """The selected comparisons, run side by side since each keeps few cores busy."""
+    folders = dict(generated=data_folder("sf0.001"), awkward=awkward_folder, empty=empty_folder)
+    selected = [item for item in request.session.items if item.function is test_job]
+    cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
+    with ThreadPoolExecutor(4) as pool:
+        return {case: pool.submit(check, spark, case[0], folders[case[1]]) for case in cases}
 
 
+@pytest.mark.parametrize("tables", ["generated", "awkward", "empty"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_empty_tables(spark, empty_folder, name):
-    check(spark, name, empty_folder)
+def test_job(comparisons, name, tables):
+    plan = comparisons[name, tables].result()
+    for slow_step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert slow_step not in plan
 
 
 @pytest.mark.parametrize("name", LOOKUP_JOBS)

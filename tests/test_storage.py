@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from demandgrid.operators.current_forecasts import CurrentForecasts
+from demandgrid.operators.current_forecasts import CurrentForecasts, listed_runs
 from demandgrid.plans.evaluation_sql import CURRENT_FORECAST_UPSERT
 from demandgrid.sources import storage
 from demandgrid.sources.commits import AppendTable, SnapshotTable
@@ -63,6 +63,14 @@ def test_a_snapshot_table_drops_only_its_own_outdated_versions(spark, tmp_path):
     assert sorted(int(folder.name[7:16]) for folder in tmp_path.iterdir()) == [0, 3, 4, 5]
 
 
+def test_a_commit_leaves_the_other_partitions_alone(spark, tmp_path):
+    table = SnapshotTable(spark, tmp_path, "id long, tens long", partition_by="tens")
+    for start, end in ((8, 12), (12, 13), (13, 14), (14, 15), (15, 17)):
+        table.replace(spark.range(start, end).selectExpr("id", "id DIV 10 AS tens"))
+    assert ids(table.read()) == [8, 9, 15, 16]
+    assert sorted(int(folder.name[7:16]) for folder in tmp_path.iterdir()) == [0, 2, 3, 4]
+
+
 def test_a_stopped_append_adds_nothing(spark, tmp_path):
     table = AppendTable(spark, tmp_path / "a table", "id long")
     table.append(spark.range(2))
@@ -74,17 +82,17 @@ def test_a_stopped_append_adds_nothing(spark, tmp_path):
 
 
 def test_runs_merge_in_any_order_again_and_after_a_stop(spark, awkward_folder, tmp_path):
-    runs = read_table(spark, awkward_folder, "forecast_runs")
+    runs = sorted(listed_runs(read_table(spark, awkward_folder, "forecast_runs")))
     handed_in = read_table(spark, awkward_folder, "outside_forecasts")
     current = CurrentForecasts(spark, tmp_path)
-    current.merge_run(2, runs, handed_in)
+    current.merge_run(runs[2], handed_in)
     before = current.read().toArrow()
     with pytest.raises(Exception, match="stopped"):
-        current.merge_run(1, runs, failing(handed_in))
+        current.merge_run(runs[1], failing(handed_in))
 
     current = CurrentForecasts(spark, tmp_path)
     assert_same_rows(current.read(), before)
-    for run_id in (1, 9, 0, 2, 1):
-        current.merge_run(run_id, runs, handed_in)
+    for run_id in (1, 3, 0, 2, 1):
+        current.merge_run(runs[run_id], handed_in)
     expected = open_database(awkward_folder).sql(CURRENT_FORECAST_UPSERT).to_arrow_table()
     assert_same_rows(current.read(), expected)
