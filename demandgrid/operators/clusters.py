@@ -18,11 +18,11 @@ _SETTLED = 0.005
 def daily_profiles(readings: DataFrame) -> DataFrame:
     """Per cell with any demand, each hour's mean over the cell's mean; 1 for a silent hour."""
     hourly_mean = F.struct("hour", F.col("demand_sum") / F.col("n_rows"))
-    mean_demand = F.col("mean_demand")
-    profile = F.transform(
-        F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - 1)),
-        lambda hour: F.coalesce(F.try_element_at("by_hour", hour), mean_demand) / mean_demand,
-    )
+
+    def relative_demand(hour: Column) -> Column:
+        return F.coalesce(F.try_element_at("by_hour", hour) / F.col("mean_demand"), F.lit(1.0))
+
+    profile = F.transform(F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - 1)), relative_demand)
     return (
         demand_totals(timed_cell_rows(readings), "cell", "hour")
         .groupBy("cell")
@@ -30,7 +30,7 @@ def daily_profiles(readings: DataFrame) -> DataFrame:
             (F.sum("demand_sum") / F.sum("n_rows")).alias("mean_demand"),
             F.map_from_entries(F.collect_list(hourly_mean)).alias("by_hour"),
         )
-        .where(mean_demand > 0)
+        .where(F.col("mean_demand") > 0)
         .select("cell", "mean_demand", profile.alias("profile"))
     )
 
