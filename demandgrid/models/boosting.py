@@ -64,15 +64,57 @@ class _Block(NamedTuple):
     residuals: dict[int, np.ndarray]
 
 
+class _Binning(NamedTuple):
+    """For the rows of one fit: their mean demand, and each feature's cuts between its bins."""
+
+    mean_demand: float
+    cuts: list[np.ndarray]
+
+    @property
+    def n_bins(self) -> np.ndarray:
+        """Each feature's number of bins."""
+        return np.array([len(own) + 1 for own in self.cuts])
+
+    def to_model(self, trees: list[np.ndarray]) -> TreeModel:
+        """The model of the trees, which are changed to split on values in place of bin numbers."""
+        all_cuts, first_cut = np.concatenate(self.cuts), np.cumsum([0, *map(len, self.cuts)])
+        for tree in trees:
+            splits = ~is_leaf(tree)
+            place = first_cut[tree["feature"][splits]] + tree["threshold"][splits].astype(int)
+            tree["threshold"][splits] = all_cuts[place]
+        return TreeModel(self.mean_demand, trees)
+
+
 @dataclass
 class _Run:
-    """What tasks must know of a model in the making. Thresholds are bin numbers."""
+    """What tasks must know of a model in the making. Its thresholds are bin numbers.
+
+    A tree is ``growing`` for as many passes as it may be deep, and a new one starts every
+    ``spacing`` passes. It is then ``unsettled`` until the cached residuals take account of it.
+    """
 
     setting: Setting
     n_bins: np.ndarray
+    spacing: int
     unsettled: list[np.ndarray] = field(default_factory=list)
     growing: dict[int, np.ndarray] = field(default_factory=dict)
 
+    def last_pass(self, tree_no: int) -> int:
+        """The pass that completes a tree."""
+        return tree_no * self.spacing + self.setting.max_depth - 1
+
+    def begin_pass(self, pass_no: int) -> None:
+        """Start the next tree if its time has come."""
+        tree_no, too_early = divmod(pass_no, self.spacing)
+        if not too_early and tree_no < self.setting.n_trees:
+            self.growing[tree_no] = new_leaves(0, [0])
+
+    def end_pass(self, pass_no: int) -> list[np.ndarray]:
+        """Retire and return the trees that the pass has completed."""
+        done = [self.growing.pop(no) for no in list(self.growing) if self.last_pass(no) == pass_no]
+        self.unsettled += done
+        return done
+
     def features(self, tree_no: int) -> np.ndarray:
         """The features that a tree may use."""
         usable = np.flatnonzero(self.n_bins > 1) if self.n_bins.max() > 1 else np.array([0])
@@ -101,14 +143,15 @@ class _Run:
         return stored
 
 
-def _start_and_cuts(examples: DataFrame) -> tuple[float, list[np.ndarray]]:
-    """The mean demand, and for each feature the cuts between bins of about equal size."""
+def _fit_binning(examples: DataFrame) -> _Binning:
+    """Bins that hold about equal numbers of the examples."""
     fractions = F.expr(f"array({', '.join(str(step / _BINS) for step in range(_BINS + 1))})")
     sketches = [F.percentile_approx(name, fractions, _QUANTILE_ACCURACY) for name in FEATURES]
     mean_demand, *quantiles = examples.agg(F.avg("demand"), *sketches).first()
     if mean_demand is None:
         raise NoTrainingRows("Boosting needs at least one training row")
-    return mean_demand, [values[:-1] / 2 + values[1:] / 2 for values in map(np.unique, quantiles)]
+    midpoints = [values[:-1] / 2 + values[1:] / 2 for values in map(np.unique, quantiles)]
+    return _Binning(mean_demand, midpoints)
 
 
 def _bin_batches(
@@ -129,6 +172,18 @@ def _to_block(packed: Sequence[bytes], run_nos: Sequence[int]) -> _Block:
     )
 
 
+def _blocks(examples: DataFrame, binning: _Binning, run_nos: Sequence[int]) -> list[RDD]:
+    """The examples as blocks, once for every few runs that learn from them."""
+    residual = (F.col("demand") - binning.mean_demand).alias("residual")
+    packed = (
+        examples.select(*FEATURES, F.xxhash64("obs_id").alias("hash"), residual)
+        .mapInArrow(partial(_bin_batches, cuts=binning.cuts), _PACKED)
+        .rdd
+    )
+    copies = math.ceil(len(run_nos) / _MOST_RUNS_PER_TASK)
+    return [packed.map(partial(_to_block, run_nos=run_nos[no::copies])) for no in range(copies)]
+
+
 def _settle(block: _Block, runs: Sequence[_Run]) -> _Block:
     settled = {no: runs[no].residual(stored, block.bins) for no, stored in block.residuals.items()}
     return block._replace(residuals=settled)
@@ -207,31 +262,29 @@ def _make_pass(blocks: RDD, runs: Sequence[_Run], row_tasks: int) -> None:
     shared.destroy()
 
 
-def _boost(blocks: RDD, runs: Sequence[_Run], row_tasks: int, overlap: bool) -> list[list]:
+def _settled(blocks: RDD, runs: Sequence[_Run]) -> RDD:
+    """The blocks with all finished trees subtracted from their residuals."""
+    settle = partial(_settle, runs=[replace(run, growing={}) for run in runs])
+    for run in runs:
+        run.unsettled = []
+    return blocks.map(settle).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def _boost(blocks: RDD, runs: Sequence[_Run], row_tasks: int) -> list[list[np.ndarray]]:
     """The finished trees of each run."""
     finished: list[list[np.ndarray]] = [[] for _ in runs]
-    spacing = [1 if overlap else run.setting.max_depth for run in runs]
-    passes = max((r.setting.n_trees - 1) * s + r.setting.max_depth for r, s in zip(runs, spacing))
     cached = [blocks.persist(StorageLevel.MEMORY_AND_DISK)]
     try:
-        for pass_no in range(passes):
+        for pass_no in range(max(run.last_pass(run.setting.n_trees - 1) for run in runs) + 1):
             if pass_no and pass_no % _SETTLE_EVERY == 0:
-                settle = partial(_settle, runs=[replace(run, growing={}) for run in runs])
-                cached.append(cached[-1].map(settle).persist(StorageLevel.MEMORY_AND_DISK))
+                cached.append(_settled(cached[-1], runs))
                 if pass_no % _CHECKPOINT_EVERY == 0:
                     cached[-1].checkpoint()
-                for run in runs:
-                    run.unsettled = []
-
-            for run, step in zip(runs, spacing):
-                if pass_no % step == 0 and pass_no // step < run.setting.n_trees:
-                    run.growing[pass_no // step] = new_leaves(0, [0])
+            for run in runs:
+                run.begin_pass(pass_no)
             _make_pass(cached[-1], runs, row_tasks)
-            for run, step, trees in zip(runs, spacing, finished):
-                is_due = pass_no + 1 == len(trees) * step + run.setting.max_depth
-                if run.growing and is_due:
-                    trees.append(run.growing.pop(len(trees)))
-                    run.unsettled.append(trees[-1])
+            for run, trees in zip(runs, finished):
+                trees += run.end_pass(pass_no)
             if len(cached) > 1:
                 cached.pop(0).unpersist()
     finally:
@@ -240,52 +293,34 @@ def _boost(blocks: RDD, runs: Sequence[_Run], row_tasks: int, overlap: bool) ->
     return finished
 
 
-def _with_thresholds(trees: list[np.ndarray], cuts: list[np.ndarray]) -> list[np.ndarray]:
-    """The trees, changed to split on feature values in place of bin numbers."""
-    all_cuts, first_cut = np.concatenate(cuts), np.cumsum([0, *map(len, cuts)])
-    for tree in trees:
-        splits = ~is_leaf(tree)
-        place = first_cut[tree["feature"][splits]] + tree["threshold"][splits].astype(int)
-        tree["threshold"][splits] = all_cuts[place]
-    return trees
+def _series(fit: Fit) -> Fit:
+    """What fits have in common if they differ only in their number of trees."""
+    return fit._replace(setting=replace(fit.setting, n_trees=None))
 
 
 def fit_boosted(examples: DataFrame, fits: Sequence[Fit], overlap: bool = True) -> list[TreeModel]:
     """The boosted model of each fit. Without ``overlap``, a tree waits for the one before it."""
     spark = examples.sparkSession
     ship_library(spark)
+    # Gives the context its checkpoint folder, if it has none yet.
     shared_root(spark)
 
-    def series(fit: Fit) -> Fit:
-        return fit._replace(setting=replace(fit.setting, n_trees=None))
-
-    longest = {series(fit): fit for fit in sorted(fits, key=lambda fit: fit.setting.n_trees)}
-    folds = list(dict.fromkeys(fit.held_out for fit in fits))
-    summaries = [partial(_start_and_cuts, outside_fold(examples, fold)) for fold in folds]
-    starts, cuts = (dict(zip(folds, part)) for part in zip(*concurrently(spark, summaries)))
+    rows = {fold: outside_fold(examples, fold) for fold in dict.fromkeys(f.held_out for f in fits)}
+    binning = [partial(_fit_binning, own) for own in rows.values()]
+    binnings = dict(zip(rows, concurrently(spark, binning)))
+    longest = {_series(fit): fit for fit in sorted(fits, key=lambda fit: fit.setting.n_trees)}
     runs = [
-        _Run(fit.setting, np.array([len(own) + 1 for own in cuts[fit.held_out]]))
-        for fit in longest.values()
+        _Run(setting, binnings[fold].n_bins, spacing=1 if overlap else setting.max_depth)
+        for setting, fold in longest.values()
     ]
 
-    shares = []
-    for fold in folds:
-        residual = (F.col("demand") - starts[fold]).alias("residual")
-        binned = (
-            outside_fold(examples, fold)
-            .select(*FEATURES, F.xxhash64("obs_id").alias("hash"), residual)
-            .mapInArrow(partial(_bin_batches, cuts=cuts[fold]), _PACKED)
-            .rdd
-        )
-        row_tasks = binned.getNumPartitions()
-        run_nos = [no for no, fit in enumerate(longest) if fit.held_out == fold]
-        teams = math.ceil(len(run_nos) / _MOST_RUNS_PER_TASK)
-        shares += [binned.map(partial(_to_block, run_nos=run_nos[i::teams])) for i in range(teams)]
-
-    cores = spark.sparkContext.defaultParallelism
-    tasks = max(cores, row_tasks * math.ceil(len(runs) / _MOST_RUNS_PER_TASK))
-    grown = _boost(spark.sparkContext.union(shares).coalesce(tasks), runs, row_tasks, overlap)
-    trees = {key: _with_thresholds(own, cuts[key.held_out]) for key, own in zip(longest, grown)}
-    return [
-        TreeModel(starts[fit.held_out], trees[series(fit)][: fit.setting.n_trees]) for fit in fits
-    ]
+    parts: list[RDD] = []
+    for fold in rows:
+        run_nos = [no for no, series in enumerate(longest) if series.held_out == fold]
+        parts += _blocks(rows[fold], binnings[fold], run_nos)
+    context, row_tasks = spark.sparkContext, parts[0].getNumPartitions()
+    tasks = max(context.defaultParallelism, row_tasks * math.ceil(len(runs) / _MOST_RUNS_PER_TASK))
+    grown = _boost(context.union(parts).coalesce(tasks), runs, row_tasks)
+
+    models = {key: binnings[key.held_out].to_model(trees) for key, trees in zip(longest, grown)}
+    return [models[_series(fit)].first(fit.setting.n_trees) for fit in fits]

@@ -4,6 +4,7 @@ A forest with fewer trees, less depth or larger nodes is a part of a bigger fore
 rows. So only the biggest is grown for each fold, and every setting is cut from it.
 """
 
+import math
 from collections.abc import Sequence
 from functools import partial
 
@@ -23,6 +24,12 @@ from demandgrid.sources import storage
 
 _SPLIT_POINTS = 64
 
+# Spark ML sends all unfinished trees along with every pass, so deep ones are grown a few at a time.
+_NODES_PER_FIT = 2**17
+
+# Spark ML adds the partition number to the seed; the seeds of two fits must lie further apart.
+_SEED_STRIDE = 2**32
+
 
 def _level_by_level(saved: dict[str, np.ndarray]) -> np.ndarray:
     """A tree from the columns of its nodes, which Spark ML numbers depth first."""
@@ -66,22 +73,31 @@ def trees_of(spark: SparkSession, forest: RandomForestRegressionModel) -> list[n
     return [_level_by_level({name: columns[name][own] for name in columns}) for own in places]
 
 
-def _grow(examples: DataFrame, n_trees: int, max_depth: int) -> list[np.ndarray]:
-    n_rows, mean_demand = examples.agg(F.count("*"), F.avg("demand")).first()
-    if not n_rows:
-        raise NoTrainingRows("A forest needs at least one training row")
-    if n_trees * 2 * min(2**max_depth, n_rows) * NODE.itemsize > MAX_MODEL_BYTES:
-        raise ValueError(f"{n_trees} trees of depth {max_depth} on {n_rows} rows grow too large")
+def _grow_some(examples: DataFrame, n_trees: int, max_depth: int, seed: int) -> list[np.ndarray]:
     learner = RandomForestRegressor(
         labelCol="demand",
         numTrees=n_trees,
         maxDepth=max_depth,
         maxBins=_SPLIT_POINTS,
         featureSubsetStrategy="all",
-        seed=SEED,
+        seed=seed,
     )
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(examples)
-    trees = trees_of(examples.sparkSession, learner.fit(vectors))
+    return trees_of(examples.sparkSession, learner.fit(vectors))
+
+
+def _grow(examples: DataFrame, n_trees: int, max_depth: int) -> list[np.ndarray]:
+    n_rows, mean_demand = examples.agg(F.count("*"), F.avg("demand")).first()
+    if not n_rows:
+        raise NoTrainingRows("A forest needs at least one training row")
+    nodes_per_tree = 2 * min(2**max_depth, n_rows)
+    if n_trees * nodes_per_tree * NODE.itemsize > MAX_MODEL_BYTES:
+        raise ValueError(f"{n_trees} trees of depth {max_depth} on {n_rows} rows grow too large")
+
+    trees: list[np.ndarray] = []
+    while missing := n_trees - len(trees):
+        at_once = min(missing, math.ceil(_NODES_PER_FIT / nodes_per_tree))
+        trees += _grow_some(examples, at_once, max_depth, SEED + len(trees) * _SEED_STRIDE)
     for tree in trees:
         # On a handful of rows a resample can be empty, and Spark ML would then forecast 0.
         tree["value"][tree["rows"] == 0] = mean_demand

@@ -84,6 +84,10 @@ class TreeModel:
         """The size that the model has in each task."""
         return sum(tree.nbytes for tree in self.trees)
 
+    def first(self, n_trees: int) -> "TreeModel":
+        """A boosted model, cut off after so many trees."""
+        return TreeModel(self.base, self.trees[:n_trees])
+
     def stages(self, matrix: np.ndarray) -> Iterator[np.ndarray]:
         """The forecasts after one tree, after two, and so on."""
         total = np.full(matrix.shape[1], self.base)
