@@ -53,10 +53,12 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Forecast unlabelled readings with a saved package and write the submission CSV."""
     package = ModelPackage.load(spark, args.package)
     rows = csv_files.read_input(spark, args.input, csv_files.SCORING, args.output)
-    if args.per_file and "file_id" not in rows.columns:
+    if "file_id" in rows.columns:
+        scoring.submit_deliveries(package, rows, args.output, args.per_file).show(5)
+    elif args.per_file:
         raise UsageError("--per-file needs CSV input")
-    submit = scoring.submit_per_file if args.per_file else scoring.submit
-    submit(package, rows, args.output).show(5)
+    else:
+        scoring.submit(package, rows, args.output).show(5)
 
 
 def _ask(spark: SparkSession, args: argparse.Namespace) -> None:

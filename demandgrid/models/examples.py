@@ -12,13 +12,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandgrid.operators import skew
 from demandgrid.operators.features import FeatureStatistics, model_inputs
+from demandgrid.operators.skew import can_broadcast
 
 # Below the first a task costs more to start than to run; above the second it crowds a worker.
 _FEWEST_TASK_ROWS = 30_000
 _MOST_TASK_ROWS = 1_000_000
 
+# Copies of a row stay together up to this many, or more if the portions would be too numerous.
+_PORTION_ROWS = 1_000
+_MOST_PORTIONS_PER_TASK = 8
+
 
 class NoTrainingRows(ValueError):
     """There is nothing to fit a model to."""
@@ -31,20 +35,39 @@ def to_examples(statistics: FeatureStatistics, readings: DataFrame) -> DataFrame
     return features.select(*kept, *model_inputs(features))
 
 
-@contextmanager
-def cached_examples(statistics: FeatureStatistics, readings: DataFrame) -> Iterator[DataFrame]:
-    """Examples spread evenly over the cluster and cached, for fits that make many passes.
+def spread_evenly(readings: DataFrame) -> DataFrame:
+    """The readings in partitions of about equal size, by their content and not by their files.
 
-    A row's place follows from its id and not from the input files, so that random draws, and with
-    them the models, are repeatable. Only the copies of a hot id are scattered.
+    A hash of the id places a row. If one id would crowd its partition, equal rows are counted
+    and dealt out in portions instead.
     """
-    n_rows = readings.count()
+    by_id = readings.groupBy("obs_id").count()
+    n_rows, most_copies = (n or 0 for n in by_id.agg(F.sum("count"), F.max("count")).first())
     cores = readings.sparkSession.sparkContext.defaultParallelism
     tasks = max(2, min(cores, math.ceil(n_rows / _FEWEST_TASK_ROWS)), n_rows // _MOST_TASK_ROWS)
-    hot = skew.is_hot(readings, ["obs_id"]) if n_rows > _MOST_TASK_ROWS else F.lit(False)
-    spread = readings.withColumn("salt", skew.salt(hot, tasks)).repartition(tasks, "obs_id", "salt")
-    # The sort comes last, since the optimizer drops one that feeds a join.
-    examples = to_examples(statistics, spread)
+    if most_copies <= _PORTION_ROWS:
+        return readings.repartition(tasks, "obs_id")
+
+    copies, portion = F.col("count"), F.col("portion")
+    portions = F.least(F.ceil(copies / _PORTION_ROWS), F.lit(tasks * _MOST_PORTIONS_PER_TASK))
+    return (
+        readings.groupBy(*readings.columns)
+        .count()
+        .withColumn("portion", F.explode(F.sequence(F.lit(0), portions - 1)))
+        .repartition(tasks, *readings.columns, portion)
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.floor((copies + portion) / portions))))
+        .select(*readings.columns)
+    )
+
+
+@contextmanager
+def cached_examples(statistics: FeatureStatistics, readings: DataFrame) -> Iterator[DataFrame]:
+    """Examples cached for fits of many passes, in an order that makes random draws repeatable."""
+    if can_broadcast(readings.sparkSession, statistics.location_bytes):
+        examples = to_examples(statistics, spread_evenly(readings))
+    else:
+        # Joining the locations through a shuffle would undo an earlier spreading.
+        examples = spread_evenly(to_examples(statistics, readings))
     examples = examples.sortWithinPartitions(*examples.columns).persist()
     try:
         examples.count()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from demandgrid.functions.demand import band
 from demandgrid.models.package import ModelPackage
 from demandgrid.operators.scenarios import answer_by_rule
-from demandgrid.sources.submission import write_submission, write_submission_per_file
+from demandgrid.sources.submission import write_submission
 from demandgrid.sources.tables import write_table
 
 logger = logging.getLogger(__name__)
@@ -25,13 +25,15 @@ def submit(package: ModelPackage, rows: DataFrame, output_dir: str) -> DataFrame
     return write_submission(package.score(rows, "demand"), output_dir)
 
 
-def submit_per_file(package: ModelPackage, rows: DataFrame, output_dir: str) -> DataFrame:
-    """Forecast ingested CSV rows into the table ``forecasts`` and one submission per file."""
+def submit_deliveries(
+    package: ModelPackage, rows: DataFrame, output_dir: str, per_file: bool = True
+) -> DataFrame:
+    """Forecast ingested CSV rows into the table ``forecasts``, and submit them in line order."""
     scored = package.score(rows, "demand").select(
         "file_id", "line_no", "row_id", F.lit(package.family).alias("model_name"), "demand"
     )
     forecasts = write_table(scored, output_dir, "forecasts")
-    write_submission_per_file(forecasts, output_dir)
+    write_submission(forecasts.orderBy("file_id", "line_no"), output_dir, per_file)
     return forecasts
 
 

@@ -48,9 +48,9 @@ def number_by(rows: DataFrame, keys: Sequence[str], ordinal: str, name: str) ->
     block = [*keys, "_block"]
     rows = rows.withColumn("_block", F.shiftright(ordinal, _BLOCK_BITS))
     sizes = rows.groupBy(*block).agg(F.count("*").alias("_rows"))
-    starts = sizes.select(*block, _rows_before(keys, ["_block"]).alias("_start"))
+    starts = materialize(sizes.select(*block, _rows_before(keys, ["_block"]).alias("_start")))
     place = F.row_number().over(Window.partitionBy(*block).orderBy(ordinal)) - 1
-    numbered = rows.join(starts, block).withColumn(name, F.col("_start") + place)
+    numbered = lookup(rows, starts, block, "inner").withColumn(name, F.col("_start") + place)
     return numbered.drop("_block", "_start")
 
 

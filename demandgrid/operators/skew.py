@@ -39,10 +39,11 @@ def measure_bytes(rows: DataFrame) -> int:
     return rows.agg(F.sum(row_bytes(rows))).first()[0] or 0
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
+def can_broadcast(spark: SparkSession, n_bytes: int) -> bool:
+    """Whether a table of that size is within ``spark.sql.autoBroadcastJoinThreshold``."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", _DEFAULT_BROADCAST_LIMIT)
     amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
-    return int(amount) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+    return n_bytes <= int(amount) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 
 
 def is_hot(rows: DataFrame, keys: Sequence[str]) -> Column:
@@ -78,14 +79,14 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to a table that has few rows per key.
 
-    The table is measured, unless its size is given, and broadcast if it is within
-    ``spark.sql.autoBroadcastJoinThreshold``. A larger one is joined through a shuffle in which
-    the hot keys of ``rows`` are salted. The table is read twice, so it should be materialized.
+    The table is measured, unless its size is given, and broadcast if it is small enough. A larger
+    one is joined through a shuffle in which the hot keys of ``rows`` are salted. Measuring reads
+    the table a second time, so it should be materialized.
     """
     spark = rows.sparkSession
     if table_bytes is None:
         table_bytes = measure_bytes(table)
-    if table_bytes <= _broadcast_limit(spark):
+    if can_broadcast(spark, table_bytes):
         return rows.join(F.broadcast(table), list(keys), how)
 
     ways = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -59,7 +59,7 @@ def csv_to_submission(
     train(ingest_labelled_csv(spark, data_dir, output_dir), grids.SMALL_GRID, output_dir)
     package = ModelPackage.load(spark, package_path(output_dir))
     rows = ingest_scoring_csv(spark, data_dir, output_dir)
-    return scoring.submit_per_file(package, rows, output_dir)
+    return scoring.submit_deliveries(package, rows, output_dir)
 
 
 def scenario_forecast(

@@ -1,7 +1,6 @@
 """Submissions: forecasts as CSV files with the header ``Index,demand``."""
 
 import logging
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,12 +20,15 @@ def check_submission(forecasts: DataFrame) -> DataFrame:
     return forecasts.agg(F.count("*").alias("n_rows"), F.count_if(is_incomplete).alias("n_missing"))
 
 
-def _write_checked(rows: DataFrame, output_dir: str, name: str, *partition_by: str) -> DataFrame:
-    """Write the files, then report on what a reader finds in them."""
-    spark = rows.sparkSession
-    rows = rows.select(F.col("row_id").alias(_INDEX), "demand", *partition_by)
-    writer = rows.write.partitionBy(*partition_by) if partition_by else rows.write
-    path = storage.publish(spark, output_dir, name, partial(writer.csv, header=True))
+def write_submission(forecasts: DataFrame, output_dir: str, per_file: bool = False) -> DataFrame:
+    """Write ``submission`` in place of an earlier one, check it and return the rows read back.
+
+    With ``per_file``, each scoring file gets a subfolder ``file_id=...`` of its own.
+    """
+    spark, folders = forecasts.sparkSession, ["file_id"] if per_file else []
+    rows = forecasts.select(F.col("row_id").alias(_INDEX), "demand", *folders)
+    writer = rows.write.partitionBy(*folders).option("header", True)
+    path = storage.publish(spark, output_dir, "submission", writer.csv)
 
     written = spark.read.csv(path, rows.schema, header=True).withColumnRenamed(_INDEX, "row_id")
     n_rows, n_missing = check_submission(written).first()
@@ -34,14 +36,3 @@ def _write_checked(rows: DataFrame, output_dir: str, name: str, *partition_by: s
     if n_missing:
         logger.warning("%d rows of %s have a missing value", n_missing, path)
     return written
-
-
-def write_submission(forecasts: DataFrame, output_dir: str) -> DataFrame:
-    """Write ``submission``, replacing an earlier one, and return the rows read back from it."""
-    return _write_checked(forecasts, output_dir, "submission")
-
-
-def write_submission_per_file(forecasts: DataFrame, output_dir: str) -> None:
-    """Write ``submissions/file_id=...`` for each scoring file, in the order of its lines."""
-    in_order = forecasts.orderBy("file_id", "line_no")
-    _write_checked(in_order, output_dir, "submissions", "file_id")

@@ -36,8 +36,7 @@ def write_table(
 ) -> DataFrame:
     """Store ``rows`` as ``folder/name``, replacing earlier output, and read them back."""
     spark = rows.sparkSession
-    writer = rows.write.partitionBy(*partition_by) if partition_by else rows.write
-    path = storage.publish(spark, folder, name, writer.parquet)
+    path = storage.publish(spark, folder, name, rows.write.partitionBy(*partition_by).parquet)
     return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 

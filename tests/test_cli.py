@@ -25,7 +25,7 @@ def test_training_and_scoring_share_only_the_package(run, tmp_path, monkeypatch)
 
     scoring = ("score", "--package", model / "package", "--output", out, "--input")
     run(*scoring, delivery, "--per-file")
-    written = pd.concat(map(pd.read_csv, sorted(out.glob("submissions/file_id=train.csv/*.csv"))))
+    written = pd.concat(map(pd.read_csv, sorted(out.glob("submission/file_id=train.csv/*.csv"))))
     assert list(written.Index) == list(range(40))
     assert list(written.demand) == pytest.approx([0.25] * 40)
 

@@ -212,6 +212,6 @@ def test_delivered_files_get_one_submission_each(spark, folder, tmp_path):
     keys = ["file_id", "line_no", "row_id"]
     assert_same_rows(forecasts.select(keys), accepted.select(keys))
     for file_id, rows in forecasts.toPandas().sort_values("line_no").groupby("file_id"):
-        files = sorted(tmp_path.glob(f"submissions/file_id={file_id}/*.csv"))
+        files = sorted(tmp_path.glob(f"submission/file_id={file_id}/*.csv"))
         np.testing.assert_allclose(pd.concat(map(pd.read_csv, files)), rows[["row_id", "demand"]])
         assert rows.demand.between(0, 1).all()

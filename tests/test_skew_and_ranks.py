@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from demandgrid.models.examples import spread_evenly
 from demandgrid.operators import quantiles, ranking, skew
 from demandgrid.sources.tables import literal_table
 from tests.support import plan_of
@@ -41,6 +42,18 @@ def test_long_texts_count_towards_the_size_of_a_table(spark):
     assert skew.measure_bytes(table.limit(0)) == 0
 
 
+def test_training_rows_are_spread_evenly_and_alike_from_any_layout(spark):
+    def sizes(rows):
+        by_task = spread_evenly(rows).groupBy(F.spark_partition_id())
+        return sorted(by_task.agg(F.count("*"), F.count_if(F.col("obs_id") == -1)).collect())
+
+    rows = spark.range(300_001, numPartitions=3).selectExpr("IF(id <= 100000, -1, id) AS obs_id")
+    _, n_rows, n_copies = zip(*sizes(rows))
+    assert (sum(n_rows), sum(n_copies)) == (300_001, 100_001)
+    assert max(n_rows) < 1.3 * np.mean(n_rows)
+    assert sizes(rows.repartition(5)) == sizes(rows)
+
+
 def test_numbering_by_an_ordinal_closes_its_gaps(spark):
     rows = spark.range(200_000).selectExpr("id % 2 AS file", "id * 7 - 300000 AS line", "id")
     numbered = ranking.number_by(rows, ["file"], "line", "position")

@@ -9,13 +9,13 @@ import pytest
 from demandgrid.models import grids, search
 from demandgrid.models.examples import NoTrainingRows
 from demandgrid.models.package import ModelPackage
-from demandgrid.models.training import package_path, train, validated
+from demandgrid.models.training import fit_package, package_path, train, validated
 from demandgrid.operators.splits import validation_day
 from demandgrid.plans import training
 from demandgrid.plans.preparation_sql import FEATURE_MATRIX
 from demandgrid.schema import FEATURES
 from demandgrid.sources.tables import read_table
-from tests.support import data_folder, frame, open_database, reading
+from tests.support import assert_same_rows, data_folder, frame, open_database, reading
 
 LINEAR_ONLY = grids.Grid(grids.combinations(grids.LINEAR), folds=2, fast_mode=True)
 
@@ -104,6 +104,14 @@ def test_every_kind_of_setting_in_the_full_grid_trains(spark, awkward_folder, tm
     assert not ModelPackage.load(spark, package_path(tmp_path)).fast_mode
 
 
+@pytest.mark.parametrize("family", [grids.FOREST, grids.BOOST_LEAFWISE])
+def test_models_do_not_depend_on_the_layout_of_the_rows(spark, without_broadcasts, family):
+    rows = read_table(spark, data_folder("sf0.001"), "observations")
+    setting = grids.Setting(family, n_trees=3, max_depth=4)
+    one, other = (fit_package(layout, setting) for layout in (rows, rows.repartition(5)))
+    assert_same_rows(one.model.to_table(), other.model.to_table())
+
+
 def test_a_trial_trains_on_samples(spark, folder, tmp_path):
     board = train(read_table(spark, folder, "observations"), LINEAR_ONLY, tmp_path, trial=True)
     assert board.select("train_rows", "validation_rows").collect() == [(10_000, 2_000)]
