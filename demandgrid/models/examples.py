@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from demandgrid.operators.copies import number_copies
 from demandgrid.operators.features import FeatureStatistics, model_inputs
 from demandgrid.operators.skew import can_broadcast
 
@@ -19,9 +20,7 @@ from demandgrid.operators.skew import can_broadcast
 _FEWEST_TASK_ROWS = 30_000
 _MOST_TASK_ROWS = 1_000_000
 
-# Copies of a row stay together up to this many, or more if the portions would be too numerous.
-_PORTION_ROWS = 1_000
-_MOST_PORTIONS_PER_TASK = 8
+_MOST_COPIES_TOGETHER = 1_000
 
 
 class NoTrainingRows(ValueError):
@@ -45,19 +44,9 @@ def spread_evenly(readings: DataFrame) -> DataFrame:
     n_rows, most_copies = (n or 0 for n in by_id.agg(F.sum("count"), F.max("count")).first())
     cores = readings.sparkSession.sparkContext.defaultParallelism
     tasks = max(2, min(cores, math.ceil(n_rows / _FEWEST_TASK_ROWS)), n_rows // _MOST_TASK_ROWS)
-    if most_copies <= _PORTION_ROWS:
+    if most_copies <= _MOST_COPIES_TOGETHER:
         return readings.repartition(tasks, "obs_id")
-
-    copies, portion = F.col("count"), F.col("portion")
-    portions = F.least(F.ceil(copies / _PORTION_ROWS), F.lit(tasks * _MOST_PORTIONS_PER_TASK))
-    return (
-        readings.groupBy(*readings.columns)
-        .count()
-        .withColumn("portion", F.explode(F.sequence(F.lit(0), portions - 1)))
-        .repartition(tasks, *readings.columns, portion)
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.floor((copies + portion) / portions))))
-        .select(*readings.columns)
-    )
+    return number_copies(readings, tasks).drop("copy_no")
 
 
 @contextmanager

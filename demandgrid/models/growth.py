@@ -19,11 +19,15 @@ _LEAST_GAIN = 1e-10
 
 
 def _gain(part: np.ndarray, whole: np.ndarray, fewest_rows: int = 1) -> np.ndarray:
-    """The squared error removed by setting a part of the rows apart from the rest."""
-    rest = whole.imag - part.imag
-    surplus = part.real - part.imag * (whole.real / np.maximum(whole.imag, 1))
-    allowed = np.minimum(part.imag, rest) >= fewest_rows
-    return allowed * surplus**2 * whole.imag / np.maximum(part.imag * rest, 1)
+    """The squared error removed by setting a part of the rows apart from the rest.
+
+    It is 0 if either side would have fewer than ``fewest_rows``.
+    """
+    rows, all_rows = part.imag.copy(), whole.imag
+    balance = rows * (all_rows - rows)
+    balance[balance < fewest_rows * np.maximum(all_rows - fewest_rows, fewest_rows)] = np.inf
+    surplus = part.real - rows * (whole.real / np.maximum(all_rows, 1))
+    return surplus**2 * all_rows / balance
 
 
 def _best_first(tree: np.ndarray, max_leaves: int) -> np.ndarray:
@@ -53,10 +57,9 @@ def deepen(
     """
     leaves = np.flatnonzero(is_leaf(tree))
     slot_feature = np.repeat(np.arange(len(features)), n_bins)
-    running = np.cumsum(histogram, axis=1)
-    whole = running[:, [n_bins[0] - 1]]
-    # Each feature's bins add up to the whole leaf, so this restarts the sum at every feature.
-    up_to_bin = running - whole * slot_feature
+    first_slot = np.cumsum(n_bins) - n_bins
+    up_to_bin = np.hstack([own.cumsum(axis=1) for own in np.hsplit(histogram, first_slot[1:])])
+    whole = up_to_bin[:, -1:]
     gains = _gain(up_to_bin, whole, _FEWEST_LEAF_ROWS[setting.family])
     splitting = np.flatnonzero(gains.max(axis=1) > _LEAST_GAIN)
     slot = gains.argmax(axis=1)[splitting]
@@ -66,7 +69,7 @@ def deepen(
     tree = np.concatenate([tree, new_leaves(first_child, np.repeat(tree["depth"][parents] + 1, 2))])
     tree["left"][parents] = children
     tree["feature"][parents] = features[slot_feature[slot]]
-    tree["threshold"][parents] = slot - (np.cumsum(n_bins) - n_bins)[slot_feature[slot]]
+    tree["threshold"][parents] = slot - first_slot[slot_feature[slot]]
 
     totals = np.zeros(len(tree), complex)
     totals[leaves] = whole[:, 0]

@@ -1,61 +1,43 @@
 """Bootstrap intervals for group means, without ever drawing a resample as rows.
 
-In a Poisson bootstrap (Hanley and MacGibbon, 2006) each row enters each resample a Poisson(1)
-number of times, independently of all other rows. A resample's mean is then a ratio of two sums,
-to which every task adds its own share.
+A group's rows are hashed into many buckets, and the buckets' totals are resampled in their place
+(Chamandy et al., 2012). Every row counts, yet the resampling does not grow with the group. In a
+small group a bucket is a single row; in a large one the bucketing moves the interval's width by
+about 0.5%, far less than the choice of draws does.
 """
 
-import math
-from collections.abc import Iterator
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from demandgrid.operators.copies import number_copies
 from demandgrid.session import ship_library
 from demandgrid.settings import SEED
 
-_DRAW_BITS = 16
-
-# Few enough for their draws to stay in the processor's cache.
-_VALUES_PER_STEP = 16
-
-
-def _poisson_quantiles() -> np.ndarray:
-    """The Poisson(1) count for each possible draw."""
-    cumulative = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(12)])
-    draws = (np.arange(2**_DRAW_BITS) + 0.5) / 2**_DRAW_BITS
-    return np.searchsorted(cumulative, draws).astype(np.uint8)
+_BUCKETS = 2**14
 
 
-def _resample_sums(
-    batches: Iterator[pa.RecordBatch], resamples: int, seed: int
-) -> Iterator[pa.RecordBatch]:
-    """For each group in each batch, the rows and the demand that it adds to every resample."""
-    poisson = _poisson_quantiles()
-    # A value's draw for a resample is a multiply-shift hash of the value's own hash.
-    multipliers = np.random.default_rng(seed).integers(2**64, size=resamples, dtype=np.uint64) | 1
-    for batch in batches:
-        groups = batch["label"].dictionary_encode()
-        group_of, copies = groups.indices.to_numpy(), batch["count"].to_numpy()
-        hashes = batch["value_hash"].to_numpy().view(np.uint64)
-        adds = np.stack([np.ones(len(batch)), batch["demand"].to_numpy()])
-        sums = np.zeros((len(groups.dictionary), 2, resamples))
-        for group, total in enumerate(sums):
-            single = np.flatnonzero((group_of == group) & (copies == 1))
-            for start in range(0, len(single), _VALUES_PER_STEP):
-                step = single[start : start + _VALUES_PER_STEP]
-                draws = hashes[step, None] * multipliers
-                draws >>= 64 - _DRAW_BITS
-                total += adds[:, step] @ poisson.take(draws.view(np.int64)).astype(float)
-        for value in np.flatnonzero(copies > 1):
-            times = np.random.default_rng(hashes[value]).poisson(copies[value], resamples)
-            sums[group_of[value]] += np.outer(adds[:, value], times)
-        yield pa.record_batch(
-            {"label": groups.dictionary, "rows": list(sums[:, 0]), "demand": list(sums[:, 1])}
-        )
+def _interval(buckets: pa.Table, resamples: int, level: float, seed: int) -> pa.Table:
+    """One group's row of the result, from its buckets."""
+    buckets = buckets.sort_by("bucket")
+    rows, demand, least, greatest = (
+        buckets[name].to_numpy() for name in ("rows", "demand", "least", "greatest")
+    )
+    generator = np.random.default_rng(seed)
+    draws = (generator.integers(len(rows), size=len(rows)) for _ in range(resamples))
+    means = [demand[drawn].sum() / rows[drawn].sum() for drawn in draws]
+    tail = (1 - level) / 2
+    low, high = np.quantile(means, [tail, 1 - tail]).clip(least.min(), greatest.max())
+    return pa.table(
+        {
+            "label": buckets["label"][:1],
+            "n_rows": [rows.sum()],
+            "mean_demand": [demand.sum() / rows.sum()],
+            "ci_low": [low],
+            "ci_high": [high],
+        }
+    )
 
 
 def mean_intervals(
@@ -63,39 +45,25 @@ def mean_intervals(
 ) -> DataFrame:
     """Mean demand for each non-null value of ``key``, with a percentile bootstrap interval.
 
-    Draws are hashes of the data, so the same readings give the same interval in any layout.
+    Buckets follow from the values, so the same readings give the same interval in any layout.
     """
     ship_library(readings.sparkSession)
-    present = readings.select(F.col(key).alias("label"), "demand").dropna(subset="label")
-    shares = (
-        present.groupBy("label", "demand")
-        .count()
-        .withColumn("value_hash", F.xxhash64(F.lit(seed), "label", "demand"))
-        .mapInArrow(
-            partial(_resample_sums, resamples=resamples, seed=seed),
-            f"label {dict(readings.dtypes)[key]}, rows array<double>, demand array<double>",
+    values = readings.select(F.col(key).alias("label"), "demand").dropna(subset="label")
+    bucket = F.pmod(F.xxhash64(F.lit(seed), "demand", "copy_no"), F.lit(_BUCKETS))
+    return (
+        number_copies(values)
+        .groupBy("label", bucket.alias("bucket"))
+        .agg(
+            F.count("*").alias("rows"),
+            F.sum("demand").alias("demand"),
+            F.min("demand").alias("least"),
+            F.max("demand").alias("greatest"),
         )
-    )
-    tail = (1 - level) / 2
-    per_resample = F.posexplode(F.arrays_zip("rows", "demand")).alias("resample", "adds")
-    ends = (
-        shares.select("label", per_resample)
-        .groupBy("label", "resample")
-        .agg(F.try_divide(F.sum("adds.demand"), F.sum("adds.rows")).alias("mean"))
         .groupBy("label")
-        .agg(F.percentile("mean", [tail, 1 - tail]).alias("ends"))
-    )
-    exact = present.groupBy("label").agg(
-        F.count("*").alias("n_rows"),
-        F.avg("demand").alias("mean_demand"),
-        F.min("demand").alias("least"),
-        F.max("demand").alias("greatest"),
-    )
-    low, high = (F.least(F.greatest(F.col("ends")[end], "least"), "greatest") for end in (0, 1))
-    return exact.join(ends, "label").select(
-        F.col("label").alias(key),
-        "n_rows",
-        "mean_demand",
-        low.alias("ci_low"),
-        high.alias("ci_high"),
+        .applyInArrow(
+            lambda buckets: _interval(buckets, resamples, level, seed),
+            f"label {dict(values.dtypes)['label']}, n_rows bigint, mean_demand double,"
+            " ci_low double, ci_high double",
+        )
+        .withColumnRenamed("label", key)
     )

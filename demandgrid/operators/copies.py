@@ -1,4 +1,4 @@
-"""Keeping one row per key, among redelivered copies or competing versions."""
+"""Rows that come more than once: as exact copies, or as competing versions of one key."""
 
 from collections.abc import Sequence
 
@@ -16,6 +16,24 @@ def one_per_key(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(*others).select(*rows.columns) if others else rows.distinct()
 
 
+def number_copies(rows: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Add a ``copy_no`` that tells equal rows apart, and spread them over the partitions.
+
+    Equal rows are counted and then written out again, in as many portions as a portion has rows.
+    So a row with a trillion copies gives no task more than a million at a time.
+    """
+    portions = F.floor(F.sqrt("count"))
+    partitioning = [*([tasks] if tasks else []), *rows.columns, "portion"]
+    copy_no = F.explode(F.sequence("portion", F.col("count") - 1, portions))
+    return (
+        rows.groupBy(*rows.columns)
+        .count()
+        .withColumn("portion", F.explode(F.sequence(F.lit(0), portions - 1)))
+        .repartition(*partitioning)
+        .select(*rows.columns, copy_no.alias("copy_no"))
+    )
+
+
 def upsert(stored: DataFrame, new: DataFrame, key: str, recency: Sequence[str]) -> DataFrame:
     """For each key, the stored or new row that is greatest in the ``recency`` columns.
 

@@ -119,6 +119,15 @@ def test_bootstrap_intervals_agree_with_the_normal_approximation(spark, folder):
             assert (found.ci_low, found.ci_high) == pytest.approx(expected, abs=0.5 * error)
 
 
+def test_bootstrap_intervals_hold_for_a_large_group_with_a_hot_value(spark):
+    demand = "IF(id % 3 = 0, 0.9D, pow(id / 600000, 3)) AS demand"
+    readings = spark.range(600_000).selectExpr("1 AS lanes", demand)
+    mean, error = readings.selectExpr("avg(demand)", "stddev(demand) / sqrt(count(*))").first()
+    found = mean_intervals(readings, "lanes").first()
+    expected = (mean - 1.96 * error, mean + 1.96 * error)
+    assert (found.ci_low, found.ci_high) == pytest.approx(expected, abs=0.3 * error)
+
+
 def test_bootstrap_intervals_do_not_depend_on_the_layout(spark):
     rows = [reading(no, no % 50 / 70, lanes=no % 2) for no in range(400)]
     readings = frame(spark, [*rows, reading(999, 0.3, lanes=9)])
