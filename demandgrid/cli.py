@@ -174,7 +174,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("demandgrid").setLevel(logging.INFO)
     try:
         args.action(build_session(args.master), args)
-    except (FileNotFoundError, NoTrainingRows, UsageError) as error:
+    except (FileNotFoundError, NoTrainingRows, UsageError, csv_files.UnusableInput) as error:
         print(f"demandgrid: {error}", file=sys.stderr)
         return 1
     return 0

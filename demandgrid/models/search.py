@@ -27,6 +27,8 @@ FITTERS = {
 # Models are scored together in one scan until they weigh this much.
 _SCAN_MODEL_BYTES = 2**26
 
+_SAME_ERROR = 1e-12
+
 
 @dataclass(frozen=True)
 class Search:
@@ -41,8 +43,9 @@ class Search:
 
     @property
     def best(self) -> Setting:
-        """The setting of lowest mean error; the earlier one wins a tie."""
-        return min(self.fold_errors, key=self.mean_error)
+        """The setting of lowest mean error; the earlier wins if only rounding tells two apart."""
+        lowest = min(map(self.mean_error, self.fold_errors))
+        return next(s for s in self.fold_errors if self.mean_error(s) <= lowest * (1 + _SAME_ERROR))
 
 
 def fit_model(examples: DataFrame, setting: Setting) -> Model:

@@ -98,7 +98,10 @@ def _paired_with(rows: DataFrame, column_no: int, ranges: Sequence[Range]) -> Da
 
 
 def ranked_values(rows: DataFrame, ranks: Ranks) -> list[list[Range]]:
-    """For each column, the one-value ranges that hold its wanted ranks. Nulls do not count."""
+    """For each column, the one-value ranges that hold its wanted ranks.
+
+    The columns are all doubles or all whole numbers. Nulls do not count.
+    """
     wholes = [Range(*whole) for whole in rows.agg(*map(_whole_range, rows.columns)).first()]
     columns = [[whole] if whole.n_values else [] for whole in wholes]
     while any(still_open := [[r for r in ranges if r.low < r.high] for ranges in columns]):

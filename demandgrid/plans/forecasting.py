@@ -4,8 +4,6 @@ Each takes the ``package`` that the training job saved. Without one, it first tr
 starter package: a single setting of the small grid, fitted on the whole training day.
 """
 
-from contextlib import suppress
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,17 +27,23 @@ STARTER_SETTING = grids.STANDARD[grids.LINEAR]
 _SAME_FORECAST = 1e-12
 
 
-def save_starter_package(spark: SparkSession, data_dir: str) -> str:
-    """The path of a new starter package. Without training rows, nothing is saved there."""
+def _save_starter_package(spark: SparkSession, data_dir: str) -> str:
     path = package_path(work_folder(spark, "starter"))
     training = training_day(read_table(spark, data_dir, "observations"))
-    with suppress(NoTrainingRows):
-        fit_package(training, STARTER_SETTING).save(path)
+    fit_package(training, STARTER_SETTING).save(path)
     return path
 
 
+def starter_package_if_any(spark: SparkSession, data_dir: str) -> str | None:
+    """The path of a new starter package, or None if there is nothing to train it on."""
+    try:
+        return _save_starter_package(spark, data_dir)
+    except NoTrainingRows:
+        return None
+
+
 def _load(spark: SparkSession, data_dir: str, package: str | None) -> ModelPackage:
-    return ModelPackage.load(spark, package or save_starter_package(spark, data_dir))
+    return ModelPackage.load(spark, package or _save_starter_package(spark, data_dir))
 
 
 def batch_score(
@@ -76,7 +80,7 @@ def scenario_forecast(
         )
         return write_table(located, folder, "answers")
 
-    responder = scoring.Responder(spark, package or save_starter_package(spark, data_dir))
+    responder = scoring.Responder(spark, package or starter_package_if_any(spark, data_dir))
     return responder.answer(requests, store)
 
 

@@ -5,7 +5,7 @@ Run again with the same ``output_dir``, a backfill resumes where it stopped.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from demandgrid.plans.forecasting import save_starter_package
+from demandgrid.plans.forecasting import starter_package_if_any
 from demandgrid.sources.storage import work_folder
 from demandgrid.sources.tables import read_table
 from demandgrid.streaming import errors, readings, requests
@@ -64,7 +64,7 @@ def stream_scenario_forecast(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, package: str | None = None
 ) -> DataFrame:
     """Answer what-if requests as they arrive with the saved model, once per request."""
-    package = package or save_starter_package(spark, data_dir)
+    package = package or starter_package_if_any(spark, data_dir)
     job = requests.ScenarioAnswers(spark, output_dir or work_folder(spark, "stream"), package)
     return job.catch_up(_history(job, data_dir, "scenario_requests"))
 

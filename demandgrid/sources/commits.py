@@ -4,16 +4,18 @@ Each change goes to a new numbered folder, and counts once that folder has its m
 A path has one writer at a time.
 """
 
+import operator
 import posixpath
 import re
 from collections.abc import Callable, Sequence
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from demandgrid.operators.copies import one_per_key
+from demandgrid.operators.skew import can_broadcast, row_bytes
 from demandgrid.sources import storage
 from demandgrid.sources.tables import literal_table
 
@@ -134,14 +136,18 @@ class AppendTable(_CommittedTable):
     def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """One row for each key of ``rows`` that the table does not hold yet.
 
-        Rows that share a key are copies, so they also share their partition.
+        Rows that share a key are copies, so they also share their partition. If the keys of
+        ``rows`` are few enough to broadcast, history is only scanned and never shuffled.
         """
-        distinct = one_per_key(rows, *keys)
+        distinct, keys = one_per_key(rows, *keys), list(keys)
         if not self._commits.folders():
             return distinct
         shared = [*keys, self._partition_by] if self._partition_by else keys
-        stored = within_range_of(self.read(), rows, shared)
-        return distinct.join(stored.select(*keys), list(keys), "left_anti")
+        nearby, n_bytes = _ranges_and_size(rows.select(*shared))
+        stored = self.read().where(nearby).select(*keys)
+        if can_broadcast(self._spark, n_bytes):
+            stored = stored.join(F.broadcast(rows.select(*keys)), keys, "left_semi")
+        return distinct.join(stored, keys, "left_anti")
 
     def append_unseen(
         self, rows: DataFrame, keys: Sequence[str], batch_id: int | None = None
@@ -150,9 +156,14 @@ class AppendTable(_CommittedTable):
         return self.append(self.unseen(rows, keys), batch_id)
 
 
+def _ranges_and_size(rows: DataFrame) -> tuple[Column, int]:
+    """The condition that each column lies within its range in ``rows``, and their size in bytes."""
+    ends = [F.array(F.min(name), F.max(name)) for name in rows.columns]
+    n_bytes, *ranges = rows.agg(F.zeroifnull(F.sum(row_bytes(rows))), *ends).first()
+    within = [F.col(name).between(low, high) for name, (low, high) in zip(rows.columns, ranges)]
+    return reduce(operator.and_, within), n_bytes
+
+
 def within_range_of(history: DataFrame, batch: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The part of ``history`` that can match ``batch``, as a filter that lets scans skip files."""
-    ranges = batch.agg(*[F.array(F.min(name), F.max(name)) for name in columns]).first()
-    for name, (low, high) in zip(columns, ranges):
-        history = history.where(F.col(name).between(low, high))
-    return history
+    return history.where(_ranges_and_size(batch.select(*columns))[0])

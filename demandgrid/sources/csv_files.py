@@ -25,6 +25,10 @@ logger = logging.getLogger(__name__)
 HEADER, EMPTY, ACCEPTED, REJECTED = "header", "empty", "accepted", "rejected"
 
 
+class UnusableInput(ValueError):
+    """The input is not the kind of table that was asked for."""
+
+
 class CsvLayout(NamedTuple):
     """What a kind of delivery must contain."""
 
@@ -191,4 +195,7 @@ def read_input(spark: SparkSession, path: str, layout: CsvLayout, output_dir: st
     )
     if parquet_files.select("path").isEmpty():
         return ingest(read_lines(spark, path), layout, output_dir)
+    found = spark.read.parquet(str(path)).columns
+    if lacking := [name for name in layout.schema.names if name not in found]:
+        raise UnusableInput(f"The table at {path} lacks {', '.join(lacking)}")
     return read_parquet(spark, path, layout.table).select(*layout.schema.names)

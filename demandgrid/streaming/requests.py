@@ -19,7 +19,7 @@ _WINDOW = "15 minutes"
 class ScenarioAnswers(StreamJob):
     """One answer per request, from the package that is saved when the job is created."""
 
-    def __init__(self, spark: SparkSession, folder: str, package_path: str):
+    def __init__(self, spark: SparkSession, folder: str, package_path: str | None):
         super().__init__(spark, folder)
         self._responder = Responder(spark, package_path)
         self._answers = AppendTable(

@@ -48,6 +48,11 @@ def test_absent_inputs_end_with_a_plain_message(run, tmp_path):
     assert "package not found" in run("score", *paths, "--package", tmp_path, status=1)
 
 
+def test_training_refuses_a_table_without_labels(run, tmp_path):
+    table = f"{data_folder('sf0.001')}/scoring_rows.parquet"
+    assert "lacks obs_id, demand" in run("train", "--input", table, "--output", tmp_path, status=1)
+
+
 def test_any_job_can_be_run_by_name(run, tmp_path):
     run("run", "temperature_trend", "--data", data_folder("sf0.001"), "--output", tmp_path)
     assert len(pd.read_parquet(tmp_path / "temperature_trend")) == 1
