@@ -32,6 +32,7 @@ from demandgrid.models.examples import NoTrainingRows, outside_fold
 from demandgrid.models.grids import Fit, Setting
 from demandgrid.models.growth import deepen
 from demandgrid.models.trees import TreeModel, is_leaf, leaf_of, new_leaves
+from demandgrid.operators.sketches import in_few_tasks
 from demandgrid.schema import FEATURES
 from demandgrid.session import concurrently, ship_library
 from demandgrid.settings import SEED
@@ -147,7 +148,7 @@ def _fit_binning(examples: DataFrame) -> _Binning:
     """Bins that hold about equal numbers of the examples."""
     fractions = F.expr(f"array({', '.join(str(step / _BINS) for step in range(_BINS + 1))})")
     sketches = [F.percentile_approx(name, fractions, _QUANTILE_ACCURACY) for name in FEATURES]
-    mean_demand, *quantiles = examples.agg(F.avg("demand"), *sketches).first()
+    mean_demand, *quantiles = in_few_tasks(examples).agg(F.avg("demand"), *sketches).first()
     if mean_demand is None:
         raise NoTrainingRows("Boosting needs at least one training row")
     midpoints = [values[:-1] / 2 + values[1:] / 2 for values in map(np.unique, quantiles)]

@@ -15,6 +15,16 @@ _DISTINCT_SKETCH_BITS = 14
 # Size in memory of a candidate for a frequent value: its column's name and its hash.
 _CANDIDATE_BYTES = 64
 
+_MOST_SKETCH_TASKS = 16_384
+
+
+def in_few_tasks(rows: DataFrame) -> DataFrame:
+    """``rows`` in a bounded number of partitions, without a shuffle.
+
+    Each task sends its sketches to one reducer, whose load must not grow with the table.
+    """
+    return rows.coalesce(_MOST_SKETCH_TASKS)
+
 
 def distinct_estimates(rows: DataFrame) -> DataFrame:
     """For each column, its number of values and an estimate of how many are different.
@@ -27,7 +37,8 @@ def distinct_estimates(rows: DataFrame) -> DataFrame:
         return [F.count(name).alias("n_values"), estimate.alias("approx_distinct")]
 
     hashes = {name: F.when(F.isnotnull(name), F.xxhash64(name)) for name in rows.columns}
-    return per_column(missing_as_null(rows).withColumns(hashes), rows.columns, figures)
+    hashed = missing_as_null(rows).withColumns(hashes)
+    return per_column(in_few_tasks(hashed), rows.columns, figures)
 
 
 def quantile_estimates(
@@ -41,7 +52,7 @@ def quantile_estimates(
     # Four times the accuracy asked for leaves room for the merging of partial sketches.
     estimates = F.percentile_approx(column, list(fractions.values()), int(4 / rank_error))
     return (
-        rows.dropna(subset=column)
+        in_few_tasks(rows.dropna(subset=column))
         .groupBy(*keys)
         .agg(F.count("*").alias("n_values"), estimates.alias("estimates"))
         .withColumns({name: F.col("estimates")[i] for i, name in enumerate(fractions)})
@@ -58,7 +69,8 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
     support = share / 2
     hashes = rows.select([F.xxhash64(name).alias(name) for name in columns])
     candidates = (
-        hashes.freqItems(list(columns), support)
+        in_few_tasks(hashes)
+        .freqItems(list(columns), support)
         .toDF(*columns)
         .unpivot([], list(columns), "column_name", "hashes")
         .select("column_name", F.explode("hashes").alias("value_hash"))
