@@ -2,7 +2,8 @@
 
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -74,6 +75,18 @@ def open_database(folder: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def run_side_by_side(run: Callable, cases: Iterable[tuple]) -> dict[tuple, Future]:
+    """The finished call of ``run`` for each case. Small jobs keep few cores busy on their own."""
+    with ThreadPoolExecutor(5) as pool:
+        return {case: pool.submit(run, *case) for case in cases}
+
+
+def selected_cases(request, test: Callable, *names: str) -> list[tuple]:
+    """The values of the named parameters, for each case of ``test`` that this run has selected."""
+    items = [item for item in request.session.items if item.function is test]
+    return [tuple(item.callspec.params[name] for name in names) for item in items]
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text."""
     return rows._jdf.queryExecution().executedPlan().toString()

@@ -2,12 +2,18 @@
 
 import importlib
 import importlib.util
-from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from demandgrid.plans.catalog import JOBS
-from tests.support import assert_same_rows, data_folder, open_database, plan_of
+from tests.support import (
+    assert_same_rows,
+    data_folder,
+    open_database,
+    plan_of,
+    run_side_by_side,
+    selected_cases,
+)
 
 # Jobs that join a table which grows with the data.
 LOOKUP_JOBS = (
@@ -41,12 +47,9 @@ def check(spark, name, folder):
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark, awkward_folder, empty_folder):
-    """The selected comparisons, run side by side since each keeps few cores busy."""
     folders = dict(generated=data_folder("sf0.001"), awkward=awkward_folder, empty=empty_folder)
-    selected = [item for item in request.session.items if item.function is test_job]
-    cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
-    with ThreadPoolExecutor(4) as pool:
-        return {case: pool.submit(check, spark, case[0], folders[case[1]]) for case in cases}
+    cases = selected_cases(request, test_job, "name", "tables")
+    return run_side_by_side(lambda name, tables: check(spark, name, folders[tables]), cases)
 
 
 @pytest.mark.parametrize("tables", ["generated", "awkward", "empty"])

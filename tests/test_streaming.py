@@ -11,20 +11,48 @@ from demandgrid.sources.commits import Commits
 from demandgrid.sources.tables import read_table
 from demandgrid.streaming import errors, feeds, readings
 from demandgrid.streaming.deliveries import DeliveryLoader
-from tests.support import CSV_HEADER, assert_same_rows, csv_line, frame, open_database, reading
+from tests.support import (
+    CSV_HEADER,
+    assert_same_rows,
+    csv_line,
+    frame,
+    open_database,
+    reading,
+    run_side_by_side,
+    selected_cases,
+)
 
 
-def stop_after_second_commit(monkeypatch, table):
-    """Make a job die when a batch is already in ``table`` but not yet in the checkpoint."""
-    add, commits = Commits.add, itertools.count(1)
+@pytest.fixture(scope="module")
+def stop_and_resume(spark, awkward_folder, tmp_path_factory):
+    """Runs a job that dies once its second batch is in ``table`` but not yet in the checkpoint."""
+    add, commits_so_far = Commits.add, {}
 
     def add_then_stop(self, *arguments):
         folder = add(self, *arguments)
-        if self.path == str(table) and next(commits) == 2:
+        if self.path in commits_so_far and next(commits_so_far[self.path]) == 2:
             raise OSError("power cut")
         return folder
 
-    monkeypatch.setattr(Commits, "add", add_then_stop)
+    def run(job, table):
+        folder = root / f"{job.__name__}-{table}"
+        commits_so_far[str(folder / table)] = itertools.count(1)
+        with pytest.raises(StreamingQueryException, match="power cut"):
+            job(spark, awkward_folder, folder)
+        result = job(spark, awkward_folder, folder)
+        assert len(list(folder.glob("checkpoint/commits/[0-9]"))) >= 3
+        return result
+
+    root = tmp_path_factory.mktemp("stopped")
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Commits, "add", add_then_stop)
+        yield run
+
+
+@pytest.fixture(scope="module")
+def resumed(request, stop_and_resume):
+    cases = selected_cases(request, test_a_stopped_job_resumes_exactly, "job", "table")
+    return run_side_by_side(stop_and_resume, cases)
 
 
 @pytest.mark.parametrize(
@@ -42,23 +70,16 @@ def stop_after_second_commit(monkeypatch, table):
         (live.stream_forecast_error, "error_sums"),
     ],
 )
-def test_a_stopped_job_resumes_exactly(spark, awkward_folder, tmp_path, monkeypatch, job, table):
-    stop_after_second_commit(monkeypatch, tmp_path / table)
-    with pytest.raises(StreamingQueryException, match="power cut"):
-        job(spark, awkward_folder, tmp_path)
+def test_a_stopped_job_resumes_exactly(resumed, awkward_folder, job, table):
     expected = open_database(awkward_folder).sql(getattr(live_sql, job.__name__.upper()))
-    assert_same_rows(job(spark, awkward_folder, tmp_path), expected.to_arrow_table())
-    assert len(list(tmp_path.glob("checkpoint/commits/[0-9]"))) >= 3
+    assert_same_rows(resumed[job, table].result(), expected.to_arrow_table())
 
 
-def test_without_a_package_each_request_gets_the_rule_once(
-    spark, awkward_folder, tmp_path, monkeypatch
-):
-    stop_after_second_commit(monkeypatch, tmp_path / "answers")
-    arguments = (spark, awkward_folder, tmp_path, tmp_path / "no package")
-    with pytest.raises(StreamingQueryException, match="power cut"):
-        live.stream_scenario_forecast(*arguments)
-    answers = live.stream_scenario_forecast(*arguments).drop("requested_at")
+def test_without_a_package_each_request_gets_the_rule_once(stop_and_resume, awkward_folder):
+    def without_package(spark, data_dir, folder):
+        return live.stream_scenario_forecast(spark, data_dir, folder, folder / "no package")
+
+    answers = stop_and_resume(without_package, "answers").drop("requested_at")
     expected = open_database(awkward_folder).sql(forecasting_sql.SCENARIO_RULE_FORECAST)
     assert_same_rows(answers, expected.to_arrow_table())
 

@@ -15,8 +15,20 @@ from demandgrid.plans import training
 from demandgrid.plans.preparation_sql import FEATURE_MATRIX
 from demandgrid.schema import FEATURES
 from demandgrid.sources.tables import read_table
-from tests.support import assert_same_rows, data_folder, frame, open_database, reading
+from tests.support import (
+    assert_same_rows,
+    data_folder,
+    frame,
+    open_database,
+    reading,
+    run_side_by_side,
+)
 
+TREE_JOBS = [
+    training.train_forest,
+    training.train_boosted_depthwise,
+    training.train_boosted_leafwise,
+]
 LINEAR_ONLY = grids.Grid(grids.combinations(grids.LINEAR), folds=2, fast_mode=True)
 
 
@@ -40,6 +52,13 @@ def days(folder):
     return first, second.assign(forecast=(mean + (second[names] - centre) @ weights).clip(0, 1))
 
 
+@pytest.fixture(scope="module")
+def result_of(spark, folder):
+    jobs = [*TREE_JOBS, training.boosting_error_curve, training.grid_search_scores]
+    results = run_side_by_side(lambda job: job(spark, folder).toPandas(), zip(jobs))
+    return lambda job: results[(job,)].result()
+
+
 def test_linear_forecasts_equal_those_of_an_in_memory_fit(spark, folder, days):
     scored = training.train_linear(spark, folder).toPandas().sort_values("obs_id")
     np.testing.assert_allclose(scored, days[1][["obs_id", "demand", "forecast"]], atol=1e-9)
@@ -49,19 +68,16 @@ def test_without_a_training_day_nothing_is_forecast(spark, empty_folder):
     assert training.train_linear(spark, empty_folder).collect() == []
 
 
-@pytest.mark.parametrize(
-    "job",
-    [training.train_forest, training.train_boosted_depthwise, training.train_boosted_leafwise],
-)
-def test_trees_beat_the_linear_model(spark, folder, days, job):
-    scored = job(spark, folder).toPandas()
+@pytest.mark.parametrize("job", TREE_JOBS)
+def test_trees_beat_the_linear_model(result_of, days, job):
+    scored = result_of(job)
     assert sorted(scored.obs_id) == list(days[1].obs_id)
     assert scored.forecast.between(0, 1).all()
     assert rmse(scored) < 0.95 * rmse(days[1])
 
 
-def test_the_error_curve_falls_and_marks_its_best_point(spark, folder, days):
-    curve = training.boosting_error_curve(spark, folder).toPandas().sort_values("n_trees")
+def test_the_error_curve_falls_and_marks_its_best_point(result_of, days):
+    curve = result_of(training.boosting_error_curve).sort_values("n_trees")
     assert list(curve.n_trees) == list(range(1, 51))
     assert set(zip(curve.train_rows, curve.validation_rows)) == {tuple(map(len, days))}
     assert curve.train_rmse.is_monotonic_decreasing
@@ -69,8 +85,8 @@ def test_the_error_curve_falls_and_marks_its_best_point(spark, folder, days):
     assert list(curve[curve.is_best].validation_rmse) == [curve.validation_rmse.min()]
 
 
-def test_the_grid_marks_the_best_setting_of_each_family(spark, folder, days):
-    scores = training.grid_search_scores(spark, folder).toPandas()
+def test_the_grid_marks_the_best_setting_of_each_family(result_of, days):
+    scores = result_of(training.grid_search_scores)
     assert list(scores.candidate_no) == list(range(1, 14))
     assert list(zip(scores.n_trees, scores.max_depth))[1:5] == [(10, 5), (20, 5), (10, 8), (20, 8)]
     np.testing.assert_allclose(scores.mean_mse, (scores.mse_fold0 + scores.mse_fold1) / 2)
