@@ -1,13 +1,14 @@
 """Groups of cells whose demand has a similar shape over the day."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandgrid.functions.clock import HOURS_PER_DAY
 from demandgrid.operators.grid import demand_totals, timed_cell_rows
 from demandgrid.settings import SEED
 from demandgrid.sources.storage import materialize
+from demandgrid.sources.tables import literal_table
 
 _MOST_ITERATIONS = 60
 
@@ -43,32 +44,30 @@ def _squared_distance(one: str, other: str) -> Column:
 def _measured(grouped: DataFrame) -> DataFrame:
     """Add each ``group``'s ``cluster_no``, and the ``squared_distance`` to its mean profile."""
     mean_profile = F.array(*[F.avg(F.col("profile")[hour]) for hour in range(HOURS_PER_DAY)])
-    groups = (
-        grouped.groupBy("group")
-        .agg(
-            mean_profile.alias("centre"),
-            F.min("cell").alias("first_cell"),
-            (F.min("profile") < F.max("profile")).alias("is_mixed"),
-        )
-        .withColumn("cluster_no", F.row_number().over(Window.orderBy("first_cell")) - 1)
-    )
-    # There is one row per cluster.
-    return grouped.join(F.broadcast(groups), "group").withColumn(
-        "squared_distance", _squared_distance("profile", "centre")
+    groups = grouped.groupBy("group").agg(mean_profile.alias("centre"), F.min("cell").alias("cell"))
+    in_order = sorted(groups.collect(), key=lambda group: group.cell)
+    centres = literal_table(
+        grouped.sparkSession,
+        [(group.group, no, group.centre) for no, group in enumerate(in_order)],
+        "group int, cluster_no int, centre array<double>",
     )
+    distance = _squared_distance("profile", "centre")
+    return grouped.join(centres, "group").withColumn("squared_distance", distance)
 
 
 def fill_empty_groups(grouped: DataFrame, clusters: int) -> DataFrame:
     """Hand each unused group the profile that fits its present, mixed group worst."""
-    used = {row.group for row in grouped.select("group").distinct().collect()}
-    for unused in sorted(set(range(clusters)) - used):
-        misfits = _measured(grouped).where("is_mixed")
-        worst = misfits.orderBy(F.desc("squared_distance"), "cell").first()
-        if worst is None:
-            break
-        group = F.when(F.col("profile") == F.lit(worst.profile), unused).otherwise(F.col("group"))
+    shape = F.xxhash64("profile")
+    while True:
+        is_mixed = dict(grouped.groupBy("group").agg(F.min(shape) < F.max(shape)).collect())
+        unused = set(range(clusters)) - set(is_mixed)
+        mixed = [group for group in is_mixed if is_mixed[group]]
+        if not (unused and mixed):
+            return grouped
+        misfits = _measured(grouped.where(F.col("group").isin(mixed)))
+        worst = misfits.orderBy(F.desc("squared_distance"), "cell").select(shape).first()[0]
+        group = F.when(shape == worst, min(unused)).otherwise(F.col("group"))
         grouped = grouped.withColumn("group", group)
-    return grouped
 
 
 def cluster_profiles(profiles: DataFrame, clusters: int = 4, seed: int = SEED) -> DataFrame:
@@ -87,6 +86,6 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, seed: int = SEED) -
         grouped = k_means.fit(profiles).transform(profiles)
     else:
         # Too few different profiles for k-means; each gets a group of its own below.
-        grouped = materialize(profiles.withColumn("group", F.lit(0)))
+        grouped = profiles.withColumn("group", F.lit(0))
     measured = _measured(fill_empty_groups(grouped, clusters))
     return measured.select("cell", "mean_demand", "cluster_no", "squared_distance")
