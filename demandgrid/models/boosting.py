@@ -2,8 +2,8 @@
 
 Spark ML's booster has no leaf budget and no feature share per tree, and it needs a pass over the
 rows for every level of every tree of every setting and fold. This job makes the same kind of pass
-(tasks add up residuals per leaf and bin, a shuffle merges the sums per tree, and the reducer picks
-the splits) but needs far fewer:
+(tasks add up residuals per leaf and bin, the sums are merged per tree, and the splits are picked
+from them) but needs far fewer:
 
 * All settings and folds advance in the same pass, and a model with fewer trees is the beginning
   of one with more.
@@ -51,9 +51,10 @@ _FAN_IN = 128
 # The histograms that are worth a reducer. A pass with no more than this needs no shuffle.
 _REDUCER_BYTES = 2**24
 
-# After so many passes, finished trees are subtracted from the cached residuals; after so many,
-# the lineage is also cut, so that a lost block is cheap to rebuild.
+# Passes after which the finished trees are subtracted from the cached residuals.
 _SETTLE_EVERY = 10
+
+# Passes after which the lineage is also cut, so that a lost block is cheap to rebuild.
 _CHECKPOINT_EVERY = 60
 
 

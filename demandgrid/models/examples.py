@@ -20,6 +20,7 @@ from demandgrid.operators.skew import can_broadcast
 _FEWEST_TASK_ROWS = 30_000
 _MOST_TASK_ROWS = 1_000_000
 
+# More rows than this with one id crowd a partition.
 _MOST_COPIES_TOGETHER = 1_000
 
 

@@ -81,26 +81,33 @@ def _triangle(examples: DataFrame) -> np.ndarray:
     return triangle
 
 
+def _smallest_weights(design: np.ndarray, demand: np.ndarray) -> np.ndarray:
+    """Among the weights that fit best, those of smallest norm."""
+    # The rank is found on scaled features, so that a huge one cannot drown the others.
+    scale = np.linalg.norm(design, axis=0)
+    left, strengths, right = np.linalg.svd(design / scale)
+    rank = np.count_nonzero(strengths > _NO_DIRECTION * strengths[0])
+    inverse = left[:, :rank] / strengths[:rank] @ right[:rank] / scale
+    weights = demand @ inverse
+
+    is_dependent = np.linalg.norm(right[rank:], axis=0) > _NO_SPREAD
+    without_effect = np.linalg.qr((right[rank:] * is_dependent / scale).T).Q
+    weights -= without_effect @ (weights @ without_effect)
+    # Make up for what floating-point error in that last step has cost the fit.
+    return weights + (demand - design @ weights) @ inverse
+
+
 def _solve(triangle: np.ndarray, intercept: bool) -> LinearModel:
+    """The model for a triangle. Features that do not vary get no weight."""
     # Without its first line, the triangle is that of the centred columns.
     system = triangle[1:] if intercept else triangle
     design, demand = system[:, 1:-1], system[:, -1]
-    scale = np.linalg.norm(design, axis=0)
-    varies = scale > _NO_SPREAD * np.linalg.norm(triangle[:, 1:-1], axis=0)
+    size_of_ones, *sizes, _ = np.linalg.norm(triangle, axis=0)
+    varies = np.linalg.norm(design, axis=0) > _NO_SPREAD * np.maximum(sizes, size_of_ones)
 
-    weights = np.zeros(len(scale))
+    weights = np.zeros(len(varies))
     if varies.any():
-        # The rank is judged on scaled features, so that a huge one cannot drown the others.
-        left, strengths, right = np.linalg.svd(design[:, varies] / scale[varies])
-        rank = np.count_nonzero(strengths > _NO_DIRECTION * strengths[0])
-        inverse = left[:, :rank] / strengths[:rank] @ right[:rank] / scale[varies]
-        is_dependent = np.linalg.norm(right[rank:], axis=0) > _NO_SPREAD
-        without_effect = np.linalg.qr((right[rank:] * is_dependent / scale[varies]).T).Q
-        weights[varies] = demand @ inverse
-        weights[varies] -= without_effect @ (weights[varies] @ without_effect)
-        # Make up for what floating-point error in that last step has cost the fit.
-        weights[varies] += (demand - design @ weights) @ inverse
-
+        weights[varies] = _smallest_weights(design[:, varies], demand)
     means = triangle[0, 1:] / triangle[0, 0]
     base = means[-1] - means[:-1] @ weights if intercept else 0.0
     return LinearModel(float(base), tuple(weights.tolist()))

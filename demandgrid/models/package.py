@@ -50,6 +50,7 @@ class ModelPackage:
 
     def score(self, rows: DataFrame, name: str = "forecast") -> DataFrame:
         """``rows`` as given, with the forecast, clipped to [0, 1], in the column ``name``."""
+        # Temperature is the one input that the features change.
         features = self.statistics.transform(rows.withColumn("_as_given", F.col("temperature")))
         raw = self.model.forecast(model_inputs(features, self.feature_names))
         scored = features.withColumns({name: clip(raw), "temperature": F.col("_as_given")})

@@ -4,7 +4,7 @@ import json
 import logging
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass, fields
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -81,7 +81,7 @@ class FeatureStatistics:
     def write(self, folder: str) -> None:
         """Store the statistics in a new folder."""
         self.location_totals.write.parquet(storage.join(folder, _TOTALS_FOLDER))
-        scalars = {field.name: getattr(self, field.name) for field in fields(self)[1:]}
+        scalars = {name: value for name, value in vars(self).items() if name != "location_totals"}
         spark = self.location_totals.sparkSession
         content = json.dumps(scalars, indent=2).encode()
         storage.write_bytes(spark, storage.join(folder, _SCALARS_FILE), content)

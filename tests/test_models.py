@@ -69,6 +69,13 @@ def test_least_squares_withstands_features_of_very_different_size(spark):
     np.testing.assert_allclose(forecasts(examples, model), demand, atol=1e-8)
 
 
+def test_a_feature_that_is_zero_but_for_noise_gets_no_weight(spark):
+    matrix, demand = sample()
+    matrix[6] = np.sin(np.pi * (matrix[7] > 4))
+    model = fit_model(examples_of(spark, matrix, demand), grids.STANDARD[grids.LINEAR])
+    assert model.weights[6] == 0
+
+
 def greedy_tree(matrix, residual, max_depth, max_leaves, fewest_rows):
     """The leaf means of a tree that always splits the leaf of greatest gain, by trying all cuts."""
 
