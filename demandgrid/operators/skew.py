@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, StringType
 
 from demandgrid.settings import SEED
 
@@ -24,10 +24,10 @@ _WORD_BYTES = 8
 
 
 def row_bytes(rows: DataFrame) -> Column:
-    """The size in memory of a row of numbers, texts and arrays of numbers."""
+    """The size in memory of a row of numbers, texts, byte strings and arrays of numbers."""
     size = F.lit(_WORD_BYTES * (len(rows.columns) + 1)).cast("long")
     for field in rows.schema:
-        if isinstance(field.dataType, StringType):
+        if isinstance(field.dataType, StringType | BinaryType):
             size += F.zeroifnull(F.octet_length(field.name))
         elif isinstance(field.dataType, ArrayType):
             size += _WORD_BYTES * F.zeroifnull(F.array_size(field.name))

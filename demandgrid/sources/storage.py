@@ -137,6 +137,11 @@ class OwnFolder:
         self._spark = spark
         self.path = join(parent, unique_name(prefix))
 
+    @classmethod
+    def shared(cls, spark: SparkSession, prefix: str) -> "OwnFolder":
+        """A folder below the shared root, for a result that is needed only for a while."""
+        return cls(spark, shared_root(spark), prefix)
+
     def discard(self) -> None:
         """Delete the folder and what this run wrote into it."""
         system, location = _locate(self._spark, self.path)

@@ -37,7 +37,8 @@ def write_table(
     """Store ``rows`` as ``folder/name``, replacing earlier output, and read them back."""
     spark = rows.sparkSession
     path = storage.publish(spark, folder, name, rows.write.partitionBy(*partition_by).parquet)
-    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    return stored.select(*["`" + name.replace("`", "``") + "`" for name in rows.columns])
 
 
 def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
