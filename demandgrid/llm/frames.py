@@ -74,9 +74,13 @@ def rank_among(key: Column, boundaries: Sequence[bytes]) -> Column:
         return F.lit(0)
     count, width, table = len(boundaries), len(boundaries[0]), F.lit(b"".join(boundaries))
 
-    def advance(rank: Column, step: Column) -> Column:
-        boundary = F.substring(table, (rank + step - 1) * width + 1, width)
-        return F.when((rank + step <= count) & (boundary <= key), rank + step).otherwise(rank)
-
+    def advance(search: Column, step: Column) -> Column:
+        rank = search["rank"] + step
+        passed = (rank <= count) & (F.substring(table, (rank - 1) * width + 1, width) <= search.key)
+        return F.when(passed, search.withField("rank", rank)).otherwise(search)
+
+    # The key travels in the accumulator. Spark 4.1 can overlook a column that a lambda captures,
+    # and then infers a filter on the wrong side of a join.
+    start = F.struct(F.lit(0).alias("rank"), key.alias("key"))
     steps = [1 << bit for bit in reversed(range(count.bit_length()))]
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
+    return F.aggregate(F.lit(steps), start, advance)["rank"]
