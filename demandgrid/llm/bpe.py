@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 
 from demandgrid.llm.frames import column, text_of
 from demandgrid.llm.ragged import (
+    EncodedParts,
     as_binaries,
     as_lists,
-    encode_parts,
     from_binaries,
     offsets_of,
     portions,
@@ -158,7 +158,8 @@ class _Vocabulary:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         pieces = [pa.array(self.split(text.as_py()), pa.string()) for text in texts]
         offsets = offsets_of([len(part) for part in pieces])
-        return encode_parts(as_lists(offsets, pa.concat_arrays(pieces)), self._encode_pieces)
+        pieces = as_lists(offsets, pa.concat_arrays(pieces))
+        return EncodedParts(pieces, self._encode_pieces).ids(0, len(texts))
 
     def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
         flat = ids.flatten().fill_null(-1).to_numpy()

@@ -15,9 +15,9 @@ from tokenizers import Tokenizer
 
 from demandgrid.llm.frames import text_of
 from demandgrid.llm.ragged import (
+    EncodedParts,
     as_binaries,
     as_lists,
-    encode_parts,
     offsets_of,
     places_in,
     portions,
@@ -29,9 +29,9 @@ PIECES = (
     " sequence_id long, offset long"
 )
 
-# The text that a task tokenizes at a time, and the pieces that it balances against one another.
+# The text that a task tokenizes at a time, and the documents that it packs together.
 _PORTION_BYTES = 32 << 20
-_BLOCK_PIECES = 512
+_BLOCK_DOCUMENTS = 512
 
 # A sequence id is the partition's number followed by this many bits that count its sequences.
 _SEQUENCE_BITS = 33
@@ -102,16 +102,25 @@ def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
     return pa.concat_arrays(groups)
 
 
+def _blocks(
+    tokenizer: Tokenizer, docs: pa.RecordBatch, by_word: bool
+) -> Iterator[tuple[pa.RecordBatch, pa.ListArray]]:
+    """The documents in blocks of equal count, each with the ids of its texts."""
+    if by_word:
+        encode = partial(_encode_words, tokenizer)
+        words = EncodedParts(pc.ascii_split_whitespace(docs["text"]), encode)
+    ends = np.linspace(0, len(docs), -(-len(docs) // _BLOCK_DOCUMENTS) + 1).astype(int)
+    for start, end in pairwise(ends.tolist()):
+        block = docs[start:end]
+        yield block, words.ids(start, end) if by_word else _encode_texts(tokenizer, block["text"])
+
+
 def _place(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """The sequence, counted from 0, and the offset of each piece."""
     sequence = np.cumsum(lengths == capacity) - 1
-    used = sequence[-1] + 1
-    short = np.flatnonzero(lengths < capacity)
-    ends = np.linspace(0, len(short), -(-len(short) // _BLOCK_PIECES) + 1).astype(int)
-    for start, end in pairwise(ends):
-        windows = fit_windows(lengths[short[start:end]].tolist(), capacity)
-        sequence[short[start:end]] = used + windows
-        used += windows.max() + 1
+    short = lengths < capacity
+    if short.any():
+        sequence[short] = sequence[-1] + 1 + fit_windows(lengths[short].tolist(), capacity)
 
     order = np.argsort(sequence, stable=True)
     before = offsets_of(lengths[order])[:-1]
@@ -175,17 +184,12 @@ def pack_documents(
         used = 0
         for batch in batches:
             for portion in portions(batch["text"], _PORTION_BYTES):
-                texts = batch["text"][portion]
-                if by_word:
-                    encode = partial(_encode_words, tokenizer)
-                    ids = encode_parts(pc.ascii_split_whitespace(texts), encode)
-                else:
-                    ids = _encode_texts(tokenizer, texts)
-                pieces = _pieces(batch["doc_id"][portion], ids, end_id, capacity)
-                first = (batch["partition"][portion.start].as_py() << _SEQUENCE_BITS) + used
-                used += pieces["sequence_id"].max() + 1
-                pieces["sequence_id"] += first
-                yield from pa.table(pieces).to_batches(_BLOCK_PIECES)
+                for block, ids in _blocks(tokenizer, batch[portion], by_word):
+                    pieces = _pieces(block["doc_id"], ids, end_id, capacity)
+                    first = (block["partition"][0].as_py() << _SEQUENCE_BITS) + used
+                    used += pieces["sequence_id"].max() + 1
+                    pieces["sequence_id"] += first
+                    yield pa.record_batch(pieces)
 
     return (
         docs.select(F.col(doc_id).cast("long").alias("doc_id"), text_of(text).alias("text"))

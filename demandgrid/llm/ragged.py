@@ -48,12 +48,22 @@ def portions(cells: pa.Array, limit: int) -> Iterator[slice]:
     lengths = pc.list_value_length(cells) if is_list else pc.binary_length(cells)
     portion = offsets_of(lengths.to_numpy())[:-1] // limit
     starts = np.flatnonzero(np.diff(portion, prepend=-1)).tolist()
-    return (slice(*ends) for ends in pairwise([*starts, len(cells)]))
+    for start, end in pairwise([*starts, len(cells)]):
+        yield slice(start, end)
+    # A worker outlives its task, and Arrow would keep the task's peak for itself.
+    pa.default_memory_pool().release_unused()
 
 
-def encode_parts(parts: pa.ListArray, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
-    """For each list of strings, their ids end to end. Each distinct string is encoded once."""
-    distinct = parts.flatten().dictionary_encode()
-    ids = encode(distinct.dictionary).take(distinct.indices)
-    first_parts = offsets_of(parts.value_lengths().to_numpy())
-    return as_lists(ids.offsets.to_numpy()[first_parts], ids.values)
+class EncodedParts:
+    """Texts that are split into parts, such as words. Each different part is encoded once."""
+
+    def __init__(self, parts: pa.ListArray, encode: Callable[[pa.Array], pa.ListArray]):
+        distinct = parts.flatten().dictionary_encode()
+        self._first_parts = offsets_of(parts.value_lengths().to_numpy())
+        self._parts, self._ids = distinct.indices, encode(distinct.dictionary)
+
+    def ids(self, start: int, end: int) -> pa.ListArray:
+        """For each text of a range, the ids of its parts end to end."""
+        first = self._first_parts[start : end + 1]
+        ids = self._ids.take(self._parts[first[0] : first[-1]])
+        return as_lists(ids.offsets.to_numpy()[first - first[0]], ids.values)

@@ -6,7 +6,7 @@ has, and how much weight in matched clauses makes a document toxic.
 
 import re
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 import numpy as np
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from demandgrid.llm.fingerprints import sketch
 from demandgrid.llm.frames import carry, release, settle, text_of
+from demandgrid.llm.ragged import portions
 from demandgrid.llm.supervision import MAX_EXAMPLES, fit_logistic, labelled_examples, sigmoid
 from demandgrid.llm.toxicity_grammar import HARM, INSULT, STEM_LENGTHS, WORDS, attacking_clauses
 from demandgrid.operators.ranking import top_per_group
@@ -44,6 +45,7 @@ _STARTING_INSULTS = {f"{word} ": 1.0 for word in WORDS[INSULT].split()}
 # Without labels, an insult that is aimed at someone is toxic, and a lone one is not.
 _STARTING_WEIGHTS = (-3.0, 3.2, 0.0)
 
+_PORTION_BYTES = 4 << 20
 _CLAUSES = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32(), "weight": pa.float64()}))
 
 
@@ -70,16 +72,17 @@ class ToxicityModel:
         cues = [*insults, *(f"{word} " for word in WORDS[HARM].split())]
         any_cue = "|".join(re.escape(cue).replace(r"\ ", "(?:[^a-z]|$)") for cue in cues)
 
+        def match(texts: pa.Array) -> Iterator[list]:
+            # No attack is written without a cue, so the machine need not read the other texts.
+            for portion in portions(texts, _PORTION_BYTES):
+                lowered = pc.utf8_lower(texts[portion])
+                cued = pc.match_substring_regex(lowered, f"(?:^|[^a-z])(?:{any_cue})")
+                for text, has_cue in zip(lowered, cued.to_pylist()):
+                    yield list(attacking_clauses(text.as_py(), insults)) if has_cue else []
+
         @F.arrow_udf("array<struct<start: int, end: int, weight: double>>")
         def match_clauses(texts: pa.Array) -> pa.Array:
-            # No attack is written without a cue, so the machine need not read the other texts.
-            lowered = pc.utf8_lower(texts)
-            cued = pc.match_substring_regex(lowered, f"(?:^|[^a-z])(?:{any_cue})").to_pylist()
-            found = (
-                list(attacking_clauses(text.as_py(), insults)) if has_cue else []
-                for text, has_cue in zip(lowered, cued)
-            )
-            return pa.array(found, _CLAUSES)
+            return pa.array(match(texts), _CLAUSES)
 
         return match_clauses(text_of(text))
 
