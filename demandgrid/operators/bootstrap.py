@@ -1,43 +1,63 @@
 """Bootstrap intervals for group means, without ever drawing a resample as rows.
 
-A group's rows are hashed into many buckets, and the buckets' totals are resampled in their place
-(Chamandy et al., 2012). Every row counts, yet the resampling does not grow with the group. In a
-small group a bucket is a single row; in a large one the bucketing moves the interval's width by
-about 0.5%, far less than the choice of draws does.
+In a Poisson bootstrap (Chamandy et al., 2012) each row enters each resample a Poisson(1) number of
+times. Equal rows together enter a Poisson(count) number of times, so one draw per different value
+does. Tasks add up their values' draws, and send on only two sums per group and resample.
 """
 
+from collections.abc import Iterator
+from functools import cache, partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandgrid.operators.copies import number_copies
+from demandgrid.functions.hashing import GOLDEN, mix
 from demandgrid.session import ship_library
 from demandgrid.settings import SEED
 
-_BUCKETS = 2**14
+# Up to this count, a draw is looked up from 16 random bits.
+_MOST_TABULATED = 32
+_DRAW_VALUES = 2**16
 
+_VALUES_AT_ONCE = 128
 
-def _interval(buckets: pa.Table, resamples: int, level: float, seed: int) -> pa.Table:
-    """One group's row of the result, from its buckets."""
-    buckets = buckets.sort_by("bucket")
-    rows, demand, least, greatest = (
-        buckets[name].to_numpy() for name in ("rows", "demand", "least", "greatest")
-    )
-    generator = np.random.default_rng(seed)
-    draws = (generator.integers(len(rows), size=len(rows)) for _ in range(resamples))
-    means = [demand[drawn].sum() / rows[drawn].sum() for drawn in draws]
-    tail = (1 - level) / 2
-    low, high = np.quantile(means, [tail, 1 - tail]).clip(least.min(), greatest.max())
-    return pa.table(
-        {
-            "label": buckets["label"][:1],
-            "n_rows": [rows.sum()],
-            "mean_demand": [demand.sum() / rows.sum()],
-            "ci_low": [low],
-            "ci_high": [high],
-        }
-    )
+
+@cache
+def _poisson_quantiles(mean: int) -> np.ndarray:
+    chances = np.exp(-mean) * np.cumprod([1, *(mean / np.arange(1, 200))])
+    levels = (np.arange(_DRAW_VALUES) + 0.5) / _DRAW_VALUES
+    return np.searchsorted(np.cumsum(chances), levels).astype(np.uint8)
+
+
+def _draws(seeds: np.ndarray, count: int, resamples: int) -> np.ndarray:
+    """For values that occur ``count`` times, how often each enters each resample."""
+    if count > _MOST_TABULATED:
+        return np.array([np.random.default_rng(seed).poisson(count, resamples) for seed in seeds])
+    steps = np.arange(-(-resamples // 4), dtype=np.uint64) * GOLDEN
+    return _poisson_quantiles(count)[mix(seeds[:, None] + steps).view("<u2")[:, :resamples]]
+
+
+def _partial_sums(values: pa.RecordBatch, resamples: int) -> dict:
+    """What some values of one group add to the group itself and to each of its resamples."""
+    demand, counts = values["demand"].to_numpy(), values["count"].to_numpy()
+    seeds, sums = values["seed"].to_numpy().view(np.uint64), np.zeros((2, resamples))
+    for count in np.unique(counts).tolist():
+        alike = np.flatnonzero(counts == count)
+        for some in np.array_split(alike, -(-len(alike) // _VALUES_AT_ONCE)):
+            draws = _draws(seeds[some], count, resamples).astype(float)
+            sums += draws.sum(axis=0), np.einsum("i,ij->j", demand[some], draws)
+    whole = {"n": counts.sum(), "total": counts @ demand, "low": demand.min(), "high": demand.max()}
+    figures = whole | {"rows": sums[0], "demand": sums[1]}
+    return {"label": values["label"][:1], **{name: [figure] for name, figure in figures.items()}}
+
+
+def _resample(batches: Iterator[pa.RecordBatch], resamples: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        labels = batch["label"].dictionary_encode().indices.to_numpy()
+        for label in np.unique(labels):
+            yield pa.record_batch(_partial_sums(batch.filter(labels == label), resamples))
 
 
 def mean_intervals(
@@ -45,25 +65,33 @@ def mean_intervals(
 ) -> DataFrame:
     """Mean demand for each non-null value of ``key``, with a percentile bootstrap interval.
 
-    Buckets follow from the values, so the same readings give the same interval in any layout.
+    Draws follow from the values, so the same readings give the same interval in any layout. In a
+    tiny group some resamples are empty; they have no mean and are left out.
     """
     ship_library(readings.sparkSession)
     values = readings.select(F.col(key).alias("label"), "demand").dropna(subset="label")
-    bucket = F.pmod(F.xxhash64(F.lit(seed), "demand", "copy_no"), F.lit(_BUCKETS))
-    return (
-        number_copies(values)
-        .groupBy("label", bucket.alias("bucket"))
-        .agg(
-            F.count("*").alias("rows"),
-            F.sum("demand").alias("demand"),
-            F.min("demand").alias("least"),
-            F.max("demand").alias("greatest"),
+    resampled = (
+        values.groupBy("label", "demand")
+        .count()
+        .withColumn("seed", F.xxhash64(F.lit(seed), "label", "demand"))
+        .mapInArrow(
+            partial(_resample, resamples=resamples),
+            f"label {dict(values.dtypes)['label']}, n bigint, total double, low double,"
+            " high double, rows array<double>, demand array<double>",
         )
-        .groupBy("label")
-        .applyInArrow(
-            lambda buckets: _interval(buckets, resamples, level, seed),
-            f"label {dict(values.dtypes)['label']}, n_rows bigint, mean_demand double,"
-            " ci_low double, ci_high double",
+        .select("*", F.posexplode(F.arrays_zip("rows", "demand")).alias("resample", "drawn"))
+        .groupBy("label", "resample")
+        .agg(
+            F.sum("n").alias("n_rows"),
+            (F.sum("total") / F.sum("n")).alias("mean_demand"),
+            F.min("low").alias("low"),
+            F.max("high").alias("high"),
+            F.try_divide(F.sum("drawn.demand"), F.sum("drawn.rows")).alias("mean"),
         )
-        .withColumnRenamed("label", key)
     )
+    ends = [
+        F.least(F.greatest(F.percentile("mean", share), F.min("low")), F.max("high")).alias(name)
+        for name, share in (("ci_low", (1 - level) / 2), ("ci_high", (1 + level) / 2))
+    ]
+    exact = [F.max(name).alias(name) for name in ("n_rows", "mean_demand")]
+    return resampled.groupBy(F.col("label").alias(key)).agg(*exact, *ends)
