@@ -1,5 +1,6 @@
 """Profiles from mergeable sketches, whose size does not grow with the table."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -26,19 +27,32 @@ def in_few_tasks(rows: DataFrame) -> DataFrame:
     return rows.coalesce(_MOST_SKETCH_TASKS)
 
 
+def _reducer() -> Column:
+    """Groups the tasks for a merge in two levels, neither of which meets many sketches."""
+    return F.floor(F.spark_partition_id() / math.isqrt(_MOST_SKETCH_TASKS))
+
+
 def distinct_estimates(rows: DataFrame) -> DataFrame:
     """For each column, its number of values and an estimate of how many are different.
 
     The estimate depends on the set of values alone, not on their order or repetition.
     """
 
+    def partial(name: str) -> Column:
+        sketch = F.theta_sketch_agg(name, _DISTINCT_SKETCH_BITS)
+        return F.struct(F.count(name).alias("n"), sketch.alias("sketch")).alias(name)
+
     def figures(name: str) -> list[Column]:
-        estimate = F.theta_sketch_estimate(F.theta_sketch_agg(name, _DISTINCT_SKETCH_BITS))
-        return [F.count(name).alias("n_values"), estimate.alias("approx_distinct")]
+        merged = F.theta_union_agg(f"{name}.sketch", _DISTINCT_SKETCH_BITS)
+        return [
+            F.zeroifnull(F.sum(f"{name}.n")).alias("n_values"),
+            F.theta_sketch_estimate(merged).alias("approx_distinct"),
+        ]
 
     hashes = {name: F.when(F.isnotnull(name), F.xxhash64(name)) for name in rows.columns}
-    hashed = missing_as_null(rows).withColumns(hashes)
-    return per_column(in_few_tasks(hashed), rows.columns, figures)
+    hashed = in_few_tasks(missing_as_null(rows).withColumns(hashes))
+    merged = hashed.withColumn("_reducer", _reducer()).groupBy("_reducer")
+    return per_column(merged.agg(*map(partial, rows.columns)), rows.columns, figures)
 
 
 def quantile_estimates(

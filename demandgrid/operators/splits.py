@@ -5,6 +5,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from demandgrid import settings
 from demandgrid.functions.values import fingerprint, flag, uniform
@@ -98,23 +99,32 @@ def sample_exactly(readings: DataFrame, size: int, seed: int = SEED) -> DataFram
     Every row waits a random, exponentially distributed time, and the earliest are drawn. Copies
     cannot be told apart, so their times are generated together and in order: among ``c`` waiting
     copies the next one is due after an exponential time over ``c``. No more than ``size`` copies
-    of a row can be drawn, so later ones need no time. The draws depend on content alone.
+    of a row can be drawn, and only of the ``size`` rows whose first copy is earliest, so no others
+    need a time. The draws depend on content alone.
+
+    Rows of numbers travel with their counts. Wider ones are fetched once they are drawn.
     """
     identity = ["obs_id", "fingerprint"]
     marked = readings.withColumn("fingerprint", fingerprint(*readings.columns))
+    is_narrow = all(isinstance(field.dataType, NumericType) for field in readings.schema)
+
+    def wait(copy_no: Column) -> Column:
+        return -F.log1p(-uniform(seed, *identity, copy_no)) / (F.col("count") - copy_no)
 
-    copy_no = F.explode(F.sequence(F.lit(0), F.least("count", F.lit(size)) - 1))
-    wait = -F.log1p(-uniform(seed, *identity, "copy_no")) / (F.col("count") - F.col("copy_no"))
+    in_turn = Window.partitionBy(*identity).orderBy("copy_no")
     drawn = (
-        marked.groupBy(*identity)
+        marked.groupBy(*(marked.columns if is_narrow else identity))
         .count()
-        .withColumn("copy_no", copy_no)
-        .withColumn("due", F.sum(wait).over(Window.partitionBy(*identity).orderBy("copy_no")))
+        .orderBy(wait(F.lit(0).cast("long")), *identity)
+        .limit(size)
+        .withColumn("copy_no", F.explode(F.sequence(F.lit(0), F.least("count", F.lit(size)) - 1)))
+        .withColumn("due", F.sum(wait(F.col("copy_no"))).over(in_turn))
         .orderBy("due", *identity)
         .limit(size)
-        .groupBy(*identity)
-        .agg(F.count("*").alias("times_drawn"))
     )
+    if is_narrow:
+        return drawn.select(*readings.columns)
+    drawn = drawn.groupBy(*identity).agg(F.count("*").alias("times_drawn"))
     chosen = lookup(marked, drawn, identity, "inner", table_bytes=size * _DRAWN_ROW_BYTES)
     return (
         one_per_key(chosen, *identity)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from demandgrid.functions.geohash import AXIS_BITS
 from demandgrid.functions.values import comparable
 from demandgrid.operators import grid
-from demandgrid.operators.skew import lookup
+from demandgrid.operators.skew import lookup, measure_bytes
 from demandgrid.session import ship_library
 from demandgrid.settings import HIGH_DEMAND
 from demandgrid.sources.storage import materialize
@@ -43,8 +43,9 @@ def _tile(x: str, y: str, bits: int) -> Column:
     return F.shiftleft(F.shiftright(x, bits), AXIS_BITS) + F.shiftright(y, bits)
 
 
-def _relabel(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
-    merged = rows.join(merges.withColumnRenamed("label", column), column, "left")
+def _relabel(rows: DataFrame, column: str, merges: DataFrame, size: int) -> DataFrame:
+    # A piece can hold a large share of all cells and links, so this join must stand skew.
+    merged = lookup(rows, merges.withColumnRenamed("label", column), [column], table_bytes=size)
     return merged.withColumn(column, F.coalesce("joined", column)).drop("joined")
 
 
@@ -67,10 +68,11 @@ def label_components(cells: DataFrame) -> DataFrame:
             .groupBy("tile")
             .applyInArrow(_join_linked, "label long, joined long")
         )
-        links = _relabel(_relabel(links.where(~within_tile), "one", merges), "other", merges)
-        # A piece can hold a large share of all cells, so this join must stand skew.
-        labelled = lookup(labelled, merges.withColumnRenamed("label", "zone"), ["zone"])
-        labelled = labelled.withColumn("zone", F.coalesce("joined", "zone")).drop("joined")
+        size = measure_bytes(merges)
+        labelled = _relabel(labelled, "zone", merges, size)
+        if bits < AXIS_BITS:
+            links = _relabel(links.where(~within_tile), "one", merges, size)
+            links = _relabel(links, "other", merges, size)
     return labelled
 
 
