@@ -3,12 +3,12 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from demandgrid.operators.profile import per_column
 from demandgrid.operators.quantiles import QUARTILES, grouped_quantiles
 from demandgrid.operators.skew import lookup
+from demandgrid.sources.storage import materialize
 from demandgrid.sources.tables import literal_table
 
 # Values this close together, in bandwidths, are pooled at their mean before the kernel is applied.
@@ -19,137 +19,193 @@ _POOL_WIDTH = 1 / 128
 _KERNEL_REACH = 9
 
 _FENCE_IN_IQRS = 1.5
+_BOX_KEYS = ("dimension", "label")
+_BOX_FRACTIONS = dict(zip(("q1", "median_demand", "q3"), QUARTILES))
 
 
-def _on_scales(readings: DataFrame) -> DataFrame:
-    return readings.select(F.col("demand").alias("plain"), F.log1p("demand").alias("log"))
+def _scales() -> dict[str, Column]:
+    return {"plain": F.col("demand"), "log": F.log1p("demand")}
 
 
-def _scale_summaries(scaled: DataFrame) -> list[Row]:
-    """One row for each scale that has values."""
-    summaries = per_column(
-        scaled,
-        scaled.columns,
-        lambda name: [
-            F.count(name).alias("n"),
-            F.min(name).alias("low"),
-            F.max(name).alias("high"),
-            F.stddev_samp(name).alias("spread"),
-        ],
-    )
-    return [summary for summary in summaries.collect() if summary.n]
+def demand_moments(readings: DataFrame, *keys: str) -> DataFrame:
+    """Per key, the totals of demand and, on each scale, its extremes, mean and variance.
+
+    They can be pooled over any of the keys, so one scan serves several analyses.
+    """
+    figures = {"low": F.min, "high": F.max, "mean": F.avg, "variance": F.var_pop}
+    on_scales = [
+        figure(value).alias(f"{scale}_{name}")
+        for scale, value in _scales().items()
+        for name, figure in figures.items()
+    ]
+    totals = [F.count("*").alias("n_rows"), F.sum("demand").alias("demand_sum")]
+    return materialize(readings.groupBy(*keys).agg(*totals, *on_scales))
+
+
+def _pooled(moments: DataFrame) -> Row:
+    """For each scale the overall ``n``, ``low``, ``high``, ``mean`` and sample ``spread``."""
+    n = F.col("n_rows")
+    means = [F.try_divide(F.sum(n * F.col(f"{scale}_mean")), F.sum(n)) for scale in _scales()]
+
+    def summary(scale: str, mean: float | None) -> Column:
+        mean = F.lit(mean).cast("double")
+        scatter = F.sum(n * (F.col(f"{scale}_variance") + (F.col(f"{scale}_mean") - mean) ** 2))
+        return F.struct(
+            F.zeroifnull(F.sum(n)).alias("n"),
+            F.min(f"{scale}_low").alias("low"),
+            F.max(f"{scale}_high").alias("high"),
+            mean.alias("mean"),
+            F.sqrt(F.try_divide(scatter, F.sum(n) - 1)).alias("spread"),
+        ).alias(scale)
+
+    return moments.agg(*map(summary, _scales(), moments.agg(*means).first())).first()
 
 
-def _with_constants(scaled: DataFrame, constants: dict[str, dict[str, float]]) -> DataFrame:
-    """One row per scale and ``value``, with that scale's constants as columns."""
-    scales = [
-        F.struct(
-            F.lit(scale).alias("scale_name"),
-            F.col(scale).alias("value"),
-            *[F.lit(number).alias(name) for name, number in numbers.items()],
+class Distribution:
+    """Histograms and density curves of demand and of ln(1 + demand), both from one scan.
+
+    That scan pools the rows into narrow bins. A pool is paired only with the points within the
+    kernel's reach, so the kernel work hardly grows with the table. ``moments``, from
+    :func:`demand_moments`, spare the scan that finds the axes.
+    """
+
+    def __init__(
+        self,
+        readings: DataFrame,
+        moments: DataFrame | None = None,
+        bins: int = 50,
+        points: int = 200,
+    ):
+        self._spark, self._bins, self._points = readings.sparkSession, bins, points
+        self.summaries = _pooled(moments or demand_moments(readings))
+        scales = {name: scale for name, scale in self.summaries.asDict().items() if scale.n}
+        self._axes = {name: self._axis(scale) for name, scale in scales.items()}
+        self._pools = self._pool(readings) if scales else None
+
+    def _axis(self, scale: Row) -> dict[str, float | None]:
+        """Constant demand gets a span of 1 around it, and no curve. The bandwidth is Scott's."""
+        margin = 0.5 if scale.low == scale.high else 0.0
+        low, high = scale.low - margin, scale.high + margin
+        bandwidth = scale.spread * scale.n**-0.2 if not margin and scale.spread > 0 else None
+        return {"low": low, "span": high - low, "bandwidth": bandwidth, "n": scale.n}
+
+    def _pool(self, readings: DataFrame) -> DataFrame:
+        on_scales = [
+            F.struct(
+                F.lit(scale).alias("scale_name"),
+                (_scales()[scale] - axis["low"]).alias("offset"),
+                *[F.lit(number).cast("double").alias(name) for name, number in axis.items()],
+            )
+            for scale, axis in self._axes.items()
+        ]
+        bin_no = F.floor(F.col("offset") / F.col("span") * self._bins).cast("int")
+        bin_no = F.least(bin_no, F.lit(self._bins - 1)).alias("bin_no")
+        pool_no = F.floor(F.col("offset") / F.col("bandwidth") / _POOL_WIDTH).alias("pool_no")
+        return materialize(
+            readings.select(F.inline(F.array(*on_scales)))
+            .groupBy("scale_name", "span", "bandwidth", "n", bin_no, pool_no)
+            .agg(F.count("*").alias("n_rows"), F.sum("offset").alias("offsets"))
         )
-        for scale, numbers in constants.items()
-    ]
-    return scaled.select(F.inline(F.array(*scales)))
+
+    def histograms(self) -> DataFrame:
+        """Equal-width histograms, empty bins included."""
+        bins = self._bins
+        edges = literal_table(
+            self._spark,
+            [
+                (name, no, *(axis["low"] + edge * axis["span"] / bins for edge in (no, no + 1)))
+                for name, axis in self._axes.items()
+                for no in range(bins)
+            ],
+            "scale_name string, bin_no int, bin_low double, bin_high double",
+        )
+        if not self._axes:
+            return edges.withColumn("n_rows", F.lit(0).cast("long"))
+        counts = self._pools.groupBy("scale_name", "bin_no").agg(F.sum("n_rows").alias("n_rows"))
+        return edges.join(counts, ["scale_name", "bin_no"], "left").fillna(0, ["n_rows"])
+
+    def densities(self) -> DataFrame:
+        """Gaussian kernel densities at equally spaced points."""
+        last_point = self._points - 1
+        curve = literal_table(
+            self._spark,
+            [
+                (name, no, axis["low"] + no * (axis["span"] / last_point), axis["bandwidth"])
+                for name, axis in self._axes.items()
+                for no in range(self._points)
+                if axis["bandwidth"]
+            ],
+            "scale_name string, point_no int, x double, bandwidth double",
+        )
+        if not self._axes:
+            return curve.withColumn("density", F.lit(0.0))
+
+        offset, step, bandwidth = F.col("offset"), F.col("span") / last_point, F.col("bandwidth")
+        reach = _KERNEL_REACH * bandwidth
+        first = F.greatest(F.floor((offset - reach) / step), F.lit(0)).cast("int")
+        last = F.least(F.ceil((offset + reach) / step), F.lit(last_point)).cast("int")
+        z = (F.col("point_no") * step - offset) / bandwidth
+        kernel = F.exp(-z * z / 2) / (bandwidth * math.sqrt(math.tau))
+        heights = (
+            self._pools.dropna(subset="bandwidth")
+            .groupBy("scale_name", "span", "bandwidth", "n", "pool_no")
+            .agg(
+                (F.sum("n_rows") / F.col("n")).alias("share"),
+                (F.sum("offsets") / F.sum("n_rows")).alias("offset"),
+            )
+            .withColumn("point_no", F.explode(F.sequence(first, last)))
+            .groupBy("scale_name", "point_no")
+            .agg(F.sum(F.col("share") * kernel).alias("density"))
+        )
+        return curve.join(heights, ["scale_name", "point_no"], "left").fillna(0.0, ["density"])
 
 
 def histograms(readings: DataFrame, bins: int = 50) -> DataFrame:
     """Equal-width histograms of demand and of ln(1 + demand), empty bins included."""
-    scaled = _on_scales(readings)
-    axes = {}
-    for scale in _scale_summaries(scaled):
-        margin = 0.5 if scale.low == scale.high else 0.0
-        low, high = scale.low - margin, scale.high + margin
-        axes[scale.column_name] = {"low": low, "span": high - low}
-    edges = literal_table(
-        readings.sparkSession,
-        [
-            (name, no, *(axis["low"] + edge * axis["span"] / bins for edge in (no, no + 1)))
-            for name, axis in axes.items()
-            for no in range(bins)
-        ],
-        "scale_name string, bin_no int, bin_low double, bin_high double",
-    )
-    if not axes:
-        return edges.withColumn("n_rows", F.lit(0).cast("long"))
-
-    bin_no = F.floor((F.col("value") - F.col("low")) / F.col("span") * bins).cast("int")
-    counts = (
-        _with_constants(scaled, axes)
-        .groupBy("scale_name", F.least(bin_no, F.lit(bins - 1)).alias("bin_no"))
-        .agg(F.count("*").alias("n_rows"))
-    )
-    return edges.join(counts, ["scale_name", "bin_no"], "left").fillna(0, ["n_rows"])
+    return Distribution(readings, bins=bins).histograms()
 
 
 def densities(readings: DataFrame, points: int = 200) -> DataFrame:
-    """Gaussian kernel densities of demand and of ln(1 + demand), with Scott's bandwidth.
+    """Gaussian kernel densities of demand and of ln(1 + demand), with Scott's bandwidth."""
+    return Distribution(readings, points=points).densities()
 
-    Rows are first pooled into narrow bins, and a pool is paired only with the points within the
-    kernel's reach. So the kernel work hardly grows with the table.
-    """
-    scaled = _on_scales(readings)
-    axes = {
-        scale.column_name: {
-            "low": scale.low,
-            "step": (scale.high - scale.low) / (points - 1),
-            "bandwidth": scale.spread * scale.n**-0.2,
-            "n": float(scale.n),
-        }
-        for scale in _scale_summaries(scaled)
-        if scale.low < scale.high and scale.spread > 0
-    }
-    curve = literal_table(
-        readings.sparkSession,
-        [
-            (name, no, axis["low"] + no * axis["step"], axis["bandwidth"])
-            for name, axis in axes.items()
-            for no in range(points)
-        ],
-        "scale_name string, point_no int, x double, bandwidth double",
-    )
-    if not axes:
-        return curve.withColumn("density", F.lit(0.0))
-
-    offset, step, bandwidth = F.col("offset"), F.col("step"), F.col("bandwidth")
-    pools = (
-        _with_constants(scaled, axes)
-        .withColumn("offset", F.col("value") - F.col("low"))
-        .groupBy("scale_name", step, bandwidth, "n", F.floor(offset / bandwidth / _POOL_WIDTH))
-        .agg((F.count("*") / F.col("n")).alias("share"), F.avg(offset).alias("offset"))
-    )
-    reach = _KERNEL_REACH * bandwidth
-    first = F.greatest(F.floor((offset - reach) / step), F.lit(0)).cast("int")
-    last = F.least(F.ceil((offset + reach) / step), F.lit(points - 1)).cast("int")
-    z = (F.col("point_no") * step - offset) / bandwidth
-    kernel = F.exp(-z * z / 2) / (bandwidth * math.sqrt(math.tau))
-    heights = (
-        pools.withColumn("point_no", F.explode(F.sequence(first, last)))
-        .groupBy("scale_name", "point_no")
-        .agg(F.sum(F.col("share") * kernel).alias("density"))
-    )
-    return curve.join(heights, ["scale_name", "point_no"], "left").fillna(0.0, ["density"])
 
+def _by_label(rows: DataFrame, dimensions: Sequence[str], *kept: Column | str) -> DataFrame:
+    return rows.unpivot(list(kept), list(dimensions), *_BOX_KEYS).dropna(subset="label")
 
-def box_statistics(readings: DataFrame, dimensions: Sequence[str]) -> DataFrame:
-    """Exact quartiles, whiskers and outlier counts of demand for each label of each dimension."""
-    keys = ["dimension", "label"]
-    values = (
-        readings.withColumnRenamed("demand", "value")
-        .unpivot("value", list(dimensions), *keys)
-        .dropna(subset="label")
+
+def demand_quartiles(
+    readings: DataFrame, dimensions: Sequence[str], moments: DataFrame | None = None
+) -> DataFrame:
+    """The exact quartiles for each label of each dimension. ``moments`` by those spare a scan."""
+    moments = moments or demand_moments(readings, *dimensions)
+    extents = (
+        _by_label(moments, dimensions, "n_rows", "plain_low", "plain_high")
+        .groupBy(*_BOX_KEYS)
+        .agg(
+            F.sum("n_rows").alias("n_values"),
+            F.min("plain_low").alias("low"),
+            F.max("plain_high").alias("high"),
+        )
     )
-    fractions = dict(zip(("q1", "median_demand", "q3"), QUARTILES))
-    quartiles = grouped_quantiles(values, keys, fractions)
+    values = _by_label(readings, dimensions, F.col("demand").alias("value"))
+    return grouped_quantiles(values, _BOX_KEYS, _BOX_FRACTIONS, extents)
 
+
+def box_statistics(
+    readings: DataFrame, dimensions: Sequence[str], quartiles: DataFrame | None = None
+) -> DataFrame:
+    """Exact quartiles, whiskers and outlier counts of demand for each label of each dimension."""
+    quartiles = quartiles or demand_quartiles(readings, dimensions)
+    values = _by_label(readings, dimensions, F.col("demand").alias("value"))
     value, q1, q3 = F.col("value"), F.col("q1"), F.col("q3")
     lower_fence, upper_fence = q1 - _FENCE_IN_IQRS * (q3 - q1), q3 + _FENCE_IN_IQRS * (q3 - q1)
     return (
-        lookup(values, quartiles, keys, "inner")
-        .groupBy(*keys)
+        lookup(values, quartiles, _BOX_KEYS, "inner")
+        .groupBy(*_BOX_KEYS)
         .agg(
             F.count("*").alias("n_rows"),
-            *[F.max(name).alias(name) for name in fractions],
+            *[F.max(name).alias(name) for name in _BOX_FRACTIONS],
             F.min(F.least(q1, F.when(value >= lower_fence, value))).alias("whisker_low"),
             F.max(F.greatest(q3, F.when(value <= upper_fence, value))).alias("whisker_high"),
             F.count_if(~value.between(lower_fence, upper_fence)).alias("n_outliers"),

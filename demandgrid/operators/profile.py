@@ -10,18 +10,23 @@ from pyspark.sql.types import NumericType
 from demandgrid.functions.values import fingerprint, missing_as_null
 from demandgrid.operators.quantiles import QUARTILES, column_quantiles
 from demandgrid.session import concurrently
+from demandgrid.sources.storage import materialize
 from demandgrid.sources.tables import literal_table
 
 
+def stacked(profiles: Mapping[str, DataFrame]) -> DataFrame:
+    """The profiles of several tables as one, told apart by ``table_name``."""
+    named = [rows.select(F.lit(name).alias("table_name"), "*") for name, rows in profiles.items()]
+    return reduce(DataFrame.unionByName, named)
+
+
 def side_by_side(
     tables: Mapping[str, DataFrame], profile: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """The same profile of several tables, told apart by ``table_name``."""
     spark = next(iter(tables.values())).sparkSession
     profiles = concurrently(spark, [partial(profile, rows) for rows in tables.values()])
-    names = [F.lit(name).alias("table_name") for name in tables]
-    named = [rows.select(name, "*") for name, rows in zip(names, profiles)]
-    return reduce(DataFrame.unionByName, named)
+    return stacked(dict(zip(tables, profiles)))
 
 
 def per_column(
@@ -74,17 +79,24 @@ def value_counts(rows: DataFrame) -> DataFrame:
     return _tally(rows).where(_has_value())
 
 
-def column_profile(rows: DataFrame) -> DataFrame:
-    """For each column, its missing values and the exact number of different ones."""
-    figures = (
+def census(rows: DataFrame) -> DataFrame:
+    """Rows, missing and different values by column, with a row of its own for each ``geohash``."""
+    geohash = F.when(F.col("column_name") == "geohash", F.col("value_text")).alias("geohash")
+    return materialize(
         _tally(rows)
-        .groupBy("column_name")
+        .groupBy("column_name", geohash)
         .agg(
             F.sum("n_rows").alias("n_rows"),
             F.sum(F.when(~_has_value(), F.col("n_rows"))).alias("n_missing"),
             F.count_if(_has_value()).alias("n_distinct"),
         )
     )
+
+
+def column_profile(rows: DataFrame, counted: DataFrame) -> DataFrame:
+    """For each column, its missing values and the exact number of different ones, from a census."""
+    sums = [F.sum(name).alias(name) for name in ("n_rows", "n_missing", "n_distinct")]
+    figures = counted.groupBy("column_name").agg(*sums)
     names = literal_table(rows.sparkSession, zip(rows.columns), "column_name string")
     return (
         names.join(figures, "column_name", "left")
@@ -104,18 +116,35 @@ def repeat_counts(rows: DataFrame) -> DataFrame:
     return copies.agg(n_rows.alias("n_rows"), (n_rows - F.count("*")).alias("duplicate_rows"))
 
 
-def overview(tables: Mapping[str, DataFrame], total_name: str = "both") -> DataFrame:
-    """Rows, columns, repeated rows and different geohashes of each table, and of all together."""
+def overview(
+    tables: Mapping[str, DataFrame],
+    censuses: Mapping[str, DataFrame] | None = None,
+    total_name: str = "both",
+) -> DataFrame:
+    """Rows, columns, repeated rows and different geohashes of each table, and of all together.
+
+    With their ``censuses`` the tables are not read: rows that share an id, the first column, are
+    then taken for copies without being compared.
+    """
+
+    def size_of(name: str) -> DataFrame:
+        rows = tables[name]
+        if censuses is None:
+            counts = repeat_counts(rows)
+        else:
+            ids = censuses[name].where(F.col("column_name") == rows.columns[0])
+            n_rows, n_ids = (F.zeroifnull(F.sum(figure)) for figure in ("n_rows", "n_distinct"))
+            counts = ids.agg(n_rows.alias("n_rows"), (n_rows - n_ids).alias("duplicate_rows"))
+        return counts.withColumn("width", F.lit(len(rows.columns)))
+
     named = F.coalesce("table_name", F.lit(total_name)).alias("table_name")
     sizes = (
-        side_by_side(
-            tables, lambda rows: repeat_counts(rows).withColumn("width", F.lit(len(rows.columns)))
-        )
+        stacked({name: size_of(name) for name in tables})
         .rollup("table_name")
         .agg(*[F.sum(name).alias(name) for name in ("n_rows", "width", "duplicate_rows")])
     )
     found_in = (
-        side_by_side(tables, lambda rows: rows.select("geohash").dropna())
+        side_by_side(censuses or tables, lambda rows: rows.select("geohash").dropna())
         .groupBy("geohash")
         .agg(*[F.bool_or(F.col("table_name") == name).alias(name) for name in tables])
         .withColumn(total_name, F.lit(True))

@@ -140,16 +140,23 @@ def median(rows: DataFrame, column: str) -> float | None:
 
 
 def grouped_quantiles(
-    values: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]
+    values: DataFrame,
+    keys: Sequence[str],
+    fractions: Mapping[str, float],
+    extents: DataFrame | None = None,
 ) -> DataFrame:
     """Exact, interpolated quantiles of ``value`` per group, in columns named by ``fractions``.
 
     Nothing may be missing. The ranges stay in a table, so there can be any number of groups.
+    ``extents``, each group's ``n_values``, ``low`` and ``high``, spare the first scan.
     """
     ranks = _neighbouring_ranks(list(fractions.values()))
     is_open = F.col("low") < F.col("high")
-    wholes = values.groupBy(*keys).agg(_whole_range("value").alias("range"))
-    ranges = materialize(wholes.select(*keys, "range.*"))
+    if extents is None:
+        extents = values.groupBy(*keys).agg(_whole_range("value").alias("range"))
+        extents = extents.select(*keys, "range.*")
+    whole = {"below": F.lit(0).cast("long"), "inside": F.col("n_values")}
+    ranges = materialize(extents.withColumns(whole))
     while open_bytes := measure_bytes(ranges.where(is_open)):
         ranged = lookup(values, ranges.where(is_open), keys, "inner", open_bytes)
         ranges = materialize(ranges.where(~is_open).unionByName(_narrow(ranged, keys, ranks)))

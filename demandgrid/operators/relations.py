@@ -8,21 +8,21 @@ from pyspark.sql import functions as F
 from demandgrid.functions import clock
 from demandgrid.functions.values import nan_to_null
 from demandgrid.operators.features import category_codes
-from demandgrid.operators.grid import demand_totals, timed_cell_rows
+from demandgrid.operators.grid import timed_cell_rows
 from demandgrid.settings import UNKNOWN, WEATHER_KINDS
 from demandgrid.sources.storage import materialize
 from demandgrid.sources.tables import literal_table
 
 DIMENSIONS = ("hour", "road_type", "lanes", "weather")
+DIMENSION_INPUTS = ("time_of_day", *DIMENSIONS[1:])
 
 
-def demand_by_dimension(readings: DataFrame) -> DataFrame:
-    """Mean demand by hour, road type, lane count and weather, from one scan.
+def demand_by_dimension(combinations: DataFrame) -> DataFrame:
+    """Mean demand by hour, road type, lane count and weather, from totals by ``DIMENSION_INPUTS``.
 
     A null road type or weather is a group of its own, labelled Unknown and marked ``was_null``.
     Unreadable times and null lane counts are left out.
     """
-    combinations = demand_totals(readings, "time_of_day", "road_type", "lanes", "weather")
     labels = combinations.withColumns(
         {
             "hour": clock.hour_of("time_of_day").cast("string"),

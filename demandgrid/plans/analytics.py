@@ -5,10 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from demandgrid.functions.values import missing_as_null
 from demandgrid.operators import distribution, relations
 from demandgrid.operators.bootstrap import mean_intervals
+from demandgrid.operators.grid import demand_totals
 from demandgrid.operators.splits import sample_exactly
 from demandgrid.sources.storage import work_folder
 from demandgrid.sources.tables import read_table, write_table
 
+BOX_DIMENSIONS = ("road_type", "weather")
+
 _SCATTER_POINTS = 5_000
 
 
@@ -21,7 +24,8 @@ def analytics_tables(
     """
     output_dir = output_dir or work_folder(spark, "analytics")
     write_table(temperature_trend(spark, data_dir), output_dir, "temperature_trend")
-    means = relations.demand_by_dimension(read_table(spark, data_dir, "observations"))
+    readings = read_table(spark, data_dir, "observations")
+    means = relations.demand_by_dimension(demand_totals(readings, *relations.DIMENSION_INPUTS))
     return write_table(means, output_dir, "mean_demand", partition_by=["dimension"])
 
 
@@ -60,7 +64,7 @@ def demand_density(spark: SparkSession, data_dir: str) -> DataFrame:
 def demand_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot statistics of demand for each road type and each kind of weather."""
     readings = read_table(spark, data_dir, "observations")
-    return distribution.box_statistics(readings, ["road_type", "weather"])
+    return distribution.box_statistics(readings, BOX_DIMENSIONS)
 
 
 def lanes_mean_interval(spark: SparkSession, data_dir: str) -> DataFrame:

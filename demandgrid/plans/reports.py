@@ -7,15 +7,19 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandgrid.operators import profile
-from demandgrid.operators.relations import demand_by_dimension
+from demandgrid.operators import distribution, profile, relations
 from demandgrid.plans import analytics, maps, profiling
 from demandgrid.session import concurrently
 from demandgrid.sources.storage import work_folder
-from demandgrid.sources.tables import read_table, write_table
+from demandgrid.sources.tables import literal_table, read_table, write_table, write_tables
 
 logger = logging.getLogger(__name__)
 
+_SUMMARY = (
+    "column_name string, n_values bigint, mean_value double, std_value double, min_value double,"
+    " q1 double, median_value double, q3 double, max_value double"
+)
+
 
 def _write_report(
     spark: SparkSession, sections: Mapping[str, Callable[[], DataFrame]], folder: str
@@ -28,31 +32,63 @@ def _write_report(
     return dict(zip(sections, concurrently(spark, [partial(write, name) for name in sections])))
 
 
+def _profile_sections(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The column profile and the overview, from one scan of each table."""
+    spark = tables["observations"].sparkSession
+    counting = [partial(profile.census, rows) for rows in tables.values()]
+    censuses = dict(zip(tables, concurrently(spark, counting)))
+    columns = {name: profile.column_profile(tables[name], censuses[name]) for name in tables}
+    return {
+        "column_profile": profile.stacked(columns),
+        "dataset_overview": profile.overview(tables, censuses),
+    }
+
+
+def _demand_sections(readings: DataFrame) -> dict[str, DataFrame]:
+    """The analyses of demand that share a scan for its moments, and the search for quartiles."""
+    spark, readings = readings.sparkSession, readings.withColumn("all", F.lit("all"))
+    moments = distribution.demand_moments(readings, "all", *relations.DIMENSION_INPUTS)
+    dimensions = ["all", *analytics.BOX_DIMENSIONS]
+    shape, quartiles = concurrently(
+        spark,
+        [
+            partial(distribution.Distribution, readings, moments),
+            partial(distribution.demand_quartiles, readings, dimensions, moments),
+        ],
+    )
+    overall = quartiles.where("dimension = 'all'").drop("dimension", "label").first() or [None] * 3
+    n_values, low, high, mean, spread = shape.summaries.plain
+    summary = ("demand", n_values, mean, spread, low, *overall, high)
+    boxes = distribution.box_statistics(readings, analytics.BOX_DIMENSIONS, quartiles)
+    return {
+        "demand_summary": literal_table(spark, [summary], _SUMMARY),
+        "demand_histograms": shape.histograms(),
+        "demand_density": shape.densities(),
+        "demand_box_stats": boxes,
+        "hourly_demand": relations.demand_by_dimension(moments).where("dimension = 'hour'"),
+    }
+
+
 def exploration_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the whole exploratory analysis, and return its profile of both tables' columns."""
     tables = profiling.reading_tables(spark, data_dir)
-    readings = tables["observations"]
+    folder = output_dir or work_folder(spark, "exploration")
     whole_jobs = (
-        analytics.demand_box_stats,
         analytics.lanes_mean_interval,
         analytics.correlation_matrix,
-        analytics.demand_histograms,
-        analytics.demand_density,
         analytics.temperature_scatter_sample,
         maps.demand_points,
-        profiling.dataset_overview,
         profiling.first_readings,
     )
-    sections = {
-        "column_profile": lambda: profile.side_by_side(tables, profile.column_profile),
-        "demand_summary": lambda: profile.describe(readings.select("demand")),
-        "hourly_demand": lambda: demand_by_dimension(readings).where("dimension = 'hour'"),
-        **{job.__name__: partial(job, spark, data_dir) for job in whole_jobs},
-    }
-    report = _write_report(spark, sections, output_dir or work_folder(spark, "exploration"))
-    return report["column_profile"]
+    sections = {job.__name__: partial(job, spark, data_dir) for job in whole_jobs}
+    parts = [
+        lambda: write_tables(_profile_sections(tables), folder),
+        lambda: write_tables(_demand_sections(tables["observations"]), folder),
+        lambda: _write_report(spark, sections, folder),
+    ]
+    return concurrently(spark, parts)[0]["column_profile"]
 
 
 def scoring_data_audit(

@@ -1,6 +1,7 @@
 """The tables that jobs store beside the result that they return."""
 
 import pandas as pd
+import pytest
 
 from demandgrid.plans import analytics, maps, profiling, reports
 from demandgrid.sources.tables import read_table
@@ -27,6 +28,23 @@ def test_the_exploration_report_holds_every_analysis(spark, awkward_folder, tmp_
     }
 
 
+@pytest.mark.parametrize("tables", ["awkward_folder", "empty_folder"])
+def test_sections_that_share_scans_equal_the_jobs_on_their_own(spark, request, tmp_path, tables):
+    folder = request.getfixturevalue(tables)
+    reports.exploration_report(spark, folder, tmp_path)
+    summary = profiling.describe_numeric(spark, folder).where("column_name = 'demand'")
+    alone = {
+        "dataset_overview": profiling.dataset_overview(spark, folder),
+        "demand_summary": summary.drop("table_name"),
+        "demand_histograms": analytics.demand_histograms(spark, folder),
+        "demand_density": analytics.demand_density(spark, folder),
+        "demand_box_stats": analytics.demand_box_stats(spark, folder),
+        "hourly_demand": analytics.analytics_tables(spark, folder).where("dimension = 'hour'"),
+    }
+    for name, expected in alone.items():
+        assert_same_rows(spark.read.parquet(f"{tmp_path}/{name}"), expected)
+
+
 def test_the_audit_lists_frequent_values_first(spark, awkward_folder, tmp_path):
     reports.scoring_data_audit(spark, awkward_folder, tmp_path)
     rows = pd.read_parquet(f"{awkward_folder}/scoring_rows.parquet")
