@@ -1,37 +1,33 @@
 """Gradient boosting for squared error, as a series of map-and-reduce passes.
 
-Spark ML's booster has no leaf budget and no feature share per tree, and it needs a pass over the
-rows for every level of every tree of every setting and fold. This job makes the same kind of pass
-(tasks add up residuals per leaf and bin, the sums are merged per tree, and the splits are picked
-from them) but needs far fewer:
-
-* All settings and folds advance in the same pass, and a model with fewer trees is the beginning
-  of one with more.
-* Consecutive trees grow one level apart. A tree chooses its upper splits while its predecessors
-  still lack their lowest levels, and gets its leaf values once they are complete. Those values are
-  therefore exact fits to what all earlier trees leave unexplained.
-
-So 50 trees of depth 5 take 54 passes and not 250. The rows stay on the executors, binned to a byte
-per feature. They are an RDD because each block carries its residuals from pass to pass.
+Each tree is finished before the next begins, and is fitted to what all earlier ones leave
+unexplained. A pass adds a level: tasks add up residuals per leaf and bin, the sums are merged per
+tree, and the splits are picked from them. Spark ML's booster works likewise, but has no leaf budget
+and no feature share per tree, and makes its passes for each setting and fold anew. Here they all
+advance in the same pass, and a model with fewer trees is the beginning of one with more.
+
+The rows stay on the executors, binned to a byte per feature. They are an RDD because each block
+carries its residuals from pass to pass. The driver holds the trees and one level of histograms,
+whose size follows from the settings and not from the data.
 """
 
 import gc
 import math
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass, field, replace
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import cache, partial
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, Broadcast, StorageLevel
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandgrid.models.examples import NoTrainingRows, outside_fold
 from demandgrid.models.grids import Fit, Setting
-from demandgrid.models.growth import deepen
-from demandgrid.models.trees import TreeModel, is_leaf, leaf_of, new_leaves
+from demandgrid.models.growth import GrowingTree
+from demandgrid.models.trees import TreeModel, is_leaf, leaf_of
 from demandgrid.operators.sketches import in_few_tasks
 from demandgrid.schema import FEATURES
 from demandgrid.session import concurrently, ship_library
@@ -42,6 +38,9 @@ _BINS = 64
 _QUANTILE_ACCURACY = 1_000
 _PACKED = "bins binary, hash binary, residual binary"
 
+# Arrow batches that make a block, so that the rows of a small leaf are still worth a NumPy call.
+_BATCHES_PER_BLOCK = 6
+
 # Bounds the residuals that one task holds.
 _MOST_RUNS_PER_TASK = 16
 
@@ -55,7 +54,7 @@ _REDUCER_BYTES = 2**24
 _SETTLE_EVERY = 10
 
 # Passes after which the lineage is also cut, so that a lost block is cheap to rebuild.
-_CHECKPOINT_EVERY = 60
+_CHECKPOINT_EVERY = 100
 
 
 class _Block(NamedTuple):
@@ -87,62 +86,77 @@ class _Binning(NamedTuple):
         return TreeModel(self.mean_demand, trees)
 
 
-@dataclass
+class _Level(NamedTuple):
+    """What tasks must know to count the next level of a run's tree."""
+
+    unsettled: list[np.ndarray]
+    nodes: np.ndarray
+    counted: np.ndarray
+    features: np.ndarray
+    n_bins: np.ndarray
+    row_share: float
+    scramble: np.uint64
+
+    def histogram(self, blocks: Iterable[tuple[_Block, np.ndarray]]) -> np.ndarray:
+        """The totals of the counted leaves, over blocks with their stored residuals."""
+        ends = np.cumsum(self.n_bins)
+        first_slot = np.full(len(self.nodes), -1)
+        first_slot[self.counted] = np.arange(len(self.counted)) * ends[-1]
+        histogram = np.zeros(len(self.counted) * ends[-1], complex)
+        for block, stored in blocks:
+            slots = first_slot[leaf_of(self.nodes, block.bins)]
+            counts = slots >= 0
+            if self.row_share < 1:
+                counts &= block.hashes * self.scramble < np.uint64(self.row_share * 2**64)
+            rows = np.flatnonzero(counts)
+            bins, slots = block.bins.take(rows, axis=1), slots[rows]
+            totals = _unexplained(stored[rows], self.unsettled, bins) + 1j
+            for feature, start in zip(self.features, ends - self.n_bins):
+                np.add.at(histogram[start:], slots + bins[feature], totals)
+        return histogram.reshape(-1, ends[-1])
+
+
 class _Run:
-    """What tasks must know of a model in the making. Its thresholds are bin numbers.
+    """A model in the making. A finished tree is ``unsettled`` until the residuals reflect it."""
 
-    A tree is ``growing`` for as many passes as it may be deep, and a new one starts every
-    ``spacing`` passes. It is then ``unsettled`` until the cached residuals take account of it.
-    """
+    def __init__(self, setting: Setting, n_bins: np.ndarray):
+        self._setting, self._n_bins = setting, n_bins
+        self.finished: list[np.ndarray] = []
+        self.unsettled: list[np.ndarray] = []
+        self._begin_tree()
 
-    setting: Setting
-    n_bins: np.ndarray
-    spacing: int
-    unsettled: list[np.ndarray] = field(default_factory=list)
-    growing: dict[int, np.ndarray] = field(default_factory=dict)
-
-    def last_pass(self, tree_no: int) -> int:
-        """The pass that completes a tree."""
-        return tree_no * self.spacing + self.setting.max_depth - 1
-
-    def begin_pass(self, pass_no: int) -> None:
-        """Start the next tree if its time has come."""
-        tree_no, too_early = divmod(pass_no, self.spacing)
-        if not too_early and tree_no < self.setting.n_trees:
-            self.growing[tree_no] = new_leaves(0, [0])
-
-    def end_pass(self, pass_no: int) -> list[np.ndarray]:
-        """Retire and return the trees that the pass has completed."""
-        done = [self.growing.pop(no) for no in list(self.growing) if self.last_pass(no) == pass_no]
-        self.unsettled += done
-        return done
-
-    def features(self, tree_no: int) -> np.ndarray:
-        """The features that a tree may use."""
-        usable = np.flatnonzero(self.n_bins > 1) if self.n_bins.max() > 1 else np.array([0])
-        if self.setting.feature_share == 1:
-            return usable
-        count = math.ceil(self.setting.feature_share * len(usable))
-        return np.sort(np.random.default_rng([SEED, tree_no]).choice(usable, count, replace=False))
-
-    def row_totals(self, tree_no: int, residual: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-        """What each row adds to a tree's histogram: nothing if it is outside the tree's share."""
-        totals = residual + 1j
-        if self.setting.row_share < 1:
-            scramble = np.random.default_rng([tree_no, SEED]).integers(2**64, dtype=np.uint64) | 1
-            totals *= hashes * scramble < np.uint64(self.setting.row_share * 2**64)
-        return totals
-
-    def histogram_bytes(self) -> int:
-        """The most that one task's histograms for the growing trees can weigh."""
-        leaves = sum((len(tree) + 1) // 2 for tree in self.growing.values())
-        return leaves * int(self.n_bins.sum()) * np.dtype(complex).itemsize
-
-    def residual(self, stored: np.ndarray, bins: np.ndarray) -> np.ndarray:
-        """What the finished trees leave unexplained."""
-        for tree in self.unsettled:
-            stored = stored - tree["value"][leaf_of(tree, bins)]
-        return stored
+    @property
+    def is_complete(self) -> bool:
+        """Whether the model has all its trees."""
+        return len(self.finished) == self._setting.n_trees
+
+    def _begin_tree(self) -> None:
+        """Draw the features and the rows that the next tree may use."""
+        generator = np.random.default_rng([SEED, len(self.finished)])
+        usable = np.flatnonzero(self._n_bins > 1) if self._n_bins.max() > 1 else np.array([0])
+        count = math.ceil(self._setting.feature_share * len(usable))
+        features = np.sort(generator.choice(usable, count, replace=False))
+        self._tree = GrowingTree(features, self._n_bins[features], self._setting)
+        self._scramble = generator.integers(2**64, dtype=np.uint64) | 1
+
+    def next_level(self) -> _Level:
+        """What to count in the coming pass."""
+        tree, rows = self._tree, (self._setting.row_share, self._scramble)
+        return _Level(self.unsettled, tree.nodes, tree.counted, tree.features, tree.n_bins, *rows)
+
+    def advance(self, histogram: np.ndarray) -> None:
+        """Add the level that was counted."""
+        self._tree.deepen(histogram)
+        if not len(self._tree.counted):
+            self.finished.append(self._tree.nodes)
+            self.unsettled.append(self._tree.nodes)
+            self._begin_tree()
+
+
+def _unexplained(residual: np.ndarray, trees: list[np.ndarray], bins: np.ndarray) -> np.ndarray:
+    for tree in trees:
+        residual = residual - tree["value"][leaf_of(tree, bins)]
+    return residual
 
 
 def _fit_binning(examples: DataFrame) -> _Binning:
@@ -159,7 +173,8 @@ def _fit_binning(examples: DataFrame) -> _Binning:
 def _bin_batches(
     batches: Iterator[pa.RecordBatch], cuts: list[np.ndarray]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    while some := list(islice(batches, _BATCHES_PER_BLOCK)):
+        batch = pa.Table.from_batches(some)
         bins = [np.searchsorted(own, batch[name].to_numpy()) for name, own in zip(FEATURES, cuts)]
         arrays = [np.array(bins, np.uint8), batch["hash"].to_numpy(), batch["residual"].to_numpy()]
         yield pa.record_batch([[array.tobytes()] for array in arrays], ["bins", "hash", "residual"])
@@ -186,8 +201,9 @@ def _blocks(examples: DataFrame, binning: _Binning, run_nos: Sequence[int]) -> l
     return [packed.map(partial(_to_block, run_nos=run_nos[no::copies])) for no in range(copies)]
 
 
-def _settle(block: _Block, runs: Sequence[_Run]) -> _Block:
-    settled = {no: runs[no].residual(stored, block.bins) for no, stored in block.residuals.items()}
+def _settle(block: _Block, unsettled: Sequence[list[np.ndarray]]) -> _Block:
+    stored = block.residuals
+    settled = {no: _unexplained(stored[no], unsettled[no], block.bins) for no in stored}
     return block._replace(residuals=settled)
 
 
@@ -200,27 +216,13 @@ def _quicken_worker() -> None:
     gc.freeze()
 
 
-def _histograms(partition: Iterable[_Block], runs: Broadcast) -> Iterator[tuple]:
-    """A partition's histogram for each growing tree, keyed by run and tree number."""
+def _histograms(partition: Iterable[_Block], levels: Mapping[int, _Level]) -> Iterator[tuple]:
+    """A partition's histogram for each run that learns from it, keyed by the run's number."""
     _quicken_worker()
     partition = list(partition)
-    for run_no in sorted({no for block in partition for no in block.residuals}):
-        run = runs.value[run_no]
-        blocks = [block for block in partition if run_no in block.residuals]
-        residuals = [run.residual(block.residuals[run_no], block.bins) for block in blocks]
-        for tree_no, tree in run.growing.items():
-            features = run.features(tree_no)
-            ends = np.cumsum(run.n_bins[features])
-            first_slot = (np.cumsum(is_leaf(tree)) - 1) * ends[-1]
-            histogram = np.zeros(first_slot[-1] + ends[-1], complex)
-            for block_no, block in enumerate(blocks):
-                leaf = leaf_of(tree, block.bins)
-                slots = first_slot[leaf]
-                totals = run.row_totals(tree_no, residuals[block_no], block.hashes)
-                for feature, start in zip(features, ends - run.n_bins[features]):
-                    np.add.at(histogram[start:], slots + block.bins[feature], totals)
-                residuals[block_no] = residuals[block_no] - tree["value"][leaf]
-            yield (run_no, tree_no), histogram.reshape(-1, ends[-1])
+    for no, level in levels.items():
+        if blocks := [(block, block.residuals[no]) for block in partition if no in block.residuals]:
+            yield no, level.histogram(blocks)
 
 
 def _with_salt(partition: int, histograms: Iterable[tuple], ways: int) -> Iterator[tuple]:
@@ -240,68 +242,49 @@ def _add_up(histograms: RDD, per_tree: int, reducers: int) -> RDD:
     return histograms.reduceByKey(np.add, reducers)
 
 
-def _deepened(summed: tuple, runs: Broadcast) -> tuple:
-    (run_no, tree_no), histogram = summed
-    run = runs.value[run_no]
-    features = run.features(tree_no)
-    tree = deepen(run.growing[tree_no], histogram, features, run.n_bins[features], run.setting)
-    return run_no, tree_no, tree
-
-
 def _make_pass(blocks: RDD, runs: Sequence[_Run], row_tasks: int) -> None:
-    """Add a level to every growing tree. Only the trees travel, and their depth bounds them."""
-    shared = blocks.context.broadcast(runs)
-    histograms = blocks.mapPartitions(partial(_histograms, runs=shared))
-    deepened = partial(_deepened, runs=shared)
-    n_bytes = row_tasks * sum(run.histogram_bytes() for run in runs)
+    """Add a level to the tree of every run that is not complete."""
+    levels = {no: run.next_level() for no, run in enumerate(runs) if not run.is_complete}
+    histograms = blocks.mapPartitions(partial(_histograms, levels=levels))
+    n_totals = sum(len(level.counted) * int(level.n_bins.sum()) for level in levels.values())
+    n_bytes = row_tasks * n_totals * np.dtype(complex).itemsize
     if n_bytes <= _REDUCER_BYTES:
-        trees = list(map(deepened, histograms.reduceByKeyLocally(np.add).items()))
+        summed = histograms.reduceByKeyLocally(np.add)
     else:
         reducers = min(math.ceil(n_bytes / _REDUCER_BYTES), blocks.context.defaultParallelism)
-        trees = _add_up(histograms, row_tasks, reducers).map(deepened).collect()
-    for run_no, tree_no, tree in trees:
-        runs[run_no].growing[tree_no] = tree
-    shared.destroy()
+        summed = _add_up(histograms, row_tasks, reducers).collectAsMap()
+    for no, histogram in summed.items():
+        runs[no].advance(histogram)
 
 
 def _settled(blocks: RDD, runs: Sequence[_Run]) -> RDD:
     """The blocks with all finished trees subtracted from their residuals."""
-    settle = partial(_settle, runs=[replace(run, growing={}) for run in runs])
+    settle = partial(_settle, unsettled=[run.unsettled for run in runs])
     for run in runs:
         run.unsettled = []
     return blocks.map(settle).persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def _boost(blocks: RDD, runs: Sequence[_Run], row_tasks: int) -> list[list[np.ndarray]]:
-    """The finished trees of each run."""
-    finished: list[list[np.ndarray]] = [[] for _ in runs]
-    cached = [blocks.persist(StorageLevel.MEMORY_AND_DISK)]
+def _boost(blocks: RDD, runs: Sequence[_Run], row_tasks: int) -> None:
+    """Make passes until every run is complete."""
+    cached, pass_no = [blocks.persist(StorageLevel.MEMORY_AND_DISK)], 0
     try:
-        for pass_no in range(max(run.last_pass(run.setting.n_trees - 1) for run in runs) + 1):
+        while not all(run.is_complete for run in runs):
             if pass_no and pass_no % _SETTLE_EVERY == 0:
                 cached.append(_settled(cached[-1], runs))
                 if pass_no % _CHECKPOINT_EVERY == 0:
                     cached[-1].checkpoint()
-            for run in runs:
-                run.begin_pass(pass_no)
             _make_pass(cached[-1], runs, row_tasks)
-            for run, trees in zip(runs, finished):
-                trees += run.end_pass(pass_no)
+            pass_no += 1
             if len(cached) > 1:
                 cached.pop(0).unpersist()
     finally:
         for held in cached:
             held.unpersist()
-    return finished
-
-
-def _series(fit: Fit) -> Fit:
-    """What fits have in common if they differ only in their number of trees."""
-    return fit._replace(setting=replace(fit.setting, n_trees=None))
 
 
-def fit_boosted(examples: DataFrame, fits: Sequence[Fit], overlap: bool = True) -> list[TreeModel]:
-    """The boosted model of each fit. Without ``overlap``, a tree waits for the one before it."""
+def fit_boosted(examples: DataFrame, fits: Sequence[Fit]) -> list[TreeModel]:
+    """The boosted model of each fit, which may be of either family."""
     spark = examples.sparkSession
     ship_library(spark)
     # Gives the context its checkpoint folder, if it has none yet.
@@ -310,11 +293,8 @@ def fit_boosted(examples: DataFrame, fits: Sequence[Fit], overlap: bool = True)
     rows = {fold: outside_fold(examples, fold) for fold in dict.fromkeys(f.held_out for f in fits)}
     binning = [partial(_fit_binning, own) for own in rows.values()]
     binnings = dict(zip(rows, concurrently(spark, binning)))
-    longest = {_series(fit): fit for fit in sorted(fits, key=lambda fit: fit.setting.n_trees)}
-    runs = [
-        _Run(setting, binnings[fold].n_bins, spacing=1 if overlap else setting.max_depth)
-        for setting, fold in longest.values()
-    ]
+    longest = {fit.series: fit for fit in sorted(fits, key=lambda fit: fit.setting.n_trees)}
+    runs = [_Run(setting, binnings[fold].n_bins) for setting, fold in longest.values()]
 
     parts: list[RDD] = []
     for fold in rows:
@@ -322,7 +302,7 @@ def fit_boosted(examples: DataFrame, fits: Sequence[Fit], overlap: bool = True)
         parts += _blocks(rows[fold], binnings[fold], run_nos)
     context, row_tasks = spark.sparkContext, parts[0].getNumPartitions()
     tasks = max(context.defaultParallelism, row_tasks * math.ceil(len(runs) / _MOST_RUNS_PER_TASK))
-    grown = _boost(context.union(parts).coalesce(tasks), runs, row_tasks)
+    _boost(context.union(parts).coalesce(tasks), runs, row_tasks)
 
-    models = {key: binnings[key.held_out].to_model(trees) for key, trees in zip(longest, grown)}
-    return [models[_series(fit)].first(fit.setting.n_trees) for fit in fits]
+    models = {key: binnings[key.held_out].to_model(run.finished) for key, run in zip(longest, runs)}
+    return [models[fit.series].first(fit.setting.n_trees) for fit in fits]

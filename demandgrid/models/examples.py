@@ -14,15 +14,12 @@ from pyspark.sql import functions as F
 
 from demandgrid.operators.copies import number_copies
 from demandgrid.operators.features import FeatureStatistics, model_inputs
-from demandgrid.operators.skew import can_broadcast
+from demandgrid.operators.skew import can_broadcast, hot_hashes
 
 # Below the first a task costs more to start than to run; above the second it crowds a worker.
 _FEWEST_TASK_ROWS = 30_000
 _MOST_TASK_ROWS = 1_000_000
 
-# More rows than this with one id crowd a partition.
-_MOST_COPIES_TOGETHER = 1_000
-
 
 class NoTrainingRows(ValueError):
     """There is nothing to fit a model to."""
@@ -41,11 +38,9 @@ def spread_evenly(readings: DataFrame) -> DataFrame:
     A hash of the id places a row. If one id would crowd its partition, equal rows are counted
     and dealt out in portions instead.
     """
-    by_id = readings.groupBy("obs_id").count()
-    n_rows, most_copies = (n or 0 for n in by_id.agg(F.sum("count"), F.max("count")).first())
-    cores = readings.sparkSession.sparkContext.defaultParallelism
+    n_rows, cores = readings.count(), readings.sparkSession.sparkContext.defaultParallelism
     tasks = max(2, min(cores, math.ceil(n_rows / _FEWEST_TASK_ROWS)), n_rows // _MOST_TASK_ROWS)
-    if most_copies <= _MOST_COPIES_TOGETHER:
+    if not hot_hashes(readings, ["obs_id"]):
         return readings.repartition(tasks, "obs_id")
     return number_copies(readings, tasks).drop("copy_no")
 

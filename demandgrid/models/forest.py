@@ -1,22 +1,25 @@
-"""Random forests, grown by Spark ML.
+"""Random forests, grown and evaluated by Spark ML.
 
-A forest with fewer trees, less depth or larger nodes is a part of a bigger forest on the same
-rows. So only the biggest is grown for each fold, and every setting is cut from it.
+A forest is a series of batches of trees, each a Spark ML model. The batches of a large forest lie
+in shared storage, and their forecasts are added up a few at a time. So no forest has to fit into
+memory, and one with fewer trees is the beginning of one with more.
 """
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from functools import partial
+from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandgrid.models.examples import NoTrainingRows, outside_fold
 from demandgrid.models.grids import Fit, Setting
-from demandgrid.models.trees import MAX_MODEL_BYTES, NODE, TreeModel, new_leaves, prune
 from demandgrid.schema import FEATURES
 from demandgrid.session import concurrently
 from demandgrid.settings import SEED
@@ -25,100 +28,130 @@ from demandgrid.sources import storage
 _SPLIT_POINTS = 64
 
 # Spark ML sends all unfinished trees along with every pass, so deep ones are grown a few at a time.
+# A forest of more nodes than this is also kept in storage and not in memory.
 _NODES_PER_FIT = 2**17
 
+# A scan evaluates batches until they reach either bound, and then stores its running sums.
+_NODES_PER_SCAN = 2**19
+_BATCHES_PER_SCAN = 16
+
 # Spark ML adds the partition number to the seed; the seeds of two fits must lie further apart.
 _SEED_STRIDE = 2**32
 
-
-def _level_by_level(saved: dict[str, np.ndarray]) -> np.ndarray:
-    """A tree from the columns of its nodes, which Spark ML numbers depth first."""
-    levels = [np.array([0])]
-    while len(parents := levels[-1][saved["left"][levels[-1]] >= 0]):
-        levels.append(np.column_stack([saved["left"][parents], saved["right"][parents]]).ravel())
-    order = np.concatenate(levels)
-    tree = new_leaves(0, np.repeat(np.arange(len(levels)), [len(level) for level in levels]))
-    tree["value"], tree["rows"] = saved["value"][order], saved["rows"][order]
-    splits = np.flatnonzero(saved["left"][order] >= 0)
-    tree["left"][splits] = 1 + 2 * np.arange(len(splits))
-    for field in ("feature", "threshold", "gain"):
-        tree[field][splits] = saved[field][order[splits]]
-    return tree
-
-
-def trees_of(spark: SparkSession, forest: RandomForestRegressionModel) -> list[np.ndarray]:
-    """The trees of a Spark ML forest, taken from its saved form since Python cannot see nodes."""
-    folder = storage.OwnFolder(spark, storage.shared_root(spark), "forest")
-    forest.save(folder.path)
-    nodes = (
-        spark.read.parquet(storage.join(folder.path, "data"))
-        .select("treeID", "nodeData.*")
-        .select(
-            "treeID",
-            "id",
-            F.col("leftChild").alias("left"),
-            F.col("rightChild").alias("right"),
-            F.col("split.featureIndex").alias("feature"),
-            F.get("split.leftCategoriesOrThreshold", 0).alias("threshold"),
-            F.col("prediction").alias("value"),
-            (F.col("gain") * F.get("impurityStats", 0)).alias("gain"),
-            F.col("rawCount").alias("rows"),
-        )
-        .toArrow()
-        .sort_by([("treeID", "ascending"), ("id", "ascending")])
-    )
-    folder.discard()
-    columns = {name: nodes[name].to_numpy() for name in nodes.column_names}
-    places = np.split(np.arange(len(nodes)), np.flatnonzero(columns["id"] == 0)[1:])
-    return [_level_by_level({name: columns[name][own] for name in columns}) for own in places]
-
-
-def _grow_some(examples: DataFrame, n_trees: int, max_depth: int, seed: int) -> list[np.ndarray]:
-    learner = RandomForestRegressor(
+_VECTOR, _PREDICTION = "_features", "_prediction"
+
+
+class Batch(NamedTuple):
+    """Some trees of a forest. ``source`` is their model, or the path at which it is saved."""
+
+    n_trees: int
+    n_nodes: int
+    importances: Sequence[float]
+    source: RandomForestRegressionModel | str
+
+    def open(self) -> RandomForestRegressionModel:
+        """The Spark ML model."""
+        is_stored = isinstance(self.source, str)
+        return RandomForestRegressionModel.load(self.source) if is_stored else self.source
+
+
+@dataclass(frozen=True)
+class ForestModel:
+    """The mean of its trees, within the ``least`` and ``greatest`` demand that they learned from.
+
+    On a handful of rows a resample can be empty. Its tree forecasts 0, hence the limits.
+    """
+
+    batches: Sequence[Batch]
+    least: float
+    greatest: float
+
+    def first(self, n_trees: int) -> "ForestModel":
+        """The forest of the first trees, at which a batch must end."""
+        ends = list(accumulate(batch.n_trees for batch in self.batches))
+        return replace(self, batches=self.batches[: ends.index(n_trees) + 1])
+
+    def with_forecast(self, rows: DataFrame, inputs: Sequence[Column], name: str) -> DataFrame:
+        """Add the forecast, computed in the JVM."""
+        rows = rows.withColumns({_VECTOR: array_to_vector(F.array(*inputs)), name: F.lit(0.0)})
+        scan: list[int] = []
+        for batch in self.batches:
+            if sum(scan) >= _NODES_PER_SCAN or len(scan) == _BATCHES_PER_SCAN:
+                rows, scan = storage.materialize(rows), []
+            total = F.col(name) + batch.n_trees * F.col(_PREDICTION)
+            rows = batch.open().transform(rows).withColumn(name, total).drop(_PREDICTION)
+            scan.append(batch.n_nodes)
+        mean = F.col(name) / sum(batch.n_trees for batch in self.batches)
+        within = F.least(F.greatest(mean, F.lit(self.least)), F.lit(self.greatest))
+        return rows.withColumn(name, within).drop(_VECTOR)
+
+    def importances(self, n_features: int) -> list[float]:
+        """Each feature's share of the squared error that a tree's splits remove, on average."""
+        weighted = (batch.n_trees * np.array(batch.importances) for batch in self.batches)
+        shares = sum(weighted, np.zeros(n_features))
+        return (shares / (shares.sum() or 1.0)).tolist()
+
+    def write(self, folder: str) -> dict:
+        """Save the batches one by one, and return what else :meth:`read` needs."""
+        for no, batch in enumerate(self.batches):
+            batch.open().save(storage.join(folder, f"batch-{no}"))
+        return vars(self) | {"batches": [batch[:-1] for batch in self.batches]}
+
+    @classmethod
+    def read(cls, folder: str, batches: Sequence, least: float, greatest: float) -> "ForestModel":
+        """The forest that :meth:`write` saved."""
+        paths = [storage.join(folder, f"batch-{no}") for no in range(len(batches))]
+        batches = [Batch(*facts, path) for facts, path in zip(batches, paths)]
+        if sum(batch.n_nodes for batch in batches) <= _NODES_PER_FIT:
+            batches = [batch._replace(source=batch.open()) for batch in batches]
+        return cls(batches, least, greatest)
+
+
+def _grow_batch(vectors: DataFrame, setting: Setting, n_trees: int, seed: int) -> Batch:
+    # Spark ML bounds the children of a split. Two that have half of the rows needed have them all.
+    model = RandomForestRegressor(
+        featuresCol=_VECTOR,
         labelCol="demand",
+        predictionCol=_PREDICTION,
         numTrees=n_trees,
-        maxDepth=max_depth,
+        maxDepth=setting.max_depth,
+        minInstancesPerNode=math.ceil(setting.min_split_rows / 2),
         maxBins=_SPLIT_POINTS,
         featureSubsetStrategy="all",
         seed=seed,
-    )
-    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(examples)
-    return trees_of(examples.sparkSession, learner.fit(vectors))
+    ).fit(vectors)
+    return Batch(n_trees, model.totalNumNodes, model.featureImportances.toArray().tolist(), model)
 
 
-def _grow(examples: DataFrame, n_trees: int, max_depth: int) -> list[np.ndarray]:
-    n_rows, mean_demand = examples.agg(F.count("*"), F.avg("demand")).first()
+def _grow(examples: DataFrame, setting: Setting, sizes: Sequence[int]) -> ForestModel:
+    """A forest in which a batch ends at each of the ``sizes``."""
+    n_rows, *limits = examples.agg(F.count("*"), F.min("demand"), F.max("demand")).first()
     if not n_rows:
         raise NoTrainingRows("A forest needs at least one training row")
-    nodes_per_tree = 2 * min(2**max_depth, n_rows)
-    if n_trees * nodes_per_tree * NODE.itemsize > MAX_MODEL_BYTES:
-        raise ValueError(f"{n_trees} trees of depth {max_depth} on {n_rows} rows grow too large")
-
-    trees: list[np.ndarray] = []
-    while missing := n_trees - len(trees):
-        at_once = min(missing, math.ceil(_NODES_PER_FIT / nodes_per_tree))
-        trees += _grow_some(examples, at_once, max_depth, SEED + len(trees) * _SEED_STRIDE)
-    for tree in trees:
-        # On a handful of rows a resample can be empty, and Spark ML would then forecast 0.
-        tree["value"][tree["rows"] == 0] = mean_demand
-    return trees
-
-
-def _cut(trees: Sequence[np.ndarray], setting: Setting) -> TreeModel:
-    kept = [
-        prune(tree, (tree["depth"] < setting.max_depth) & (tree["rows"] >= setting.min_split_rows))
-        for tree in trees[: setting.n_trees]
-    ]
-    for tree in kept:
-        tree["value"] /= len(kept)
-    return TreeModel(0.0, kept)
-
-
-def fit_forests(examples: DataFrame, fits: Sequence[Fit]) -> list[TreeModel]:
+    at_once = math.ceil(_NODES_PER_FIT / (2 * min(2**setting.max_depth, n_rows)))
+    vectors = examples.select("demand", array_to_vector(F.array(*FEATURES)).alias(_VECTOR))
+
+    batches, grown = [], 0
+    while grown < max(sizes):
+        n_trees = min(at_once, *(size - grown for size in sizes if size > grown))
+        batch = _grow_batch(vectors, setting, n_trees, SEED + grown * _SEED_STRIDE)
+        if at_once < max(sizes):
+            path = storage.work_folder(examples.sparkSession, "trees")
+            batch.source.save(path)
+            batch = batch._replace(source=path)
+        batches.append(batch)
+        grown += n_trees
+    return ForestModel(batches, *limits)
+
+
+def fit_forests(examples: DataFrame, fits: Sequence[Fit]) -> list[ForestModel]:
     """The forest of each fit: bootstrapped trees that may use every feature at every split."""
-    n_trees = max(fit.setting.n_trees for fit in fits)
-    max_depth = max(fit.setting.max_depth for fit in fits)
-    folds = list(dict.fromkeys(fit.held_out for fit in fits))
-    growing = [partial(_grow, outside_fold(examples, fold), n_trees, max_depth) for fold in folds]
-    biggest = dict(zip(folds, concurrently(examples.sparkSession, growing)))
-    return [_cut(biggest[fit.held_out], fit.setting) for fit in fits]
+    sizes: dict[Fit, list[int]] = {}
+    for fit in fits:
+        sizes.setdefault(fit.series, []).append(fit.setting.n_trees)
+    growing = [
+        partial(_grow, outside_fold(examples, series.held_out), series.setting, own)
+        for series, own in sizes.items()
+    ]
+    biggest = dict(zip(sizes, concurrently(examples.sparkSession, growing)))
+    return [biggest[fit.series].first(fit.setting.n_trees) for fit in fits]

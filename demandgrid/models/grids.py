@@ -2,7 +2,7 @@
 
 import itertools
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 LINEAR = "linear"
@@ -44,13 +44,18 @@ class Fit(NamedTuple):
     setting: Setting
     held_out: int | None = None
 
+    @property
+    def series(self) -> "Fit":
+        """What fits have in common if they differ only in their number of trees."""
+        return self._replace(setting=replace(self.setting, n_trees=None))
+
 
 @dataclass(frozen=True)
 class Grid:
     """Settings to cross-validate.
 
-    In fast mode every setting is also fitted on all rows, in the same passes as its folds.
-    For a few settings that is cheaper than a second series of passes for the winner.
+    In fast mode every boosted setting is also fitted on all rows, in the same passes as its folds.
+    For a few settings that is cheaper than a second series of passes for the winners.
     """
 
     settings: tuple[Setting, ...]

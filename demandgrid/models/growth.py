@@ -1,4 +1,4 @@
-"""Adding a level to a boosted tree, given the residual totals that Spark has summed for it.
+"""Growing a boosted tree level by level, from the residual totals that Spark sums for it.
 
 A *total* is a complex number: the sum of residuals, plus the number of rows times ``1j``. One
 addition then keeps both. A *histogram* has a line for each leaf and, feature after feature, the
@@ -44,45 +44,58 @@ def _best_first(tree: np.ndarray, max_leaves: int) -> np.ndarray:
     return chosen
 
 
-def deepen(
-    tree: np.ndarray,
-    histogram: np.ndarray,
-    features: np.ndarray,
-    n_bins: np.ndarray,
-    setting: Setting,
-) -> np.ndarray:
-    """Split each leaf at its best bin, refresh all values and gains, and apply the leaf budget.
+class GrowingTree:
+    """A tree on some ``features``, which have ``n_bins`` each. Its thresholds are bin numbers.
 
-    ``features`` are those of the histogram, and ``n_bins`` their numbers of bins.
+    Only the leaves in ``counted`` need a histogram from the rows. They are the smaller child of
+    each newest split, and the larger one has what remains of its parent's. Once there are none,
+    the tree is complete.
+
+    With a leaf budget, each level is pruned to the splits that best-first growth makes. Deeper
+    splits can only push others out, so the result is the tree that it would grow leaf by leaf.
     """
-    leaves = np.flatnonzero(is_leaf(tree))
-    slot_feature = np.repeat(np.arange(len(features)), n_bins)
-    first_slot = np.cumsum(n_bins) - n_bins
-    up_to_bin = np.hstack([own.cumsum(axis=1) for own in np.hsplit(histogram, first_slot[1:])])
-    whole = up_to_bin[:, -1:]
-    gains = _gain(up_to_bin, whole, _FEWEST_LEAF_ROWS[setting.family])
-    splitting = np.flatnonzero(gains.max(axis=1) > _LEAST_GAIN)
-    slot = gains.argmax(axis=1)[splitting]
-
-    parents, first_child = leaves[splitting], len(tree)
-    children = first_child + 2 * np.arange(len(parents))
-    tree = np.concatenate([tree, new_leaves(first_child, np.repeat(tree["depth"][parents] + 1, 2))])
-    tree["left"][parents] = children
-    tree["feature"][parents] = features[slot_feature[slot]]
-    tree["threshold"][parents] = slot - first_slot[slot_feature[slot]]
-
-    totals = np.zeros(len(tree), complex)
-    totals[leaves] = whole[:, 0]
-    totals[children] = up_to_bin[splitting, slot]
-    totals[children + 1] = totals[parents] - totals[children]
-    splits, left = np.flatnonzero(~is_leaf(tree)), tree["left"]
-    for depth in reversed(range(tree["depth"].max())):
-        level = splits[tree["depth"][splits] == depth]
-        totals[level] = totals[left[level]] + totals[left[level] + 1]
-    tree["rows"] = totals.imag
-    tree["value"] = setting.rate * totals.real / np.maximum(totals.imag, 1)
-    tree["gain"][splits] = _gain(totals[left[splits]], totals[splits])
-
-    if setting.family == BOOST_LEAFWISE and len(splits) >= setting.max_leaves:
-        return prune(tree, _best_first(tree, setting.max_leaves))
-    return tree
+
+    def __init__(self, features: np.ndarray, n_bins: np.ndarray, setting: Setting):
+        self.features, self.n_bins, self._setting = features, n_bins, setting
+        self.nodes, self.counted = new_leaves(0, [0]), np.array([0])
+        self._parent_histogram = None
+
+    def _with_siblings(self, histogram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        if self._parent_histogram is None:
+            return self.counted, histogram
+        rest = self._parent_histogram - histogram
+        rest[rest.imag == 0] = 0
+        # A left child has an odd place.
+        siblings = self.counted + np.where(self.counted % 2, 1, -1)
+        return np.concatenate([self.counted, siblings]), np.vstack([histogram, rest])
+
+    def deepen(self, histogram: np.ndarray) -> None:
+        """Split the newest leaves at their best bins, given the histogram of those counted."""
+        setting, (leaves, histogram) = self._setting, self._with_siblings(histogram)
+        first_slot = np.cumsum(self.n_bins) - self.n_bins
+        up_to_bin = np.hstack([own.cumsum(axis=1) for own in np.hsplit(histogram, first_slot[1:])])
+        gains = _gain(up_to_bin, up_to_bin[:, -1:], _FEWEST_LEAF_ROWS[setting.family])
+        splitting = np.flatnonzero(gains.max(axis=1) > _LEAST_GAIN)
+        slot = gains.argmax(axis=1)[splitting]
+        feature_no = np.searchsorted(first_slot, slot, side="right") - 1
+
+        parents, first_child = leaves[splitting], len(self.nodes)
+        depth = self.nodes["depth"][leaves[0]] + 1
+        children = first_child + 2 * np.arange(len(parents))
+        tree = np.concatenate([self.nodes, new_leaves(first_child, [depth] * 2 * len(parents))])
+        tree["left"][parents], tree["gain"][parents] = children, gains[splitting, slot]
+        tree["feature"][parents] = self.features[feature_no]
+        tree["threshold"][parents] = slot - first_slot[feature_no]
+        whole, left = up_to_bin[:, -1], up_to_bin[splitting, slot]
+        right = whole[splitting] - left
+        for nodes, totals in ((leaves, whole), (children, left), (children + 1, right)):
+            tree["rows"][nodes] = totals.imag
+            tree["value"][nodes] = setting.rate * totals.real / np.maximum(totals.imag, 1)
+
+        goes_on = np.full(len(parents), depth < setting.max_depth)
+        if setting.family == BOOST_LEAFWISE and is_leaf(tree).sum() > setting.max_leaves:
+            chosen = _best_first(tree, setting.max_leaves)
+            tree, goes_on = prune(tree, chosen), goes_on & chosen[parents]
+        newest = np.arange(len(tree) - 2 * goes_on.sum(), len(tree), 2)
+        self.nodes, self.counted = tree, newest + (right.imag < left.imag)[goes_on]
+        self._parent_histogram = histogram[splitting[goes_on]]

@@ -32,15 +32,10 @@ class LinearModel:
     base: float
     weights: tuple[float, ...]
 
-    @property
-    def nbytes(self) -> int:
-        """The size that the model has in each task."""
-        return 8 * len(self.weights)
-
-    def forecast(self, inputs: Sequence[Column]) -> Column:
-        """The unclipped forecast."""
+    def with_forecast(self, rows: DataFrame, inputs: Sequence[Column], name: str) -> DataFrame:
+        """Add the unclipped forecast."""
         terms = (weight * value for weight, value in zip(self.weights, inputs, strict=True))
-        return sum(terms, F.lit(self.base))
+        return rows.withColumn(name, sum(terms, F.lit(self.base)))
 
     def importances(self, n_features: int) -> list[float]:
         """The absolute weight of each feature."""

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandgrid.functions.demand import clip
-from demandgrid.models.grids import LINEAR
+from demandgrid.models.forest import ForestModel
+from demandgrid.models.grids import FOREST, LINEAR
 from demandgrid.models.linear import LinearModel
 from demandgrid.models.trees import TreeModel
 from demandgrid.operators.features import FeatureStatistics, model_inputs
@@ -18,7 +19,7 @@ from demandgrid.session import concurrently
 from demandgrid.sources import storage
 from demandgrid.sources.commits import Commits
 
-Model = LinearModel | TreeModel
+Model = LinearModel | ForestModel | TreeModel
 
 _METADATA_FILE = "package.json"
 _MODEL_FOLDER = "model"
@@ -52,27 +53,19 @@ class ModelPackage:
         """``rows`` as given, with the forecast, clipped to [0, 1], in the column ``name``."""
         # Temperature is the one input that the features change.
         features = self.statistics.transform(rows.withColumn("_as_given", F.col("temperature")))
-        raw = self.model.forecast(model_inputs(features, self.feature_names))
-        scored = features.withColumns({name: clip(raw), "temperature": F.col("_as_given")})
+        raw = self.model.with_forecast(features, model_inputs(features, self.feature_names), name)
+        scored = raw.withColumns({name: clip(F.col(name)), "temperature": F.col("_as_given")})
         return scored.select(*dict.fromkeys([*rows.columns, name]))
 
     def save(self, path: str) -> None:
         """Store the package. It replaces the one saved before only when it is complete."""
         spark = self.statistics.location_totals.sparkSession
-        table = self.model.to_table()
         metadata = {name: getattr(self, name) for name in _METADATA}
-        metadata |= {"base": self.model.base, "model_rows": len(table)}
 
         def write(folder: str) -> None:
-            write_model = spark.createDataFrame(table).coalesce(1).write.parquet
-            concurrently(
-                spark,
-                [
-                    partial(self.statistics.write, folder),
-                    partial(write_model, storage.join(folder, _MODEL_FOLDER)),
-                ],
-            )
-            content = json.dumps(metadata, indent=2).encode()
+            write_model = partial(_write_model, spark, self.model, folder)
+            facts, _ = concurrently(spark, [write_model, partial(self.statistics.write, folder)])
+            content = json.dumps(metadata | facts, indent=2).encode()
             storage.write_bytes(spark, storage.join(folder, _METADATA_FILE), content)
 
         Commits(spark, path).add(write)
@@ -83,10 +76,27 @@ class ModelPackage:
         folder = Commits(spark, path).latest()
         if folder is None:
             raise FileNotFoundError(f"Model package not found at {path}; run training first")
-        metadata = json.loads(storage.read_bytes(spark, storage.join(folder, _METADATA_FILE)))
-        table = spark.read.parquet(storage.join(folder, _MODEL_FOLDER)).toArrow()
-        if len(table) != metadata.pop("model_rows"):
-            raise ValueError(f"The model in {folder} is incomplete")
-        kind = LinearModel if metadata["family"] == LINEAR else TreeModel
-        model = kind.from_table(metadata.pop("base"), table)
+        facts = json.loads(storage.read_bytes(spark, storage.join(folder, _METADATA_FILE)))
+        metadata = {name: facts.pop(name) for name in _METADATA}
+        model = _read_model(spark, metadata["family"], folder, facts)
         return cls(FeatureStatistics.read(spark, folder), model, **metadata)
+
+
+def _write_model(spark: SparkSession, model: Model, folder: str) -> dict:
+    """Store the model, and return the facts about it that belong in the metadata."""
+    folder = storage.join(folder, _MODEL_FOLDER)
+    if isinstance(model, ForestModel):
+        return model.write(folder)
+    table = model.to_table()
+    spark.createDataFrame(table).coalesce(1).write.parquet(folder)
+    return {"base": model.base, "model_rows": len(table)}
+
+
+def _read_model(spark: SparkSession, family: str, folder: str, facts: dict) -> Model:
+    folder = storage.join(folder, _MODEL_FOLDER)
+    if family == FOREST:
+        return ForestModel.read(folder, **facts)
+    table = spark.read.parquet(folder).toArrow()
+    if len(table) != facts["model_rows"]:
+        raise ValueError(f"The model in {folder} is incomplete")
+    return (LinearModel if family == LINEAR else TreeModel).from_table(facts["base"], table)

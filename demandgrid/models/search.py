@@ -1,11 +1,11 @@
-"""Cross-validating the settings of a model family."""
+"""Cross-validating settings."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from statistics import fmean
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandgrid.models import grids
@@ -14,6 +14,7 @@ from demandgrid.models.forest import fit_forests
 from demandgrid.models.grids import Fit, Setting
 from demandgrid.models.linear import fit_linear
 from demandgrid.models.package import Model
+from demandgrid.models.trees import TreeModel, forecasts_of
 from demandgrid.schema import FEATURES
 from demandgrid.session import concurrently
 
@@ -24,7 +25,7 @@ FITTERS = {
     grids.BOOST_LEAFWISE: fit_boosted,
 }
 
-# Models are scored together in one scan until they weigh this much.
+# Boosted models are scored together in one scan until they weigh this much.
 _SCAN_MODEL_BYTES = 2**26
 
 _SAME_ERROR = 1e-12
@@ -41,20 +42,33 @@ class Search:
         """A setting's error, averaged over the folds."""
         return fmean(self.fold_errors[setting])
 
-    @property
-    def best(self) -> Setting:
-        """The setting of lowest mean error; the earlier wins if only rounding tells two apart."""
-        lowest = min(map(self.mean_error, self.fold_errors))
-        return next(s for s in self.fold_errors if self.mean_error(s) <= lowest * (1 + _SAME_ERROR))
+    def best(self, family: str) -> Setting:
+        """A family's setting of lowest mean error; the earlier, if only rounding parts two."""
+        own = [setting for setting in self.fold_errors if setting.family == family]
+        lowest = min(map(self.mean_error, own))
+        return next(each for each in own if self.mean_error(each) <= lowest * (1 + _SAME_ERROR))
+
+
+def sharing_passes(settings: Sequence[Setting]) -> list[list[Setting]]:
+    """The settings in groups that are fitted together: both boosted families make one."""
+    groups: dict[Callable, list[Setting]] = {}
+    for setting in settings:
+        groups.setdefault(FITTERS[setting.family], []).append(setting)
+    return list(groups.values())
+
+
+def fit_models(examples: DataFrame, settings: Sequence[Setting]) -> dict[Setting, Model]:
+    """The models of one such group, fitted on all examples."""
+    return dict(zip(settings, FITTERS[settings[0].family](examples, list(map(Fit, settings)))))
 
 
 def fit_model(examples: DataFrame, setting: Setting) -> Model:
     """One model, fitted on all examples."""
-    return FITTERS[setting.family](examples, [Fit(setting)])[0]
+    return fit_models(examples, [setting])[setting]
 
 
-def _scans(models: Sequence[Model]) -> Iterator[list[Model]]:
-    together: list[Model] = []
+def _scans(models: Sequence[TreeModel]) -> Iterator[list[TreeModel]]:
+    together: list[TreeModel] = []
     for model in models:
         if together and sum(each.nbytes for each in (*together, model)) > _SCAN_MODEL_BYTES:
             yield together
@@ -66,17 +80,24 @@ def _scans(models: Sequence[Model]) -> Iterator[list[Model]]:
 def _squared_errors(held_out: DataFrame, models: Sequence[Model]) -> list[float]:
     """The mean squared error of each model's unclipped forecasts."""
     inputs = [F.col(name) for name in FEATURES]
+
+    def error(forecast: Column) -> Column:
+        return F.avg((forecast - F.col("demand")) ** 2)
+
+    if not isinstance(models[0], TreeModel):
+        scored = (model.with_forecast(held_out, inputs, "forecast") for model in models)
+        return [rows.agg(error(F.col("forecast"))).first()[0] for rows in scored]
     errors: list[float] = []
     for together in _scans(models):
-        squares = [(model.forecast(inputs) - F.col("demand")) ** 2 for model in together]
-        errors += held_out.agg(*map(F.avg, squares)).first()
+        rows = held_out.withColumn("all", forecasts_of(held_out.sparkSession, together, inputs))
+        errors += rows.agg(*[error(F.col("all")[no]) for no in range(len(together))]).first()
     return errors
 
 
 def cross_validate(
     examples: DataFrame, settings: Sequence[Setting], folds: int, refit_all: bool = False
 ) -> Search:
-    """Score settings of one family on each fold, with models fitted on the other folds."""
+    """Score settings that share their passes on each fold, with models of the other folds."""
     held_out = [*range(folds), *([None] if refit_all else [])]
     fits = [Fit(setting, fold) for fold in held_out for setting in settings]
     models = dict(zip(fits, FITTERS[settings[0].family](examples, fits)))

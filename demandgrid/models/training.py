@@ -2,23 +2,25 @@
 
 import logging
 import time
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandgrid.models.examples import NoTrainingRows, cached_examples, to_examples
 from demandgrid.models.explain import importance_ranking
-from demandgrid.models.grids import LINEAR, Grid, Setting
+from demandgrid.models.grids import FOREST, LINEAR, Grid, Setting
 from demandgrid.models.package import ModelPackage
-from demandgrid.models.search import cross_validate, fit_model
+from demandgrid.models.search import cross_validate, fit_model, fit_models, sharing_passes
 from demandgrid.operators.evaluation import error_metrics
 from demandgrid.operators.features import FeatureStatistics, fit_features
 from demandgrid.operators.splits import Split, split_by_day, trial_sample, with_folds
 from demandgrid.schema import INPUTS
-from demandgrid.session import concurrently
+from demandgrid.session import concurrently, is_cancellation
 from demandgrid.sources import storage
 from demandgrid.sources.tables import literal_table, write_tables
 
@@ -73,32 +75,45 @@ def _tune(
     statistics: FeatureStatistics,
     examples: DataFrame,
     validation: DataFrame,
-) -> _Contender | None:
-    """A family's contender, or None if the family fails."""
-    family, started = settings[0].family, time.perf_counter()
-    try:
-        search = cross_validate(examples, settings, grid.folds, refit_all=grid.fast_mode)
-        model = search.refitted.get(search.best) or fit_model(examples, search.best)
-        fit_seconds = time.perf_counter() - started
+) -> list[_Contender]:
+    """The contenders of families that share their passes, and so their time."""
+    candidates, started = Counter(setting.family for setting in settings), time.perf_counter()
+    is_boosted = settings[0].family not in (LINEAR, FOREST)
+    search = cross_validate(examples, settings, grid.folds, grid.fast_mode and is_boosted)
+    winners = [search.best(family) for family in candidates]
+    models = search.refitted or fit_models(examples, winners)
+    seconds = time.perf_counter() - started
+
+    def contender(best: Setting) -> _Contender:
         package = ModelPackage(
-            statistics, model, family, search.best.describe(), fast_mode=grid.fast_mode
+            statistics, models[best], best.family, best.describe(), fast_mode=grid.fast_mode
         )
         package = validated(package, validation)
-    except Exception:
-        logger.exception("Skipping the family %s, which failed to train", family)
-        return None
-    logger.info("%s (%s) took %.1f s: %s", family, package.params, fit_seconds, package.metrics)
-    return _Contender(package, len(settings), fit_seconds)
+        logger.info("%s (%s), %.1f s: %s", best.family, package.params, seconds, package.metrics)
+        return _Contender(package, candidates[best.family], seconds)
+
+    return concurrently(examples.sparkSession, [partial(contender, best) for best in winners])
 
 
 def _contenders(split: Split, grid: Grid) -> list[_Contender]:
     statistics, folded = _prepare(split.training, grid.folds)
+
+    def surviving(settings: Sequence[Setting]) -> list[_Contender]:
+        families = replace(grid, settings=settings).by_family()
+        try:
+            return _tune(settings, grid, statistics, examples, split.validation)
+        except Exception as error:
+            if is_cancellation(error):
+                raise
+            if len(families) == 1:
+                logger.exception("Skipping the family %s, which failed to train", *families)
+                return []
+            logger.exception("%s failed together; trying each alone", " and ".join(families))
+        return [contender for own in families.values() for contender in surviving(own)]
+
     with cached_examples(statistics, folded) as examples:
-        tuning = [
-            partial(_tune, settings, grid, statistics, examples, split.validation)
-            for settings in grid.by_family().values()
-        ]
-        return [tuned for tuned in concurrently(examples.sparkSession, tuning) if tuned]
+        tuning = [partial(surviving, settings) for settings in sharing_passes(grid.settings)]
+        return list(chain.from_iterable(concurrently(examples.sparkSession, tuning)))
 
 
 def train(readings: DataFrame, grid: Grid, output_dir: str, trial: bool = False) -> DataFrame:
@@ -145,17 +160,18 @@ def train(readings: DataFrame, grid: Grid, output_dir: str, trial: bool = False)
 def grid_scores(training: DataFrame, grid: Grid) -> DataFrame:
     """Every setting's cross-validation errors, with each family's best marked."""
     statistics, folded = _prepare(training, grid.folds)
-    families = grid.by_family()
+    groups = sharing_passes(grid.settings)
     with cached_examples(statistics, folded) as examples:
-        steps = [partial(cross_validate, examples, own, grid.folds) for own in families.values()]
-        searches = dict(zip(families, concurrently(training.sparkSession, steps)))
+        steps = [partial(cross_validate, examples, own, grid.folds) for own in groups]
+        finished = concurrently(training.sparkSession, steps)
+    searches = {setting: search for search in finished for setting in search.fold_errors}
 
     scores = []
     for candidate_no, setting in enumerate(grid.settings, start=1):
-        search = searches[setting.family]
+        search = searches[setting]
         identity = (candidate_no, setting.family, setting.n_trees, setting.max_depth)
         errors = (*search.fold_errors[setting], search.mean_error(setting))
-        scores.append((*identity, *errors, setting == search.best))
+        scores.append((*identity, *errors, setting == search.best(setting.family)))
     fold_columns = "".join(f"mse_fold{fold} double, " for fold in range(grid.folds))
     return literal_table(
         training.sparkSession,

@@ -1,11 +1,11 @@
-"""Fitted regression trees, in the one form in which forests and boosted models are kept."""
+"""Boosted regression trees, once fitted."""
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandgrid.models.examples import as_matrix
@@ -26,9 +26,6 @@ NODE = np.dtype(
     ]
 )
 
-# The most that a model may weigh, since it is sent to every task.
-MAX_MODEL_BYTES = 2**30
-
 
 def new_leaves(first: int, depths: Sequence[int]) -> np.ndarray:
     """Leaves of the given depths, for the places from ``first`` on."""
@@ -95,19 +92,9 @@ class TreeModel:
             total = total + tree["value"][leaf_of(tree, matrix)]
             yield total
 
-    def forecast(self, inputs: Sequence[Column]) -> Column:
-        """The unclipped forecast, computed on Arrow batches."""
-        if self.nbytes > MAX_MODEL_BYTES:
-            raise ValueError(f"A model of {self.nbytes} bytes is too large to send to every task")
-        ship_library(SparkSession.active())
-
-        @F.arrow_udf("double")
-        def tree_forecast(*columns: pa.Array) -> pa.Array:
-            matrix = as_matrix(columns)
-            values = (tree["value"][leaf_of(tree, matrix)] for tree in self.trees)
-            return pa.array(sum(values, np.full(matrix.shape[1], self.base)))
-
-        return tree_forecast(*inputs)
+    def with_forecast(self, rows: DataFrame, inputs: Sequence[Column], name: str) -> DataFrame:
+        """Add the unclipped forecast, computed on Arrow batches."""
+        return rows.withColumn(name, forecasts_of(rows.sparkSession, [self], inputs)[0])
 
     def importances(self, n_features: int) -> list[float]:
         """Each feature's share of the squared error that the splits remove."""
@@ -127,3 +114,26 @@ class TreeModel:
         for field in NODE.names:
             nodes[field] = table[field].to_numpy()
         return cls(base, np.split(nodes, np.flatnonzero(nodes["depth"] == 0)[1:]))
+
+
+def forecasts_of(
+    spark: SparkSession, models: Sequence[TreeModel], inputs: Sequence[Column]
+) -> Column:
+    """An array with each model's unclipped forecast, from one broadcast and one Python step.
+
+    The trees and depth of its setting bound a model's size, whatever it has learned from.
+    """
+    ship_library(spark)
+    shared = spark.sparkContext.broadcast(list(models))
+
+    @F.arrow_udf("array<double>")
+    def tree_forecasts(*columns: pa.Array) -> pa.Array:
+        matrix = as_matrix(columns)
+        totals = np.tile([model.base for model in shared.value], (matrix.shape[1], 1))
+        for total, model in zip(totals.T, shared.value):
+            for tree in model.trees:
+                total += tree["value"][leaf_of(tree, matrix)]
+        offsets = np.arange(len(totals) + 1, dtype=np.int32) * totals.shape[1]
+        return pa.ListArray.from_arrays(offsets, totals.ravel())
+
+    return tree_forecasts(*inputs)

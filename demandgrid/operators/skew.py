@@ -46,11 +46,10 @@ def can_broadcast(spark: SparkSession, n_bytes: int) -> bool:
     return n_bytes <= int(amount) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 
 
-def is_hot(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """A condition on the key columns that holds for the most crowded keys of ``rows``."""
-    key_hash = F.xxhash64(*keys)
+def hot_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The hashes of the most crowded keys of ``rows``, if any are crowded."""
     hottest = (
-        rows.select(key_hash.alias("key_hash"))
+        rows.select(F.xxhash64(*keys).alias("key_hash"))
         .sample(_PROBE_SHARE, SEED)
         .groupBy("key_hash")
         .count()
@@ -58,7 +57,12 @@ def is_hot(rows: DataFrame, keys: Sequence[str]) -> Column:
         .orderBy(F.desc("count"), "key_hash")
         .take(_MOST_HOT_KEYS)
     )
-    return key_hash.isin([row.key_hash for row in hottest])
+    return [row.key_hash for row in hottest]
+
+
+def is_hot(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A condition on the key columns that holds for the most crowded keys of ``rows``."""
+    return F.xxhash64(*keys).isin(hot_hashes(rows, keys))
 
 
 def salt(hot: Column, ways: int) -> Column:

@@ -15,6 +15,7 @@ from demandgrid.sources import storage
 
 _ARCHIVE = "demandgrid-library.zip"
 _MAX_CONCURRENT_ACTIONS = 6
+_SIGNS_OF_A_STOP = ("SPARK_JOB_CANCELLED", "InterruptedException", "SparkContext was shut down")
 _shipping = threading.Lock()
 
 
@@ -60,3 +61,8 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> l
     with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
+
+
+def is_cancellation(error: Exception) -> bool:
+    """Whether an action ended because it was told to stop, and not because its work failed."""
+    return any(sign in str(error) for sign in _SIGNS_OF_A_STOP)

@@ -10,15 +10,16 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
-from demandgrid.models import boosting, grids
+from demandgrid.models import boosting, forest, grids
 from demandgrid.models.boosting import fit_boosted
 from demandgrid.models.examples import NoTrainingRows
-from demandgrid.models.forest import fit_forests
+from demandgrid.models.forest import ForestModel, fit_forests
 from demandgrid.models.grids import Fit, Setting
 from demandgrid.models.linear import fit_linear
-from demandgrid.models.search import cross_validate, fit_model
+from demandgrid.models.search import cross_validate, fit_model, sharing_passes
 from demandgrid.models.trees import is_leaf, leaf_of
 from demandgrid.schema import FEATURES
+from tests.support import plan_of
 
 DEPTHWISE = Setting(grids.BOOST_DEPTHWISE, n_trees=4, max_depth=3, rate=0.5)
 LEAFWISE = Setting(grids.BOOST_LEAFWISE, n_trees=3, max_depth=4, rate=0.5, max_leaves=6)
@@ -40,8 +41,8 @@ def examples_of(spark, matrix, demand):
 
 
 def forecasts(examples, model):
-    forecast = model.forecast([F.col(name) for name in FEATURES])
-    return np.array([value for _, value in sorted(examples.select("obs_id", forecast).collect())])
+    scored = model.with_forecast(examples, [F.col(name) for name in FEATURES], "forecast")
+    return np.array([value for _, value in sorted(scored.select("obs_id", "forecast").collect())])
 
 
 @pytest.mark.parametrize("n_rows", [1, 6, 900])
@@ -115,12 +116,12 @@ def test_trees_grown_in_turn_equal_textbook_boosting(spark, setting, leaves, few
             matrix, demand - expected, setting.max_depth, leaves, fewest
         )
     examples = examples_of(spark, matrix, demand)
-    [model] = fit_boosted(examples, [Fit(setting)], overlap=False)
+    model = fit_model(examples, setting)
     np.testing.assert_allclose(forecasts(examples, model), expected)
 
 
-@pytest.mark.parametrize(("setting", "leaves"), [(DEPTHWISE, 8), (LEAFWISE, 6)])
-def test_overlapping_trees_fit_exactly_what_earlier_ones_leave(spark, setting, leaves):
+@pytest.mark.parametrize(("setting", "leaves", "fewest"), [(DEPTHWISE, 8, 1), (LEAFWISE, 6, 20)])
+def test_every_tree_fits_exactly_what_earlier_ones_leave(spark, setting, leaves, fewest):
     matrix, demand = sample()
     fit = Fit(replace(setting, n_trees=12, rate=0.1))
     [model] = fit_boosted(examples_of(spark, matrix, demand), [fit])
@@ -133,8 +134,8 @@ def test_overlapping_trees_fit_exactly_what_earlier_ones_leave(spark, setting, l
         for leaf in np.flatnonzero(is_leaf(tree)):
             assert tree["value"][leaf] == pytest.approx(0.1 * residual[reached == leaf].mean())
         residual = residual - tree["value"][reached]
-        textbook = textbook - 0.1 * greedy_tree(matrix, textbook, setting.max_depth, leaves, 20)
-    assert residual.std() < 1.02 * textbook.std()
+        textbook = textbook - 0.1 * greedy_tree(matrix, textbook, setting.max_depth, leaves, fewest)
+    np.testing.assert_allclose(residual, textbook, atol=1e-12)
 
 
 def test_sharing_passes_changes_no_model(spark):
@@ -177,7 +178,7 @@ def test_boosting_survives_failed_tasks_and_lost_blocks(spark, monkeypatch):
     np.testing.assert_allclose(list(model.stages(matrix)), list(undisturbed.stages(matrix)))
 
 
-def test_forests_cut_from_a_bigger_one_equal_those_of_spark_ml(spark):
+def test_forests_equal_those_of_spark_ml_and_need_no_python(spark):
     examples = examples_of(spark, *sample())
     shallow, deep = (Setting(grids.FOREST, n_trees=3, max_depth=depth) for depth in (2, 5))
     coarse = replace(deep, n_trees=2, min_split_rows=200)
@@ -191,13 +192,35 @@ def test_forests_cut_from_a_bigger_one_equal_those_of_spark_ml(spark):
         scored = learner.setMaxDepth(depth).fit(vectors).transform(vectors)
         expected = [value for _, value in sorted(scored.select("obs_id", "prediction").collect())]
         np.testing.assert_allclose(forecasts(examples, model), expected)
-    assert [tree["rows"][~is_leaf(tree)].min() >= 200 for tree in coarse_model.trees] == [True] * 2
+        inputs = list(map(F.col, FEATURES))
+        assert "Python" not in plan_of(model.with_forecast(examples, inputs, "forecast"))
+    # About 900 rows make at most nine leaves of 100.
+    assert all(3 <= tree.numNodes <= 17 for tree in coarse_model.batches[0].open().trees)
 
     importances = np.array(models[1].importances(len(FEATURES)))
     assert importances.sum() == pytest.approx(1) and importances[0] == 0
     assert set(importances.argsort()[-3:]) == {1, 2, 7}
 
 
+def test_large_forests_lie_in_storage_and_every_setting_is_scored(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(forest, "_NODES_PER_FIT", 1)
+    monkeypatch.setattr(forest, "_BATCHES_PER_SCAN", 2)
+    matrix, demand = sample(60)
+    examples = examples_of(spark, matrix, demand).persist()
+    settings = grids.FULL_GRID.by_family()[grids.FOREST]
+    settings = [replace(each, n_trees=each.n_trees // 66) for each in settings]
+    errors = cross_validate(examples, settings, folds=2).fold_errors
+    assert len(errors) == 12 and all(0 < e < 4 * demand.var() for e in sum(errors.values(), []))
+
+    model = fit_model(examples, settings[-2])
+    assert [type(batch.source) for batch in model.batches] == [str] * 3
+    each = [forecasts(examples, replace(model, batches=[batch])) for batch in model.batches]
+    assert len({tuple(values) for values in each}) == 3
+    reread = ForestModel.read(tmp_path, **model.write(tmp_path))
+    np.testing.assert_allclose(forecasts(examples, reread), np.mean(each, axis=0))
+    examples.unpersist()
+
+
 @pytest.mark.parametrize("family", grids.STANDARD)
 def test_a_single_row_gives_a_constant_model_and_no_row_an_error(spark, family):
     matrix, demand = sample(1)
@@ -221,3 +244,4 @@ def test_the_grids_have_all_their_settings():
     sizes = {name: [*map(len, grid.by_family().values())] for name, grid in grids.GRIDS.items()}
     assert sizes == {"small": [1, 4, 4, 4], "full": [2, 12, 72, 108]}
     assert len(set(grids.FULL_GRID.settings)) == 194
+    assert list(map(len, sharing_passes(grids.FULL_GRID.settings))) == [2, 12, 180]

@@ -125,7 +125,8 @@ def test_models_do_not_depend_on_the_layout_of_the_rows(spark, without_broadcast
     rows = read_table(spark, data_folder("sf0.001"), "observations")
     setting = grids.Setting(family, n_trees=3, max_depth=4)
     one, other = (fit_package(layout, setting) for layout in (rows, rows.repartition(5)))
-    assert_same_rows(one.model.to_table(), other.model.to_table())
+    assert_same_rows(one.score(rows), other.score(rows))
+    assert one.model.importances(20) == pytest.approx(other.model.importances(20))
 
 
 def test_a_trial_trains_on_samples(spark, folder, tmp_path):
