@@ -34,11 +34,11 @@ def number_copies(rows: DataFrame, tasks: int | None = None) -> DataFrame:
     )
 
 
-def upsert(stored: DataFrame, new: DataFrame, key: str, recency: Sequence[str]) -> DataFrame:
-    """For each key, the stored or new row that is greatest in the ``recency`` columns.
+def newest_per_key(rows: DataFrame, key: str, recency: Sequence[str]) -> DataFrame:
+    """For each key, the row that is greatest in the ``recency`` columns.
 
     A maximum is the same in any order and under repetition, so a merge can always be redone.
     """
-    others = [name for name in stored.columns if name not in (key, *recency)]
+    others = [name for name in rows.columns if name not in (key, *recency)]
     newest = F.max(F.struct(*recency, *others)).alias("newest")
-    return stored.unionByName(new).groupBy(key).agg(newest).select(key, "newest.*")
+    return rows.groupBy(key).agg(newest).select(key, "newest.*")

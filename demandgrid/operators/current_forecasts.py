@@ -1,50 +1,56 @@
 """A stored table with the newest usable forecast for each reading."""
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from demandgrid.operators.copies import upsert
+from demandgrid.operators.copies import newest_per_key
 from demandgrid.operators.evaluation import usable_forecasts
-from demandgrid.sources.commits import SnapshotTable
+from demandgrid.sources.commits import SnapshotTable, shard_of
+from demandgrid.sources.storage import OwnFolder
+from demandgrid.sources.tables import write_table
 
 _SCHEMA = (
     "obs_id bigint, trained_at timestamp, run_id bigint, model_name string, forecast double,"
     " shard bigint"
 )
 
-# Ids rise with arrival and a run covers recent readings, so shards hold stretches of ids.
-_STRETCH_BITS = 28
-_SHARDS = 4_096
-
-
-def listed_runs(runs: DataFrame) -> Iterator[Row]:
-    """The runs as :meth:`CurrentForecasts.merge_run` takes them, fetched a few at a time."""
-    trained = F.unix_micros("trained_at").alias("trained_micros")
-    return runs.select("run_id", "model_name", trained).toLocalIterator()
+# A shard takes this many bits of consecutive ids at a time. A run covers recent readings.
+_STRETCH_BITS = 16
 
 
 class CurrentForecasts:
-    """Runs can be merged in any order and any number of times; the newest run's value stands."""
+    """Runs can be merged in any order and any number of times; the newest run's value stands.
+
+    Choose ``stretch_bits`` once for a table, so that a run spans some hundred stretches at most.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, stretch_bits: int = _STRETCH_BITS):
         self._table = SnapshotTable(spark, path, _SCHEMA, partition_by="shard")
+        self._shard = shard_of("obs_id", stretch_bits)
 
-    def merge_run(self, run: Row, handed_in: DataFrame) -> None:
+    def _merge_run(self, run: Row, forecasts: DataFrame) -> None:
         """Rewrite the shards for which the run has forecasts: all of them, or if stopped none."""
-        forecasts = usable_forecasts(handed_in.where(F.col("run_id") == run.run_id)).withColumns(
+        new = forecasts.where(F.col("run_id") == run.run_id).withColumns(
             {
                 "trained_at": F.timestamp_micros(F.lit(run.trained_micros)),
                 "model_name": F.lit(run.model_name),
-                "shard": F.pmod(F.shiftright("obs_id", _STRETCH_BITS), F.lit(_SHARDS)),
             }
         )
-        if shards := [row.shard for row in forecasts.select("shard").distinct().collect()]:
-            stored = self._table.read().where(F.col("shard").isin(shards))
-            merged = upsert(stored, forecasts, "obs_id", ["trained_at", "run_id"])
-            # Keeps each task from writing a small file into every shard.
-            self._table.replace(merged.hint("rebalance", "shard") if len(shards) > 1 else merged)
+        stored = self._table.read().where(F.col("shard").isin(run.shards))
+        merged = newest_per_key(stored.unionByName(new), "obs_id", ["trained_at", "run_id"])
+        # Keeps each task from writing a small file into every shard.
+        self._table.replace(merged.hint("rebalance", "shard") if len(run.shards) > 1 else merged)
+
+    def merge(self, runs: DataFrame, handed_in: DataFrame) -> None:
+        """Merge the runs one at a time. Their forecasts are read once, and set out by run."""
+        folder = OwnFolder.shared(runs.sparkSession, "runs")
+        forecasts = usable_forecasts(handed_in).withColumn("shard", self._shard)
+        forecasts = write_table(forecasts, folder.path, "forecasts", partition_by=["run_id"])
+        touched = forecasts.groupBy("run_id").agg(F.collect_set("shard").alias("shards"))
+        listed = runs.withColumn("trained_micros", F.unix_micros("trained_at")).drop("trained_at")
+        for run in listed.join(touched, "run_id").toLocalIterator():
+            self._merge_run(run, forecasts)
+        folder.discard()
 
     def read(self) -> DataFrame:
         """Each reading's current forecast, and the run that made it."""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from demandgrid.operators import evaluation
-from demandgrid.operators.current_forecasts import CurrentForecasts, listed_runs
+from demandgrid.operators.current_forecasts import CurrentForecasts
 from demandgrid.operators.splits import two_days
 from demandgrid.sources.storage import join, work_folder
 from demandgrid.sources.tables import read_table
@@ -54,6 +54,5 @@ def current_forecast_upsert(
     handed_in = read_table(spark, data_dir, "outside_forecasts")
     folder = output_dir or work_folder(spark, "forecasts")
     current = CurrentForecasts(spark, join(folder, "current_forecasts"))
-    for run in listed_runs(runs):
-        current.merge_run(run, handed_in)
+    current.merge(runs, handed_in)
     return current.read()

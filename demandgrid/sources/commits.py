@@ -4,11 +4,11 @@ Each change goes to a new numbered folder, and counts once that folder has its m
 A path has one writer at a time.
 """
 
-import operator
+import math
 import posixpath
 import re
 from collections.abc import Callable, Sequence
-from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,11 +20,33 @@ from demandgrid.sources import storage
 from demandgrid.sources.tables import literal_table
 
 _MARKER = "_COMMITTED"
-_MARKED_FOLDER = re.compile(rf"(.*/commit=(\d+)-\w+)/{_MARKER}")
+_MARKED_FOLDER = re.compile(rf"(.*/commit=(\d+)(?:-from(\d+))?-\w+)/{_MARKER}")
 
 # A reader that opened a table just before a change can finish on the version that it found.
 _VERSIONS_KEPT = 3
 
+# So many commits of like size are compacted into one.
+_COMPACT_AT = 8
+
+# Ids rise with arrival, so a batch has few stretches of them. Stretches take turns in the shards.
+_STRETCH_BITS = 20
+_SHARDS = 16_384
+
+Step = Callable[[DataFrame], DataFrame]
+
+
+def shard_of(id_column: str, stretch_bits: int = _STRETCH_BITS) -> Column:
+    """The shard that holds an id, together with its neighbours."""
+    return F.pmod(F.shiftright(id_column, stretch_bits), F.lit(_SHARDS))
+
+
+class Commit(NamedTuple):
+    """A complete folder, which stands for the commits from ``first`` to ``last``."""
+
+    first: int
+    last: int
+    folder: str
+
 
 class Commits:
     """The numbered folders below one path."""
@@ -33,21 +55,33 @@ class Commits:
         self.spark = spark
         self.path = str(path)
 
-    def folders(self) -> dict[int, str]:
-        """The complete folders, by number."""
+    def live(self) -> list[Commit]:
+        """The complete folders, oldest first, without those that another one stands for."""
         markers = storage.matching(self.spark, self.path, f"commit=*/{_MARKER}")
-        return {int(found[2]): found[1] for found in map(_MARKED_FOLDER.fullmatch, markers)}
+        names = [_MARKED_FOLDER.fullmatch(marker).groups() for marker in markers]
+        found = [Commit(int(first or last), int(last), folder) for folder, last, first in names]
+        live: list[Commit] = []
+        for commit in sorted(found, key=lambda commit: (commit.first, -commit.last)):
+            if not live or commit.first > live[-1].last:
+                live.append(commit)
+        return live
 
     def latest(self) -> str | None:
         """The newest complete folder, if there is one."""
-        folders = self.folders()
-        return folders[max(folders)] if folders else None
+        live = self.live()
+        return live[-1].folder if live else None
+
+    def add(
+        self, write: Callable[[str], None], number: int | None = None, first: int | None = None
+    ) -> storage.OwnFolder:
+        """Let ``write`` fill a new folder, by default the next in line, and mark it complete.
 
-    def add(self, write: Callable[[str], None], number: int | None = None) -> storage.OwnFolder:
-        """Let ``write`` fill a new folder, by default the next in line, and mark it complete."""
+        With ``first``, it takes the place of the commits from there to ``number``.
+        """
         if number is None:
-            number = max(self.folders(), default=-1) + 1
-        folder = storage.OwnFolder(self.spark, self.path, f"commit={number:09d}")
+            number = max((commit.last for commit in self.live()), default=-1) + 1
+        name = f"commit={number:09d}" + ("" if first is None else f"-from{first}")
+        folder = storage.OwnFolder(self.spark, self.path, name)
         write(folder.path)
         storage.write_bytes(self.spark, storage.join(folder.path, _MARKER), b"")
         return folder
@@ -75,12 +109,23 @@ class _CommittedTable:
         reader = self._spark.read.schema(self._schema).option("basePath", self._commits.path)
         return reader.parquet(*folders).select(*self._schema.names)
 
-    def _commit(self, rows: DataFrame, number: int | None) -> str:
-        writer = rows.select(*self._schema.names).write
-        folder = self._commits.add(partial(writer.parquet, partitionBy=self._partition_by), number)
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        rows.write.parquet(folder, partitionBy=self._partition_by)
+
+    def _commit(self, rows: DataFrame, number: int | None, first: int | None = None) -> str:
+        rows = rows.select(*self._schema.names)
+        folder = self._commits.add(lambda path: self._write(rows, path), number, first)
         self._written.append(folder)
         return folder.path
 
+    def _discard(self, outdated: Sequence[storage.OwnFolder], in_use: Sequence[str]) -> None:
+        """Drop those folders, all written by this object, in which no path in use lies."""
+        names = {part for path in in_use for part in path.split("/")}
+        for folder in list(outdated):
+            if posixpath.basename(folder.path) not in names:
+                self._written.remove(folder)
+                folder.discard()
+
 
 class SnapshotTable(_CommittedTable):
     """A table in which each commit replaces the one before. Suits state with one row per key.
@@ -89,7 +134,7 @@ class SnapshotTable(_CommittedTable):
     """
 
     def _current_folders(self) -> list[str]:
-        commits = [folder for _, folder in sorted(self._commits.folders().items())]
+        commits = [commit.folder for commit in self._commits.live()]
         if self._partition_by is None:
             return commits[-1:]
         newest = {
@@ -107,63 +152,117 @@ class SnapshotTable(_CommittedTable):
         """Commit ``rows``, and drop outdated commits that this object wrote itself."""
         self._commit(rows, number)
         if older := self._written[:-_VERSIONS_KEPT]:
-            in_use = {part for folder in self._current_folders() for part in folder.split("/")}
-            for folder in older:
-                if posixpath.basename(folder.path) not in in_use:
-                    self._written.remove(folder)
-                    folder.discard()
+            self._discard(older, self._current_folders())
+
 
-    def accumulate(self, rows: DataFrame, key: str, batch_id: int) -> None:
-        """Add a stream batch to the sums kept per key, unless that batch is already in them."""
-        if batch_id <= max(self._commits.folders(), default=-1):
-            return
-        sums = [F.sum(name).alias(name) for name in self._schema.names if name != key]
-        self.replace(self.read().unionByName(rows).groupBy(key).agg(*sums), batch_id)
+def _tier(commit: Commit) -> int:
+    return int(math.log(commit.last - commit.first + 1.5, _COMPACT_AT))
 
 
 class AppendTable(_CommittedTable):
-    """A table made of all its commits. Suits history, which is never rewritten."""
+    """A table made of all its commits, so that a batch writes only its own rows.
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """All rows, or those of the commits numbered below ``before``."""
-        folders = self._commits.folders()
-        return self._scan([folders[n] for n in folders if before is None or n < before])
+    Commits of like size are compacted. Their number, and how often a row is written again, both
+    grow only with the logarithm of the number of batches. For state with one row per key, ``merge``
+    says how the rows of a key combine; it is applied on writing, compacting and reading.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | StructType,
+        partition_by: str | None = None,
+        merge: Step = lambda rows: rows,
+    ):
+        super().__init__(spark, path, schema, partition_by)
+        self._merge = merge
+
+    def read(self) -> DataFrame:
+        """All rows."""
+        return self._merge(self._scan([commit.folder for commit in self._commits.live()]))
+
+    def _compact(self, live: list[Commit]) -> None:
+        """What a compaction replaces stays until the next, for readers that are still at it."""
+        outdated = list(self._written)
+        while len(live) >= _COMPACT_AT and _tier(live[-_COMPACT_AT]) <= _tier(live[-1]):
+            self._discard(outdated, [commit.folder for commit in live])
+            outdated, alike = [], live[-_COMPACT_AT:]
+            rows = self._merge(self._scan([commit.folder for commit in alike]))
+            self._commit(rows, alike[-1].last, alike[0].first)
+            live = self._commits.live()
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Store ``rows`` and read them back. A batch that is already stored is only read back."""
-        return self._scan([self._commits.folders().get(batch_id) or self._commit(rows, batch_id)])
+        live = self._commits.live()
+        if live and batch_id is not None and batch_id <= live[-1].last:
+            if live[-1][:2] != (batch_id, batch_id):
+                raise ValueError(f"{self._commits.path} is ahead of the stream's checkpoint")
+            return self._scan([live[-1].folder])
+        self._compact(live)
+        return self._scan([self._commit(self._merge(rows), batch_id)])
+
+
+def sums_by(key: str) -> Step:
+    """The ``merge`` of a table whose other columns are sums."""
+    return lambda rows: rows.groupBy(key).agg(
+        *[F.sum(name).alias(name) for name in rows.columns if name != key]
+    )
+
+
+class History(AppendTable):
+    """Rows that are stored once each, in shards by the first of their ``keys``, a rising id."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | StructType,
+        keys: Sequence[str],
+        partition_by: str | None = None,
+    ):
+        super().__init__(spark, path, schema, partition_by)
+        self._keys = list(keys)
+        self._levels = [*filter(None, [partition_by]), "shard"]
 
-    def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """One row for each key of ``rows`` that the table does not hold yet.
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        # Rebalancing keeps each task from writing a small file into every shard.
+        rows = rows.withColumn("shard", shard_of(self._keys[0])).hint("rebalance", *self._levels)
+        rows.write.parquet(folder, partitionBy=self._levels)
 
-        Rows that share a key are copies, so they also share their partition. If the keys of
-        ``rows`` are few enough to broadcast, history is only scanned and never shuffled.
+    def near(self, batch: DataFrame, before: float = math.inf) -> DataFrame:
+        """The rows, of commits below ``before``, that may share their id with one of ``batch``.
+
+        Only the shards of those ids are opened, so a late row adds one shard and not all that came
+        since. If the ids are few enough to broadcast, the scan also drops all other rows.
         """
-        distinct, keys = one_per_key(rows, *keys), list(keys)
-        if not self._commits.folders():
-            return distinct
-        shared = [*keys, self._partition_by] if self._partition_by else keys
-        nearby, n_bytes = _ranges_and_size(rows.select(*shared))
-        stored = self.read().where(nearby).select(*keys)
+        live = [commit for commit in self._commits.live() if commit.last < before]
+        if not live:
+            return self._scan([])
+        name, ids = self._keys[0], batch.select(self._keys[0])
+        shards, low, high, n_bytes = ids.agg(
+            F.collect_set(shard_of(name)), F.min(name), F.max(name), F.sum(row_bytes(ids))
+        ).first()
+        if not shards:
+            return self._scan([])
+        pattern = "=*/".join(self._levels) + "={" + ",".join(map(str, shards)) + "}"
+        found = (storage.matching(self._spark, commit.folder, pattern) for commit in live)
+        rows = self._scan([path for own in found for path in own])
+        rows = rows.where(F.col(name).between(low, high))
         if can_broadcast(self._spark, n_bytes):
-            stored = stored.join(F.broadcast(rows.select(*keys)), keys, "left_semi")
-        return distinct.join(stored, keys, "left_anti")
+            return rows.join(F.broadcast(ids), name, "left_semi")
+        return rows
 
     def append_unseen(
-        self, rows: DataFrame, keys: Sequence[str], batch_id: int | None = None
+        self, batch: DataFrame, batch_id: int | None = None, complete: Step = lambda rows: rows
     ) -> DataFrame:
-        """Store the rows of new keys and return them; for a stored batch, those that it added."""
-        return self.append(self.unseen(rows, keys), batch_id)
-
-
-def _ranges_and_size(rows: DataFrame) -> tuple[Column, int]:
-    """The condition that each column lies within its range in ``rows``, and their size in bytes."""
-    ends = [F.array(F.min(name), F.max(name)) for name in rows.columns]
-    n_bytes, *ranges = rows.agg(F.zeroifnull(F.sum(row_bytes(rows))), *ends).first()
-    within = [F.col(name).between(low, high) for name, (low, high) in zip(rows.columns, ranges)]
-    return reduce(operator.and_, within), n_bytes
+        """Store one row for each new key and return those; for a stored batch, what it added.
 
-
-def within_range_of(history: DataFrame, batch: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The part of ``history`` that can match ``batch``, as a filter that lets scans skip files."""
-    return history.where(_ranges_and_size(batch.select(*columns))[0])
+        Rows that share a key are copies. ``complete`` adds columns to the new rows alone.
+        """
+        distinct = one_per_key(batch, *self._keys).persist()
+        try:
+            stored = self.near(distinct).select(*self._keys)
+            return self.append(complete(distinct.join(stored, self._keys, "left_anti")), batch_id)
+        finally:
+            distinct.unpersist()

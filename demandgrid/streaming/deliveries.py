@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from demandgrid.operators.skew import lookup
 from demandgrid.sources import csv_files
-from demandgrid.sources.commits import AppendTable, within_range_of
+from demandgrid.sources.commits import AppendTable
 from demandgrid.streaming.job import StreamJob
 
 
@@ -69,7 +69,8 @@ class DeliveryLoader(StreamJob):
         """A loader for a stream of ``file_id``, whose lines lie in a table."""
 
         def lines_of(announced: DataFrame) -> DataFrame:
-            nearby = within_range_of(lines, announced, ["file_id"])
+            first, last = announced.agg(F.min("file_id"), F.max("file_id")).first()
+            nearby = lines.where(F.col("file_id").between(first, last))
             return lookup(nearby, announced, ["file_id"], "inner")
 
         return cls(lines.sparkSession, folder, lines_of, dict(lines.dtypes)["file_id"])

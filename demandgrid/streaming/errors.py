@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from demandgrid.operators.evaluation import usable_forecasts
 from demandgrid.session import concurrently
-from demandgrid.sources.commits import AppendTable, SnapshotTable, within_range_of
+from demandgrid.sources.commits import AppendTable, History, sums_by
 from demandgrid.streaming.job import StreamJob
 
 
@@ -26,14 +26,20 @@ class ForecastErrors(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._forecasts = AppendTable(
-            spark, self.path("forecasts"), "obs_id bigint, run_id bigint, forecast double"
+        self._forecasts = History(
+            spark,
+            self.path("forecasts"),
+            "obs_id bigint, run_id bigint, forecast double",
+            ["obs_id", "run_id"],
+        )
+        self._truth = History(
+            spark, self.path("true_demand"), "obs_id bigint, demand double", ["obs_id"]
         )
-        self._truth = AppendTable(spark, self.path("true_demand"), "obs_id bigint, demand double")
-        self._sums = SnapshotTable(
+        self._sums = AppendTable(
             spark,
             self.path("error_sums"),
             "run_id bigint, n_pairs bigint, squared double, absolute double, signed double",
+            merge=sums_by("run_id"),
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -41,12 +47,12 @@ class ForecastErrors(StreamJob):
         new_forecasts, new_truth = concurrently(
             self.spark,
             [
-                partial(self._forecasts.append_unseen, forecasts, ["obs_id", "run_id"], batch_id),
-                partial(self._truth.append_unseen, truth, ["obs_id"], batch_id),
+                partial(self._forecasts.append_unseen, forecasts, batch_id),
+                partial(self._truth.append_unseen, truth, batch_id),
             ],
         )
-        known = within_range_of(self._truth.read(), new_forecasts, ["obs_id"])
-        waiting = within_range_of(self._forecasts.read(before=batch_id), new_truth, ["obs_id"])
+        known = self._truth.near(new_forecasts)
+        waiting = self._forecasts.near(new_truth, before=batch_id)
         pairs = new_forecasts.join(known, "obs_id").unionByName(waiting.join(new_truth, "obs_id"))
 
         error = F.col("forecast") - F.col("demand")
@@ -56,7 +62,7 @@ class ForecastErrors(StreamJob):
             F.sum(F.abs(error)).alias("absolute"),
             F.sum(error).alias("signed"),
         )
-        self._sums.accumulate(additions, "run_id", batch_id)
+        self._sums.append(additions, batch_id)
 
     def result(self) -> DataFrame:
         n_pairs = F.col("n_pairs")

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from demandgrid.functions.clock import hour_of
 from demandgrid.functions.demand import band
-from demandgrid.operators.copies import upsert
+from demandgrid.operators.copies import newest_per_key
 from demandgrid.operators.encoding import encode_totals, overall_mean_of
 from demandgrid.operators.grid import demand_totals, timed_cell_rows
 from demandgrid.schema import TABLES
-from demandgrid.sources.commits import AppendTable, SnapshotTable
+from demandgrid.sources.commits import AppendTable, History, SnapshotTable, sums_by
 from demandgrid.streaming.job import StreamJob
 
 
@@ -21,10 +21,11 @@ class ObservationStore(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._history = AppendTable(spark, self.path("history"), TABLES["observations"], "day_no")
+        schema = TABLES["observations"]
+        self._history = History(spark, self.path("history"), schema, ["obs_id"], "day_no")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._history.append_unseen(batch, ["obs_id"])
+        self._history.append_unseen(batch)
 
     def result(self) -> DataFrame:
         return self._history.read()
@@ -66,15 +67,18 @@ class LocationEncoding(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._totals = SnapshotTable(
-            spark, self.path("location_totals"), "geohash string, n_rows bigint, demand_sum double"
+        self._totals = AppendTable(
+            spark,
+            self.path("location_totals"),
+            "geohash string, n_rows bigint, demand_sum double",
+            merge=sums_by("geohash"),
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("geohash", "demand")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._totals.accumulate(demand_totals(batch, "geohash"), "geohash", batch_id)
+        self._totals.append(demand_totals(batch, "geohash"), batch_id)
 
     def result(self) -> DataFrame:
         totals = self._totals.read()
@@ -88,17 +92,18 @@ class LatestCellDemand(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._latest = SnapshotTable(
+        self._latest = AppendTable(
             spark,
             self.path("latest_cell_demand"),
             "cell string, obs_id bigint, day_no int, hour int, minute int, demand double",
+            merge=lambda rows: newest_per_key(rows, "cell", self._RECENCY).select(*rows.columns),
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return timed_cell_rows(stream).select("cell", *self._RECENCY, "demand")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._latest.replace(upsert(self._latest.read(), batch, "cell", self._RECENCY))
+        self._latest.append(batch)
 
     def result(self) -> DataFrame:
         return self._latest.read().withColumn("band", band(F.col("demand")))

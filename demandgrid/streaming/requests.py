@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from demandgrid.functions import geohash
 from demandgrid.functions.demand import BANDS, band, rule_demand
 from demandgrid.models.scoring import Responder
-from demandgrid.sources.commits import AppendTable, SnapshotTable
+from demandgrid.sources.commits import AppendTable, History, sums_by
 from demandgrid.streaming.job import StreamJob
 
 _WINDOW = "15 minutes"
@@ -22,15 +22,16 @@ class ScenarioAnswers(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, package_path: str | None):
         super().__init__(spark, folder)
         self._responder = Responder(spark, package_path)
-        self._answers = AppendTable(
+        self._answers = History(
             spark,
             self.path("answers"),
             "request_id bigint, requested_at timestamp, demand double, band string,"
             " is_fallback boolean",
+            ["request_id"],
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._responder.answer(self._answers.unseen(batch, ["request_id"]), self._answers.append)
+        self._answers.append_unseen(batch, batch_id, self._responder.answer)
 
     def result(self) -> DataFrame:
         return self._answers.read()
@@ -41,16 +42,18 @@ class RequestWindows(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._counted = AppendTable(
+        self._counted = History(
             spark,
             self.path("counted_requests"),
             "request_id bigint, window_start timestamp, is_valid boolean, demand double",
+            ["request_id"],
         )
-        self._windows = SnapshotTable(
+        self._windows = AppendTable(
             spark,
             self.path("request_windows"),
             "window_start timestamp, n_requests bigint, n_invalid_geohash bigint,"
             " demand_sum double, n_low bigint, n_moderate bigint, n_high bigint",
+            merge=sums_by("window_start"),
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -62,14 +65,14 @@ class RequestWindows(StreamJob):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        new = self._counted.append_unseen(batch, ["request_id"], batch_id)
+        new = self._counted.append_unseen(batch, batch_id)
         additions = new.groupBy("window_start").agg(
             F.count("*").alias("n_requests"),
             F.count_if(~F.col("is_valid")).alias("n_invalid_geohash"),
             F.sum("demand").alias("demand_sum"),
             *[F.count_if(band(F.col("demand")) == name).alias(f"n_{name}") for name in BANDS],
         )
-        self._windows.accumulate(additions, "window_start", batch_id)
+        self._windows.append(additions, batch_id)
 
     def result(self) -> DataFrame:
         windows = self._windows.read()

@@ -6,10 +6,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from demandgrid.operators.current_forecasts import CurrentForecasts, listed_runs
+from demandgrid.operators import current_forecasts
+from demandgrid.operators.current_forecasts import CurrentForecasts
 from demandgrid.plans.evaluation_sql import CURRENT_FORECAST_UPSERT
-from demandgrid.sources import storage
-from demandgrid.sources.commits import AppendTable, SnapshotTable
+from demandgrid.sources import commits, storage
+from demandgrid.sources.commits import AppendTable, Commits, History, SnapshotTable, sums_by
 from demandgrid.sources.tables import read_table, write_table
 from tests.support import assert_same_rows, open_database
 
@@ -72,27 +73,69 @@ def test_a_commit_leaves_the_other_partitions_alone(spark, tmp_path):
 
 
 def test_a_stopped_append_adds_nothing(spark, tmp_path):
-    table = AppendTable(spark, tmp_path / "a table", "id long")
+    table = History(spark, tmp_path / "a table", "id long", ["id"])
     table.append(spark.range(2))
     with pytest.raises(Exception, match="stopped"):
         table.append(failing(spark.range(4)))
     spark.range(9).write.parquet(f"{tmp_path}/a table/commit=000000001-unmarked")
-    assert ids(table.append_unseen(spark.range(4).union(spark.range(4)), ["id"])) == [2, 3]
+    assert ids(table.append_unseen(spark.range(4).union(spark.range(4)))) == [2, 3]
     assert ids(table.read()) == [0, 1, 2, 3]
 
 
-def test_runs_merge_in_any_order_again_and_after_a_stop(spark, awkward_folder, tmp_path):
-    runs = sorted(listed_runs(read_table(spark, awkward_folder, "forecast_runs")))
+@pytest.mark.parametrize("broadcasts", [True, False])
+def test_a_very_late_row_opens_only_its_own_shard(spark, request, tmp_path, broadcasts):
+    if not broadcasts:
+        request.getfixturevalue("without_broadcasts")
+    history, stretch = History(spark, tmp_path, "id long", ["id"]), 2**20
+    for start in (0, 3):
+        history.append_unseen(spark.range(start * stretch, (start + 3) * stretch, stretch // 2))
+    batch = spark.range(2).union(spark.range(5 * stretch, 5 * stretch + 2))
+    opened = {Path(file).parent.name for file in history.near(batch).inputFiles()}
+    assert opened == {"shard=0", "shard=5"}
+    assert ids(history.append_unseen(batch)) == [1, 5 * stretch + 1]
+
+
+def test_batches_write_only_their_own_keys_and_commits_stay_few(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(commits, "_COMPACT_AT", 3)
+    table = AppendTable(spark, tmp_path, "id long, n long", merge=sums_by("id"))
+    for batch_id in range(20):
+        batch = spark.range(batch_id, batch_id + 2, numPartitions=1).selectExpr("id", "1L AS n")
+        assert ids(table.append(batch, batch_id)) == [batch_id, batch_id + 1]
+        table.append(batch, batch_id)
+        assert len(list(tmp_path.iterdir())) <= 10
+    spans = [commit[:2] for commit in Commits(spark, tmp_path).live()]
+    assert spans == [(0, 8), (9, 17), (18, 18), (19, 19)]
+    assert [row.n for row in sorted(table.read().collect())] == [1, *[2] * 19, 1]
+    with pytest.raises(ValueError, match="ahead of the stream"):
+        table.append(batch, 3)
+
+
+def test_a_run_rewrites_only_the_shards_that_it_touches(spark, awkward_folder, tmp_path):
+    runs = read_table(spark, awkward_folder, "forecast_runs")
+    current, run_id = CurrentForecasts(spark, tmp_path), runs.first().run_id
+    for start in (0, 200_000):
+        obs_ids = spark.range(start, 250_000, 10_000).toDF("obs_id")
+        current.merge(runs, obs_ids.selectExpr("*", f"{run_id}L AS run_id", "0.5D AS raw_forecast"))
+    assert [len(list(commit.glob("shard=*"))) for commit in sorted(tmp_path.iterdir())] == [4, 1]
+    assert current.read().count() == 25
+
+
+def test_runs_merge_in_any_order_again_and_after_a_stop(
+    spark, awkward_folder, tmp_path, monkeypatch
+):
+    listed = read_table(spark, awkward_folder, "forecast_runs")
+    runs = [listed.where(F.col("run_id") == run.run_id) for run in sorted(listed.collect())]
     handed_in = read_table(spark, awkward_folder, "outside_forecasts")
     current = CurrentForecasts(spark, tmp_path)
-    current.merge_run(runs[2], handed_in)
+    current.merge(runs[2], handed_in)
     before = current.read().toArrow()
-    with pytest.raises(Exception, match="stopped"):
-        current.merge_run(runs[1], failing(handed_in))
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
+        patch.setattr(current_forecasts, "newest_per_key", lambda rows, *_: failing(rows))
+        current.merge(runs[1], handed_in)
 
     current = CurrentForecasts(spark, tmp_path)
     assert_same_rows(current.read(), before)
     for run_id in (1, 3, 0, 2, 1):
-        current.merge_run(runs[run_id], handed_in)
+        current.merge(runs[run_id], handed_in)
     expected = open_database(awkward_folder).sql(CURRENT_FORECAST_UPSERT).to_arrow_table()
     assert_same_rows(current.read(), expected)
