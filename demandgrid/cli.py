@@ -54,7 +54,8 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> None:
     package = ModelPackage.load(spark, args.package)
     rows = csv_files.read_input(spark, args.input, csv_files.SCORING, args.output)
     if "file_id" in rows.columns:
-        scoring.submit_deliveries(package, rows, args.output, args.per_file).show(5)
+        files = csv_files.read_lines(spark, args.input) if args.per_file else None
+        scoring.submit_deliveries(package, rows, args.output, files).show(5)
     elif args.per_file:
         raise UsageError("--per-file needs CSV input")
     else:
@@ -66,9 +67,7 @@ def _ask(spark: SparkSession, args: argparse.Namespace) -> None:
     request = literal_table(
         spark, [[0, *(getattr(args, name) for name in INPUTS)]], TABLES["scoring_rows"]
     )
-    scoring.Responder(spark, args.package).answer(
-        request, lambda answers: answers.select(*scoring.ANSWER_COLUMNS).show()
-    )
+    scoring.Responder(spark, args.package).answer(request).select(*scoring.ANSWER_COLUMNS).show()
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -103,10 +102,13 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one job on a folder of tables."""
     job = JOBS[args.job]
     accepted = inspect.signature(job).parameters
-    if args.package and "package" not in accepted:
-        raise UsageError(f"The job '{args.job}' does not use a package")
-    options = {"output_dir": args.output, "package": args.package}
-    result = job(spark, args.data, **{name: options[name] for name in options if name in accepted})
+    options = {"output_dir": args.output} if "output_dir" in accepted else {}
+    for name in ("package", "day"):
+        if (value := getattr(args, name)) is not None:
+            if name not in accepted:
+                raise UsageError(f"The job '{args.job}' does not use a {name}")
+            options[name] = value
+    result = job(spark, args.data, **options)
     if args.output and "output_dir" not in accepted:
         result = write_table(result, args.output, args.job)
     result.show(truncate=40)
@@ -164,6 +166,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--data", required=True, help="the folder of tables")
     options.add_argument("--output", help="folder for the results")
     options.add_argument("--package", help="the package that training saved")
+    options.add_argument("--day", type=int, help="for 'day_ahead_forecast': the day to forecast")
     return parser
 
 

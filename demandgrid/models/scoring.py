@@ -1,8 +1,6 @@
 """Using a saved package: the scoring job, and answers to what-if requests."""
 
 import logging
-from collections.abc import Callable
-from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,13 +8,13 @@ from pyspark.sql import functions as F
 from demandgrid.functions.demand import band
 from demandgrid.models.package import ModelPackage
 from demandgrid.operators.scenarios import answer_by_rule
+from demandgrid.schema import TABLES
+from demandgrid.session import is_cancellation
 from demandgrid.sources.submission import write_submission
-from demandgrid.sources.tables import write_table
+from demandgrid.sources.tables import literal_table, write_table
 
 logger = logging.getLogger(__name__)
 
-Stored = TypeVar("Stored")
-
 ANSWER_COLUMNS = ("demand", "band", "model_name", "is_fallback")
 
 
@@ -26,41 +24,48 @@ def submit(package: ModelPackage, rows: DataFrame, output_dir: str) -> DataFrame
 
 
 def submit_deliveries(
-    package: ModelPackage, rows: DataFrame, output_dir: str, per_file: bool = True
+    package: ModelPackage, rows: DataFrame, output_dir: str, files: DataFrame | None = None
 ) -> DataFrame:
-    """Forecast ingested CSV rows into the table ``forecasts``, and submit them in line order."""
+    """Forecast ingested CSV rows into the table ``forecasts``, and submit them in line order.
+
+    With ``files``, each ``file_id`` in it gets a submission of its own.
+    """
     scored = package.score(rows, "demand").select(
         "file_id", "line_no", "row_id", F.lit(package.family).alias("model_name"), "demand"
     )
     forecasts = write_table(scored, output_dir, "forecasts")
-    write_submission(forecasts.orderBy("file_id", "line_no"), output_dir, per_file)
+    write_submission(forecasts.orderBy("file_id", "line_no"), output_dir, files)
     return forecasts
 
 
+def _working_package(spark: SparkSession, path: str) -> ModelPackage | None:
+    """The saved package, once all of it has been read and it has made a forecast; else None."""
+    try:
+        package = ModelPackage.load(spark, path)
+        package.statistics.location_totals.write.format("noop").mode("append").save()
+        package.score(literal_table(spark, [[0, ""]], TABLES["scoring_rows"])).collect()
+    except Exception as error:
+        if is_cancellation(error):
+            raise
+        logger.warning("Answering by rule, since there is no working model: %s", error)
+        return None
+    return package
+
+
 class Responder:
-    """Answers requests with the saved model, and by the fixed rule when there is no working one."""
+    """Answers requests with the saved model, and by the fixed rule when there is no working one.
+
+    That is settled at the start, by trying the package on its own. A stop, or a failure to read
+    requests or to store answers, is no fault of the model and reaches the caller.
+    """
 
     def __init__(self, spark: SparkSession, package_path: str | None):
-        try:
-            self._package = ModelPackage.load(spark, package_path) if package_path else None
-        except Exception as error:
-            logger.warning("Answering by rule, since no model can be loaded: %s", error)
-            self._package = None
-
-    def answer(self, requests: DataFrame, store: Callable[[DataFrame], Stored]) -> Stored:
-        """Give ``store`` the requests with the ``ANSWER_COLUMNS`` added, and return its result.
-
-        Storing is what runs the model, so a failure shows there and ``store`` is then called
-        again with the rule's answers.
-        """
-        if self._package is not None:
-            try:
-                return store(self._answer_by_model(requests))
-            except Exception:
-                logger.exception("Answering by rule, since the model failed")
-        return store(answer_by_rule(requests))
-
-    def _answer_by_model(self, requests: DataFrame) -> DataFrame:
+        self._package = _working_package(spark, package_path) if package_path else None
+
+    def answer(self, requests: DataFrame) -> DataFrame:
+        """The requests with the ``ANSWER_COLUMNS`` added."""
+        if self._package is None:
+            return answer_by_rule(requests)
         return self._package.score(requests, "demand").withColumns(
             {
                 "band": band(F.col("demand")),

@@ -12,6 +12,7 @@ from demandgrid.sources import storage
 logger = logging.getLogger(__name__)
 
 _INDEX = CSV_NAMES["row_id"]
+_FILES_NAMED = 20
 
 
 def check_submission(forecasts: DataFrame) -> DataFrame:
@@ -20,16 +21,30 @@ def check_submission(forecasts: DataFrame) -> DataFrame:
     return forecasts.agg(F.count("*").alias("n_rows"), F.count_if(is_incomplete).alias("n_missing"))
 
 
-def write_submission(forecasts: DataFrame, output_dir: str, per_file: bool = False) -> DataFrame:
+def write_submission(
+    forecasts: DataFrame, output_dir: str, files: DataFrame | None = None
+) -> DataFrame:
     """Write ``submission`` in place of an earlier one, check it and return the rows read back.
 
-    With ``per_file``, each scoring file gets a subfolder ``file_id=...`` of its own.
+    With ``files``, each ``file_id`` in it gets a subfolder ``file_id=...``. That of a file without
+    a forecast holds only the header.
     """
-    spark, folders = forecasts.sparkSession, ["file_id"] if per_file else []
+    spark, folders = forecasts.sparkSession, [] if files is None else ["file_id"]
     rows = forecasts.select(F.col("row_id").alias(_INDEX), "demand", *folders)
-    writer = rows.write.partitionBy(*folders).option("header", True)
-    path = storage.publish(spark, output_dir, "submission", writer.csv)
 
+    def write(path: str) -> None:
+        rows.write.partitionBy(*folders).csv(path, header=True)
+        if files is None:
+            return
+        listed, served = (table.select("file_id").distinct() for table in (files, forecasts))
+        empty = storage.materialize(listed.join(served, "file_id", "left_anti"))
+        if count := empty.count():
+            headers = empty.select(F.lit(_INDEX), F.lit("demand"), "file_id")
+            headers.write.partitionBy("file_id").csv(path, mode="append")
+            some = [row.file_id for row in empty.orderBy("file_id").take(_FILES_NAMED)]
+            logger.warning("%d files have no accepted row and get only a header: %s", count, some)
+
+    path = storage.publish(spark, output_dir, "submission", write)
     written = spark.read.csv(path, rows.schema, header=True).withColumnRenamed(_INDEX, "row_id")
     n_rows, n_missing = check_submission(written).first()
     logger.info("Wrote %d forecasts to %s", n_rows, path)

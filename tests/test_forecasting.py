@@ -6,17 +6,18 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.linalg import Vectors
 
 from demandgrid.models import explain, grids
 from demandgrid.models.package import ModelPackage
 from demandgrid.models.training import fit_package
 from demandgrid.plans import forecasting, ingest_sql, live
-from demandgrid.plans.common_sql import IS_VALID, cell_rows, timed_cell_rows
+from demandgrid.plans.common_sql import IS_VALID, band, cell_rows, timed_cell_rows
 from demandgrid.schema import FEATURES
 from demandgrid.settings import WEATHER_KINDS
 from demandgrid.sources.submission import write_submission
 from demandgrid.sources.tables import literal_table, read_table
-from tests.support import assert_same_rows, data_folder, open_database
+from tests.support import assert_same_rows, data_folder, open_database, plan_of
 
 
 @pytest.fixture(scope="module")
@@ -24,7 +25,7 @@ def folder():
     return data_folder("sf0.001")
 
 
-@pytest.fixture(scope="module", params=[grids.LINEAR, grids.FOREST])
+@pytest.fixture(scope="module", params=[grids.LINEAR, grids.FOREST, grids.BOOST_DEPTHWISE])
 def package(request, spark, folder):
     training = read_table(spark, folder, "observations").where("day_no = 48")
     return fit_package(training, grids.Setting(request.param, n_trees=3, max_depth=7))
@@ -40,6 +41,9 @@ def saved(package, tmp_path_factory):
 def predict(model, values):
     if hasattr(model, "weights"):
         return model.base + np.dot(model.weights, values)
+    if hasattr(model, "batches"):
+        [batch] = model.batches
+        return batch.open().predict(Vectors.dense(values))
     total = model.base
     for tree in model.trees:
         node = 0
@@ -84,16 +88,17 @@ def test_requests_get_the_same_answers_in_batch_and_as_a_stream(spark, folder, p
     scored = by_hand(spark, folder, package, "scenario_requests")
     expected = f"""
         SELECT DISTINCT request_id, {IS_VALID} AS geohash_valid, latitude, longitude,
-               forecast AS demand, '{package.family}' AS model_name, false AS is_fallback
+               forecast AS demand, {band("forecast")} AS band,
+               '{package.family}' AS model_name, false AS is_fallback
         FROM scored
     """
     answers = forecasting.scenario_forecast(spark, folder, package=saved)
-    assert_same_rows(answers.drop("band"), query(folder, expected, scored))
+    assert_same_rows(answers, query(folder, expected, scored))
     streamed = live.stream_scenario_forecast(spark, folder, package=saved).drop("requested_at")
     assert_same_rows(streamed, answers.select(streamed.columns))
 
 
-@pytest.mark.parametrize("damaged", ["package.json", "model/part*", "location_totals/part*"])
+@pytest.mark.parametrize("damaged", ["package.json", "model/**/part*", "location_totals/part*"])
 def test_a_damaged_package_falls_back_to_the_rule(spark, folder, package, tmp_path, damaged):
     package.save(tmp_path)
     for file in tmp_path.glob(f"*/{damaged}"):
@@ -112,7 +117,9 @@ def test_saving_again_replaces_the_package(spark, folder, package, tmp_path):
     loaded = ModelPackage.load(spark, tmp_path)
     assert (loaded.params, loaded.metrics) == ("newer", {"rmse": 0.5})
     assert loaded.trained_at == package.trained_at
-    assert loaded.model.to_table() == package.model.to_table()
+    assert loaded.model.importances(20) == package.model.importances(20)
+    rows = read_table(spark, folder, "scoring_rows")
+    assert_same_rows(loaded.score(rows), package.score(rows))
 
 
 def test_a_reloaded_package_forecasts_the_same(spark, awkward_folder):
@@ -131,7 +138,9 @@ def test_contributions_are_averages_over_all_orders(spark, folder, package, save
     means = training[list(FEATURES)].mean()
     requests = by_hand(spark, folder, package, "scenario_requests").drop_duplicates("request_id")
     factors = np.array([explain.factor_of(name) for name in FEATURES])
-    found = forecasting.forecast_attribution(spark, folder, saved).toPandas()
+    explained = forecasting.forecast_attribution(spark, folder, saved)
+    assert plan_of(explained).count("tree_forecasts") == (package.family == grids.BOOST_DEPTHWISE)
+    found = explained.toPandas()
     assert len(found) == 4 * len(requests)
 
     for _, request in requests.head(25).iterrows():
@@ -150,13 +159,13 @@ def test_contributions_are_averages_over_all_orders(spark, folder, package, save
 def test_hotspots_are_the_cells_of_highest_forecast(spark, folder, package, saved):
     expected = f"""
         SELECT day_no::INTEGER AS day_no, hour, row_number() OVER best AS rank_no, cell,
-               count(*) AS n_rows, avg(forecast) AS mean_forecast
+               count(*) AS n_rows, avg(forecast) AS mean_forecast, {band("avg(forecast)")} AS band
         FROM {timed_cell_rows("scored")} GROUP BY day_no, hour, cell
         WINDOW best AS (PARTITION BY day_no, hour ORDER BY round(avg(forecast), 9) DESC, cell)
         QUALIFY rank_no <= 20
     """
     assert_same_rows(
-        forecasting.forecast_hotspots(spark, folder, saved).drop("band"),
+        forecasting.forecast_hotspots(spark, folder, saved),
         query(folder, expected, by_hand(spark, folder, package, "scoring_rows")),
     )
 
@@ -178,6 +187,12 @@ def test_accuracy_is_told_apart_by_familiarity(spark, folder, package, saved):
     )
 
 
+def test_the_model_clearly_beats_the_mean_where_it_was_trained(spark):
+    accuracy = forecasting.unseen_cell_accuracy(spark, data_folder("sf0.01"))
+    seen = accuracy.where("location_kind = 'seen'").first()
+    assert seen.model_rmse < 0.85 * seen.baseline_rmse
+
+
 def test_the_outlook_replaces_only_the_weather(spark, folder, package):
     scored = pd.concat(
         by_hand(spark, folder, package, "scoring_rows", weather_encoded=code, assumed_weather=kind)
@@ -206,12 +221,19 @@ def test_the_location_matters_most_and_constant_features_not_at_all(spark, folde
     assert ranking[ranking.feature.isin(["day_no", "is_weekend"])].importance.sum() == 0
 
 
-def test_delivered_files_get_one_submission_each(spark, folder, tmp_path):
+def test_delivered_files_get_one_submission_each(spark, folder, tmp_path, caplog):
     forecasts = forecasting.csv_to_submission(spark, folder, tmp_path)
     accepted = open_database(folder).sql(ingest_sql.INGEST_SCORING_CSV).to_arrow_table()
     keys = ["file_id", "line_no", "row_id"]
     assert_same_rows(forecasts.select(keys), accepted.select(keys))
-    for file_id, rows in forecasts.toPandas().sort_values("line_no").groupby("file_id"):
+    forecasts = forecasts.toPandas().sort_values("line_no")
+    assert forecasts.demand.between(0, 1).all()
+
+    n_lines = pd.read_parquet(f"{folder}/scoring_csv_lines.parquet").file_id.value_counts()
+    assert n_lines.min() == 1 and "get only a header" in caplog.text
+    assert len(list(tmp_path.glob("submission/file_id=*"))) == len(n_lines)
+    for file_id in n_lines.index:
         files = sorted(tmp_path.glob(f"submission/file_id={file_id}/*.csv"))
-        np.testing.assert_allclose(pd.concat(map(pd.read_csv, files)), rows[["row_id", "demand"]])
-        assert rows.demand.between(0, 1).all()
+        written, rows = pd.concat(map(pd.read_csv, files)), forecasts[forecasts.file_id == file_id]
+        assert list(written) == ["Index", "demand"]
+        np.testing.assert_allclose(written.astype(float), rows[["row_id", "demand"]])

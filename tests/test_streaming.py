@@ -1,15 +1,18 @@
 """Streaming jobs give the result of the whole table, wherever they are stopped."""
 
 import itertools
+import threading
+import time
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from demandgrid.plans import forecasting_sql, live, live_sql
+from demandgrid.models.package import ModelPackage
+from demandgrid.plans import forecasting, forecasting_sql, live, live_sql
 from demandgrid.schema import TABLES
 from demandgrid.sources.commits import Commits
 from demandgrid.sources.tables import read_table
-from demandgrid.streaming import errors, feeds, readings
+from demandgrid.streaming import errors, feeds, readings, requests
 from demandgrid.streaming.deliveries import DeliveryLoader
 from tests.support import (
     CSV_HEADER,
@@ -84,6 +87,46 @@ def test_without_a_package_each_request_gets_the_rule_once(stop_and_resume, awkw
     assert_same_rows(answers, expected.to_arrow_table())
 
 
+@pytest.fixture(scope="module")
+def healthy_package(spark, awkward_folder):
+    """A package's path, and its answers to all requests at once."""
+    path = forecasting.starter_package_if_any(spark, awkward_folder)
+    answers = forecasting.scenario_forecast(spark, awkward_folder, package=path)
+    assert answers.where("is_fallback").isEmpty()
+    return path, answers.select("request_id", "demand", "band", "is_fallback")
+
+
+def test_an_error_after_the_commit_neither_doubles_nor_falls_back(stop_and_resume, healthy_package):
+    def with_package(spark, data_dir, folder):
+        return live.stream_scenario_forecast(spark, data_dir, folder, healthy_package[0])
+
+    answers = stop_and_resume(with_package, "answers")
+    assert_same_rows(answers.drop("requested_at"), healthy_package[1])
+
+
+def test_stopping_in_the_middle_of_a_write_leaves_no_rule_answers(
+    spark, awkward_folder, healthy_package, tmp_path, monkeypatch
+):
+    job = requests.ScenarioAnswers(spark, tmp_path, healthy_package[0])
+    stream = feeds.backfill_table(spark, awkward_folder, "scenario_requests", tmp_path)
+    score, batches, under_way = ModelPackage.score, itertools.count(1), threading.Event()
+
+    def slow_second_time(*arguments):
+        if next(batches) != 2:
+            return score(*arguments)
+        under_way.set()
+        return score(*arguments).where("java_method('java.lang.Thread', 'sleep', 9000L) <> ''")
+
+    monkeypatch.setattr(ModelPackage, "score", slow_second_time)
+    query = job.start(stream, availableNow=True)
+    assert under_way.wait(120)
+    time.sleep(2)
+    query.stop()
+    assert len(list(tmp_path.glob("answers/*/_COMMITTED"))) == 1
+    resumed = requests.ScenarioAnswers(spark, tmp_path, healthy_package[0]).catch_up(stream)
+    assert_same_rows(resumed.drop("requested_at"), healthy_package[1])
+
+
 def test_a_table_of_many_files_is_streamed_in_place_and_may_come_twice(
     spark, awkward_folder, tmp_path
 ):
