@@ -9,16 +9,18 @@ from pyspark.sql import functions as F
 
 from demandgrid.functions import geohash
 from demandgrid.functions.demand import band
-from demandgrid.models import explain, grids, scoring
+from demandgrid.models import explain, grids, planning, scoring
 from demandgrid.models.examples import NoTrainingRows
 from demandgrid.models.package import ModelPackage
 from demandgrid.models.training import fit_package, package_path, train, validated
 from demandgrid.operators import scenarios
 from demandgrid.operators.grid import with_position
+from demandgrid.operators.imputation import fill_values
 from demandgrid.operators.rhythms import busiest_cells
 from demandgrid.operators.splits import training_day, two_days, validation_day
 from demandgrid.plans.ingest import ingest_labelled_csv, ingest_scoring_csv
-from demandgrid.sources.storage import work_folder
+from demandgrid.settings import VALIDATION_DAY
+from demandgrid.sources.storage import join, work_folder
 from demandgrid.sources.tables import read_table, write_table
 
 STARTER_SETTING = grids.STANDARD[grids.LINEAR]
@@ -63,7 +65,8 @@ def csv_to_submission(
     train(ingest_labelled_csv(spark, data_dir, output_dir), grids.SMALL_GRID, output_dir)
     package = ModelPackage.load(spark, package_path(output_dir))
     rows = ingest_scoring_csv(spark, data_dir, output_dir)
-    return scoring.submit_deliveries(package, rows, output_dir)
+    files = read_table(spark, data_dir, "scoring_csv_lines")
+    return scoring.submit_deliveries(package, rows, output_dir, files)
 
 
 def scenario_forecast(
@@ -71,26 +74,19 @@ def scenario_forecast(
 ) -> DataFrame:
     """Store an answer to each what-if request: by the model, or by the rule if none works."""
     requests = scenarios.without_retries(read_table(spark, data_dir, "scenario_requests"))
-    folder = output_dir or work_folder(spark, "scenarios")
-
-    def store(answers: DataFrame) -> DataFrame:
-        is_valid = geohash.is_valid(F.col("geohash")).alias("geohash_valid")
-        located = with_position(answers).select(
-            "request_id", is_valid, "latitude", "longitude", *scoring.ANSWER_COLUMNS
-        )
-        return write_table(located, folder, "answers")
-
     responder = scoring.Responder(spark, package or starter_package_if_any(spark, data_dir))
-    return responder.answer(requests, store)
+    is_valid = geohash.is_valid(F.col("geohash")).alias("geohash_valid")
+    answers = with_position(responder.answer(requests)).select(
+        "request_id", is_valid, "latitude", "longitude", *scoring.ANSWER_COLUMNS
+    )
+    return write_table(answers, output_dir or work_folder(spark, "scenarios"), "answers")
 
 
 def scenario_rule_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers that what-if requests get while no package has been saved: the fixed rule's."""
     requests = scenarios.without_retries(read_table(spark, data_dir, "scenario_requests"))
     responder = scoring.Responder(spark, package_path(work_folder(spark, "untrained")))
-    return responder.answer(
-        requests, lambda answers: answers.select("request_id", "demand", "band", "is_fallback")
-    )
+    return responder.answer(requests).select("request_id", "demand", "band", "is_fallback")
 
 
 def factor_shares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,6 +115,26 @@ def forecast_hotspots(spark: SparkSession, data_dir: str, package: str | None =
     )
 
 
+def day_ahead_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    package: str | None = None,
+    day: int = VALIDATION_DAY + 1,
+) -> DataFrame:
+    """Forecast a day for every known cell and quarter hour, in the training day's usual weather.
+
+    The table ``day_ahead`` has a folder for each day. A rerun replaces only its own.
+    """
+    model = _load(spark, data_dir, package)
+    readings = read_table(spark, data_dir, "observations")
+    usual = fill_values(training_day(readings)).select("median_temperature", "mode_weather").first()
+    plan = planning.day_plan(model, readings, day, *usual)
+    table = join(output_dir or work_folder(spark, "planning"), "day_ahead")
+    stored = write_table(plan.drop("day_no"), table, f"day_no={day}")
+    return stored.withColumn("day_no", F.lit(day)).select(*plan.columns)
+
+
 def weather_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cell's coming demand under each kind of weather, by the standard boosted model."""
     training = training_day(read_table(spark, data_dir, "observations"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from demandgrid.operators import clusters, heat, nearest, rhythms, zones
+from demandgrid.operators import clusters, heat, history, nearest, rhythms, zones
 from demandgrid.operators.grid import location_table, with_centre
 from demandgrid.operators.splits import training_day
 from demandgrid.sources.storage import work_folder
@@ -83,3 +83,8 @@ def unseen_cells_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scoring cells that training never saw, each with the nearest cell that it did."""
     training = training_day(read_table(spark, data_dir, "observations"))
     return nearest.unseen_cells(training, read_table(spark, data_dir, "scoring_rows"))
+
+
+def demand_surges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarter hours in which a cell's demand is high and twice what is usual at that hour."""
+    return history.surges(read_table(spark, data_dir, "observations"))

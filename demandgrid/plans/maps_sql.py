@@ -153,3 +153,20 @@ SELECT u.cell, u.n_rows, t.cell AS nearest_cell,
 FROM unseen AS u LEFT JOIN trained AS t ON true
 QUALIFY row_number() OVER (PARTITION BY u.cell ORDER BY distance_degrees, t.cell) = 1
 """
+
+DEMAND_SURGES = f"""
+WITH timed AS {timed_cell_rows("observations")},
+usual AS (SELECT * FROM timed WHERE day_no = 48),
+cells AS (SELECT cell, count(*) AS n, sum(demand) AS s FROM usual GROUP BY ALL),
+hours AS (SELECT cell, hour, count(*) AS n, sum(demand) AS s FROM usual GROUP BY ALL),
+slots AS (
+    SELECT cell, day_no, hour, slot, count(*) AS n_rows, avg(demand) AS mean_demand
+    FROM timed WHERE day_no > 48 GROUP BY ALL
+),
+overall AS (SELECT coalesce(avg(demand), 0.0939) AS g FROM usual)
+SELECT cell, day_no, slot, n_rows, mean_demand, coalesce(hours.n, 0) AS usual_rows,
+       (coalesce(hours.s, 0) + 10 * (coalesce(cells.s, 0) + 10 * g) / (coalesce(cells.n, 0) + 10))
+           / (usual_rows + 10) AS usual_demand
+FROM slots LEFT JOIN cells USING (cell) LEFT JOIN hours USING (cell, hour), overall
+WHERE round(mean_demand, 9) >= greatest(0.15, round(2 * usual_demand, 9))
+"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandgrid.operators import imputation, splits
+from demandgrid.operators import history, imputation, splits
 from demandgrid.operators.encoding import encode_out_of_fold, fit_encoding
 from demandgrid.operators.features import FeatureStatistics, align, fit_features, median_temperature
 from demandgrid.schema import FEATURES
@@ -88,3 +88,12 @@ def scoring_features(
     statistics = _saved_statistics(spark, data_dir, output_dir or work_folder(spark, "features"))
     features = statistics.transform(read_table(spark, data_dir, "scoring_rows"))
     return features.select("row_id", *align(features, statistics.feature_names))
+
+
+def demand_history_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store, for every labelled and unlabelled reading, earlier demand in and around its cell."""
+    tables = {name: read_table(spark, data_dir, name) for name in ("observations", "scoring_rows")}
+    features = history.history_features(tables["observations"], tables)
+    return write_table(features, output_dir or work_folder(spark, "features"), "history_features")

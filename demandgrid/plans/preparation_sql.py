@@ -8,7 +8,9 @@ from demandgrid.plans.common_sql import (
     MINUTE,
     TEMPERATURE,
     TRAINING,
+    cell_centres,
     centres,
+    timed_cell_rows,
     without_nan,
 )
 
@@ -95,3 +97,38 @@ def _features(table: str, before: str, after: str = "") -> str:
 FEATURE_MATRIX = _features("observations", "obs_id", "demand")
 
 SCORING_FEATURES = _features("scoring_rows", "row_id")
+
+DEMAND_HISTORY_FEATURES = f"""
+WITH readings AS (
+    SELECT 'observations' AS table_name, obs_id AS reading_id, geohash, day_no, time_of_day, demand
+    FROM observations
+    UNION ALL SELECT 'scoring_rows', row_id, geohash, day_no, time_of_day, NULL FROM scoring_rows
+),
+timed AS {timed_cell_rows("readings")},
+placed AS MATERIALIZED (
+    SELECT table_name, reading_id, x, y, 96 * day_no::BIGINT + slot AS t, demand
+    FROM timed JOIN {cell_centres("timed")} USING (cell)
+),
+asking AS (SELECT DISTINCT x, y, t FROM placed),
+earlier AS (
+    SELECT x, y, a.t, a.t - h.t AS age, demand, min(age) OVER (PARTITION BY x, y, a.t) AS least_age
+    FROM asking a JOIN placed h USING (x, y) WHERE h.t < a.t AND table_name = 'observations'
+),
+own AS (
+    SELECT x, y, t, avg(demand) FILTER (age = least_age) AS last_demand, min(age) AS last_age,
+           avg(demand) FILTER (age <= 4) AS past_hour_demand,
+           avg(demand) FILTER (age <= 96) AS past_day_demand,
+           avg(demand) FILTER (age = 96) AS day_ago_demand
+    FROM earlier GROUP BY ALL
+),
+around AS (
+    SELECT a.x, a.y, a.t, avg(demand) AS neighbour_demand
+    FROM asking a JOIN placed h ON h.t BETWEEN a.t - 4 AND a.t - 1
+    WHERE abs(a.x - h.x) IN (0, 1, 32767) AND abs(a.y - h.y) <= 1 AND (a.x, a.y) <> (h.x, h.y)
+    GROUP BY ALL
+)
+SELECT table_name, reading_id, own.* EXCLUDE (x, y, t), neighbour_demand
+FROM (SELECT DISTINCT table_name, reading_id FROM readings)
+LEFT JOIN (SELECT DISTINCT * EXCLUDE (demand) FROM placed) USING (table_name, reading_id)
+LEFT JOIN own USING (x, y, t) LEFT JOIN around USING (x, y, t)
+"""
