@@ -2,6 +2,9 @@
 
 import importlib
 import importlib.util
+import inspect
+import uuid
+from collections import defaultdict
 
 import pytest
 
@@ -24,6 +27,7 @@ LOOKUP_JOBS = (
     "out_of_fold_encoding",
     "feature_matrix",
     "baseline_metrics",
+    "demand_history_features",
 )
 
 
@@ -39,17 +43,37 @@ def _statements() -> dict[str, str]:
 STATEMENTS = _statements()
 
 
-def check(spark, name, folder):
-    result = JOBS[name](spark, folder)
-    assert_same_rows(result, open_database(folder).sql(STATEMENTS[name]).to_arrow_table())
-    return plan_of(result)
+@pytest.fixture(scope="module")
+def check(spark):
+    """Compares a job with its SQL, and returns the plans of all that it stores or returns."""
+    frame_type, plans = type(spark.range(0)), defaultdict(list)
+
+    def recording(action):
+        def record(rows, *arguments):
+            plans[spark.sparkContext.getLocalProperty("case")].append(plan_of(rows))
+            return action(rows, *arguments)
+
+        return record
+
+    def run(name, folder):
+        case = uuid.uuid4().hex
+        spark.sparkContext.setLocalProperty("case", case)
+        result = JOBS[name](spark, folder)
+        assert_same_rows(result, open_database(folder).sql(STATEMENTS[name]).to_arrow_table())
+        assert plans[case] or "output_dir" not in inspect.signature(JOBS[name]).parameters
+        return "".join([*plans[case], plan_of(result)])
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame_type, "write", property(recording(frame_type.write.fget)))
+        patch.setattr(frame_type, "checkpoint", recording(frame_type.checkpoint))
+        yield run
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, awkward_folder, empty_folder):
+def comparisons(request, check, awkward_folder, empty_folder):
     folders = dict(generated=data_folder("sf0.001"), awkward=awkward_folder, empty=empty_folder)
     cases = selected_cases(request, test_job, "name", "tables")
-    return run_side_by_side(lambda name, tables: check(spark, name, folders[tables]), cases)
+    return run_side_by_side(lambda name, tables: check(name, folders[tables]), cases)
 
 
 @pytest.mark.parametrize("tables", ["generated", "awkward", "empty"])
@@ -61,5 +85,5 @@ def test_job(comparisons, name, tables):
 
 
 @pytest.mark.parametrize("name", LOOKUP_JOBS)
-def test_tables_too_large_to_broadcast(spark, awkward_folder, without_broadcasts, name):
-    assert "BroadcastHashJoin" not in check(spark, name, awkward_folder)
+def test_tables_too_large_to_broadcast(check, awkward_folder, without_broadcasts, name):
+    assert "BroadcastHashJoin" not in check(name, awkward_folder)
