@@ -182,6 +182,6 @@ def describe(rows: DataFrame) -> DataFrame:
 
 def first_rows(rows: DataFrame, id_column: str, count: int) -> DataFrame:
     """A preview: the rows with the lowest ids, which are those that arrived first."""
-    # Finding the ids first lets the scan of the other columns skip nearly all files.
-    lowest = [row[0] for row in rows.select(id_column).orderBy(id_column).take(count)]
-    return rows.where(F.col(id_column).isin(lowest)).orderBy(id_column).limit(count)
+    # Any few ids bound the lowest ones. Ids rise with arrival, so the scan skips nearly all files.
+    bound = max((row[0] for row in rows.select(id_column).take(count)), default=None)
+    return rows.where(F.col(id_column) <= bound).orderBy(id_column).limit(count)

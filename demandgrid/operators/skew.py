@@ -80,12 +80,14 @@ def lookup(
     keys: Sequence[str],
     how: str = "left",
     table_bytes: int | None = None,
+    hot: Column | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a table that has few rows per key.
 
     The table is measured, unless its size is given, and broadcast if it is small enough. A larger
     one is joined through a shuffle in which the hot keys of ``rows`` are salted. Measuring reads
-    the table a second time, so it should be materialized.
+    the table a second time, so it should be materialized. If ``rows`` are costly to read,
+    ``hot`` can come from :func:`is_hot` on a narrow table of their keys.
     """
     spark = rows.sparkSession
     if table_bytes is None:
@@ -94,7 +96,8 @@ def lookup(
         return rows.join(F.broadcast(table), list(keys), how)
 
     ways = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    hot = is_hot(rows, keys)
+    if hot is None:
+        hot = is_hot(rows, keys)
     # Both sides must agree on which keys are hot, and a hash depends on the type.
     table = table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
     every_salt = F.explode(F.sequence(F.lit(0), F.when(hot, ways - 1).otherwise(0)))
