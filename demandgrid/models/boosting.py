@@ -7,8 +7,8 @@ and no feature share per tree, and makes its passes for each setting and fold an
 advance in the same pass, and a model with fewer trees is the beginning of one with more.
 
 The rows stay on the executors, binned to a byte per feature. They are an RDD because each block
-carries its residuals from pass to pass. The driver holds the trees and one level of histograms,
-whose size follows from the settings and not from the data.
+carries its residuals from pass to pass. Only one level of histograms is collected at a time, and
+its size follows from the settings and not from the data.
 """
 
 import gc
