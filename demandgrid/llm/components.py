@@ -33,7 +33,7 @@ def _downwards(links: DataFrame, one: Column, other: Column, moved: Column) -> D
 def connected_components(links: DataFrame) -> DataFrame:
     """Each ``node`` of the links (``one``, ``other``) with the least node of its ``component``.
 
-    That least node itself has no row. In each round a node takes its least neighbour as parent,
+    That least node itself has no row. In each step a node takes its least neighbour as parent,
     hands its other links to that parent and jumps to its grandparent. So chains halve, links never
     multiply, and no task gathers a node's neighbours.
     """

@@ -17,9 +17,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from demandgrid.functions.hashing import mix
 from demandgrid.llm.components import connected_components, least_linked, with_component
 from demandgrid.llm.frames import settle
-from demandgrid.llm.shingles import mix
 from demandgrid.llm.tiles import overlaps, sides, with_tiles
 from demandgrid.operators.skew import lookup
 from demandgrid.session import ship_library

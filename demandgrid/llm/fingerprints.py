@@ -9,12 +9,13 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandgrid.llm.frames import column, text_of
 from demandgrid.llm.ragged import as_lists, offsets_of, places_in, portions
 from demandgrid.llm.shingles import PORTION_BYTES, SHINGLE_WORDS, shingle_sets
+from demandgrid.operators.ranking import top_per_group
 from demandgrid.session import ship_library
 
 SKETCH_SIZE = 128
@@ -62,17 +63,12 @@ def merge_groups(
 ) -> DataFrame:
     """Merge the sketches in the column ``name`` into one for each group, such as a book or site.
 
-    The parts are merged within each partition first, so a task sends on at most k hashes of a
-    group of any size. A null key is a group.
+    Repeated hashes are dropped by many tasks. Spark then applies the limit before the shuffle too,
+    so each task sends on at most k hashes of a group of any size. A null key is a group.
     """
-
-    def least(hashes: DataFrame, *group: str) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy(*group).orderBy(F.asc_nulls_last("hash")))
-        return hashes.withColumn("place", place).where(F.col("place") <= k)
-
     hashes = rows.select(F.struct(*keys).alias("group"), F.explode_outer(name).alias("hash"))
     return (
-        least(hashes.distinct(), "group")
+        top_per_group(hashes.distinct(), ["group"], [F.asc_nulls_last("hash")], k)
         .groupBy("group")
         .agg(F.sort_array(F.collect_list("hash")).alias("hashes"))
         .select("group.*", F.col("hashes").alias(name))

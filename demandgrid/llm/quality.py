@@ -208,7 +208,7 @@ def fit_quality(
 ) -> QualityModel:
     """Fit the text classifier on at most ``max_examples`` labelled documents.
 
-    The driver gets a row of features for each. Unless both labels occur, nothing can be told
+    A row of features is collected for each. Unless both labels occur, nothing can be told
     apart, and the model passes every text that has words.
     """
     ship_library(docs.sparkSession)

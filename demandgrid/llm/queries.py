@@ -9,6 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandgrid.llm import fingerprints
 from demandgrid.llm.bpe import BytePairCodec
 from demandgrid.llm.embedding_dedup import near_duplicate_vectors
 from demandgrid.llm.jaccard_join import near_duplicate_groups
@@ -108,7 +109,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being good, with what its text and its site contributed."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text", HOST, PATH)
     scored = quality_model(spark, data_dir).score(docs, HOST, PATH)
-    return _predictions(scored, "text_score", "host_prior", "prior")
+    scored = scored.withColumn("kept", F.col("score") >= 0.5)
+    return _predictions(scored, "kept", "text_score", "host_prior", "prior")
 
 
 def byte_pair_round_trip(
@@ -155,7 +157,28 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(_texts(spark, data_dir))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's sketch, and the number of different shingles that it suggests."""
+    sketch = fingerprints.sketch("text").alias("sketch")
+    sketched = _texts(spark, data_dir).select("doc_id", sketch)
+    return sketched.withColumn("n_shingles", fingerprints.distinct_shingles("sketch"))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed, and by which rule. A page that no rule fits is allowed."""
     rules = literal_table(spark, URL_RULES, "host string, path string, verdict string")
     return judge_urls(read(spark, data_dir, "pages").select("page_id", "url"), rules).drop("url")
+
+
+JOBS = (
+    packed_pieces,
+    embedding_duplicates,
+    toxicity_scores,
+    quality_scores,
+    byte_pair_round_trip,
+    common_line_removal,
+    document_shards,
+    near_duplicate_documents,
+    document_fingerprints,
+    url_verdicts,
+)

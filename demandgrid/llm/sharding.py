@@ -15,7 +15,7 @@ from demandgrid.sources.tables import literal_table, write_table
 _KEY_BYTES = 16
 _GREATEST_KEY = 256**_KEY_BYTES - 1
 
-# Each round cuts the range of keys around an open splitter into this many.
+# Each scan cuts the range of keys around an open splitter into this many.
 _PROBES = 32
 
 # The parts of a shard only share out work, so their bytes may be off by this much.
@@ -87,7 +87,7 @@ def assign_shards(
     integer ``order`` (null: 0), by default a hash of the text, and then by a hash of id and text.
     So equal texts lie side by side, and yet a large group of them is cut wherever balance needs it.
 
-    Rounds of probing count the exact bytes below candidate boundaries, in a table of keys and
+    Repeated scans count the exact bytes below candidate boundaries, in a table of keys and
     sizes, until each boundary is within ``tolerance`` of a shard's bytes from its ideal, or as
     near as whole rows allow. The rows are then exchanged once. A shard goes to as many tasks as it
     takes to fill ``spark.sql.shuffle.partitions``, which does not change the result.

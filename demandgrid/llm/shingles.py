@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from demandgrid.functions.hashing import GOLDEN, mix
 from demandgrid.llm.ragged import from_binaries, offsets_of, places_in, portions
 
 SHINGLE_WORDS = 5
@@ -17,25 +18,12 @@ SHINGLE_WORDS = 5
 # Texts are hashed in portions that stay in the processor's cache.
 PORTION_BYTES = 1 << 18
 
-# The constants of the SplitMix64 generator.
-_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-_MULTIPLIERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
-
 _LANE_BYTES = 8
 _LANE_MASKS = np.array([(1 << 8 * n) - 1 for n in range(_LANE_BYTES + 1)], np.uint64)
 
 Runs = tuple[np.ndarray, np.ndarray]
 
 
-def mix(values: np.ndarray) -> np.ndarray:
-    """Scramble unsigned 64-bit integers, one to one."""
-    values = values + _GOLDEN
-    for shift, multiplier in zip((30, 27), _MULTIPLIERS):
-        values ^= values >> shift
-        values *= multiplier
-    return values ^ (values >> 31)
-
-
 def word_hashes(texts: pa.Array) -> Runs:
     """The hashes of each text's words, in their order."""
     offsets, data = from_binaries(pc.ascii_lower(texts), np.uint8)
@@ -52,7 +40,7 @@ def word_hashes(texts: pa.Array) -> Runs:
 
     def lane(start: np.ndarray, remaining: np.ndarray) -> np.ndarray:
         content = number_at[start] & _LANE_MASKS[np.minimum(remaining, _LANE_BYTES)]
-        return mix(content + remaining.view(np.uint64) * _GOLDEN)
+        return mix(content + remaining.view(np.uint64) * GOLDEN)
 
     hashes = lane(starts, lengths)
     long = np.flatnonzero(lengths > _LANE_BYTES)
@@ -70,7 +58,7 @@ def shingle_hashes(words: Runs, width: int) -> Runs:
     windows = max(len(padded) - width + 1, 0)
     combined = padded[:windows].copy()
     for place in range(1, width):
-        combined *= _GOLDEN
+        combined *= GOLDEN
         combined += padded[place : place + windows]
     counts = np.maximum(n_words - width + 1, n_words > 0)
     starts = offsets[:-1] + np.arange(len(n_words)) * (width - 1)

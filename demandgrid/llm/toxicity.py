@@ -179,9 +179,9 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn insults and score weights from at most ``max_examples`` labelled documents.
 
-    Spark counts every word and stem of their whole texts. The driver gets a few dozen proposed
-    entries and three numbers for each example. Unless both labels occur, the result is the
-    starting model.
+    Spark counts every word and stem of their whole texts. A few dozen proposed entries and three
+    numbers are collected for each example. Unless both labels occur, the result is the starting
+    model.
     """
     ship_library(docs.sparkSession)
     with labelled_examples(docs, labels, label, max_examples, doc_id, text) as examples:

@@ -10,9 +10,10 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from demandgrid.llm import __main__ as command_line
 from demandgrid.llm import queries, queries_sql
 from demandgrid.sources.tables import stage
-from tests.llm.corpus import ODD_TEXTS, documents, with_clashes
+from tests.llm.corpus import ODD_TEXTS, documents, shingle_set, with_clashes
 from tests.llm.test_bpe import library_encoding
 from tests.support import assert_same_rows, data_folder
 
@@ -73,6 +74,25 @@ def test_shard_checksums_and_sizes(spark):
     assert len(totals) == 40 and (totals - totals.mean()).abs().max() <= rows["size"].max()
 
 
+def test_the_command_line_stores_a_result(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda master: spark)
+    folders = ["--data", data_folder("sf0.01"), "--output", str(tmp_path)]
+    command_line.main(["document_fingerprints", *folders])
+    rows = pd.read_parquet(tmp_path / "document_fingerprints").merge(table("documents"))
+    errors = rows.n_shingles / rows.text.map(shingle_set).map(len) - 1
+    assert len(rows) == len(table("documents")) and abs(errors.mean()) < 0.01 and errors.std() < 0.1
+
+
+def test_held_out_labels_teach_nothing(spark, tmp_path):
+    labels = table("labels")
+    held_out = [zlib.crc32(b"%d" % no) % 5 == 0 for no in labels.doc_id]
+    labels.loc[held_out, ["toxic", "quality"]] ^= 1
+    labels.to_parquet(tmp_path / "labels.parquet")
+    table("documents").to_parquet(tmp_path / "documents.parquet")
+    for fit in (queries.toxicity_model, queries.quality_model):
+        assert fit(spark, str(tmp_path)) == fit(spark, data_folder("sf0.01"))
+
+
 def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     pieces = corpus_pipeline.run(spark, data_folder("sf0.01"), str(tmp_path)).toPandas()
     given, labels = table("documents"), table("labels")
