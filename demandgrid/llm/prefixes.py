@@ -15,7 +15,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from demandgrid.llm.ragged import as_binaries, from_binaries, offsets_of, places_in
@@ -26,6 +26,9 @@ SIGNED = (
     " shared array<long>, signatures array<long>, largest_partners array<long>"
 )
 
+# What passes between a block of texts and a bucket of shingles.
+_MESSAGE = "bucket int, block int, keys binary"
+
 # A text's number holds its share of unique shingles, its block and its place in the block. So of
 # near copies, the one with the least number is the one that resembles the others most.
 _SHARE_BITS, _BLOCK_BITS, _PLACE_BITS = 8, 31, 24
@@ -192,11 +195,14 @@ def sign_texts(texts: DataFrame, total_bytes: int, scheme: Scheme) -> DataFrame:
     up and answer with the frequencies, so no bucket gets a shingle more than once from a block.
     A text with too many unique shingles to resemble any other gets null arrays.
     """
-    blocks = total_bytes // scheme.block_bytes + 1
-    texts = texts.select("digest", "text")
-    dealt = texts.mapInArrow(_first_copies, texts.schema).withColumn(
-        "block", F.pmod(F.xxhash64("digest"), F.lit(blocks)).cast("int")
-    )
+    spark, texts = texts.sparkSession, texts.select("digest", "text")
+    needed = max(total_bytes // scheme.block_bytes + 1, spark.sparkContext.defaultParallelism)
+    tasks = min(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    blocks = -(-needed // tasks) * tasks
+
+    def in_turn(rows: DataFrame, number: str) -> GroupedData:
+        """Every task gets as many groups, which hashing so few numbers would not achieve."""
+        return rows.repartitionById(tasks, number).groupBy(number)
 
     def count(block: pa.Table) -> pa.Table:
         return _count_block(block, scheme.width, blocks)
@@ -204,10 +210,8 @@ def sign_texts(texts: DataFrame, total_bytes: int, scheme: Scheme) -> DataFrame:
     def sign(block: pa.Table, answers: pa.Table) -> pa.Table:
         return _sign_block(block, answers, scheme, blocks)
 
-    answers = (
-        dealt.groupBy("block")
-        .applyInArrow(count, "bucket int, block int, keys binary, counts binary")
-        .groupBy("bucket")
-        .applyInArrow(_level_bucket, "bucket int, block int, keys binary, levels binary")
-    )
-    return dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(sign, SIGNED)
+    block = F.pmod(F.xxhash64("digest"), F.lit(blocks)).cast("int").alias("block")
+    dealt = in_turn(texts.mapInArrow(_first_copies, texts.schema).select("*", block), "block")
+    counts = in_turn(dealt.applyInArrow(count, f"{_MESSAGE}, counts binary"), "bucket")
+    answers = in_turn(counts.applyInArrow(_level_bucket, f"{_MESSAGE}, levels binary"), "block")
+    return dealt.cogroup(answers).applyInArrow(sign, SIGNED)
