@@ -1,27 +1,28 @@
 """Removing the lines that many documents share, such as menus, footers and licence notices."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandgrid.llm.frames import ascii_lower, carry, digest, document_key, release, settle, text_of
-from demandgrid.operators.skew import lookup
+from demandgrid.operators.skew import is_hot, lookup
 from demandgrid.sources.storage import OwnFolder
 from demandgrid.sources.tables import write_table
 
 _WHITE_SPACE = " \t\n\v\f\r"
 
 
-def _common_positions(docs: DataFrame, min_documents: int, min_length: int) -> DataFrame:
-    """For each ``document`` that has common lines, the positions to be ``dropped``."""
+def _with_dropped(docs: DataFrame, split: Column, min_documents: int, min_length: int) -> DataFrame:
+    """Add, to each ``document`` that has common lines, the positions to be ``dropped``."""
     key = ascii_lower(F.btrim("line", F.lit(_WHITE_SPACE)))
     hashed = (
-        docs.select("document", F.posexplode("lines").alias("position", "line"))
+        docs.select("document", F.posexplode(split).alias("position", "line"))
         .select("document", "position", key.alias("key"))
         .select("document", "position", digest(F.col("key")).alias("hash"), F.length("key"))
         .toDF("document", "position", "hash", "length")
     )
     folder = OwnFolder.shared(docs.sparkSession, "lines")
-    lines = write_table(hashed, folder.path, "lines").where(F.col("length") >= min_length)
+    hashed = write_table(hashed, folder.path, "lines")
+    lines = hashed.where(F.col("length") >= min_length)
     common = settle(
         lines.groupBy("hash")
         .agg(F.count_distinct("document").alias("documents"))
@@ -33,8 +34,9 @@ def _common_positions(docs: DataFrame, min_documents: int, min_length: int) -> D
         .groupBy("document")
         .agg(F.collect_set("position").alias("dropped"))
     )
+    much_repeated = is_hot(hashed.where(F.col("position") == 0), ["document"])
     folder.discard()
-    return positions
+    return lookup(docs, positions, ["document"], hot=much_repeated)
 
 
 def drop_common_lines(
@@ -61,13 +63,11 @@ def drop_common_lines(
     """
     rows = carry(docs, document=document_key(doc_id, text))
     lines = F.split(text_of(F.col("row")[text]), "\n")
-    positions = _common_positions(rows.withColumn("lines", lines), min_documents, min_length)
-
     n_lines, dropped = F.size("lines"), F.coalesce("dropped", F.array())
     kept = F.array_except(F.sequence(F.lit(0), n_lines - 1), dropped)
     rebuilt = F.array_join(F.transform(kept, lambda position: F.get("lines", position)), "\n")
     cleaned = (
-        lookup(rows, positions, ["document"])
+        _with_dropped(rows, lines, min_documents, min_length)
         .withColumn("lines", lines)
         .withColumn("row", F.col("row").withField(text, rebuilt))
     )
