@@ -29,9 +29,10 @@ def remove_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the lines that ten documents share, and count ``n_chars`` anew.
 
-    Every row stays, with an empty text if it had none or loses all. A repeated row counts once.
+    A document that had nothing but such lines goes with them. A null or empty text stays, as an
+    empty one. A repeated row counts once.
     """
-    cleaned = drop_common_lines(docs, with_counts=False)
+    cleaned = drop_common_lines(docs, with_counts=False, keep_emptied=False)
     return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 
 

@@ -22,7 +22,7 @@ def _with_dropped(docs: DataFrame, split: Column, min_documents: int, min_length
     )
     folder = OwnFolder.shared(docs.sparkSession, "lines")
     hashed = write_table(hashed, folder.path, "lines")
-    lines = hashed.where(F.col("length") >= min_length)
+    lines = hashed.where(F.col("length") >= max(min_length, 1))
     common = settle(
         lines.groupBy("hash")
         .agg(F.count_distinct("document").alias("documents"))
@@ -44,15 +44,16 @@ def drop_common_lines(
     min_documents: int = 10,
     min_length: int = 1,
     with_counts: bool = True,
+    keep_emptied: bool = True,
     doc_id: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
     """Remove from every text the lines that at least ``min_documents`` documents have.
 
     Lines end at a line feed, and are compared without the ASCII white space around them and with
-    A-Z in lower case. Those that are then shorter than ``min_length`` always stay. All rows and
-    columns are returned. ``with_counts`` adds ``n_lines`` (before) and ``n_dropped``, in place of
-    any columns of these names.
+    A-Z in lower case. Blank ones, and those shorter than ``min_length``, always stay. All rows and
+    columns are returned; without ``keep_emptied``, not the rows that have lost their last word.
+    ``with_counts`` adds ``n_lines`` (before) and ``n_dropped``, in place of columns of these names.
 
     Only hashes and positions are shuffled to find the lines. A line of any frequency is counted
     by many tasks, and the texts move at most once, to meet their positions.
@@ -63,13 +64,16 @@ def drop_common_lines(
     """
     rows = carry(docs, document=document_key(doc_id, text))
     lines = F.split(text_of(F.col("row")[text]), "\n")
+    rows = _with_dropped(rows, lines, min_documents, min_length)
+    if not keep_emptied:
+        # Found by counting, since Spark would rebuild the text once more to filter on it.
+        worded = F.regexp_count(F.col("row")[text], F.lit(r"\S[^\n]*"))
+        rows = rows.where(F.isnull("dropped") | (worded > F.size("dropped")))
+
     n_lines, dropped = F.size("lines"), F.coalesce("dropped", F.array())
     kept = F.array_except(F.sequence(F.lit(0), n_lines - 1), dropped)
     rebuilt = F.array_join(F.transform(kept, lambda position: F.get("lines", position)), "\n")
-    cleaned = (
-        _with_dropped(rows, lines, min_documents, min_length)
-        .withColumn("lines", lines)
-        .withColumn("row", F.col("row").withField(text, rebuilt))
-    )
+    cleaned = rows.withColumn("lines", lines)
+    cleaned = cleaned.withColumn("row", F.col("row").withField(text, rebuilt))
     counts = {"n_lines": n_lines.cast("long"), "n_dropped": F.size(dropped).cast("long")}
     return release(cleaned, **(counts if with_counts else {}))

@@ -32,6 +32,12 @@ def test_lines_go_from_the_threshold_on(spark, request, broadcasts):
     ]
 
 
+def test_emptied_documents_can_go_with_their_lines(spark):
+    docs = documents(spark, ["a b", " a b\r\n\n\t\nA B", "a b\n\u00a0", " ", None])
+    kept = cleaned(docs, min_documents=2, keep_emptied=False)
+    assert kept == [("\u00a0", 2, 1), (" ", 1, 0), ("", 1, 0)]
+
+
 def test_short_lines_can_be_spared(spark):
     docs = documents(spark, ["}\nfooter\na", "}\nfooter\nb"])
     assert cleaned(docs, min_documents=2, min_length=2) == [("}\na", 3, 1), ("}\nb", 3, 1)]

@@ -7,11 +7,15 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import TaskContext
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from demandgrid.llm import __main__ as command_line
 from demandgrid.llm import queries, queries_sql
+from demandgrid.llm.jaccard_join import near_duplicate_groups
+from demandgrid.llm.line_dedup import drop_common_lines
+from demandgrid.llm.sharding import assign_shards
 from demandgrid.sources.tables import stage
 from tests.llm.corpus import ODD_TEXTS, documents, shingle_set, with_clashes
 from tests.llm.test_bpe import library_encoding
@@ -83,6 +87,21 @@ def test_the_command_line_stores_a_result(spark, tmp_path, monkeypatch):
     assert len(rows) == len(table("documents")) and abs(errors.mean()) < 0.01 and errors.std() < 0.1
 
 
+@pytest.mark.parametrize(
+    "operator",
+    [queries.pack, drop_common_lines, near_duplicate_groups, lambda docs: assign_shards(docs, 3)],
+)
+def test_tasks_that_die_halfway_change_nothing(spark, operator):
+    def fail_once(batches):
+        yield from batches
+        task = TaskContext.get()
+        if task.partitionId() == 1 and task.attemptNumber() == 0:
+            raise OSError("lost")
+
+    docs = queries.read(spark, data_folder("sf0.001"), "documents").repartition(3, "doc_id")
+    assert_same_rows(operator(docs.mapInArrow(fail_once, docs.schema)), operator(docs))
+
+
 def test_held_out_labels_teach_nothing(spark, tmp_path):
     labels = table("labels")
     held_out = [zlib.crc32(b"%d" % no) % 5 == 0 for no in labels.doc_id]
@@ -107,9 +126,10 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     stays = labels.doc_id.isin(good.doc_id).groupby(labels.quality).mean()
     assert stays[1] > 0.98 and stays[0] < 0.05 and set(good.doc_id) < set(civil.doc_id)
 
-    lines = by_sql(queries_sql.COMMON_LINE_REMOVAL, documents=good).to_pandas().merge(cut)
-    assert len(lines) == len(good) and lines.kept_sha256.equals(lines.text.map(sha256))
-    assert lines.n_chars.equals(lines.text.str.len())
+    lines = by_sql(queries_sql.COMMON_LINE_REMOVAL, documents=good).to_pandas()
+    lines = lines[lines.kept_sha256 != sha256("")]
+    assert dict(zip(lines.doc_id, lines.kept_sha256)) == dict(zip(cut.doc_id, cut.text.map(sha256)))
+    assert cut.n_chars.equals(cut.text.str.len())
     groups = by_sql(queries_sql.NEAR_DUPLICATE_DOCUMENTS, documents=cut).to_pandas()
     assert sorted(unique.doc_id) == sorted(set(groups.component_id)) and len(unique) < len(cut)
 

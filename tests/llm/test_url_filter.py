@@ -1,7 +1,5 @@
 import random
 
-import pytest
-
 from demandgrid.llm.queries import URL_RULES
 from demandgrid.llm.url_filter import judge_urls
 from demandgrid.sources.tables import literal_table
