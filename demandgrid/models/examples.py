@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 
 from demandgrid.operators.copies import number_copies
 from demandgrid.operators.features import FeatureStatistics, model_inputs
-from demandgrid.operators.skew import can_broadcast, hot_hashes
+from demandgrid.operators.skew import can_broadcast, is_hot
 
 # Below the first a task costs more to start than to run; above the second it crowds a worker.
 _FEWEST_TASK_ROWS = 30_000
 _MOST_TASK_ROWS = 1_000_000
 
+# More rows than this with one id crowd a partition. Only ids that a sample suspects are counted.
+_MOST_COPIES_TOGETHER = 8_000
+
 
 class NoTrainingRows(ValueError):
     """There is nothing to fit a model to."""
@@ -38,9 +41,11 @@ def spread_evenly(readings: DataFrame) -> DataFrame:
     A hash of the id places a row. If one id would crowd its partition, equal rows are counted
     and dealt out in portions instead.
     """
-    n_rows, cores = readings.count(), readings.sparkSession.sparkContext.defaultParallelism
+    suspect = F.when(is_hot(readings, ["obs_id"], _MOST_COPIES_TOGETHER // 2), F.col("obs_id"))
+    counts = dict(readings.groupBy(suspect).count().collect())
+    n_rows, cores = sum(counts.values()), readings.sparkSession.sparkContext.defaultParallelism
     tasks = max(2, min(cores, math.ceil(n_rows / _FEWEST_TASK_ROWS)), n_rows // _MOST_TASK_ROWS)
-    if not hot_hashes(readings, ["obs_id"]):
+    if all(obs_id is None or n <= _MOST_COPIES_TOGETHER for obs_id, n in counts.items()):
         return readings.repartition(tasks, "obs_id")
     return number_copies(readings, tasks).drop("copy_no")
 

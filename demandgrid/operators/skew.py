@@ -46,23 +46,19 @@ def can_broadcast(spark: SparkSession, n_bytes: int) -> bool:
     return n_bytes <= int(amount) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 
 
-def hot_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The hashes of the most crowded keys of ``rows``, if any are crowded."""
+def is_hot(rows: DataFrame, keys: Sequence[str], hot_rows: int | None = None) -> Column:
+    """A condition on the key columns that holds for the most crowded keys of ``rows``."""
+    key_hash, sampled = F.xxhash64(*keys), _HOT_ROWS * _PROBE_SHARE
     hottest = (
-        rows.select(F.xxhash64(*keys).alias("key_hash"))
-        .sample(_PROBE_SHARE, SEED)
+        rows.select(key_hash.alias("key_hash"))
+        .sample(min(sampled / (hot_rows or _HOT_ROWS), 1.0), SEED)
         .groupBy("key_hash")
         .count()
-        .where(F.col("count") >= _HOT_ROWS * _PROBE_SHARE)
+        .where(F.col("count") >= sampled)
         .orderBy(F.desc("count"), "key_hash")
         .take(_MOST_HOT_KEYS)
     )
-    return [row.key_hash for row in hottest]
-
-
-def is_hot(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """A condition on the key columns that holds for the most crowded keys of ``rows``."""
-    return F.xxhash64(*keys).isin(hot_hashes(rows, keys))
+    return key_hash.isin([row.key_hash for row in hottest])
 
 
 def salt(hot: Column, ways: int) -> Column:
