@@ -10,13 +10,22 @@ from dataclasses import dataclass
 from functools import cache, reduce
 
 WORD, INSULT, BOOST, INTENT, HARM = "word", "insult", "boost", "intent", "harm"
-TARGET, NEGATION, REPORT, QUOTE = "target", "negation", "report", "quote"
+TARGET, OBJECT, NEGATION, REPORT, QUOTE = "target", "object", "negation", "report", "quote"
 PAUSE, STOP, LINE_END = "pause", "stop", "line end"
 ATTACK, AIMED_ATTACK = "attack", "aimed attack"
 
 _ATTACKS = (ATTACK, AIMED_ATTACK)
 _CLAUSE_ENDS = (PAUSE, STOP, LINE_END)
 
+# The orders in which a threat is worded. A target before the verb must be an object pronoun, as
+# in German, French and Spanish: in "will you kill the job" it is the one who acts.
+_THREATS = (
+    (INTENT, HARM, TARGET),
+    (INTENT, HARM, OBJECT),
+    (INTENT, OBJECT, HARM),
+    (OBJECT, INTENT, HARM),
+)
+
 # The words and marks of each class, in English, German, French and Spanish. The insults are only
 # a start; most are learned from labels.
 WORDS = {
@@ -25,7 +34,8 @@ WORDS = {
     BOOST: "total complete absolute utter such fucking bloody damn verdammter espèce maldito",
     INTENT: "will i'll we'll gonna going should werde werden vais allons voy vamos",
     HARM: "kill murder stab strangle hurt töten umbringen tuer frapper matar golpear",
-    TARGET: "you you're your yourself he she they him her them du dich dir tu toi vous tú eres",
+    TARGET: "you you're your yourself he she they him her them du tu toi tú eres",
+    OBJECT: "dich dir euch te vous",
     NEGATION: "not no never isn't aren't wasn't don't doesn't didn't won't wouldn't"
     " nicht kein keine nie pas jamais nunca",
     REPORT: "said says wrote called calls claimed shouted reported sagte nannte dit dijo",
@@ -82,24 +92,23 @@ def _insult(boosted: bool, symbol: str) -> Arc:
     return symbol == BOOST, symbol, 1.0
 
 
-def _threat(state: tuple[str, int], symbol: str) -> Arc:
+def _threat(state: tuple[tuple[str, ...], int], symbol: str) -> Arc:
     """An intent, a verb of harm and a target, with at most two other words after each."""
-    awaited, patience = state
-    if symbol == INTENT:
-        return (HARM, 2), symbol, 1.0
-    if symbol == awaited == HARM:
-        return (TARGET, 2), symbol, 1.0
-    if symbol == awaited == TARGET:
-        return (INTENT, 0), AIMED_ATTACK, 2.0
+    seen, patience = state
+    if (*seen, symbol) in _THREATS:
+        return ((), 0), AIMED_ATTACK, 2.0
+    for begun in ((*seen, symbol), (symbol,)):
+        if any(threat[: len(begun)] == begun for threat in _THREATS):
+            return (begun, 2), symbol, 1.0
     waits = patience and symbol not in _CLAUSE_ENDS
-    return (awaited, patience - 1) if waits else (INTENT, 0), symbol, 1.0
+    return (seen, patience - 1) if waits else ((), 0), symbol, 1.0
 
 
 def _target(aimed: bool, symbol: str) -> Arc:
     """A clause that addresses someone, before or after the attack, counts double."""
     if symbol in _CLAUSE_ENDS:
         return False, symbol, 2.0 if aimed else 1.0
-    return aimed or symbol in (TARGET, AIMED_ATTACK), symbol, 1.0
+    return aimed or symbol in (TARGET, OBJECT, AIMED_ATTACK), symbol, 1.0
 
 
 def _negation(reach: int, symbol: str) -> Arc:
@@ -127,7 +136,7 @@ def grammar() -> Transducer:
     """The composed machine."""
     cascade = [
         Transducer.of(False, _insult),
-        Transducer.of((INTENT, 0), _threat),
+        Transducer.of(((), 0), _threat),
         Transducer.of(False, _target),
         Transducer.of(0, _negation),
         Transducer.of("own", _reported_speech),

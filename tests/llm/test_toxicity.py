@@ -24,6 +24,16 @@ CLAUSE_WEIGHTS = {
     "i'll really hurt them": [4],
     "i will never hurt you": [0.4],
     "ich werde töten dich": [4],
+    "ich werde dich morgen umbringen": [4],
+    "ich werde dich nicht töten": [0.4],
+    "je vais te tuer": [4],
+    "je ne vais pas vous frapper": [0.4],
+    "te voy a matar": [4],
+    "no te voy a matar": [0.4],
+    "dijo: «te voy a matar»": [0.8],
+    "je vais te voir. tuer le temps": [],
+    "will you kill the job": [],
+    "you will kill the job": [],
     "this will kill the old process for you": [],
     "an idiotic idiom": [],
 }
