@@ -48,12 +48,16 @@ class Forest:
     projection. At 0.1, one split parts a pair of cosine 0.93 with a chance of 5.6 %, so twelve
     trees find 99.8 % of such pairs among ten million vectors of a label, and nearer ones more
     surely. A node is crowded from twice ``leaf_size``.
+
+    The shuffle holds about ``copies_per_pass`` copies of the vectors at a time. More of them take
+    more disk and fewer passes, and give the same result.
     """
 
     trees: int = 12
     leaf_size: int = 512
     spill: float = 0.1
     seed: int = SEED
+    copies_per_pass: float = 2.0
 
     def levels(self, count: Column) -> Column:
         """The splits that are expected to bring ``count`` vectors down to a leaf's size."""
@@ -115,6 +119,8 @@ def _grow(points: DataFrame, forest: Forest, threshold: float) -> DataFrame:
     """
     sizes = materialize(points.groupBy("root").count())
     roots = F.array(*[F.xxhash64("root", F.lit(tree)) for tree in range(forest.trees)])
+    # All trees of a label that needs no split would be the same single leaf.
+    roots = F.when(F.col("count") > forest.leaf_size, roots).otherwise(F.array("root"))
     growing = lookup(points, sizes, ["root"], "inner").withColumn("nodes", roots)
     reach = math.sqrt((1 + threshold) / 2) + _SAFETY
     no_core = F.lit(None).cast("struct<count: long, node: long>")
@@ -163,33 +169,51 @@ def _compare(threshold: float, tile: pa.Table) -> pa.Table:
     return pa.table({"point": points, "links": counts, "least": least})
 
 
-def _links(points: DataFrame, forest: Forest, threshold: float) -> DataFrame:
-    """Rows whose ``links`` add up to those of a ``point``, and whose ``least`` connect it."""
-    places = settle(
-        _grow(points, forest, threshold)
-        .groupBy("point")
-        .agg(F.collect_set("node").alias("leaves"), F.max("core")["node"].alias("clique"))
-    )
+def _tile_links(
+    points: DataFrame, places: DataFrame, forest: Forest, threshold: float
+) -> DataFrame:
+    """Compare the points of every leaf, in as many passes over the tiles as spare the disks.
+
+    A vector goes to dozens of tiles. Each pass shuffles only a share of these copies, and frees
+    them once its links are stored, so a lost executor also costs no more than one pass.
+    """
     members = places.select("point", "clique", F.explode("leaves").alias("node"))
-    visits = (
+    visitors = settle(
         with_tiles(members, "node", "point", "clique", F.lit(1), 2 * forest.leaf_size)
         .groupBy("point")
-        .agg(F.collect_list(F.struct("node", "block", "tiles")).alias("visits"))
+        .agg(
+            F.max("clique").alias("clique"),
+            F.collect_list(F.struct("node", "block", "tiles")).alias("visits"),
+        )
+        .join(points, "point")
     )
-    earlier = F.filter("leaves", lambda leaf: leaf < F.col("node")).alias("earlier")
-    known = ["root", "node", "block", "point", "vector", "norm", "clique"]
+    mean_copies = visitors.agg(F.avg(F.size(F.flatten("visits.tiles")))).first()[0] or 1
+    passes = math.ceil(mean_copies / forest.copies_per_pass)
+    copies = visitors.select("*", F.inline("visits")).withColumn("tile", F.explode("tiles"))
+    earlier = F.filter("visits.node", lambda leaf: leaf < F.col("node")).alias("earlier")
 
     def compare(tile: pa.Table) -> pa.Table:
         return _compare(threshold, tile)
 
-    in_tiles = (
-        visits.join(places, "point")
-        .join(points, "point")
-        .select("*", F.inline("visits"))
-        .select(*known, earlier, F.explode("tiles").alias("tile"))
-        .groupBy("root", "node", "tile")
-        .applyInArrow(compare, "point long, links long, least long")
+    def links_of_pass(number: int) -> DataFrame:
+        return settle(
+            copies.where(F.pmod(F.xxhash64("node", "tile"), F.lit(passes)) == number)
+            .select("root", "node", "tile", "block", "point", "vector", "norm", "clique", earlier)
+            .groupBy("root", "node", "tile")
+            .applyInArrow(compare, "point long, links long, least long")
+        )
+
+    return reduce(DataFrame.unionByName, map(links_of_pass, range(passes)))
+
+
+def _links(points: DataFrame, forest: Forest, threshold: float) -> DataFrame:
+    """Rows whose ``links`` add up to those of a ``point``, and whose ``least`` connect it."""
+    places = settle(
+        _grow(points, forest, threshold)
+        .groupBy("point")
+        .agg(F.collect_set("node").alias("leaves"), F.max("core")["node"].alias("clique"))
     )
+    in_tiles = _tile_links(points, places, forest, threshold)
     in_clique = places.where(F.col("clique").isNotNull()).select("point", "clique")
     cliques = in_clique.groupBy("clique").agg(
         (F.count("*") - 1).alias("links"), F.min("point").alias("least")

@@ -66,6 +66,19 @@ def test_hot_groups_and_chains_equal_brute_force(spark, without_broadcasts):
     assert (found.kept == (found.vec_id == found.component_id)).all()
 
 
+def test_the_number_of_passes_changes_nothing(spark):
+    draw = np.random.default_rng(2)
+    base = unit(draw.standard_normal((300, 16)))
+    vectors = np.vstack([base, turned(base, 0.94, draw), turned(base, 0.97, draw)])
+    # One label fits in a leaf. The other has so few trees that some links are missed.
+    labels = np.tile(np.arange(300) < 10, 3).astype(int)
+    at_once, links = search(spark, vectors, labels, Forest(2, 32, copies_per_pass=100))
+    in_passes, _ = search(spark, vectors, labels, Forest(2, 32, copies_per_pass=0.7))
+    assert in_passes.equals(at_once)
+    assert 0.8 * links.sum() < at_once.n_links.sum() < links.sum()
+    assert (at_once.n_links == links.sum(axis=1))[labels == 1].all()
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 0.0]]
     rows = [(no, vector, 1) for no, vector in enumerate(unusable * 2)]
