@@ -11,6 +11,8 @@ from functools import cache, reduce
 
 WORD, INSULT, BOOST, INTENT, HARM = "word", "insult", "boost", "intent", "harm"
 TARGET, OBJECT, NEGATION, REPORT, QUOTE = "target", "object", "negation", "report", "quote"
+SPEAKER, FUTURE, URGE, SELF = "speaker", "future", "urge", "self"
+AND, QUANTITY, OPINION, ONLY = "and", "quantity", "opinion", "only"
 PAUSE, STOP, LINE_END = "pause", "stop", "line end"
 ATTACK, AIMED_ATTACK = "attack", "aimed attack"
 
@@ -24,21 +26,36 @@ _THREATS = (
     (INTENT, HARM, OBJECT),
     (INTENT, OBJECT, HARM),
     (OBJECT, INTENT, HARM),
+    (URGE, HARM, SELF),
 )
 
+# The other words that may follow each part of a threat.
+_PATIENCE = {SPEAKER: 1, INTENT: 3, URGE: 1, OBJECT: 2, HARM: 0}
+
+# A verb at the very start of a clause is a command.
+_IDLE, _CLAUSE_START = ((), 0), ((URGE,), 0)
+
 # The words and marks of each class, in English, German, French and Spanish. The insults are only
 # a start; most are learned from labels.
 WORDS = {
     INSULT: "idiot idiots moron morons imbecile stupid loser losers scum bastard asshole bitch"
     " dummkopf arschloch trottel crétin connard imbécile idiota imbécil estúpido",
     BOOST: "total complete absolute utter such fucking bloody damn verdammter espèce maldito",
-    INTENT: "will i'll we'll gonna going should werde werden vais allons voy vamos",
+    SPEAKER: "i we ich wir je nous yo",
+    FUTURE: "will shall gonna going werden",
+    INTENT: "i'll we'll werde vais allons voy vamos",
+    URGE: "go should please",
     HARM: "kill murder stab strangle hurt töten umbringen tuer frapper matar golpear",
-    TARGET: "you you're your yourself he she they him her them du tu toi tú eres",
+    TARGET: "you you're your he she they him her them du tu toi tú eres",
+    SELF: "yourself yourselves",
     OBJECT: "dich dir euch te vous",
     NEGATION: "not no never isn't aren't wasn't don't doesn't didn't won't wouldn't"
-    " nicht kein keine nie pas jamais nunca",
-    REPORT: "said says wrote called calls claimed shouted reported sagte nannte dit dijo",
+    " can't cannot couldn't shouldn't weren't ain't nicht kein keine nie pas jamais nunca",
+    OPINION: "think believe mean say saying call calling denke glaube pense crois creo",
+    ONLY: "only just nur seulement solo",
+    AND: "and und et y",
+    QUANTITY: "all both each of",
+    REPORT: "said says told wrote called calls claimed shouted reported sagte nannte dit dijo",
     QUOTE: '" “ ” „ « »',
     PAUSE: ", ; : but aber mais pero",
     STOP: ". ! ?",
@@ -93,36 +110,62 @@ def _insult(boosted: bool, symbol: str) -> Arc:
 
 
 def _threat(state: tuple[tuple[str, ...], int], symbol: str) -> Arc:
-    """An intent, a verb of harm and a target, with at most two other words after each."""
+    """The speaker's intent to harm someone, or a call on someone to harm themselves.
+
+    A future is an intent only in the first person: "this will hurt you" is a warning. The intent
+    carries over to a further verb after "and".
+    """
     seen, patience = state
-    if (*seen, symbol) in _THREATS:
-        return ((), 0), AIMED_ATTACK, 2.0
-    for begun in ((*seen, symbol), (symbol,)):
-        if any(threat[: len(begun)] == begun for threat in _THREATS):
-            return (begun, 2), symbol, 1.0
-    waits = patience and symbol not in _CLAUSE_ENDS
-    return (seen, patience - 1) if waits else ((), 0), symbol, 1.0
+    part = INTENT if seen == (SPEAKER,) and symbol in (FUTURE, URGE) else symbol
+    if (*seen, part) in _THREATS:
+        return _IDLE, AIMED_ATTACK, 2.0
+    for begun in ((*seen, part), (part,)):
+        if begun == (SPEAKER,) or any(threat[: len(begun)] == begun for threat in _THREATS):
+            return (begun, _PATIENCE[part]), symbol, 1.0
+    if symbol in _CLAUSE_ENDS:
+        state = _CLAUSE_START
+    elif symbol == AND and INTENT in seen:
+        state = tuple(part for part in seen if part != HARM), 1
+    elif not (symbol == QUANTITY and HARM in seen):
+        state = (seen, patience - 1) if patience else _IDLE
+    return state, symbol, 1.0
 
 
 def _target(aimed: bool, symbol: str) -> Arc:
     """A clause that addresses someone, before or after the attack, counts double."""
     if symbol in _CLAUSE_ENDS:
         return False, symbol, 2.0 if aimed else 1.0
-    return aimed or symbol in (TARGET, OBJECT, AIMED_ATTACK), symbol, 1.0
+    return aimed or symbol in (TARGET, OBJECT, SELF, AIMED_ATTACK), symbol, 1.0
 
 
 def _negation(reach: int, symbol: str) -> Arc:
-    """A negation all but cancels an attack in the next four words; a second one undoes it."""
+    """A negation all but cancels an attack in the next four words; a second one undoes it.
+
+    It reaches further through a verb of opinion ("I don't think ..."). "Not only" denies nothing.
+    """
     if symbol == NEGATION:
         return 0 if reach else 4, symbol, 1.0
+    if reach == 4 and symbol in (OPINION, ONLY):
+        return 6 if symbol == OPINION else 0, symbol, 1.0
     weight = 0.1 if reach and symbol in _ATTACKS else 1.0
     return 0 if symbol in _CLAUSE_ENDS else max(reach - 1, 0), symbol, weight
 
 
 def _reported_speech(voice: str, symbol: str) -> Arc:
-    """An attack counts little after a verb of saying, to the end of the sentence or quotation."""
-    weight = 0.2 if voice != "own" and symbol in _ATTACKS else 1.0
+    """An attack counts little after a verb of saying, to the end of the sentence or quotation.
+
+    What "I said" is still the speaker's own. A quotation whose source is not named first, as in
+    dialogue, counts half.
+    """
+    discounts = {"reported": 0.2, "quoted": 0.2, "cited": 0.5}
+    weight = discounts.get(voice, 1.0) if symbol in _ATTACKS else 1.0
+    if voice == "speaker" and symbol != REPORT:
+        voice = "own"
     changes = {
+        ("own", SPEAKER): "speaker",
+        ("speaker", REPORT): "own",
+        ("own", QUOTE): "cited",
+        ("cited", QUOTE): "own",
         ("own", REPORT): "reported",
         ("reported", STOP): "own",
         ("reported", QUOTE): "quoted",
@@ -136,7 +179,7 @@ def grammar() -> Transducer:
     """The composed machine."""
     cascade = [
         Transducer.of(False, _insult),
-        Transducer.of(((), 0), _threat),
+        Transducer.of(_CLAUSE_START, _threat),
         Transducer.of(False, _target),
         Transducer.of(0, _negation),
         Transducer.of("own", _reported_speech),

@@ -36,6 +36,22 @@ CLAUSE_WEIGHTS = {
     "you will kill the job": [],
     "this will kill the old process for you": [],
     "an idiotic idiom": [],
+    "i'm going to find you and kill you": [4],
+    "wir werden dich finden und töten": [4],
+    "we will kill all of you": [4],
+    "i will kill it for you": [],
+    "this will hurt your budget": [],
+    "i think it will hurt you": [],
+    "kill yourself": [4],
+    "well, you should kill yourself": [4],
+    "please don't hurt yourself": [0.4],
+    "you will hurt yourself": [],
+    "i do not think that you are an idiot": [0.2],
+    "i can't call you an idiot": [0.2],
+    "you are not only an idiot": [2],
+    "she told me you are an idiot": [0.4],
+    "i said you are an idiot": [2],
+    '"you are an idiot," he said. you moron': [1, 2],
 }
 
 
