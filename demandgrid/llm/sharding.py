@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandgrid.llm.frames import carry, rank_among, release, sortable
-from demandgrid.sources.storage import OwnFolder
+from demandgrid.sources.storage import OwnFolder, materialize
 from demandgrid.sources.tables import literal_table, write_table
 
-_KEY_BYTES = 16
+# A key is three numbers: the row's order, its hash and, where a tie must be cut, its serial number.
+_KEY_BYTES, _SERIAL_BYTES = 24, 8
 _GREATEST_KEY = 256**_KEY_BYTES - 1
 
 # Each scan cuts the range of keys around an open splitter into this many.
@@ -51,9 +52,15 @@ def _histogram(keys: DataFrame, probes: Iterable[int]) -> list[tuple[_Cut, _Cut]
     return ranges
 
 
-def _splitters(keys: DataFrame, slack: Sequence[Fraction], first_probes: int) -> list[_Cut]:
-    """Cuts at equal steps of the bytes. Each may be off by its ``slack``, a share of them all."""
+def _splitters(
+    keys: DataFrame, slack: Sequence[Fraction], first_probes: int
+) -> tuple[list[_Cut], dict[int, int]]:
+    """Cuts at equal steps of the bytes. Each may be off by its ``slack``, a share of them all.
+
+    Also returns, by the cut's number, the keys whose tied rows keep a cut from coming nearer.
+    """
     cuts: dict[int, _Cut] = {}
+    ties: dict[int, int] = {}
     probes = {_GREATEST_KEY * no // first_probes for no in range(first_probes)}
     while len(cuts) < len(slack):
         ranges = _histogram(keys, probes) or [(_Cut(0, 0, 0), _Cut(0, 0, 0))]
@@ -64,11 +71,40 @@ def _splitters(keys: DataFrame, slack: Sequence[Fraction], first_probes: int) ->
             below, above = ranges[bisect_right(starts, wanted) - 1]
             error, nearest = min((abs(cut.bytes_below - wanted), cut) for cut in (below, above))
             span = above.key - below.key
-            if error <= slack[no] * total or span == 1:
+            if error <= slack[no] * total:
+                cuts[no] = nearest
+            elif span == 1:
                 cuts[no] = nearest
+                n_rows = above.rows_below - below.rows_below
+                if 2 * error * n_rows > above.bytes_below - below.bytes_below:
+                    ties[no] = below.key
             else:
                 probes |= {below.key + span * step // _PROBES for step in range(_PROBES + 1)}
-    return [cuts[no] for no in range(len(slack))]
+    return [cuts[no] for no in range(len(slack))], ties
+
+
+def _cut_up(
+    rows: DataFrame, slack: Sequence[Fraction], first_probes: int
+) -> tuple[DataFrame, list[_Cut]]:
+    """The splitters, and the rows with serial numbers in the ties that one has to pass through.
+
+    The numbered rows are stored, so that a task that is run again sees the same numbers. A tie is
+    cut without slack, so that the size of its pieces does not depend on how it was numbered.
+    """
+    folder = OwnFolder.shared(rows.sparkSession, "keys")
+    keys = write_table(rows.select("key", "size"), folder.path, "keys")
+    cuts, ties = _splitters(keys, slack, first_probes)
+    if ties:
+        tied = F.col("key").isin([key.to_bytes(_KEY_BYTES) for key in set(ties.values())])
+        serial = sortable(F.monotonically_increasing_id())
+        key = F.concat(F.substring("key", 1, _KEY_BYTES - _SERIAL_BYTES), serial)
+        numbered = materialize(rows.where(tied).withColumn("key", key))
+        rows = rows.where(~tied).union(numbered)
+        keys = keys.where(~tied).union(numbered.select("key", "size"))
+        slack = [Fraction(0) if no in ties else share for no, share in enumerate(slack)]
+        cuts, _ = _splitters(keys, slack, first_probes)
+    folder.discard()
+    return rows, [_Cut(0, 0, 0), *cuts]
 
 
 def assign_shards(
@@ -92,16 +128,18 @@ def assign_shards(
     near as whole rows allow. The rows are then exchanged once. A shard goes to as many tasks as it
     takes to fill ``spark.sql.shuffle.partitions``, which does not change the result.
 
-    Ids may be null. Rows with the same id and text tie: they share a shard, in slots of their own.
-    With few rows, or none, shards stay empty.
+    Ids may be null. Rows with the same id and text tie: they get neighbouring slots, in any order,
+    and are parted like other rows where a boundary falls among them. With few rows, or none,
+    shards stay empty.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
     spark = docs.sparkSession
     order = F.xxhash64(text) if order is None else F.zeroifnull(order)
+    row_hash = F.xxhash64(F.xxhash64(text), doc_id)
     rows = carry(
         docs,
-        key=F.concat(sortable(order), sortable(F.xxhash64(F.xxhash64(text), doc_id))),
+        key=F.concat(sortable(order), sortable(row_hash), F.lit(bytes(_SERIAL_BYTES))),
         size=F.zeroifnull(F.octet_length(text)).cast("long") + row_overhead,
     )
 
@@ -110,10 +148,7 @@ def assign_shards(
         (_PART_TOLERANCE / parts if no % parts else Fraction(tolerance)) / shards
         for no in range(1, shards * parts)
     ]
-    folder = OwnFolder.shared(spark, "keys")
-    keys = write_table(rows.select("key", "size"), folder.path, "keys")
-    cuts = [_Cut(0, 0, 0), *_splitters(keys, slack, shards * _PROBES)]
-    folder.discard()
+    rows, cuts = _cut_up(rows, slack, shards * _PROBES)
 
     shard_starts, part_starts = sorted(cuts[::parts]), sorted(cuts)
     layout = []

@@ -50,6 +50,20 @@ def test_layout_and_parallelism_change_nothing(spark, skewed):
         spark.conf.set("spark.sql.shuffle.partitions", 8)
 
 
+@pytest.mark.parametrize("repeated_id", [7, None])
+def test_a_row_repeated_as_a_third_of_the_table_is_cut_too(skewed, repeated_id):
+    doc_id = F.when(F.col("doc_id") % 3 == 0, repeated_id).otherwise(F.col("doc_id"))
+    docs = skewed.select(doc_id.alias("doc_id"), "text", F.col("doc_id").alias("row_no"))
+    placed = assign_shards(docs, 5).orderBy("shard", "slot").toPandas()
+    assert sorted(placed.row_no) == list(range(30_000))
+    totals = placed.groupby("shard")["size"].sum()
+    assert len(totals) == 5 and (totals / totals.mean() - 1).abs().max() <= 0.002
+    assert_gapless(placed)
+
+    again = assign_shards(docs.repartition(3), 5).orderBy("shard", "slot").toPandas()
+    assert again.drop(columns="row_no").equals(placed.drop(columns="row_no"))
+
+
 @pytest.mark.parametrize("shards", [1, 40])
 def test_odd_rows_all_get_a_slot(spark, tmp_path, shards):
     texts = [*ODD_TEXTS, "x" * 1_000_000]
