@@ -39,6 +39,8 @@ _DESCENTS = 4
 # Keeps rounding from admitting a vector to a clique.
 _SAFETY = 1e-9
 
+_ANGLE_STEPS = 256
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -47,7 +49,9 @@ class Forest:
     ``spill`` is the half width of the band that goes both ways, in standard deviations of a
     projection. At 0.1, one split parts a pair of cosine 0.93 with a chance of 5.6 %, so twelve
     trees find 99.8 % of such pairs among ten million vectors of a label, and nearer ones more
-    surely. A node is crowded from twice ``leaf_size``.
+    surely. Deeper trees and lower thresholds part more pairs, so a label gets as many more
+    ``trees`` as it takes to expect ``recall`` of the pairs right at the threshold. A node is
+    crowded from twice ``leaf_size``.
 
     The shuffle holds about ``copies_per_pass`` copies of the vectors at a time. More of them take
     more disk and fewer passes, and give the same result.
@@ -58,12 +62,33 @@ class Forest:
     spill: float = 0.1
     seed: int = SEED
     copies_per_pass: float = 2.0
+    recall: float = 0.99
+
+    def __post_init__(self):
+        if not 0 <= self.recall < 1:
+            raise ValueError("recall must be at least 0 and below 1")
 
     def levels(self, count: Column) -> Column:
         """The splits that are expected to bring ``count`` vectors down to a leaf's size."""
         shrinkage = 2 / (1 + math.erf(self.spill / math.sqrt(2)))
         return F.greatest(F.ceil(F.log(shrinkage, count / self.leaf_size)), F.lit(0))
 
+    def parting_chance(self, cosine: float) -> float:
+        """How often a split leaves two vectors on opposite sides of the band.
+
+        The random direction is integrated in polar form, over the plane that the two vectors span.
+        """
+        half_angle = math.acos(cosine) / 2
+        angles = (np.arange(_ANGLE_STEPS) + 0.5) * half_angle / _ANGLE_STEPS
+        beyond = np.exp(-(self.spill**2) / np.maximum(2 * np.sin(angles) ** 2, _SAFETY))
+        return float(2 * half_angle / math.pi * beyond.mean())
+
+    def trees_for(self, count: Column, threshold: float) -> Column:
+        """The trees of a label with ``count`` vectors."""
+        missed = 1 - F.pow(1 - self.parting_chance(threshold), self.levels(count))
+        needed = F.ceil(math.log1p(-self.recall) / F.log(missed))
+        return F.greatest(needed, F.lit(self.trees)).cast("int")
+
 
 def _unit_vectors(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     values = pc.list_flatten(rows["vector"]).to_numpy().reshape(len(rows), -1)
@@ -90,7 +115,8 @@ def _descend(forest: Forest, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         for length in lengths.unique().to_pylist():
             directions = np.random.default_rng(forest.seed).standard_normal((_DIRECTIONS, length))
             alike = batch.filter(pc.equal(lengths, length))
-            step = max(_VALUES_AT_ONCE // (length * forest.trees), 1)
+            trees = max(pc.max(alike["nodes"].value_lengths()).as_py(), forest.trees)
+            step = max(_VALUES_AT_ONCE // (length * trees), 1)
             for start in range(0, len(alike), step):
                 yield _descend_alike(forest, alike.slice(start, step), directions)
 
@@ -118,7 +144,8 @@ def _grow(points: DataFrame, forest: Forest, threshold: float) -> DataFrame:
     the node and its size as their ``core``.
     """
     sizes = materialize(points.groupBy("root").count())
-    roots = F.array(*[F.xxhash64("root", F.lit(tree)) for tree in range(forest.trees)])
+    trees = F.array_repeat("root", forest.trees_for(F.col("count"), threshold))
+    roots = F.transform(trees, lambda root, tree: F.xxhash64(root, tree))
     # All trees of a label that needs no split would be the same single leaf.
     roots = F.when(F.col("count") > forest.leaf_size, roots).otherwise(F.array("root"))
     growing = lookup(points, sizes, ["root"], "inner").withColumn("nodes", roots)

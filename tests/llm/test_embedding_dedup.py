@@ -2,6 +2,8 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
 
 from demandgrid.llm.embedding_dedup import Forest, near_duplicate_vectors
 from demandgrid.sources.tables import literal_table
@@ -43,6 +45,30 @@ def test_recall_just_above_the_threshold_and_no_link_below(spark):
     assert found.n_links.sum() >= 0.99 * links.sum() == 0.99 * 4_000
 
 
+@pytest.mark.parametrize("cosine, spill", [(0.93, 0.1), (0.7, 0.3), (0.8, 0.0), (1.0, 0.1)])
+def test_the_parting_chance_is_that_of_random_planes(cosine, spill):
+    one, aside = np.random.default_rng(3).standard_normal((2, 1_000_000))
+    other = cosine * one + math.sqrt(1 - cosine**2) * aside
+    parted = (np.minimum(one, other) < -spill) & (np.maximum(one, other) > spill)
+    assert Forest(spill=spill).parting_chance(cosine) == pytest.approx(parted.mean(), abs=1e-3)
+
+
+def test_larger_labels_and_lower_thresholds_get_more_trees(spark):
+    cases = [(1, 0.93), (10**6, 0.93), (10**10, 1.0), (10**10, 0.93), (10**6, 0.8)]
+    trees = [Forest().trees_for(F.lit(count), threshold) for count, threshold in cases]
+    *shallow, large, loose = spark.range(1).select(*trees).first()
+    assert shallow == [12, 12, 12] and 12 < large < loose
+
+
+def test_recall_holds_where_the_given_trees_are_too_few(spark):
+    draw = np.random.default_rng(4)
+    base = unit(draw.standard_normal((1_500, 64)))
+    vectors = np.vstack([base, turned(base, 0.9301, draw)])
+    forest = Forest(trees=1, leaf_size=48, copies_per_pass=100)
+    found, links = search(spark, vectors, np.zeros(3_000, int), forest)
+    assert found.n_links.sum() >= 0.985 * links.sum()
+
+
 def test_hot_groups_and_chains_equal_brute_force(spark, without_broadcasts):
     draw = np.random.default_rng(1)
     centres = unit(draw.standard_normal((4, 32)))
@@ -72,8 +98,8 @@ def test_the_number_of_passes_changes_nothing(spark):
     vectors = np.vstack([base, turned(base, 0.94, draw), turned(base, 0.97, draw)])
     # One label fits in a leaf. The other has so few trees that some links are missed.
     labels = np.tile(np.arange(300) < 10, 3).astype(int)
-    at_once, links = search(spark, vectors, labels, Forest(2, 32, copies_per_pass=100))
-    in_passes, _ = search(spark, vectors, labels, Forest(2, 32, copies_per_pass=0.7))
+    at_once, links = search(spark, vectors, labels, Forest(2, 32, copies_per_pass=100, recall=0))
+    in_passes, _ = search(spark, vectors, labels, Forest(2, 32, copies_per_pass=0.7, recall=0))
     assert in_passes.equals(at_once)
     assert 0.8 * links.sum() < at_once.n_links.sum() < links.sum()
     assert (at_once.n_links == links.sum(axis=1))[labels == 1].all()
