@@ -1,9 +1,11 @@
 """Scoring documents by their abusive clauses.
 
 Labels teach the grammar (see ``toxicity_grammar``) its insults, in whatever language the corpus
-has, and how much weight in matched clauses makes a document toxic.
+has, and how much weight in matched clauses makes a passage toxic. A document is as toxic as its
+worst passage.
 """
 
+import math
 import re
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
@@ -19,7 +21,15 @@ from demandgrid.llm.fingerprints import sketch
 from demandgrid.llm.frames import carry, release, settle, text_of
 from demandgrid.llm.ragged import portions
 from demandgrid.llm.supervision import MAX_EXAMPLES, fit_logistic, labelled_examples, sigmoid
-from demandgrid.llm.toxicity_grammar import HARM, INSULT, STEM_LENGTHS, WORDS, attacking_clauses
+from demandgrid.llm.toxicity_grammar import (
+    HARM,
+    INSULT,
+    STEM_LENGTHS,
+    WORDS,
+    Attack,
+    attacks,
+    clauses_of,
+)
 from demandgrid.operators.ranking import top_per_group
 from demandgrid.operators.skew import lookup
 from demandgrid.session import ship_library
@@ -45,14 +55,45 @@ _STARTING_INSULTS = {f"{word} ": 1.0 for word in WORDS[INSULT].split()}
 # Without labels, an insult that is aimed at someone is toxic, and a lone one is not.
 _STARTING_WEIGHTS = (-3.0, 3.2, 0.0)
 
+# Attacks add up within a window of this many characters, which slides over the whole text.
+_WINDOW = 4000
+
+# From this length to that of a window, evidence is diluted, by this share at most.
+_UNDILUTED = 1000
+_MOST_DILUTION = 0.5
+
 _PORTION_BYTES = 4 << 20
 _CLAUSES = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32(), "weight": pa.float64()}))
+_MATCHES = pa.struct({"clauses": _CLAUSES, "peak": pa.float64()})
+
+
+def _peak(found: Sequence[Attack]) -> float:
+    """The greatest weight of attacks in any window, however long their clauses are."""
+    peak, total, first = 0.0, 0.0, 0
+    for attack in found:
+        total += attack.weight
+        while found[first].place <= attack.place - _WINDOW:
+            total -= found[first].weight
+            first += 1
+        peak = max(peak, total)
+    return peak
 
 
-def _features(clauses: Column, text: Column) -> list[Column]:
-    """One, the evidence of the clauses, and how far a long text dilutes it."""
-    evidence = F.log1p(F.aggregate(clauses["weight"], F.lit(0.0), lambda x, y: x + y))
-    return [F.lit(1.0), evidence, evidence * F.log(F.greatest(F.length(text) / 1000, F.lit(1)))]
+def _features(peak: Column, text: Column) -> list[Column]:
+    """One, the evidence of the worst window, and how far that window's length dilutes it."""
+    evidence, length = F.log1p(peak), F.least(F.length(text), F.lit(_WINDOW))
+    return [F.lit(1.0), evidence, evidence * F.log(F.greatest(length / _UNDILUTED, F.lit(1)))]
+
+
+def _fit_weights(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """The best weights among those that dilute no more than is allowed."""
+    weights = fit_logistic(features, labels, _STARTING_WEIGHTS, ridge=1.0)
+    steepest = -_MOST_DILUTION / math.log(_WINDOW / _UNDILUTED)
+    if weights[2] >= steepest * weights[1]:
+        return weights
+    # The loss is convex, so the best allowed weights lie on the bound.
+    tied = np.array([[1, 0], [0, 1], [0, steepest]])
+    return tied @ fit_logistic(features @ tied, labels, _STARTING_WEIGHTS[:2], ridge=1.0)
 
 
 @dataclass(frozen=True)
@@ -60,7 +101,8 @@ class ToxicityModel:
     """Weighted insults (stems, or whole words followed by a space), and the score's weights.
 
     Every row is scored by its whole text alone, without a shuffle, so ids, repeated rows and other
-    columns play no part. A null or empty text has no clause, and the lowest score.
+    columns play no part. The score is that of the text's worst window of 4,000 characters. A null
+    or empty text has no clause, and the lowest score.
     """
 
     insults: Mapping[str, float] = field(default_factory=_STARTING_INSULTS.copy)
@@ -68,34 +110,39 @@ class ToxicityModel:
 
     def clauses(self, text: Column | str) -> Column:
         """The attacking clauses: ``start`` and ``end`` in code points from 0, and ``weight``."""
+        return self._matches(text)["clauses"]
+
+    def _matches(self, text: Column | str) -> Column:
         insults = dict(self.insults)
         cues = [*insults, *(f"{word} " for word in WORDS[HARM].split())]
         any_cue = "|".join(re.escape(cue).replace(r"\ ", "(?:[^a-z]|$)") for cue in cues)
 
-        def match(texts: pa.Array) -> Iterator[list]:
+        def match(texts: pa.Array) -> Iterator[tuple[list, float]]:
             # No attack is written without a cue, so the machine need not read the other texts.
             for portion in portions(texts, _PORTION_BYTES):
                 lowered = pc.utf8_lower(texts[portion])
                 cued = pc.match_substring_regex(lowered, f"(?:^|[^a-z])(?:{any_cue})")
                 for text, has_cue in zip(lowered, cued.to_pylist()):
-                    yield list(attacking_clauses(text.as_py(), insults)) if has_cue else []
+                    found = list(attacks(text.as_py(), insults)) if has_cue else []
+                    yield list(clauses_of(found)), _peak(found)
 
-        @F.arrow_udf("array<struct<start: int, end: int, weight: double>>")
+        @F.arrow_udf("clauses array<struct<start: int, end: int, weight: double>>, peak double")
         def match_clauses(texts: pa.Array) -> pa.Array:
-            return pa.array(match(texts), _CLAUSES)
+            return pa.array(match(texts), _MATCHES)
 
         return match_clauses(text_of(text))
 
     def _scored(self, docs: DataFrame, text: str) -> DataFrame:
         ship_library(docs.sparkSession)
-        features = _features(F.col("clauses"), F.col("text"))
+        features = _features(F.col("matches.peak"), F.col("text"))
         log_odds = sum(weight * feature for weight, feature in zip(self.weights, features))
-        rows = carry(docs, text=text_of(text), clauses=self.clauses(text))
+        rows = carry(docs, text=text_of(text), matches=self._matches(text))
         return rows.withColumn("score", sigmoid(log_odds))
 
     def score(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """Add the ``clauses`` and a ``score`` from 0 to 1, in place of columns of these names."""
-        return release(self._scored(docs, text), clauses=F.col("clauses"), score=F.col("score"))
+        scored = self._scored(docs, text)
+        return release(scored, clauses=F.col("matches.clauses"), score=F.col("score"))
 
     def drop_toxic(self, docs: DataFrame, threshold: float = 0.5, text: str = "text") -> DataFrame:
         """The rows that score below ``threshold``, with their columns unchanged."""
@@ -186,10 +233,10 @@ def fit_toxicity(
     ship_library(docs.sparkSession)
     with labelled_examples(docs, labels, label, max_examples, doc_id, text) as examples:
         model = ToxicityModel(_learn_insults(_without_copies(examples)))
-        matched = examples.withColumn("clauses", model.clauses("text"))
-        rows = matched.select("label", *_features(F.col("clauses"), F.col("text"))).collect()
+        matched = examples.withColumn("peak", model._matches("text")["peak"])
+        rows = matched.select("label", *_features(F.col("peak"), F.col("text"))).collect()
     if len({row.label for row in rows}) < 2:
         return model
     table = np.array(sorted(rows), float)
-    weights = fit_logistic(table[:, 1:], table[:, 0], _STARTING_WEIGHTS, ridge=1.0)
+    weights = _fit_weights(table[:, 1:], table[:, 0])
     return replace(model, weights=tuple(weights.tolist()))

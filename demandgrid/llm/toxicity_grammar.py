@@ -5,9 +5,11 @@ attacks in a clause add up, and the weight of the arc that ends the clause multi
 """
 
 import re
-from collections.abc import Callable, Hashable, Iterator, Mapping
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import cache, reduce
+from itertools import groupby
+from typing import NamedTuple
 
 WORD, INSULT, BOOST, INTENT, HARM = "word", "insult", "boost", "intent", "harm"
 TARGET, OBJECT, NEGATION, REPORT, QUOTE = "target", "object", "negation", "report", "quote"
@@ -72,6 +74,14 @@ STEM_LENGTHS = range(3, 10)
 Arc = tuple[Hashable, str, float]
 
 
+class Attack(NamedTuple):
+    """Where an attacking word starts, what it adds to its clause, and that clause's span."""
+
+    place: int
+    weight: float
+    clause: tuple[int, int]
+
+
 @dataclass(frozen=True)
 class Transducer:
     """``arcs`` maps a state and the symbol read to the next state, symbol written and weight."""
@@ -196,11 +206,11 @@ def _classify(token: str, insults: Mapping[str, float]) -> tuple[str, float]:
     return (INSULT, weight) if weight else (WORD, 1.0)
 
 
-def attacking_clauses(text: str, insults: Mapping[str, float]) -> Iterator[tuple[int, int, float]]:
-    """The start, end and weight of each clause of a lower-case text that holds an attack."""
+def attacks(text: str, insults: Mapping[str, float]) -> Iterator[Attack]:
+    """The attacks in a lower-case text, in order."""
     arcs, state = grammar().arcs, grammar().start
     openings = {entry[: STEM_LENGTHS[0]].rstrip() for entry in insults}
-    start, total = 0, 0.0
+    start, found = 0, []
     for match in _TOKEN.finditer(text.replace("’", "'") + "\n"):
         token = match[0]
         if token[: STEM_LENGTHS[0]] in openings:
@@ -209,8 +219,19 @@ def attacking_clauses(text: str, insults: Mapping[str, float]) -> Iterator[tuple
             symbol, word_weight = _CLASS_OF.get(token, WORD), 1.0
         state, written, weight = arcs[state, symbol]
         if written in _ATTACKS:
-            total += word_weight * weight
+            found.append((match.start(), word_weight * weight))
         elif written in _CLAUSE_ENDS:
-            if total:
-                yield start, match.start(), total * weight
-            start, total = match.end(), 0.0
+            for place, own_weight in found:
+                yield Attack(place, own_weight * weight, (start, match.start()))
+            start, found = match.end(), []
+
+
+def clauses_of(found: Iterable[Attack]) -> Iterator[tuple[int, int, float]]:
+    """The start, end and weight of each clause that holds some of these attacks."""
+    for (start, end), own in groupby(found, lambda attack: attack.clause):
+        yield start, end, sum(attack.weight for attack in own)
+
+
+def attacking_clauses(text: str, insults: Mapping[str, float]) -> Iterator[tuple[int, int, float]]:
+    """The start, end and weight of each clause of a lower-case text that holds an attack."""
+    return clauses_of(attacks(text, insults))

@@ -97,6 +97,45 @@ def test_stems_are_learned_but_not_the_chance_words_of_copies(spark):
     assert found == [*truth[:200], False, False]
 
 
+def civil(length, sentence="The bus is on time. "):
+    return sentence * (length // len(sentence))
+
+
+def fitted(spark, toxic, clean):
+    labels = [(no, int(no < len(toxic))) for no in range(len(toxic) + len(clean))]
+    labels = literal_table(spark, labels, "doc_id long, toxic int")
+    return fit_toxicity(documents(spark, [*toxic, *clean]), labels)
+
+
+def scores(spark, model, texts):
+    return [row.score for row in model.score(documents(spark, texts)).select("score").collect()]
+
+
+def test_a_fitted_model_judges_long_texts_by_their_worst_passage(spark):
+    # A stray insult in long clean examples teaches the model that length dilutes.
+    toxic = [(civil(500) + "You idiot. ") * n for n in (1, 2, 8)] * 30
+    clean = [civil(500), civil(3_000), civil(9_000) + "Stupid rain."] * 60
+    model, rant = fitted(spark, toxic, clean), "You idiot. " * 6
+    for length in (50_000, 200_000, 1_000_000):
+        toxic = [rant * (length // len(rant)), (civil(500) + "You idiot. ") * (length // 500)]
+        clean = [civil(length), (civil(9_000) + "Stupid rain. ") * (length // 9_000)]
+        one_clause = (civil(9_000, "the bus is on time ") + "stupid rain ") * (length // 9_000)
+        found = scores(spark, model, [*toxic, *clean, one_clause])
+        assert [score >= 0.5 for score in found] == [True, True, False, False, False]
+
+    around = [(0, 4_000), (0, 1_000_000), (3_960, 50_000), (99_980, 100_000), (1_000_000, 0)]
+    found = scores(spark, model, [civil(before) + rant + civil(after) for before, after in around])
+    assert min(found) == max(found) >= 0.5
+
+
+def test_insults_count_in_long_texts_even_if_all_long_examples_are_clean(spark):
+    toxic = [civil(500) + "You idiot. " * 3] * 200
+    clean = [civil(500)] * 200 + [civil(5_000) + "I will kill you. " * 3] * 30
+    texts = [civil(50_000) + "You idiot. " * n for n in (0, 1, 5, 300)]
+    found = scores(spark, fitted(spark, toxic, clean), texts)
+    assert found == sorted(set(found)) and found[0] < 0.5 < found[-1]
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 0), (3, 0)], [(3, 1)]])
 def test_without_both_labels_the_starting_model_stays(spark, labels):
     labels = literal_table(spark, labels, "doc_id long, toxic int")
