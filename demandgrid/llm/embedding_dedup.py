@@ -48,10 +48,11 @@ class Forest:
 
     ``spill`` is the half width of the band that goes both ways, in standard deviations of a
     projection. At 0.1, one split parts a pair of cosine 0.93 with a chance of 5.6 %, so twelve
-    trees find 99.8 % of such pairs among ten million vectors of a label, and nearer ones more
-    surely. Deeper trees and lower thresholds part more pairs, so a label gets as many more
-    ``trees`` as it takes to expect ``recall`` of the pairs right at the threshold. A node is
-    crowded from twice ``leaf_size``.
+    trees find 99.8 % of such pairs among ten million evenly spread vectors, and nearer ones more
+    surely. Deeper trees and lower thresholds part more pairs, and vectors that share a direction
+    split unevenly and so lie deeper. A label gets as many more ``trees`` as it takes to expect
+    ``recall`` of the pairs right at the threshold, at the depths that its deepest vector really
+    reaches. A node is crowded from twice ``leaf_size``.
 
     The shuffle holds about ``copies_per_pass`` copies of the vectors at a time. More of them take
     more disk and fewer passes, and give the same result.
@@ -84,9 +85,12 @@ class Forest:
         return float(2 * half_angle / math.pi * beyond.mean())
 
     def trees_for(self, count: Column, threshold: float) -> Column:
-        """The trees of a label with ``count`` vectors."""
-        missed = 1 - F.pow(1 - self.parting_chance(threshold), self.levels(count))
-        needed = F.ceil(math.log1p(-self.recall) / F.log(missed))
+        """The first trees of a label with ``count`` vectors: enough if it splits evenly."""
+        return self.trees_at(F.pow(1 - self.parting_chance(threshold), self.levels(count)))
+
+    def trees_at(self, together: Column) -> Column:
+        """The trees that it takes if each keeps a pair in one leaf with the chance ``together``."""
+        needed = F.ceil(math.log1p(-self.recall) / F.log1p(-together))
         return F.greatest(needed, F.lit(self.trees)).cast("int")
 
 
@@ -105,7 +109,8 @@ def _descend_alike(forest: Forest, rows: pa.RecordBatch, directions: np.ndarray)
         ways = [~splits, splits & (height <= forest.spill), splits & (height >= -forest.spill)]
         owner = np.concatenate([owner[way] for way in ways])
         node = np.concatenate([node[ways[0]], mix(node[ways[1]]), mix(~node[ways[2]])])
-    return pa.record_batch({"point": rows["point"].take(owner), "node": node.view(np.int64)})
+    point, depth = rows["point"].take(owner), (rows["depth"].to_numpy() + levels)[owner]
+    return pa.record_batch({"point": point, "node": node.view(np.int64), "depth": depth})
 
 
 def _descend(forest: Forest, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,26 +141,30 @@ def _centres(members: DataFrame) -> DataFrame:
     )
 
 
-def _grow(points: DataFrame, forest: Forest, threshold: float) -> DataFrame:
-    """A row for each ``point`` in each leaf ``node``.
+def _grow(points: DataFrame, labels: DataFrame, forest: Forest, threshold: float) -> DataFrame:
+    """A row for each ``point`` in each new leaf ``node``, with its ``depth`` over all descents.
+
+    Each of the ``labels`` gets the trees that it lacks from those ``grown`` up to ``trees``.
 
     A crowded node of near copies is not split, since they would stay together. Those of its points
     that lie within half the linking angle of its centre are all linked to one another, and get
     the node and its size as their ``core``.
     """
-    sizes = materialize(points.groupBy("root").count())
-    trees = F.array_repeat("root", forest.trees_for(F.col("count"), threshold))
+    trees = F.array_repeat("root", F.col("trees"))
     roots = F.transform(trees, lambda root, tree: F.xxhash64(root, tree))
+    roots = F.slice(roots, F.col("grown") + 1, F.col("trees") - F.col("grown"))
     # All trees of a label that needs no split would be the same single leaf.
     roots = F.when(F.col("count") > forest.leaf_size, roots).otherwise(F.array("root"))
-    growing = lookup(points, sizes, ["root"], "inner").withColumn("nodes", roots)
+    growing = lookup(points, labels, ["root"], "inner")
+    growing = growing.withColumns({"nodes": roots, "depth": F.lit(0)})
     reach = math.sqrt((1 + threshold) / 2) + _SAFETY
     no_core = F.lit(None).cast("struct<count: long, node: long>")
     leaves = []
     for remaining in reversed(range(_DESCENTS)):
         levels = forest.levels(F.col("count")).alias("levels")
-        growing = growing.select("point", "vector", "norm", "nodes", levels)
-        placed = stage(growing.mapInArrow(partial(_descend, forest), "point long, node long"), "at")
+        growing = growing.select("point", "vector", "norm", "nodes", "depth", levels)
+        placed = growing.mapInArrow(partial(_descend, forest), "point long, node long, depth long")
+        placed = stage(placed, "at")
         counts = placed.groupBy("node").count()
         crowded = materialize(counts.where(F.col("count") > 2 * forest.leaf_size))
         leaves.append(lookup(placed, crowded, ["node"], "left_anti").withColumn("core", no_core))
@@ -168,13 +177,52 @@ def _grow(points: DataFrame, forest: Forest, threshold: float) -> DataFrame:
         stops = (F.col("likeness") >= threshold) | F.lit(not remaining)
         central = _dot("vector", "centre") / F.col("norm") > reach * F.sqrt("likeness")
         core = F.when(central, F.struct("count", "node")).alias("core")
-        leaves.append(members.where(stops).select("point", "node", core))
+        leaves.append(members.where(stops).select("point", "node", "depth", core))
         if not centres.where(~stops).count():
             break
         growing = members.where(~stops).withColumn("nodes", F.array("node"))
     return reduce(DataFrame.unionByName, leaves)
 
 
+def _places(points: DataFrame, forest: Forest, threshold: float) -> DataFrame:
+    """Each point's ``leaves`` and ``clique``, once every label has the trees that its depths need.
+
+    A point's chance of staying with a neighbour is the harmonic mean over its leaves, so that a
+    few shallow ones do not make up for many deep ones. A label's neediest point sets its trees.
+    Few trees overstate that need, so they at most double before the depths are measured again.
+    This ends because the descents bound the depth, and with it the need.
+    """
+    first = {"grown": F.lit(0), "trees": forest.trees_for(F.col("count"), threshold)}
+    labels = materialize(points.groupBy("root").count().withColumns(first))
+    together = 1 / F.avg(F.pow(1 - forest.parting_chance(threshold), -F.col("depth")))
+    leaves = []
+    while True:
+        leaves.append(_grow(points, labels, forest, threshold))
+        places = settle(
+            reduce(DataFrame.unionByName, leaves)
+            .groupBy("point")
+            .agg(
+                F.collect_set("node").alias("leaves"),
+                F.max("core")["node"].alias("clique"),
+                forest.trees_at(together).alias("needed"),
+            )
+        )
+        needs = (
+            places.where(F.col("needed") > forest.trees)
+            .join(points, "point")
+            .groupBy("root")
+            .agg(F.max("needed").alias("needed"))
+        )
+        labels = materialize(
+            labels.join(needs, "root")
+            .where(F.col("needed") > F.col("trees"))
+            .withColumns({"grown": F.col("trees"), "trees": F.least("needed", 2 * F.col("trees"))})
+            .drop("needed")
+        )
+        if not labels.count():
+            return places.drop("needed")
+
+
 def _compare(threshold: float, tile: pa.Table) -> pa.Table:
     """Each point's new links in a tile, and the least point that they lead to.
 
@@ -235,11 +283,7 @@ def _tile_links(
 
 def _links(points: DataFrame, forest: Forest, threshold: float) -> DataFrame:
     """Rows whose ``links`` add up to those of a ``point``, and whose ``least`` connect it."""
-    places = settle(
-        _grow(points, forest, threshold)
-        .groupBy("point")
-        .agg(F.collect_set("node").alias("leaves"), F.max("core")["node"].alias("clique"))
-    )
+    places = _places(points, forest, threshold)
     in_tiles = _tile_links(points, places, forest, threshold)
     in_clique = places.where(F.col("clique").isNotNull()).select("point", "clique")
     cliques = in_clique.groupBy("clique").agg(

@@ -69,6 +69,17 @@ def test_recall_holds_where_the_given_trees_are_too_few(spark):
     assert found.n_links.sum() >= 0.985 * links.sum()
 
 
+def test_recall_holds_in_a_label_whose_vectors_share_a_direction(spark):
+    draw = np.random.default_rng(5)
+    # A mean cosine of 0.85, in so many dimensions that only the planted pairs are linked.
+    base = turned(np.tile(unit(draw.standard_normal(256)), (1_000, 1)), math.sqrt(0.85), draw)
+    vectors = np.vstack([base, turned(base, 0.9301, draw)])
+    forest = Forest(trees=1, leaf_size=24, copies_per_pass=1_000)
+    found, links = search(spark, vectors, np.zeros(2_000, int), forest)
+    assert (found.n_links <= links.sum(axis=1)).all()
+    assert found.n_links.sum() >= 0.99 * links.sum()
+
+
 def test_hot_groups_and_chains_equal_brute_force(spark, without_broadcasts):
     draw = np.random.default_rng(1)
     centres = unit(draw.standard_normal((4, 32)))
