@@ -1,7 +1,7 @@
 """Packing tokenized documents into training sequences by Karmarkar-Karp differencing."""
 
 import heapq
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from itertools import pairwise
 from pathlib import Path
@@ -29,9 +29,16 @@ PIECES = (
     " sequence_id long, offset long"
 )
 
-# The text that a task tokenizes at a time, and the documents that it packs together.
+# The text that a task tokenizes at a time, and the documents that it cuts into pieces at a time.
 _PORTION_BYTES = 32 << 20
-_BLOCK_DOCUMENTS = 512
+_DOCUMENTS_AT_ONCE = 512
+
+# Differencing sees a block of pieces with the tokens of this many sequences.
+_BLOCK_SEQUENCES = 128
+
+# So many of a block's emptiest windows, unless they are well filled, are dealt again with the next.
+_CARRIED_WINDOWS = 32
+_WELL_FILLED = 0.98
 
 # A sequence id is the partition's number followed by this many bits that count its sequences.
 _SEQUENCE_BITS = 33
@@ -102,50 +109,72 @@ def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
     return pa.concat_arrays(groups)
 
 
-def _blocks(
+def _encoded(
     tokenizer: Tokenizer, docs: pa.RecordBatch, by_word: bool
 ) -> Iterator[tuple[pa.RecordBatch, pa.ListArray]]:
-    """The documents in blocks of equal count, each with the ids of its texts."""
+    """The documents in groups of equal count, each with the ids of its texts."""
     if by_word:
         encode = partial(_encode_words, tokenizer)
         words = EncodedParts(pc.ascii_split_whitespace(docs["text"]), encode)
-    ends = np.linspace(0, len(docs), -(-len(docs) // _BLOCK_DOCUMENTS) + 1).astype(int)
+    ends = np.linspace(0, len(docs), -(-len(docs) // _DOCUMENTS_AT_ONCE) + 1).astype(int)
     for start, end in pairwise(ends.tolist()):
-        block = docs[start:end]
-        yield block, words.ids(start, end) if by_word else _encode_texts(tokenizer, block["text"])
-
-
-def _place(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sequence, counted from 0, and the offset of each piece."""
-    sequence = np.cumsum(lengths == capacity) - 1
-    short = lengths < capacity
-    if short.any():
-        sequence[short] = sequence[-1] + 1 + fit_windows(lengths[short].tolist(), capacity)
-
-    order = np.argsort(sequence, stable=True)
-    before = offsets_of(lengths[order])[:-1]
-    offset = np.empty_like(before)
-    offset[order] = before - before[np.searchsorted(sequence[order], sequence[order])]
-    return sequence, offset
+        group = docs[start:end]
+        yield group, words.ids(start, end) if by_word else _encode_texts(tokenizer, group["text"])
 
 
-def _pieces(doc_ids: pa.Array, ids: pa.ListArray, end_id: int, capacity: int) -> dict:
+def _pieces(docs: pa.RecordBatch, ids: pa.ListArray, end_id: int, capacity: int) -> pa.Table:
     n_ids = ids.value_lengths().to_numpy().astype(np.int64)
     tokens = np.insert(ids.flatten().to_numpy().view("<u4"), np.cumsum(n_ids), end_id)
     n_pieces = n_ids // capacity + 1
     doc = np.repeat(np.arange(len(ids)), n_pieces)
     start = places_in(n_pieces) * capacity
     length = np.minimum(n_ids[doc] + 1 - start, capacity)
-    sequence, offset = _place(length, capacity)
-    return {
-        "doc_id": doc_ids.take(doc),
-        "start": start,
-        "length": length,
-        "ids": as_binaries(offsets_of(length), tokens),
-        "doc_tokens": n_ids[doc] + 1,
-        "sequence_id": sequence,
-        "offset": offset,
-    }
+    return pa.table(
+        {
+            "doc_id": docs["doc_id"].take(doc),
+            "start": start,
+            "length": length,
+            "ids": as_binaries(offsets_of(length), tokens),
+            "doc_tokens": n_ids[doc] + 1,
+            "partition": docs["partition"].take(doc),
+        }
+    )
+
+
+def _deal(groups: Iterable[pa.Table], capacity: int) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Pieces whose windows are closed, and each one's window. Blocks reach across the groups."""
+    block_tokens, waiting = _BLOCK_SEQUENCES * capacity, None
+    for pieces in groups:
+        full = pieces["length"].to_numpy() == capacity
+        if full.any():
+            yield pieces.filter(full), np.arange(full.sum())
+        short = pieces.filter(~full)
+        waiting = pa.concat_tables([waiting, short]) if waiting else short
+        while (lengths := waiting["length"].to_numpy()).sum() > block_tokens:
+            end = np.searchsorted(lengths.cumsum(), block_tokens, "right")
+            block, window = waiting[:end], fit_windows(lengths[:end].tolist(), capacity)
+            loads = np.bincount(window, lengths[:end])
+            emptiest = np.argsort(loads, stable=True)[:_CARRIED_WINDOWS]
+            carried = np.isin(window, emptiest[loads[emptiest] < _WELL_FILLED * capacity])
+            yield block.filter(~carried), window[~carried]
+            waiting = pa.concat_tables([block.filter(carried), waiting[end:]])
+    if waiting:
+        yield waiting, fit_windows(waiting["length"].to_pylist(), capacity)
+
+
+def _place(dealt: Iterable[tuple[pa.Table, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    """Give each window of a partition its sequence id, and each piece its offset in it."""
+    used = 0
+    for pieces, window in dealt:
+        sequence = used + np.unique(window, return_inverse=True)[1]
+        used = sequence.max() + 1
+        order = np.argsort(sequence, stable=True)
+        before = offsets_of(pieces["length"].to_numpy()[order])[:-1]
+        offset = np.empty_like(before)
+        offset[order] = before - before[np.searchsorted(sequence[order], sequence[order])]
+        sequence += pieces["partition"][0].as_py() << _SEQUENCE_BITS
+        placed = pieces.drop_columns("partition").append_column("sequence_id", pa.array(sequence))
+        yield from placed.append_column("offset", pa.array(offset)).combine_chunks().to_batches()
 
 
 def pack_documents(
@@ -165,7 +194,9 @@ def pack_documents(
     a tokenizer that drops white space; each different word is then tokenized once per portion.
 
     Each task packs its own partition, so nothing is shuffled. It first sorts the rows, so that a
-    task that is run again makes the same sequences. Sequence ids are unique but have gaps.
+    task that is run again makes the same sequences. Sequence ids are unique but have gaps. Pieces
+    are dealt in blocks with the tokens of 128 sequences, and up to 32 under-filled windows of a
+    block are dealt again with the next.
 
     A null or empty text is the end id alone. A repeated row is packed again, a null id stays null,
     equal lengths are dealt in id order, other columns are ignored, and no rows give no pieces.
@@ -181,15 +212,13 @@ def pack_documents(
         tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        used = 0
-        for batch in batches:
-            for portion in portions(batch["text"], _PORTION_BYTES):
-                for block, ids in _blocks(tokenizer, batch[portion], by_word):
-                    pieces = _pieces(block["doc_id"], ids, end_id, capacity)
-                    first = (block["partition"][0].as_py() << _SEQUENCE_BITS) + used
-                    used += pieces["sequence_id"].max() + 1
-                    pieces["sequence_id"] += first
-                    yield pa.record_batch(pieces)
+        groups = (
+            _pieces(group, ids, end_id, capacity)
+            for batch in batches
+            for portion in portions(batch["text"], _PORTION_BYTES)
+            for group, ids in _encoded(tokenizer, batch[portion], by_word)
+        )
+        yield from _place(_deal(groups, capacity))
 
     return (
         docs.select(F.col(doc_id).cast("long").alias("doc_id"), text_of(text).alias("text"))

@@ -67,6 +67,26 @@ def test_pieces_hold_every_id_once_and_fill_sequences_without_gaps(spark, vocabu
     assert max(filled.values()) == 128 and np.mean(list(filled.values())) > 0.98 * 128
 
 
+@pytest.mark.parametrize(
+    "lengths", [[5] * 60_000, [1_100] * 20 + [2_048] * 1_000 + [940] * 20], ids=["tiny", "apart"]
+)
+def test_runs_of_equal_lengths_share_sequences_with_distant_documents(spark, lengths):
+    docs = documents(spark, ["a " * (length - 1) for length in lengths]).coalesce(1)
+    packed = packing.pack_documents(docs, vocabulary_file(WORD_VOCABULARY), 1, by_word=True)
+    pieces = packed.drop("ids").toPandas().sort_values("doc_id")
+    assert list(zip(pieces.doc_id, pieces.length)) == list(enumerate(lengths))
+    loads = pieces.groupby("sequence_id").length.sum()
+    assert loads.max() <= 2_048 and len(loads) < sum(lengths) / 2_048 + 2
+
+
+def test_under_filled_windows_are_filled_from_the_next_block(spark):
+    # The first block ends with the texts of 60 tokens, and those that fit beside them follow it.
+    lengths = [99] * 117 + [60] * 20 + [40] * 20
+    docs = documents(spark, ["a " * (length - 1) for length in lengths]).coalesce(1)
+    pieces = packing.pack_documents(docs, vocabulary_file(WORD_VOCABULARY), 1, 100).toPandas()
+    assert sorted(pieces.groupby("sequence_id").length.sum()) == [99] * 117 + [100] * 20
+
+
 def test_the_order_within_a_partition_does_not_matter(spark):
     rows = [(seed, prose(seed % 7, seed)) for seed in range(200)]
 
