@@ -202,6 +202,22 @@ def test_forests_equal_those_of_spark_ml_and_need_no_python(spark):
     assert set(importances.argsort()[-3:]) == {1, 2, 7}
 
 
+def test_cross_validation_reads_shallow_forests_off_deeper_ones(spark, monkeypatch):
+    examples, depths, grow_batch = examples_of(spark, *sample()), [], forest._grow_batch
+
+    def recording(vectors, setting, *arguments):
+        depths.append(setting.max_depth)
+        return grow_batch(vectors, setting, *arguments)
+
+    monkeypatch.setattr(forest, "_grow_batch", recording)
+    settings = grids.combinations(grids.FOREST, max_depth=(2, 4), n_trees=(2, 4))
+    fits = [Fit(setting, 0) for setting in settings]
+    together = fit_forests(examples, fits)
+    assert depths == [4, 4]
+    for top, alone in zip(together, fit_forests(examples, fits[:2])):
+        np.testing.assert_allclose(forecasts(examples, top), forecasts(examples, alone))
+
+
 def test_large_forests_lie_in_storage_and_every_setting_is_scored(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(forest, "_NODES_PER_FIT", 1)
     monkeypatch.setattr(forest, "_BATCHES_PER_SCAN", 2)
