@@ -1,7 +1,8 @@
 """Demand against its own past: what came before each reading, and what breaks the usual pattern.
 
 Readings are first added up by cell and quarter hour. So a cell's window holds a row per quarter
-hour at most, however many readings the cell has.
+hour at most, however many readings the cell has. Those totals travel to square *tiles* of the map,
+and only there is each handed to the cells around it, so that the ninefold rows are never shuffled.
 """
 
 from collections.abc import Mapping
@@ -24,6 +25,12 @@ _SLOTS_PER_HOUR = clock.SLOTS_PER_DAY // clock.HOURS_PER_DAY
 _BLOCK = [(dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1)]
 _PLACE_AND_TIME = ["x", "y", "tick"]
 
+# A tile is two to this power cells wide. The totals along its edge go to the next tiles as well.
+_TILE_BITS = 4
+
+# The rows that a task can add up and sort in memory.
+_TASK_ROWS = 2_000_000
+
 _SURGE_FACTOR = 2
 
 
@@ -36,26 +43,47 @@ def _placed(rows: DataFrame) -> DataFrame:
     return grid.with_grid_position(rows).withColumn("tick", F.when(F.isnotnull("cell"), tick))
 
 
+def _tile(x: Column, y: Column) -> Column:
+    column = F.shiftright(F.pmod(x, F.lit(geohash.GRID_SIZE)), _TILE_BITS)
+    return column * geohash.GRID_SIZE + F.shiftright(y, _TILE_BITS)
+
+
+def _by_tile(observations: DataFrame, wanted: DataFrame) -> DataFrame:
+    """For each ``tile``, the totals in and next to it, and its cells and ticks that are wanted."""
+    x, y = F.col("x"), F.col("y")
+    slots = grid.demand_totals(grid.timed_cell_rows(observations), "cell", "day_no", "slot")
+    corners = F.array(*[_tile(x + dx, y + dy) for dx, dy in _BLOCK if dx and dy])
+    totals = grid.with_grid_position(slots).select(
+        "x",
+        "y",
+        (F.col("day_no").cast("long") * clock.SLOTS_PER_DAY + F.col("slot")).alias("tick"),
+        "n_rows",
+        "demand_sum",
+        F.explode(F.array_distinct(corners)).alias("tile"),
+    )
+    asking = wanted.select(*_PLACE_AND_TIME).dropna().distinct()
+    asking = asking.withColumns({"is_wanted": F.lit(True), "tile": _tile(x, y)})
+    # A total becomes nine rows, which Spark does not foresee when it sizes the partitions.
+    most_rows = len(_BLOCK) * observations.count() + wanted.count()
+    tasks = max(most_rows // _TASK_ROWS, wanted.sparkSession.sparkContext.defaultParallelism)
+    return totals.unionByName(asking, allowMissingColumns=True).repartition(tasks, "tile")
+
+
 def _timelines(observations: DataFrame, wanted: DataFrame) -> DataFrame:
     """By cell and tick: its own totals, those of its neighbours, and whether a reading asks."""
-    slots = grid.demand_totals(grid.timed_cell_rows(observations), "cell", "day_no", "slot")
-    is_own = (F.col("to_x") == F.col("x")) & (F.col("to_y") == F.col("y"))
-    sums = {
-        f"{side}_{name}": F.when(condition, F.col(name))
+    to_x, to_y = F.col("to_x"), F.col("to_y")
+    is_own = (to_x == F.col("x")) & (to_y == F.col("y"))
+    sums = [
+        F.sum(F.when(condition, F.col(name))).alias(f"{side}_{name}")
         for side, condition in (("own", is_own), ("near", ~is_own))
         for name in ("n_rows", "demand_sum")
-    }
-    spread = grid.with_neighbours(grid.with_grid_position(slots), _BLOCK).select(
-        F.col("to_x").alias("x"),
-        F.col("to_y").alias("y"),
-        (F.col("day_no").cast("long") * clock.SLOTS_PER_DAY + F.col("slot")).alias("tick"),
-        *[value.alias(name) for name, value in sums.items()],
-    )
-    asking = wanted.select(*_PLACE_AND_TIME, F.lit(True).alias("is_wanted")).dropna()
+    ]
     return (
-        spread.unionByName(asking, allowMissingColumns=True)
-        .groupBy(*_PLACE_AND_TIME)
-        .agg(F.max("is_wanted").alias("is_wanted"), *[F.sum(name).alias(name) for name in sums])
+        grid.with_neighbours(_by_tile(observations, wanted), _BLOCK)
+        .where((_tile(to_x, to_y) == F.col("tile")) & (is_own | F.isnull("is_wanted")))
+        .groupBy("tile", "to_x", "to_y", "tick")
+        .agg(F.max("is_wanted").alias("is_wanted"), *sums)
+        .withColumnsRenamed({"to_x": "x", "to_y": "y"})
     )
 
 
@@ -76,7 +104,7 @@ def history_features(observations: DataFrame, tables: Mapping[str, DataFrame]) -
         for name, rows in tables.items()
     ]
     readings = materialize(reduce(DataFrame.union, readings))
-    in_time = Window.partitionBy("x", "y").orderBy("tick")
+    in_time = Window.partitionBy("tile", "x", "y").orderBy("tick")
 
     def mean(side: str, earliest: int, latest: int = 1) -> Column:
         span = in_time.rangeBetween(-earliest, -latest)
@@ -86,15 +114,21 @@ def history_features(observations: DataFrame, tables: Mapping[str, DataFrame]) -
         earlier = in_time.rowsBetween(Window.unboundedPreceding, -1)
         return F.last(F.when(F.col("own_n_rows") > 0, value), ignorenulls=True).over(earlier)
 
-    features = {
+    own = {
         "last_demand": latest(F.col("own_demand_sum") / F.col("own_n_rows")),
         "last_age": F.col("tick") - latest(F.col("tick")),
         "past_hour_demand": mean("own", _SLOTS_PER_HOUR),
         "past_day_demand": mean("own", clock.SLOTS_PER_DAY),
         "day_ago_demand": mean("own", clock.SLOTS_PER_DAY, clock.SLOTS_PER_DAY),
-        "neighbour_demand": mean("near", _SLOTS_PER_HOUR),
     }
-    by_slot = _timelines(observations, readings).withColumns(features).where("is_wanted")
+    features = [*own, "neighbour_demand"]
+    by_slot = (
+        _timelines(observations, readings)
+        .withColumn("neighbour_demand", mean("near", _SLOTS_PER_HOUR))
+        .where(F.col("is_wanted") | F.isnotnull("own_n_rows"))
+        .withColumns(own)
+        .where("is_wanted")
+    )
     by_slot = materialize(by_slot.select(*_PLACE_AND_TIME, *features))
     return lookup(readings, by_slot, _PLACE_AND_TIME).select("table_name", "reading_id", *features)
 
