@@ -29,6 +29,10 @@ SIGNED = (
 # What passes between a block of texts and a bucket of shingles.
 _MESSAGE = "bucket int, block int, keys binary"
 
+# Every block exchanges a message with every bucket, so buckets are as few as memory allows. A
+# bucket with the shingles of this many blocks needs about as much as hashing one block does.
+_BLOCKS_PER_BUCKET = 4
+
 # A text's number holds its share of unique shingles, its block and its place in the block. So of
 # near copies, the one with the least number is the one that resembles the others most.
 _SHARE_BITS, _BLOCK_BITS, _PLACE_BITS = 8, 31, 24
@@ -196,19 +200,26 @@ def sign_texts(texts: DataFrame, total_bytes: int, scheme: Scheme) -> DataFrame:
     A text with too many unique shingles to resemble any other gets null arrays.
     """
     spark, texts = texts.sparkSession, texts.select("digest", "text")
-    needed = max(total_bytes // scheme.block_bytes + 1, spark.sparkContext.defaultParallelism)
-    tasks = min(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    blocks = -(-needed // tasks) * tasks
+    cores = spark.sparkContext.defaultParallelism
+    most_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def whole_turns(group_bytes: int) -> int:
+        needed = max(total_bytes // group_bytes + 1, cores)
+        return needed + -needed % min(needed, most_tasks)
+
+    blocks = whole_turns(scheme.block_bytes)
+    buckets = whole_turns(scheme.block_bytes * _BLOCKS_PER_BUCKET)
 
     def in_turn(rows: DataFrame, number: str) -> GroupedData:
         """Every task gets as many groups, which hashing so few numbers would not achieve."""
-        return rows.repartitionById(tasks, number).groupBy(number)
+        groups = {"block": blocks, "bucket": buckets}[number]
+        return rows.repartitionById(min(groups, most_tasks), number).groupBy(number)
 
     def count(block: pa.Table) -> pa.Table:
-        return _count_block(block, scheme.width, blocks)
+        return _count_block(block, scheme.width, buckets)
 
     def sign(block: pa.Table, answers: pa.Table) -> pa.Table:
-        return _sign_block(block, answers, scheme, blocks)
+        return _sign_block(block, answers, scheme, buckets)
 
     block = F.pmod(F.xxhash64("digest"), F.lit(blocks)).cast("int").alias("block")
     dealt = in_turn(texts.mapInArrow(_first_copies, texts.schema).select("*", block), "block")

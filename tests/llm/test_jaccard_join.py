@@ -1,4 +1,5 @@
 import random
+import re
 from fractions import Fraction
 from itertools import combinations
 
@@ -7,8 +8,9 @@ import pytest
 
 from demandgrid.llm import jaccard_join
 from demandgrid.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
-from demandgrid.llm.prefixes import Scheme
+from demandgrid.llm.prefixes import Scheme, sign_texts
 from tests.llm.corpus import ODD_TEXTS, documents, least_reachable, shingle_set, with_clashes, words
+from tests.support import plan_of
 
 
 def tangled_texts():
@@ -101,3 +103,12 @@ def test_one_row_of_each_group_stays(spark):
 
 def test_no_rows_give_no_rows(spark):
     assert not near_duplicate_groups(documents(spark, [])).collect()
+
+
+def test_a_large_corpus_has_far_fewer_buckets_than_blocks(spark):
+    wide = spark.newSession()
+    wide.conf.set("spark.sql.shuffle.partitions", 4_000)
+    texts = wide.range(1).selectExpr("BINARY(STRING(id)) AS digest", "STRING(id) AS text")
+    plan = plan_of(sign_texts(texts, 4_000 * Scheme().block_bytes - 1, Scheme()))
+    tasks = set(re.findall(r"Exchange \D*?\((block|bucket)#\d+\)?, (\d+)", plan))
+    assert tasks == {("block", "4000"), ("bucket", "1000")}
