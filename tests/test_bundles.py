@@ -64,3 +64,28 @@ def test_every_pass_gives_the_totals_of_the_rows_in_each_leaf(monkeypatch, setti
             np.add.at(totals, (reached, bins[feature]), (residual + 1j) * drawn)
         np.testing.assert_allclose(found, np.hstack(expected)[level.counted], rtol=1e-11)
         run.advance(found)
+
+
+def test_each_bundle_takes_the_fewest_bytes_that_hold_its_codes():
+    [block] = blocks_of(binned_rows(), draws_rows=False)
+    widths = [1 if bundle.n_codes <= 256 else 2 for bundle in block.bundles]
+    assert set(widths) == {1, 2} and [code.itemsize for code in block.codes] == widths
+
+
+def test_small_slices_give_the_totals_of_their_whole_blocks(monkeypatch):
+    monkeypatch.setattr(boosting, "_BLOCK_ROWS", 70_000)
+    blocks = blocks_of(binned_rows(), draws_rows=True)
+    slices = [some for block in blocks for some in block.slices()]
+    assert len(slices) == 7 and max(len(pickle.dumps(some)) for some in slices) < 2**20
+
+    setting = Setting(grids.BOOST_LEAFWISE, n_trees=4, max_depth=4, row_share=0.8)
+    run = boosting._Run(setting, N_BINS)
+    while not run.is_complete:
+        if len(run.unsettled) == 2:
+            blocks = [boosting._settle(block, {0: run.unsettled}) for block in blocks]
+            slices, run.unsettled = list(boosting._settle_slices(slices, {0: run.unsettled})), []
+        level = run.next_level()
+        [(_, found)] = boosting._histograms(slices, {0: level})
+        expected = sum(level.histogram(block, block.residuals[0]) for block in blocks)
+        np.testing.assert_array_equal(found, expected)
+        run.advance(found)
