@@ -61,3 +61,11 @@ def test_the_error_curve_reuses_the_examples_of_its_fit(spark, tmp_path, monkeyp
     folder = write_folder(tmp_path, observations=rows)
     assert_same_rows(boosting_error_curve(spark, folder), expected)
     assert derived == [10]
+
+
+@pytest.mark.parametrize("leaf_counts", [(1,), (31, 64, 2), (65, 3)])
+def test_forecasts_need_a_walk_only_for_trees_of_many_leaves(monkeypatch, leaf_counts):
+    model, matrix = random_model(*leaf_counts), random_matrix()
+    if max(leaf_counts) <= 64:
+        monkeypatch.delattr(trees, "leaf_of")
+    np.testing.assert_array_equal(model.forecasts(matrix), walked(model, matrix)[-1])
