@@ -4,13 +4,16 @@ import numpy as np
 import pytest
 
 from demandgrid.models import explain, grids, trees
+from demandgrid.models.linear import LinearModel
 from demandgrid.models.package import ModelPackage
 from demandgrid.models.training import fit_package
 from demandgrid.models.trees import TreeModel, is_leaf, leaf_of, new_leaves
+from demandgrid.operators.features import fit_features
 from demandgrid.operators.splits import two_days
 from demandgrid.plans.training import boosting_error_curve
 from demandgrid.schema import FEATURES
-from tests.support import assert_same_rows, frame, reading, write_folder
+from demandgrid.settings import WEATHER_KINDS
+from tests.support import assert_same_rows, frame, plan_of, reading, write_folder
 
 
 def random_model(*leaf_counts):
@@ -69,3 +72,26 @@ def test_forecasts_need_a_walk_only_for_trees_of_many_leaves(monkeypatch, leaf_c
     if max(leaf_counts) <= 64:
         monkeypatch.delattr(trees, "leaf_of")
     np.testing.assert_array_equal(model.forecasts(matrix), walked(model, matrix)[-1])
+
+
+@pytest.mark.parametrize(
+    "model",
+    [
+        random_model(*[32] * 12),
+        random_model(*[70] * 6),
+        random_model(1),
+        LinearModel(0.0, (0.002,) * len(FEATURES)),
+    ],
+)
+def test_every_weather_is_scored_without_multiplying_the_rows(spark, model):
+    rows = [reading(no, lanes=no % 5, temperature=no / 4, weather="Foggy") for no in range(20)]
+    package = ModelPackage(fit_features(frame(spark, rows)), model, "", "")
+    outlook = explain.weather_outlook(package, frame(spark, rows))
+    assert "Generate" not in plan_of(outlook) and plan_of(outlook).count("tree_forecasts") <= 1
+
+    assumed = frame(spark, [row | {"weather": kind} for row in rows for kind in WEATHER_KINDS])
+    expected = package.score(assumed).toPandas().groupby("weather").forecast.mean()
+    found = outlook.toPandas().set_index("assumed_weather").loc[expected.index]
+    assert list(found.n_rows) == [20] * 4
+    np.testing.assert_allclose(found.mean_forecast, expected, atol=1e-12)
+    np.testing.assert_allclose(found.change_from_sunny, expected - expected["Sunny"], atol=1e-12)
