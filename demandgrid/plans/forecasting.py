@@ -4,6 +4,8 @@ Each takes the ``package`` that the training job saved. Without one, it first tr
 starter package: a single setting of the small grid, fitted on the whole training day.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from demandgrid.operators.imputation import fill_values
 from demandgrid.operators.rhythms import busiest_cells
 from demandgrid.operators.splits import training_day, two_days, validation_day
 from demandgrid.plans.ingest import ingest_labelled_csv, ingest_scoring_csv
+from demandgrid.session import concurrently
 from demandgrid.settings import VALIDATION_DAY
 from demandgrid.sources.storage import join, work_folder
 from demandgrid.sources.tables import read_table, write_table
@@ -62,9 +65,14 @@ def csv_to_submission(
 ) -> DataFrame:
     """The whole flow on delivered files: train and select, then write a submission per file."""
     output_dir = output_dir or work_folder(spark, "delivery")
-    train(ingest_labelled_csv(spark, data_dir, output_dir), grids.SMALL_GRID, output_dir)
+    labelled = ingest_labelled_csv(spark, data_dir, output_dir)
+    # Training is many short jobs, between which cores are free to parse the scoring files.
+    steps = [
+        partial(train, labelled, grids.SMALL_GRID, output_dir),
+        partial(ingest_scoring_csv, spark, data_dir, output_dir),
+    ]
+    _, rows = concurrently(spark, steps)
     package = ModelPackage.load(spark, package_path(output_dir))
-    rows = ingest_scoring_csv(spark, data_dir, output_dir)
     files = read_table(spark, data_dir, "scoring_csv_lines")
     return scoring.submit_deliveries(package, rows, output_dir, files)
 
